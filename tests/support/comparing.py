@@ -53,7 +53,9 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, _sort_key(value) if isinstance(value, list) else value) for value in row]
+    return [
+        (value is not None, _sort_key(value) if isinstance(value, list) else value) for value in row
+    ]
 
 
 def _same(ours, theirs) -> bool:

@@ -11,6 +11,9 @@ WHITE_SPACE = (
     "\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+# One to eighteen ASCII digits, perhaps followed by `.0`, amid any Unicode white space.
+_DNI = r"(?U)\A\s*+(?=[0-9]{1,18}+(?:\.0)?\s*+\z)0*([0-9]+)"
+
 # Lower-case accented Latin letters, and the plain letters under them.
 _ACCENTED = "áàâäãçéèêëíìîïñóòôöõúùûü"
 _PLAIN = "aaaaaceeeeiiiinooooouuuu"
@@ -23,7 +26,7 @@ def strip_text(text: Column | str) -> Column:
 
 def is_filled(text: Column | str) -> Column:
     """Whether the text holds more than white space. Null for a null."""
-    return strip_text(text) != ""
+    return F.rlike(text, F.lit(r"(?U)\S"))
 
 
 def empty_to_null(text: Column | str) -> Column:
@@ -40,13 +43,17 @@ def normalize_email(email: Column | str) -> Column:
     return F.lower(empty_to_null(strip_text(email)))
 
 
+def is_dni(text: Column | str) -> Column:
+    """Whether the text is a national id. Cheaper than testing `normalize_dni` for null."""
+    return F.rlike(text, F.lit(_DNI))
+
+
 def normalize_dni(dni: Column | str) -> Column:
     """A national id as plain digits, or null if the text isn't one.
 
     Spreadsheets turn ids into numbers and back, so padding, leading zeros and a final `.0` go.
     """
-    digits = F.regexp_extract(strip_text(dni), r"\A(?=\d{1,18}(?:\.0)?\z)0*(\d+)", 1)
-    return empty_to_null(digits)
+    return empty_to_null(F.regexp_extract(dni, _DNI, 1))
 
 
 def fold_name(name: Column | str) -> Column:

@@ -5,6 +5,7 @@ share whatever its shape, so even one long chain takes only logarithmically many
 finished components drop out. No pass has more edges than the one before.
 """
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,10 @@ from trastienda.operators.lookups import lookup
 from trastienda.sources.scratch import materialize
 
 
-def star_edges(members: DataFrame, key: str, node: str) -> DataFrame:
+def star_edges(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """Edges `(a, b)` that connect all nodes sharing a key: one per node, to the key's lowest."""
-    hubs = members.groupBy(key).agg(F.min(node).alias("b"), F.max(node).alias("_last"))
-    linked = lookup(members, hubs.where("b != _last"), key, "inner")
+    hubs = members.groupBy(*keys).agg(F.min(node).alias("b"), F.max(node).alias("_last"))
+    linked = lookup(members, hubs.where("b != _last"), keys, "inner")
     return linked.select(F.col(node).alias("a"), "b")
 
 

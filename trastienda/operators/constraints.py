@@ -4,7 +4,7 @@ A fault is a condition that is true for rows that break a constraint. Faults are
 column that they concern. As in SQL, a null breaks nothing but `required`.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +39,14 @@ def size_faults(table: Table) -> Faults:
     return faults
 
 
-# The constraints that a row can be tested against on its own, by the word for breaking them.
-ROW_CHECKS: Mapping[str, Callable[[Table], Faults]] = {
-    "missing": null_faults,
-    "oversized": size_faults,
-    "invalid": rule_faults,
-}
+def _row_faults(table: Table) -> dict[str, Column]:
+    """All faults that show in a row on its own, keyed like `missing:dni`."""
+    checks = {"missing": null_faults, "oversized": size_faults, "invalid": rule_faults}
+    return {
+        f"{word}:{column}": fault
+        for word, check in checks.items()
+        for column, fault in check(table).items()
+    }
 
 
 def list_faults(rows: DataFrame, faults: Faults, name: str = "column_name") -> DataFrame:
@@ -95,6 +97,26 @@ def dangling_references(
     )
 
 
+def all_violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One `row_key` and `reason` for every broken constraint, worded as in `with_violation`.
+
+    A repeated value is reported once, under the first row that holds it.
+    """
+    unique = [field.name for field in table.fields if field.unique]
+    found = [
+        list_faults(rows, _row_faults(table), "reason").selectExpr(
+            f"{table.key} AS row_key", "reason"
+        ),
+        repeated_values(rows, table.key, unique).selectExpr(
+            "first_row_key AS row_key", "'repeated:' || column_name AS reason"
+        ),
+    ]
+    if table.parents:
+        dangling = dangling_references(rows, table, parents)
+        found.append(dangling.selectExpr("row_key", "'unknown:' || column_name AS reason"))
+    return union_all(found)
+
+
 def with_violation(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add `violation`: the first constraint that a row bound for `table` breaks, or null.
 
@@ -102,11 +124,7 @@ def with_violation(rows: DataFrame, table: Table, parents: Mapping[str, DataFram
     tested, and only the references to the tables in `parents`.
     """
     given = table.without(*set(table.columns) - set(rows.columns))
-    faults = {
-        f"{word}:{column}": fault
-        for word, check in ROW_CHECKS.items()
-        for column, fault in check(given).items()
-    }
+    faults = _row_faults(given)
     joined = rows
     for field in given.fields:
         if field.parent in parents:

@@ -1,7 +1,6 @@
 """Small helpers for shaping DataFrames."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,13 @@ _RANGE_BLOCK = 4096
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # By halves: each union analyses its whole plan anew, so a long chain takes quadratic time.
+    middle = len(frames) // 2
+    first, second = union_all(frames[:middle]), union_all(frames[middle:])
+    return first.unionByName(second, allowMissingColumns=True)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -20,12 +25,16 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a file scan among all cores if it has too few splits to keep them busy.
+    """Share a file scan among all cores if its rows lie in too few splits to keep them busy.
 
-    For heavy per-row work on a few unsplittable files. A large input is left as it is.
+    For heavy per-row work on a few unsplittable files or row groups. A large input is left as
+    it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    splits = scan.rdd.getNumPartitions()
+    if cores / 2 < splits <= cores:
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if splits > cores / 2 else scan.repartition(cores, key)
 
 
 def explode_range(rows: DataFrame, count: Column, name: str) -> DataFrame:

@@ -21,7 +21,9 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     """
     baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("rest"))
     # A row says that `baskets` baskets hold the set `items`, and the larger items `rest` too.
-    growing = baskets.select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
+    growing = baskets.select(
+        F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets")
+    )
     found = []
     for _ in range(2, max_size + 1):
         growing = materialize(_take_next_item(growing))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.lookups import lookup
+from trastienda.sources.scratch import materialize
 
 # Keys with a place from 1 up stand for a replacement there. These two stand for the other edits.
 _PROBE_IS_SHORTER = -1
@@ -18,26 +19,32 @@ def without_character(text: Column, place: Column) -> Column:
 def one_edit_matches(probes: DataFrame, words: DataFrame, column: str) -> DataFrame:
     """For each probe, the words that one inserted, deleted or replaced code point turns it into.
 
-    Both sides hold distinct texts in `column`, and no probe is itself a word. Returns the probes
-    that have any, with their number as `candidates` and the smallest as `suggestion`.
+    Both sides hold texts in `column`. The probes are distinct, and none is itself a word. Returns
+    the probes that have any, with their number as `candidates` and the smallest as `suggestion`.
 
     A probe and a word that are one edit apart share exactly one key, and others share none. So
     the words can be counted per key before the join, and no list of pairs ever exists.
     """
+    key = ["place", "rest"]
     word_keys = _edit_keys(_of_near_length(words, probes, column), column, is_probe=False)
     probe_keys = _edit_keys(_of_near_length(probes, words, column), column, is_probe=True)
-    per_key = word_keys.groupBy("place", "rest").agg(
-        F.count("*").alias("candidates"), F.min(column).alias("suggestion")
+    # Few of the words' keys are asked for. Hashes sieve out the rest before texts are compared.
+    sieve = F.xxhash64(*key).alias("_hash")
+    asked_for = materialize(probe_keys.select(sieve).distinct())
+    per_key = (
+        lookup(word_keys.select("*", sieve), asked_for, "_hash", "left_semi")
+        .groupBy(*key)
+        .agg(F.count_distinct(column).alias("candidates"), F.min(column).alias("suggestion"))
     )
     return (
-        lookup(probe_keys, per_key, ["place", "rest"], "inner")
+        lookup(probe_keys, per_key, key, "inner")
         .groupBy(column)
         .agg(F.sum("candidates").alias("candidates"), F.min("suggestion").alias("suggestion"))
     )
 
 
 def _of_near_length(texts: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """Drop texts that can't match by length alone, before a very long one is copied per character."""
+    """Drop texts that are too long or short to match, before they are copied per character."""
     length = F.length(column)
     near = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("_length")).distinct()
     return lookup(texts.withColumn("_length", length), near, "_length", "left_semi")

@@ -59,7 +59,9 @@ def describe_tables(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     )
 
 
-def create_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def create_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Create a warehouse from a snapshot, and describe its tables as written."""
     warehouse = Warehouse(spark, output_dir or scratch_path(spark, "warehouse"))
     create_tables(warehouse, data_dir)

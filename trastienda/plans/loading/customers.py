@@ -64,7 +64,9 @@ def guard_emails(checked: DataFrame, owners: DataFrame) -> DataFrame:
     return owned.withColumn("reason", reason).drop("violation", "owner")
 
 
-def screen_staged_customers(staged: DataFrame, stored: DataFrame, localities: DataFrame) -> DataFrame:
+def screen_staged_customers(
+    staged: DataFrame, stored: DataFrame, localities: DataFrame
+) -> DataFrame:
     checked = check_customers(staged, localities)
     return guard_emails(checked, email_owners(stored, checked))
 
@@ -74,14 +76,20 @@ def upsert_customers(
     warehouse: Warehouse,
     strict: bool = False,
     last_locality_id: int | None = None,
+    record: str | None = None,
 ) -> Loaded:
-    """Load the staged customers. Localities above `last_locality_id` count as unknown."""
+    """Load the staged customers. Localities above `last_locality_id` count as unknown.
+
+    A rerun repeats no customer and changes no id, but it can accept a row whose email the first
+    run set free. A caller that must know whether the load got through passes a `record` name,
+    which is noted in the load's own commit.
+    """
     localities = warehouse.read(LOCALITIES)
     if last_locality_id is not None:
         localities = localities.where(F.col("id") <= last_locality_id)
     staged = staging.read(STAGED_CUSTOMERS)
     screened = screen_staged_customers(staged, warehouse.read(CUSTOMERS), localities)
-    return CUSTOMER_DIMENSION.load(screened, staging, warehouse, strict)
+    return CUSTOMER_DIMENSION.load(screened, staging, warehouse, strict, record)
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:

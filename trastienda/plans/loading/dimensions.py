@@ -45,7 +45,7 @@ class Dimension:
         return upsert(stored, accepted, self.key, self.order, self.mutable)
 
     def summarize(self, stored: DataFrame, screened: DataFrame) -> DataFrame:
-        """One row of counts. An update that changes nothing counts, as does a new key's second row."""
+        """One row of counts. Every accepted row but a new key's first counts as an update."""
         reason, is_stored = F.col("reason"), F.isnotnull("id")
         both = union_all([screened.select(self.key, "reason"), stored.select(self.key, "id")])
         per_key = both.groupBy(self.key).agg(
@@ -68,9 +68,17 @@ class Dimension:
         )
 
     def load(
-        self, screened: DataFrame, staging: Staging, warehouse: Warehouse, strict: bool
+        self,
+        screened: DataFrame,
+        staging: Staging,
+        warehouse: Warehouse,
+        strict: bool,
+        record: str | None = None,
     ) -> Loaded:
-        """Publish the merged table whole, and quarantine the rows that have a reason."""
+        """Publish the merged table whole, and quarantine the rows that have a reason.
+
+        With `record`, the figures are noted under that name in the same commit.
+        """
         screened = materialize(screened)
         if strict:
             refuse_offenders(self.job, screened.where(F.col("reason") != NO_PARENT))
@@ -78,13 +86,15 @@ class Dimension:
         merged, counts, _ = run_together(
             warehouse.spark,
             lambda: self.merge(stored, screened),
-            lambda: self.summarize(stored, screened).first(),
+            lambda: self.summarize(stored, screened).first().asDict(),
             lambda: staging.quarantine(self.job, screened),
         )
         with warehouse.transaction() as transaction:
             written = transaction.replace(self.table, merged.table)
+            if record:
+                transaction.note(record, counts)
         outcomes = self._with_outcomes(written.rows, merged.changes)
-        return Loaded(report(self.job, **counts.asDict()), outcomes)
+        return Loaded(report(self.job, **counts), outcomes)
 
     def _with_outcomes(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         is_new = F.isnotnull("accepted_rows") & F.isnull("stored_id")

@@ -62,7 +62,9 @@ def load_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     add_geography(tables.raw_path(GEO_RESPONSES), tables.trial_staging(), warehouse)
 
     provinces = warehouse.read(PROVINCES).withColumn("province", F.lit(None).cast("string"))
-    localities = join_parent(warehouse.read(LOCALITIES), provinces, "provincia_id", province="nombre")
+    localities = join_parent(
+        warehouse.read(LOCALITIES), provinces, "provincia_id", province="nombre"
+    )
     kinds = [("province", provinces, last_province), ("locality", localities, last_locality)]
     return union_all(
         places.select(

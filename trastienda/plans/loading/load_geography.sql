@@ -15,7 +15,8 @@ WITH listed AS (
     UNION ALL
     SELECT nombre, NULL,
         (SELECT coalesce(max(id), 0) FROM old_provinces) + row_number() OVER (ORDER BY nombre)
-    FROM (SELECT nombre FROM offered WHERE recurso = 'provincias' EXCEPT SELECT nombre FROM old_provinces)
+    FROM (SELECT nombre FROM offered WHERE recurso = 'provincias' EXCEPT SELECT nombre
+        FROM old_provinces)
 ), old_localities AS (
     SELECT id, provincia_id, nombre FROM catalogos WHERE tabla = 'localidades'
 ), localities AS (

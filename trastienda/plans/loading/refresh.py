@@ -1,6 +1,7 @@
 """The whole run: every raw input through its transform and load."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,8 @@ from trastienda.sources.staging import Staging
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Warehouse
 
+Step = Callable[[], Report]
+
 REFRESHED_TABLES = (
     stored.PROVINCES,
     stored.LOCALITIES,
@@ -37,59 +40,73 @@ REFRESHED_TABLES = (
 )
 
 
-def refresh(raw_dir: str, staging: Staging, warehouse: Warehouse, strict: bool = False) -> Report:
-    """Stage and load the five raw inputs in a folder, and return each load's figures.
+class _Refresh:
+    """One run over one set of input files. Each load's method returns its figures."""
 
-    Dimensions go first, side by side, then purchases and sales. A failure ends the run before
-    anything that depends on it starts. Each finished load is recorded under the input files'
-    fingerprint, so running again on the same files goes on with the unfinished ones.
-    """
-    spark = warehouse.spark
-    paths = {table: find_raw(spark, raw_dir, table) for table in raw.RAW_INPUTS}
-    run = f"refresh/{fingerprint(spark, *paths.values())}"
-
-    def once(step: Callable[[], Report]) -> Report:
-        record = f"{run}/{step.__name__}"
-        if record not in warehouse.notes:
-            figures = step()
-            with warehouse.transaction() as transaction:
+    def __init__(self, raw_dir: str, staging: Staging, warehouse: Warehouse, strict: bool):
+        self.staging, self.warehouse, self.strict = staging, warehouse, strict
+        self.paths = {table: find_raw(staging.spark, raw_dir, table) for table in raw.RAW_INPUTS}
+        self.name = f"refresh/{fingerprint(staging.spark, *self.paths.values())}"
+
+    def record_of(self, step: Step) -> str:
+        return f"{self.name}/{step.__name__}"
+
+    def once(self, step: Step) -> Report:
+        """Run a step and record it, unless an earlier attempt already has."""
+        record = self.record_of(step)
+        figures = self.warehouse.notes.get(record) or step()
+        if record not in self.warehouse.notes:
+            with self.warehouse.transaction() as transaction:
                 transaction.note(record, figures)
-        return warehouse.notes[record]
+        return figures
 
-    def start() -> Report:
-        return {"last_locality_id": warehouse.last_id(stored.LOCALITIES)}
+    def side_by_side(self, *steps: Step) -> None:
+        run_together(self.staging.spark, *(partial(self.once, step) for step in steps))
 
-    # The customer sheet was filled in before this run, so it can't mean a locality added by it.
-    last_locality_id = once(start)["last_locality_id"]
+    def start(self) -> Report:
+        return {"last_locality_id": self.warehouse.last_id(stored.LOCALITIES)}
 
-    def geography() -> Report:
-        return add_geography(paths[raw.GEO_RESPONSES], staging, warehouse)
+    def geography(self) -> Report:
+        return add_geography(self.paths[raw.GEO_RESPONSES], self.staging, self.warehouse)
 
-    def customers() -> Report:
-        stage_customers(paths[raw.CUSTOMER_SHEET], staging)
-        return upsert_customers(staging, warehouse, strict, last_locality_id).report
+    def customers(self) -> Report:
+        stage_customers(self.paths[raw.CUSTOMER_SHEET], self.staging)
+        # The sheet was filled in before this run, so it can't mean a locality added by it.
+        known = self.once(self.start)["last_locality_id"]
+        record = self.record_of(self.customers)
+        return upsert_customers(self.staging, self.warehouse, self.strict, known, record).report
 
-    def products() -> Report:
-        stage_products(paths[raw.PRODUCT_MASTER], staging, warehouse)
-        return upsert_products(staging, warehouse, strict).report
+    def products(self) -> Report:
+        stage_products(self.paths[raw.PRODUCT_MASTER], self.staging, self.warehouse)
+        return upsert_products(self.staging, self.warehouse, self.strict).report
 
-    def variants() -> Report:
-        master = paths[raw.PRODUCT_MASTER]
-        run_together(spark, lambda: once(products), lambda: stage_variants(master, staging, warehouse))
-        return upsert_variants(staging, warehouse, strict).report
+    def variants(self) -> Report:
+        self.once(self.products)
+        stage_variants(self.paths[raw.PRODUCT_MASTER], self.staging, self.warehouse)
+        return upsert_variants(self.staging, self.warehouse, self.strict).report
 
-    def purchases() -> Report:
-        stage_purchases(paths[raw.PURCHASE_EXPORT], staging)
-        return append_purchases(staging, warehouse, strict).report
+    def purchases(self) -> Report:
+        stage_purchases(self.paths[raw.PURCHASE_EXPORT], self.staging)
+        return append_purchases(self.staging, self.warehouse, self.strict).report
 
-    def sales() -> Report:
-        stage_sales(paths[raw.TILL_EXPORT], staging)
-        return append_sales(staging, warehouse, strict).report
+    def sales(self) -> Report:
+        stage_sales(self.paths[raw.TILL_EXPORT], self.staging)
+        return append_sales(self.staging, self.warehouse, self.strict).report
 
-    run_together(spark, lambda: once(geography), lambda: once(customers), lambda: once(variants))
-    run_together(spark, lambda: once(purchases), lambda: once(sales))
-    loads = (geography, customers, products, variants, purchases, sales)
-    return {load.__name__: once(load) for load in loads}
+
+def refresh(raw_dir: str, staging: Staging, warehouse: Warehouse, strict: bool = False) -> Report:
+    """Stage and load the five raw inputs in a folder, and return each load's figures.
+
+    Dimensions go first, side by side, then purchases and sales. A failure ends the run before
+    anything that depends on it starts. Each finished load is recorded under the input files'
+    fingerprint, so running again on the same files goes on with the unfinished ones.
+    """
+    run = _Refresh(raw_dir, staging, warehouse, strict)
+    run.once(run.start)
+    run.side_by_side(run.geography, run.customers, run.variants)
+    run.side_by_side(run.purchases, run.sales)
+    loads = (run.geography, run.customers, run.products, run.variants, run.purchases, run.sales)
+    return {load.__name__: warehouse.notes[run.record_of(load)] for load in loads}
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""A preview of the three dimension upserts."""
+"""Previews of the dimension upserts, for deciding whether to run them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trastienda.functions.money import ratio
+from trastienda.operators.dedupe import dedupe_keep_last
 from trastienda.operators.frames import union_all
 from trastienda.plans.loading.customers import CUSTOMER_DIMENSION, screen_staged_customers
 from trastienda.plans.loading.products import PRODUCT_DIMENSION, screen_staged_products
@@ -10,8 +12,9 @@ from trastienda.plans.loading.variants import VARIANT_DIMENSION, screen_staged_v
 from trastienda.plans.staging.customers import clean_customers
 from trastienda.plans.staging.products import screen_products
 from trastienda.plans.staging.variants import screen_variants, valid_variants
+from trastienda.schemas.model import MONEY
 from trastienda.schemas.raw import CUSTOMER_SHEET, PRODUCT_MASTER
-from trastienda.schemas.stored import CATEGORIES, COLORS, CUSTOMERS, LOCALITIES, SIZES
+from trastienda.schemas.stored import CATEGORIES, COLORS, CUSTOMERS, LOCALITIES, PRODUCTS, SIZES
 from trastienda.sources.tables import Tables
 
 
@@ -35,3 +38,30 @@ def upsert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for dimension, rows in screened.items()
     )
+
+
+def price_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored products whose list price loading the master sheet would change."""
+    tables = Tables(spark, data_dir)
+    categories = tables.read(CATEGORIES)
+    staged = screen_products(tables.read(PRODUCT_MASTER), categories).where("reason IS NULL")
+    offered = (
+        screen_staged_products(staged, categories)
+        .where("reason IS NULL")
+        .groupBy("nombre")
+        .agg(F.max_by("precio_lista", PRODUCT_DIMENSION.order).cast(MONEY).alias("new_price"))
+    )
+    stored = tables.read(PRODUCTS).select("id", "nombre", "precio_lista")
+    old, new = F.col("precio_lista"), F.col("new_price")
+    return (
+        dedupe_keep_last(stored, ["nombre"], "id")
+        .join(offered, "nombre")
+        .where(new != old)
+        .select(
+            F.col("id").alias("product_id"),
+            F.col("nombre").alias("name"),
+            old.alias("old_price"),
+            new,
+            ratio(new - old, old).alias("change_rate"),
+        )
+    )

@@ -27,7 +27,9 @@ VARIANT_DIMENSION = Dimension(
 def resolve_product(variants: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the `producto_id` of the product with a row's `product` name and `category` name."""
     named = join_parent(products, categories, "categoria_id", "inner", category="nombre")
-    return resolve_key(variants, named, {"category": "category", "product": "nombre"}, "producto_id")
+    return resolve_key(
+        variants, named, {"category": "category", "product": "nombre"}, "producto_id"
+    )
 
 
 def screen_staged_variants(staged: DataFrame, stored: Tables | Warehouse) -> DataFrame:

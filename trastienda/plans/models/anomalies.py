@@ -28,7 +28,7 @@ _MIN_DEVIATION = 0.05
 
 
 def _line_scores(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """Add how far each line's price is from its SKU's usual one, and its quantity from any line's."""
+    """Score each line's price against its SKU's usual one, and its quantity against any line's."""
     price, quantity = F.log1p("precio_unitario_cobrado"), F.ln("cantidad")
     usual = materialize(
         history.groupBy("sku").agg(
@@ -50,10 +50,11 @@ def _line_scores(lines: DataFrame, history: DataFrame) -> DataFrame:
     def in_deviations(gap: Column, variance: float) -> Column:
         return gap / (_DEVIATIONS * math.sqrt(max(variance, _MIN_DEVIATION**2)))
 
+    price_gap = F.abs(F.log1p("unit_price") - F.col("usual_price"))
     compared = lookup(lines.withColumn("sku", normalize_sku("sku")), usual, "sku")
     return compared.withColumns(
         {
-            "price": in_deviations(F.abs(F.log1p("unit_price") - F.col("usual_price")), price_variance),
+            "price": in_deviations(price_gap, price_variance),
             "quantity": in_deviations(F.ln("quantity") - usual_quantity, quantity_variance),
         }
     )
@@ -103,7 +104,7 @@ def score_tickets(lines: DataFrame, past_headers: DataFrame, past_lines: DataFra
 
 
 def flag_unusual_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every incoming ticket, and flag those with unusual prices, quantities, hour or seller."""
+    """Score incoming tickets, and flag those with unusual prices, quantities, hour or seller."""
     tables = Tables(spark, data_dir)
     lines = valid_sale_lines(screen_sales(tables.read(TILL_EXPORT)))
     past_lines = join_parent(

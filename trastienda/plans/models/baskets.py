@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.itemsets import frequent_itemsets
-from trastienda.operators.lookups import join_parent, lookup
-from trastienda.schemas.stored import SALE_LINES, VARIANTS
+from trastienda.operators.lookups import lookup
+from trastienda.plans.views import with_product_id
+from trastienda.schemas.stored import SALE_LINES
 from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 
@@ -25,9 +26,7 @@ def frequent_product_sets(
     Lift says how much more often a set occurs than if its products were bought independently.
     """
     tables = Tables(spark, data_dir)
-    lines = join_parent(
-        tables.read(SALE_LINES), tables.read(VARIANTS), "variante_id", "inner", item="producto_id"
-    )
+    lines = with_product_id(tables.read(SALE_LINES), tables)
     contents = materialize(lines.selectExpr("venta_id AS basket", "item").distinct())
     all_baskets = contents.agg(F.count_distinct("basket")).first()[0]
     threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))

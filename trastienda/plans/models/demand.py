@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.aggregates import or_zero
 from trastienda.functions.money import ratio
-from trastienda.operators.lookups import join_parent
-from trastienda.plans.retail.catalogue import variants_with_products
+from trastienda.plans.views import dated_lines, with_product
 from trastienda.schemas.model import COUNT
-from trastienda.schemas.stored import SALE_HEADERS, SALE_LINES
+from trastienda.schemas.stored import SALE_LINES
 from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 
@@ -20,7 +19,7 @@ _SEASON_REACH = 4
 # How many recent weeks are compared with the year before to measure growth.
 _GROWTH_WEEKS = 26
 # A category needs about this many units before its own growth outweighs that of the whole shop.
-_GROWTH_PRIOR_UNITS = 2000
+_PRIOR_UNITS = 2000
 # How many recent weeks are averaged where there is no last year to go by.
 _RECENT_WEEKS = 8
 
@@ -57,7 +56,7 @@ def seasonal_forecast(history: DataFrame, weeks: int) -> DataFrame:
             then.alias("then"),
         )
     )
-    growth = ratio(F.col("now") + overall * _GROWTH_PRIOR_UNITS, F.col("then") + _GROWTH_PRIOR_UNITS)
+    growth = ratio(F.col("now") + overall * _PRIOR_UNITS, F.col("then") + _PRIOR_UNITS)
     units = F.when(F.col("has_last_year"), F.col("last_year") * growth).otherwise(F.col("recent"))
     return measured.select(
         "category_id",
@@ -71,10 +70,7 @@ def forecast_category_demand(
 ) -> DataFrame:
     """Forecast weekly units per category from the sales before `cutoff`, beside the actual ones."""
     tables = Tables(spark, data_dir)
-    dated = tables.read(SALE_HEADERS).where("fecha_hora IS NOT NULL")
-    lines = join_parent(tables.read(SALE_LINES), dated, "venta_id", "inner", sold_at="fecha_hora")
-    catalogue = variants_with_products(tables)
-    lines = join_parent(lines, catalogue, "variante_id", "inner", category_id="categoria_id")
+    lines = with_product(dated_lines(tables), tables)
     week = F.floor(F.datediff(F.to_date("sold_at"), F.lit(cutoff)) / 7).cast("int")
     weekly = materialize(
         lines.groupBy("category_id", week.alias("week")).agg(F.sum("cantidad").alias("units"))
@@ -91,10 +87,8 @@ def forecast_category_demand(
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, per category, log quantity against the log of the price charged over the list price."""
     tables = Tables(spark, data_dir)
-    catalogue = variants_with_products(tables).where("precio_lista > 0")
-    sold = tables.read(SALE_LINES).where("cantidad > 0 AND precio_unitario_cobrado > 0")
-    wanted = {"category_id": "categoria_id", "list_price": "precio_lista"}
-    points = join_parent(sold, catalogue, "variante_id", "inner", **wanted).select(
+    lines = with_product(tables.read(SALE_LINES), tables)
+    points = lines.where("cantidad > 0 AND precio_unitario_cobrado > 0 AND list_price > 0").select(
         "category_id",
         F.ln(ratio(F.col("precio_unitario_cobrado"), F.col("list_price"))).alias("x"),
         F.ln("cantidad").alias("y"),

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import explode_range, union_all
-from trastienda.operators.lookups import join_parent, lookup
+from trastienda.operators.lookups import lookup
 from trastienda.operators.ordered import accumulate, row_number
-from trastienda.schemas.stored import SALE_HEADERS, SALE_LINES, VARIANTS
+from trastienda.plans.views import dated_lines, with_product_id
 from trastienda.session import run_together
 from trastienda.sources.outputs import write_table
 from trastienda.sources.scratch import materialize, scratch_path
@@ -67,7 +67,8 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
         .where("lines IS NULL")
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
-    best = candidates.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+    placed = candidates.withColumn("place", F.row_number().over(best_first))
+    best = placed.where(F.col("place") <= places)
     sizes = customers.groupBy("favourite").agg(F.sum(F.col("bought") - 1).alias("others"))
     score = F.col("weight") / (F.col("others") + _PRIOR_PURCHASES)
     return lookup(best, sizes, "favourite").select(
@@ -88,9 +89,8 @@ def recommend_products(
 ) -> DataFrame:
     """Write and return each customer's next products, learnt from purchases before `cutoff`."""
     tables = Tables(spark, data_dir)
-    earlier = tables.read(SALE_HEADERS).where(F.col("fecha_hora") < F.lit(cutoff).cast("timestamp_ntz"))
-    lines = join_parent(tables.read(SALE_LINES), earlier, "venta_id", "inner", customer_id="cliente_id")
-    lines = join_parent(lines, tables.read(VARIANTS), "variante_id", "inner", product_id="producto_id")
+    earlier = dated_lines(tables).where(F.col("sold_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    lines = with_product_id(earlier, tables)
     purchases = lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines"))
     offers = recommend(materialize(purchases), places)
     return write_table(offers, output_dir or scratch_path(spark, "recommendations"))

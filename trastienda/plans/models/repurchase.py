@@ -64,7 +64,8 @@ def score_repurchase(model: LogisticRegressionModel, histories: DataFrame) -> Da
     """
     weights = enumerate(model.coefficients.toArray().tolist())
     log_odds = sum(F.col("features")[at] * weight for at, weight in weights) + model.intercept
-    return histories.withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), 6)).drop("features")
+    probability = F.round(1 / (1 + F.exp(-log_odds)), 6)
+    return histories.withColumn("probability", probability).drop("features")
 
 
 def predict_repurchase(

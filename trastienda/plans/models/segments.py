@@ -80,16 +80,18 @@ def fit_segments(habits: DataFrame, segments: int, seed: int) -> SegmentModel:
     cell = F.transform(
         model.features(), lambda x: F.round(x * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION
     )
-    cells = (
-        habits.groupBy(cell.alias("features"))
-        .agg(F.count("*").cast("double").alias("buyers"))
-        .repartition(_CELL_PARTITIONS, "features")
-        .sortWithinPartitions("features")
-        .withColumn("features", array_to_vector("features"))
-    )
-    fitted = KMeans(k=segments, seed=seed, weightCol="buyers", tol=0.01).fit(cells)
-    centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
-    return _use_every_segment(replace(model, centres=centres), habits, segments)
+    cells = materialize(habits.groupBy(cell.alias("features")).agg(F.count("*").alias("buyers")))
+    centres = [row.features for row in cells.take(segments + 1)]
+    if len(centres) > segments:
+        points = (
+            cells.repartition(_CELL_PARTITIONS, "features")
+            .sortWithinPartitions("features")
+            .withColumn("features", array_to_vector("features"))
+        )
+        # A seeding step per centre, so that outliers can't leave it with too few candidates.
+        kmeans = KMeans(k=segments, initSteps=segments, seed=seed, weightCol="buyers", tol=0.01)
+        centres = [centre.tolist() for centre in kmeans.fit(points).clusterCenters()]
+    return _use_every_segment(replace(model, centres=sorted(centres)), habits, segments)
 
 
 def _use_every_segment(model: SegmentModel, habits: DataFrame, segments: int) -> SegmentModel:

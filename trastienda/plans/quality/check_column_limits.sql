@@ -5,7 +5,8 @@ WITH texts(table_name, seq, column_name, cell, max_length) AS (
     UNION ALL
     SELECT 'maestro_productos', seq,
         unnest(['categoria', 'producto', 'color', 'talle', 'sku', 'codigo_hex']),
-        unnest([categoria, producto, color, talle, sku, codigo_hex]), unnest([100, 150, 50, 50, 50, 7])
+        unnest([categoria, producto, color, talle, sku, codigo_hex]),
+            unnest([100, 150, 50, 50, 50, 7])
     FROM maestro_productos
     UNION ALL SELECT 'ventas_raw', seq, 'sucursal', sucursal, 100 FROM ventas_raw
     UNION ALL SELECT 'ventas_raw', seq, 'sku_variante', sku_variante, 50 FROM ventas_raw
@@ -19,7 +20,8 @@ WITH texts(table_name, seq, column_name, cell, max_length) AS (
     UNION ALL
     SELECT 'compras_raw', seq, 'costo_unitario_pactado', costo_unitario_pactado FROM compras_raw
 )
-SELECT table_name, column_name, seq, length(cell)::INT AS text_length, NULL::DECIMAL(18, 2) AS amount
+SELECT table_name, column_name, seq, length(cell)::INT AS text_length,
+    NULL::DECIMAL(18, 2) AS amount
 FROM texts WHERE length(cell) > max_length
 UNION ALL
 SELECT table_name, column_name, seq, NULL, round(cell, 2)

@@ -3,7 +3,8 @@ WITH referring AS (
         metodo_pago_id, campania_id
     FROM ventas_cabecera
     UNION ALL BY NAME
-    SELECT 'ventas_detalle' AS table_name, id, venta_id, variante_id, promocion_id FROM ventas_detalle
+    SELECT 'ventas_detalle' AS table_name, id, venta_id, variante_id, promocion_id
+        FROM ventas_detalle
     UNION ALL BY NAME
     SELECT 'stock_movimiento' AS table_name, id, variante_id, sucursal_id, tipo_movimiento_id
     FROM stock_movimiento

@@ -16,7 +16,8 @@ WITH marks AS (
     SELECT 'ventas_cabecera' AS table_name, id AS row_key, total_venta >= 0 AS total_venta
     FROM ventas_cabecera
     UNION ALL BY NAME
-    SELECT 'clientes' AS table_name, id AS row_key, genero IN ('Masculino', 'Femenino', 'otro') AS genero
+    SELECT 'clientes' AS table_name, id AS row_key,
+        genero IN ('Masculino', 'Femenino', 'otro') AS genero
     FROM clientes
     UNION ALL BY NAME
     SELECT tabla AS table_name, id AS row_key,

@@ -10,6 +10,7 @@ from trastienda.functions.money import round_money
 from trastienda.functions.rules import any_of
 from trastienda.operators.constraints import (
     Faults,
+    all_violations,
     dangling_references,
     list_faults,
     null_faults,
@@ -92,7 +93,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         dangling_references(stored[name], table, stored).selectExpr(f"'{name}' AS table_name", "*")
         for name, table in WAREHOUSE_TABLES.items()
-        if any(field.parent for field in table.fields)
+        if table.parents
     )
 
 
@@ -119,3 +120,16 @@ def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report incoming texts and amounts that don't fit the warehouse's column sizes."""
     tables = Tables(spark, data_dir)
     return union_all(oversized_values(tables.read(table), table) for table in SHEETS)
+
+
+def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the violations of every constraint on all twenty tables, as after a migration."""
+    tables = Tables(spark, data_dir)
+    stored = {name: tables.read(table) for name, table in WAREHOUSE_TABLES.items()}
+    violations = union_all(
+        all_violations(stored[name], table, stored).selectExpr(f"'{name}' AS table_name", "*")
+        for name, table in WAREHOUSE_TABLES.items()
+    )
+    return violations.groupBy("table_name", "reason").agg(
+        F.count("*").alias("violations"), F.min("row_key").alias("first_row_key")
+    )

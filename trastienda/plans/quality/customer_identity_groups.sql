@@ -1,5 +1,7 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT dni, lower(nullif(regexp_replace(email, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '')) AS email
+    SELECT DISTINCT dni,
+        lower(nullif(regexp_replace(email, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), ''))
+        AS email
     FROM (SELECT dni, email FROM clientes UNION ALL SELECT dni, email FROM {{transform_customers}})
     WHERE dni IS NOT NULL
 ), linking AS (

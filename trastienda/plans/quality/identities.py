@@ -17,7 +17,17 @@ from trastienda.sources.tables import Tables
 # An address given under more national ids than this is a placeholder, not anyone's own.
 MAX_DNIS_PER_EMAIL = 10
 
-_TRAITS = ("dni", "first", "names", "birth_date", "email")
+# Records are one person if they agree on all traits of a rule, or on their names and nearly on
+# their id. One trait is never enough: ids are mistyped into other people's, families share an
+# address, and namesakes exist.
+_MATCH_RULES = (
+    ("names", "birth_date"),
+    ("names", "email"),
+    ("dni", "birth_date"),
+    ("dni", "email"),
+    ("dni", "first"),
+    ("email", "birth_date", "first"),
+)
 
 
 def _email_usage(records: DataFrame) -> DataFrame:
@@ -46,7 +56,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_traits(records: DataFrame) -> DataFrame:
-    """Add the `_TRAITS`: each record's values, less the ways in which people vary their spelling."""
+    """Strip each record's values of the ways in which one person's spelling varies."""
     digits = F.coalesce(normalize_dni("dni"), normalize_dni(F.translate("dni", ".- ", "")))
     plain = records.withColumns(
         {
@@ -58,66 +68,48 @@ def _with_traits(records: DataFrame) -> DataFrame:
         }
     )
     placeholders = _email_usage(plain).where(F.col("dnis") > MAX_DNIS_PER_EMAIL).drop("lowest")
-    personal_email = F.when(F.isnull("dnis") & F.col("email").contains("@"), F.col("email"))
+    own_email = F.when(F.isnull("dnis") & F.col("email").contains("@"), F.col("email"))
     # In alphabetical order, because the two names are sometimes entered in each other's place.
     names = F.when(all_present("first", "last"), F.sort_array(F.array("first", "last")))
-    return lookup(plain, placeholders, "email").withColumns({"email": personal_email, "names": names})
+    return lookup(plain, placeholders, "email").withColumns({"email": own_email, "names": names})
 
 
-def _match_keys() -> Column:
-    """The keys of a profile. Two profiles that share one are the same person.
-
-    Each rule needs two independent kinds of evidence. An id, an email or a name alone is never
-    enough: ids are mistyped into other people's, families share addresses, and namesakes exist.
-    """
+def _match_keys(described: DataFrame) -> DataFrame:
+    """Each record's `node` with each of its keys. Records that share a key are one person."""
 
     def key(rule: str, *parts: Column | str) -> Column:
-        return F.when(all_present(*parts), F.concat_ws("\x1f", F.lit(rule), *parts))
-
-    dni, born = F.col("dni"), F.col("birth_date").cast("string")
-    # Ids with one digit wrong, missing or swapped with the next have one of these in common.
-    places = F.sequence(F.lit(1), F.length(dni) + 1)
-    near_dnis = F.transform(places, lambda at: key("near_dni", "names", without_character(dni, at)))
-    exact = F.array(
-        key("names_and_birth", "names", born),
-        key("names_and_email", "names", "email"),
-        key("dni_and_birth", dni, born),
-        key("dni_and_email", dni, "email"),
-        key("dni_and_first_name", dni, "first"),
-        key("email_and_birth", "email", born, "first"),
+        # Two hashes, because 64 bits alone would collide among billions of keys.
+        evidence = [F.lit(rule), *parts]
+        hashes = F.struct(F.xxhash64(*evidence).alias("key"), F.hash(*evidence).alias("check"))
+        return F.when(all_present(*parts), hashes)
+
+    exact = F.array(*(key(" ".join(traits), *traits) for traits in _MATCH_RULES))
+    # Ids that have a digit wrong, missing or swapped with the next are equal once one is dropped.
+    places = F.explode(F.sequence(F.lit(1), F.length("dni") + 1))
+    near_dni = key("near dni", "names", without_character(F.col("dni"), F.col("place")))
+    keys = described.select("node", F.explode(exact).alias("hashes")).unionByName(
+        described.withColumn("place", places).select("node", near_dni.alias("hashes"))
     )
-    return F.array_distinct(F.array_compact(F.concat(exact, F.coalesce(near_dnis, F.array()))))
+    return keys.where("hashes IS NOT NULL").select("node", "hashes.*")
 
 
 def find_duplicate_people(records: DataFrame) -> DataFrame:
     """The records of people who appear under several national ids or spellings of their name.
 
-    `records` has source, record_id, dni, first_name, last_name, birth_date and email. A person is
-    named by their leading record, `person_source` and `person_id`: the first by source, then id.
-    Records are linked through shared keys, never compared in pairs.
+    `records` has a unique number `node`, and source, record_id, dni, first_name, last_name,
+    birth_date and email. A person is named by their first record by source and id, in
+    `person_source` and `person_id`. Records are linked through shared keys, never in pairs.
     """
-    profile = F.md5(F.to_json(F.struct(*_TRAITS)))
-    described = materialize(_with_traits(records).withColumn("profile", profile))
-    profiles = described.select("profile", *_TRAITS).distinct()
-    keyed = materialize(profiles.select("profile", F.explode(_match_keys()).alias("key")))
-    links = connected_components(star_edges(keyed, "key", "profile"))
-    # A profile that holds too little for any key identifies nobody, even if it occurs twice.
-    persons = (
-        keyed.select(F.col("profile").alias("node"))
-        .distinct()
-        .join(links, "node", "left")
-        .selectExpr("node AS profile", "coalesce(lowest, node) AS person")
-    )
-    members = lookup(described, persons, "profile", "inner")
-
-    people = members.groupBy("person").agg(
+    described = materialize(_with_traits(records))
+    persons = connected_components(star_edges(_match_keys(described), ["key", "check"], "node"))
+    members = described.join(persons, "node")
+    people = members.groupBy("lowest").agg(
         F.min(F.struct("source", "record_id")).alias("leader"),
-        F.count("*").alias("records"),
         F.count_distinct(F.coalesce("dni", "given_dni", F.lit(""))).alias("dni_variants"),
         F.count_distinct(F.struct("first_name", "last_name")).alias("name_variants"),
     )
     duplicated = people.where("dni_variants > 1 OR name_variants > 1")
-    return lookup(members, duplicated, "person", "inner").selectExpr(
+    return lookup(members, duplicated, "lowest", "inner").selectExpr(
         "leader.source AS person_source",
         "leader.record_id AS person_id",
         "source",
@@ -126,7 +118,7 @@ def find_duplicate_people(records: DataFrame) -> DataFrame:
         "first_name",
         "last_name",
         "birth_date",
-        "records",
+        "size AS records",
         "dni_variants",
         "name_variants",
     )
@@ -134,9 +126,10 @@ def find_duplicate_people(records: DataFrame) -> DataFrame:
 
 def match_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored and incoming records that are one person despite a mistyped id or name."""
-    tables = Tables(spark, data_dir)
+    tables, sources = Tables(spark, data_dir), (CUSTOMERS, CUSTOMER_SHEET)
     records = union_all(
         tables.read(table).selectExpr(
+            f"{table.key} * {len(sources)} + {turn} AS node",
             f"'{table.name}' AS source",
             f"{table.key} AS record_id",
             "dni",
@@ -145,6 +138,6 @@ def match_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
             "fecha_nacimiento AS birth_date",
             "email",
         )
-        for table in (CUSTOMERS, CUSTOMER_SHEET)
+        for turn, table in enumerate(sources)
     )
     return find_duplicate_people(records)

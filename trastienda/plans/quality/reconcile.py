@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.aggregates import or_zero, total
+from trastienda.functions.rules import first_true
 from trastienda.operators.frames import union_all
-from trastienda.schemas.codes import SALE
+from trastienda.operators.lookups import join_parent
+from trastienda.schemas.codes import CUSTOMER_RETURN, SALE
 from trastienda.schemas.model import TOTAL
 from trastienda.schemas.stored import SALE_HEADERS, SALE_LINES, STOCK_MOVEMENTS
 from trastienda.sources.tables import Tables
@@ -58,3 +60,37 @@ def reconcile_ledger_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(total("sold").alias("sold"), total("posted").alias("posted"), finding.alias("finding"))
         .where("sold != posted")
     )
+
+
+def unsupported_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find customer returns that their sale can't account for.
+
+    The finding is the first that applies: the sale has no such variant, has fewer units of it than
+    came back, or is dated after the return.
+    """
+    tables = Tables(spark, data_dir)
+    returns = (
+        tables.read(STOCK_MOVEMENTS)
+        .where(F.col("tipo_movimiento_id") == CUSTOMER_RETURN)
+        .groupBy(F.col("referencia_id").alias("sale_id"), F.col("variante_id").alias("variant_id"))
+        .agg(total("cantidad").alias("returned"), F.min("fecha_hora").alias("returned_at"))
+    )
+    sold = (
+        tables.read(SALE_LINES)
+        .groupBy(F.col("venta_id").alias("sale_id"), F.col("variante_id").alias("variant_id"))
+        .agg(F.sum("cantidad").alias("sold"))
+    )
+    finding = first_true(
+        {
+            "not_sold": F.isnull("sold"),
+            "more_than_sold": F.col("returned") > F.col("sold"),
+            "before_sale": F.col("returned_at") < F.col("sold_at"),
+        }
+    )
+    dated = join_parent(returns, tables.read(SALE_HEADERS), "sale_id", sold_at="fecha_hora")
+    return (
+        dated.join(sold, ["sale_id", "variant_id"], "left")
+        .withColumns({"finding": finding, "sold": or_zero("sold")})
+        .where("finding IS NOT NULL")
+        .select("sale_id", "variant_id", "sold", "returned", "finding")
+    )

@@ -15,7 +15,7 @@ from trastienda.sources.tables import Tables
 def suggest_sku_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each unknown SKU with its lines, and the stored SKUs one edit away from it."""
     tables = Tables(spark, data_dir)
-    stored = tables.read(VARIANTS).select("sku").distinct()
+    stored = tables.read(VARIANTS).select("sku")
     used = union_all(
         tables.read(export).select(normalize_sku("sku_variante").alias("sku"))
         for export in (TILL_EXPORT, PURCHASE_EXPORT)

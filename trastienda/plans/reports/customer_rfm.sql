@@ -1,6 +1,7 @@
 WITH habits AS (
     SELECT cliente_id AS customer_id,
-        ((SELECT max(fecha_hora)::DATE FROM ventas_cabecera) - max(fecha_hora)::DATE)::INT AS recency_days,
+        ((SELECT max(fecha_hora)::DATE FROM ventas_cabecera) - max(fecha_hora)::DATE)::INT
+            AS recency_days,
         count(*) AS frequency, sum(total_venta) AS spend
     FROM ventas_cabecera WHERE fecha_hora IS NOT NULL GROUP BY cliente_id
 )

@@ -11,6 +11,7 @@ from trastienda.functions.times import completed_years, month_start, months_from
 from trastienda.operators.calendar import fill_quiet_months
 from trastienda.operators.lookups import join_parent
 from trastienda.operators.ordered import Span, accumulate, running_sum
+from trastienda.plans.views import dated_headers
 from trastienda.schemas.model import COUNT
 from trastienda.schemas.stored import CUSTOMERS, LOCALITIES, PROVINCES, SALE_HEADERS
 from trastienda.sources.scratch import materialize
@@ -27,7 +28,9 @@ def buying_habits(headers: DataFrame) -> DataFrame:
     dated = headers.where("fecha_hora IS NOT NULL")
     last_day = F.to_date(F.max("fecha_hora"))
     habits = dated.groupBy(F.col("cliente_id").alias("customer_id")).agg(
-        last_day.alias("last_day"), F.count("*").alias("frequency"), total("total_venta").alias("spend")
+        last_day.alias("last_day"),
+        F.count("*").alias("frequency"),
+        total("total_venta").alias("spend"),
     )
     recency = F.datediff(dated.select(last_day).scalar(), "last_day")
     return habits.select("customer_id", recency.alias("recency_days"), "frequency", "spend")
@@ -40,9 +43,9 @@ def quantile_scores(rows: DataFrame, merits: Mapping[str, Column]) -> DataFrame:
     The rows themselves are scored by comparison, without a shuffle.
     """
     named = [merit.alias(name) for name, merit in merits.items()]
-    values = materialize(rows.unpivot([], named, "score", "merit").groupBy("score", "merit").count())
+    values = rows.unpivot([], named, "score", "merit").groupBy("score", "merit").count()
     ranked = accumulate(
-        values,
+        materialize(values),
         ["score"],
         ["merit"],
         worse=running_sum("count", Span.BEFORE),
@@ -70,7 +73,7 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many customers of each first-purchase month buy again in each later month."""
-    headers = Tables(spark, data_dir).read(SALE_HEADERS).where("fecha_hora IS NOT NULL")
+    headers = dated_headers(Tables(spark, data_dir))
     dated = headers.withColumn("month", month_start("fecha_hora"))
     # Both windows run over one row per month, however many tickets there are.
     active = (
@@ -82,7 +85,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_month = Window.partitionBy("cohort_month").orderBy("month")
     sized = active.withColumn("cohort_size", F.first("customers").over(by_month))
-    months = fill_quiet_months(sized, ["cohort_month"], "month", dated.select(F.max("month")).scalar())
+    last = dated.select(F.max("month")).scalar()
+    months = fill_quiet_months(sized, ["cohort_month"], "month", last)
 
     is_busy = ~F.col("is_quiet")
     customers = or_zero(F.when(is_busy, F.col("customers")), COUNT)

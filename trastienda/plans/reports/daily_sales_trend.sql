@@ -7,7 +7,8 @@ WITH sales AS (
     )::DATE AS sale_date
     FROM (SELECT DISTINCT branch_id FROM sales)
 ), series AS (
-    SELECT branch_id, sale_date, count(total_venta) AS tickets, coalesce(sum(total_venta), 0) AS revenue
+    SELECT branch_id, sale_date, count(total_venta) AS tickets,
+        coalesce(sum(total_venta), 0) AS revenue
     FROM days LEFT JOIN sales USING (branch_id, sale_date)
     GROUP BY ALL
 )

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trastienda.functions.text import normalize_sku
+from trastienda.functions.text import is_filled, normalize_sku
 from trastienda.functions.times import month_start
+from trastienda.plans.views import dated_headers
 from trastienda.schemas.raw import TILL_EXPORT
 from trastienda.schemas.stored import SALE_HEADERS
 from trastienda.sources.outputs import write_table
@@ -31,7 +32,7 @@ def approx_distinct_buyers(
     One sketch per branch and month is written to `output_dir`. The totals are merged from those,
     as any other period can be later without reading the sales again.
     """
-    headers = Tables(spark, data_dir).read(SALE_HEADERS).where("fecha_hora IS NOT NULL")
+    headers = dated_headers(Tables(spark, data_dir))
     sketches = headers.groupBy(
         F.col("sucursal_id").alias("branch_id"), month_start("fecha_hora").alias("month_start")
     ).agg(
@@ -66,19 +67,21 @@ def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_skus(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """Find every SKU on at least `share` of the raw till lines, and none on less than half that."""
-    threshold = 0.75 * share
     counters = math.ceil(_COUNTERS_PER_FREQUENT_SKU / share)
-    skus = Tables(spark, data_dir).read(TILL_EXPORT).select(normalize_sku("sku_variante").alias("sku"))
-    # Merging in two steps keeps any one task from receiving the sketches of all the others.
-    merged = (
-        skus.where("sku IS NOT NULL")
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .agg(F.expr(f"approx_top_k_accumulate(sku, {counters}) AS sketch"), F.count("*").alias("lines"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(lines) AS total_lines")
-        .where("total_lines > 0")
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(sku, {counters}) AS sketch")
+    merged_sketch = F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     top = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))"
+    # Merging in two steps keeps any one task from receiving the sketches of all the others. The
+    # second step has a key too, because merging no sketches at all is an error.
     return (
-        merged.selectExpr(f"{top} AS (sku, estimated_lines)", "total_lines")
-        .where(F.col("estimated_lines") >= threshold * F.col("total_lines"))
+        Tables(spark, data_dir)
+        .read(TILL_EXPORT)
+        .where(is_filled("sku_variante"))
+        .select(normalize_sku("sku_variante").alias("sku"), F.spark_partition_id().alias("task"))
+        .groupBy(F.pmod("task", F.lit(_MERGE_GROUPS)))
+        .agg(sketch, F.count("*").alias("lines"))
+        .groupBy(F.lit("all"))
+        .agg(merged_sketch, F.sum("lines").alias("total_lines"))
+        .selectExpr(f"{top} AS (sku, estimated_lines)", "total_lines")
+        .where(F.col("estimated_lines") >= 0.75 * share * F.col("total_lines"))
     )

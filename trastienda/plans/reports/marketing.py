@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from trastienda.functions.aggregates import or_zero, total
 from trastienda.functions.money import ratio
 from trastienda.functions.times import chronological
-from trastienda.operators.lookups import join_parent
 from trastienda.plans.retail.promotions import promotion_periods
+from trastienda.plans.views import dated_lines
 from trastienda.schemas.model import COUNT
-from trastienda.schemas.stored import CAMPAIGNS, PROMOTIONS, SALE_HEADERS, SALE_LINES
+from trastienda.schemas.stored import CAMPAIGNS, PROMOTIONS, SALE_HEADERS
 from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 
@@ -21,9 +21,8 @@ def promotion_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     promotions = tables.read(PROMOTIONS)
-    dated = tables.read(SALE_HEADERS).where("fecha_hora IS NOT NULL")
     daily = materialize(
-        join_parent(tables.read(SALE_LINES), dated, "venta_id", "inner", sold_at="fecha_hora")
+        dated_lines(tables)
         .groupBy(F.to_date("sold_at").alias("day"), "promocion_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -42,7 +41,9 @@ def promotion_results(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("promotion_id")
         .agg(F.sum("line_count").alias("all"), total("line_count", is_own, COUNT).alias("own"))
     )
-    line_count, inside, period_lines = (or_zero(name, COUNT) for name in ("line_count", "own", "all"))
+    line_count, inside, period_lines = (
+        or_zero(name, COUNT) for name in ("line_count", "own", "all")
+    )
     return (
         promotions.selectExpr("id AS promotion_id")
         .join(used, "promotion_id", "left")

@@ -34,7 +34,9 @@ def sales_mart(tables: Tables) -> DataFrame:
     variant_ids = ("categoria_id", "color_id", "talle_id")
     customers, products = tables.read(stored.CUSTOMERS), tables.read(stored.PRODUCTS)
     headers = joined(tables.read(stored.SALE_HEADERS), customers, "cliente_id", "localidad_id")
-    variants = joined(tables.read(stored.VARIANTS), products, "producto_id", "nombre", "categoria_id")
+    variants = joined(
+        tables.read(stored.VARIANTS), products, "producto_id", "nombre", "categoria_id"
+    )
     lines = tables.read(stored.SALE_LINES)
     lines = joined(lines, headers, "venta_id", "fecha_hora", "canal_venta", *header_ids)
     lines = joined(lines, variants, "variante_id", "sku", "nombre", *variant_ids)
@@ -86,4 +88,5 @@ def publish_sales_mart(
         return write_table(labelled, output_dir, "sale_month").drop("sale_month")
     if not re.fullmatch(rf"\d{{4}}-\d\d|{UNDATED}", month):
         raise ValueError(f"month must be yyyy-MM or {UNDATED}, not {month!r}")
-    return write_table(mart.where(sale_month == month), files.join(output_dir, f"sale_month={month}"))
+    folder = files.join(output_dir, f"sale_month={month}")
+    return write_table(mart.where(sale_month == month), folder)

@@ -1,10 +1,13 @@
 SELECT l.id AS line_id, venta_id AS sale_id, fecha_hora AS sold_at, canal_venta AS channel,
     (SELECT nombre FROM catalogos WHERE tabla = 'sucursales' AND id = h.sucursal_id) AS branch,
-    (SELECT nombre FROM catalogos WHERE tabla = 'metodos_pago' AND id = metodo_pago_id) AS payment_method,
-    (SELECT nombre FROM catalogos WHERE tabla = 'campanias_marketing' AND id = campania_id) AS campaign,
+    (SELECT nombre FROM catalogos WHERE tabla = 'metodos_pago' AND id = metodo_pago_id)
+        AS payment_method,
+    (SELECT nombre FROM catalogos WHERE tabla = 'campanias_marketing' AND id = campania_id)
+        AS campaign,
     (
         SELECT province.nombre FROM catalogos locality
-        JOIN catalogos province ON province.tabla = 'provincias' AND province.id = locality.provincia_id
+        JOIN catalogos province ON province.tabla = 'provincias'
+            AND province.id = locality.provincia_id
         WHERE locality.tabla = 'localidades' AND locality.id = c.localidad_id
     ) AS customer_province,
     sku, p.nombre AS product,

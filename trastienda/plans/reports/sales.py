@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from trastienda.functions.aggregates import or_zero, total
 from trastienda.functions.money import ratio
 from trastienda.functions.times import month_start
-from trastienda.operators.lookups import join_parent
 from trastienda.operators.ordered import Span, accumulate, row_number, running_sum
-from trastienda.plans.retail.catalogue import variants_with_products
+from trastienda.plans.views import dated_headers, dated_lines, with_product, with_product_id
 from trastienda.schemas.model import COUNT, TOTAL
 from trastienda.schemas.stored import PRODUCTS, SALE_HEADERS, SALE_LINES, VARIANTS
 from trastienda.sources.scratch import materialize
@@ -34,9 +33,7 @@ def sales_margin_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     lines from being copied sixteen times for a distinct count.
     """
     tables = Tables(spark, data_dir)
-    lines = join_parent(
-        tables.read(SALE_LINES), variants_with_products(tables), "variante_id", category_id="categoria_id"
-    )
+    lines = with_product(tables.read(SALE_LINES), tables, "left")
     per_ticket = lines.groupingSets(
         [["venta_id", "category_id"], ["venta_id"]], "venta_id", "category_id"
     ).agg(
@@ -57,7 +54,9 @@ def sales_margin_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = per_ticket.join(headers, "venta_id").groupBy(*of_ticket, *of_line).agg(*sums)
 
     subsets = [[*of_line, *kept] for size in range(4) for kept in combinations(of_ticket, size)]
-    cube = cells.groupingSets(subsets, *of_line, *of_ticket).agg(F.grouping_id().alias("left_out"), *sums)
+    cube = cells.groupingSets(subsets, *of_line, *of_ticket).agg(
+        F.grouping_id().alias("left_out"), *sums
+    )
     margin = F.col("revenue") - F.col("cost")
     return cube.select(
         (F.col("left_out") * 2 + F.col("all_categories")).cast("int").alias("rolled_up"),
@@ -75,11 +74,8 @@ def sales_margin_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_branch(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """List the best-selling products of each branch and month, with their share of its revenue."""
     tables = Tables(spark, data_dir)
-    dated = tables.read(SALE_HEADERS).where("fecha_hora IS NOT NULL")
-    headers = dated.withColumn("month", month_start("fecha_hora"))
-    lines = tables.read(SALE_LINES)
-    lines = join_parent(lines, tables.read(VARIANTS), "variante_id", "inner", product_id="producto_id")
-    lines = join_parent(lines, headers, "venta_id", "inner", branch_id="sucursal_id", month_start="month")
+    lines = with_product_id(dated_lines(tables), tables)
+    lines = lines.withColumn("month_start", month_start("sold_at"))
 
     # The group's total rides along as a row of its own, in place 0. Spark cuts each group down
     # to its top rows within every task, so no group is ever gathered.
@@ -137,7 +133,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each branch a gapless daily series with trailing sums and last year's matching day."""
-    headers = Tables(spark, data_dir).read(SALE_HEADERS).where("fecha_hora IS NOT NULL")
+    headers = dated_headers(Tables(spark, data_dir))
     sales = headers.selectExpr(
         "sucursal_id AS branch_id", "to_date(fecha_hora) AS sale_date", "total_venta"
     )

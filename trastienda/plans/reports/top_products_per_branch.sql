@@ -10,6 +10,7 @@ SELECT branch_id, month_start,
     (row_number() OVER (PARTITION BY branch_id, month_start ORDER BY revenue DESC, product_id))::INT
         AS place,
     product_id, units, revenue,
-    revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY branch_id, month_start), 0) AS revenue_share
+    revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY branch_id, month_start), 0)
+        AS revenue_share
 FROM sales
 QUALIFY place <= 10

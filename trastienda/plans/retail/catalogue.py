@@ -12,18 +12,10 @@ from trastienda.operators.lookups import join_parent, lookup, with_group_totals
 from trastienda.operators.sampling import sample_per_group
 from trastienda.schemas.model import TOTAL
 from trastienda.schemas.raw import PRODUCT_MASTER, TILL_EXPORT
-from trastienda.schemas.stored import COLORS, CUSTOMERS, PRODUCTS, SIZES, VARIANTS
+from trastienda.schemas.stored import CUSTOMERS, PRODUCTS, VARIANTS
 from trastienda.sources.tables import Tables
 
 
-def variants_with_products(tables: Tables) -> DataFrame:
-    """The variants whose product exists, with that product's category, price and active flag."""
-    wanted = {name: name for name in ("categoria_id", "precio_lista", "activo")}
-    return join_parent(
-        tables.read(VARIANTS), tables.read(PRODUCTS), "producto_id", "inner", **wanted
-    )
-
-
 def build_sku_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each master row's SKU by the house rule, and count the garments that claim it.
 
@@ -90,8 +82,8 @@ def enrich_prices(lines: DataFrame, master: DataFrame) -> DataFrame:
     )
     catalogue = dedupe_keep_first(entries, ["normal_sku"], "entry_seq")
     keyed = lines.withColumn("normal_sku", normalize_sku("sku_variante"))
-    priced = lookup(keyed, catalogue, "normal_sku")
-    return priced.withColumn("in_catalogue", F.isnotnull("entry_seq")).drop("normal_sku", "entry_seq")
+    priced = lookup(keyed, catalogue, "normal_sku").drop("normal_sku")
+    return priced.withColumn("in_catalogue", F.isnotnull("entry_seq")).drop("entry_seq")
 
 
 def enrich_line_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +103,5 @@ def sample_variants_per_product(
     variants = stored.selectExpr("producto_id AS product_id", "id AS variant_id")
     sizes = variants.groupBy("product_id").agg(F.count("*").alias("group_size"))
     drawn = sample_per_group(variants, "product_id", "variant_id", size, seed)
-    return drawn.join(sizes, "product_id").select("product_id", "pick_no", "group_size", "variant_id")
+    sized = drawn.join(sizes, "product_id")
+    return sized.select("product_id", "pick_no", "group_size", "variant_id")

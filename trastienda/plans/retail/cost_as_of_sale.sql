@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT *, sold_at::DATE AS sale_day, upper(regexp_replace(sku, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS normal_sku
+    SELECT *, sold_at::DATE AS sale_day,
+        upper(regexp_replace(sku, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS normal_sku
     FROM {{transform_sales}}
 ), received AS (
     SELECT * FROM {{purchase_lines}} WHERE status = 'Recibido'

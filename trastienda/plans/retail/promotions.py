@@ -11,7 +11,7 @@ from trastienda.functions.money import discount_price
 from trastienda.functions.times import parse_timestamp
 from trastienda.operators.lookups import join_parent
 from trastienda.operators.periods import Periods
-from trastienda.plans.retail.catalogue import variants_with_products
+from trastienda.plans.views import with_product
 from trastienda.schemas.model import TOTAL
 from trastienda.schemas.raw import TILL_EXPORT
 from trastienda.schemas.stored import CUSTOMERS, PROMOTIONS, SALE_HEADERS, SALE_LINES
@@ -31,7 +31,8 @@ def promotion_periods(promotions: DataFrame) -> Periods:
 def active_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each raw sale line with every promotion running on its day, and price it under each."""
     tables = Tables(spark, data_dir)
-    lines = tables.read(TILL_EXPORT).withColumn("day", F.to_date(parse_timestamp(F.col("fecha_hora"))))
+    day = F.to_date(parse_timestamp(F.col("fecha_hora")))
+    lines = tables.read(TILL_EXPORT).withColumn("day", day)
     price = discount_price(
         F.col("precio_unitario_cobrado"), F.col("tipo_descuento"), F.col("valor_descuento")
     )
@@ -70,9 +71,7 @@ def apply_promotions(
     tables = Tables(spark, data_dir)
     lines = tables.read(SALE_LINES).withColumnRenamed("id", "line_id")
     lines = join_parent(lines, tables.read(SALE_HEADERS), "venta_id", "inner", sold_at="fecha_hora")
-    prices = variants_with_products(tables)
-    lines = join_parent(lines, prices, "variante_id", "inner", list_price="precio_lista")
-    dated = lines.withColumn("day", F.to_date("sold_at"))
+    dated = with_product(lines, tables).withColumn("day", F.to_date("sold_at"))
     return promote_lines(dated, tables.read(PROMOTIONS), share, seed)
 
 

@@ -12,9 +12,9 @@ from trastienda.functions.times import month_start
 from trastienda.operators.asof import as_of_join
 from trastienda.operators.dedupe import dedupe_keep_last
 from trastienda.operators.lookups import join_parent, lookup, with_group_totals
-from trastienda.plans.retail.catalogue import variants_with_products
 from trastienda.plans.staging.purchases import purchase_lines, purchase_orders
 from trastienda.plans.staging.sales import screen_sales, valid_sale_lines
+from trastienda.plans.views import variants_with_products
 from trastienda.schemas.codes import CANCELLED, PENDING, RECEIVED
 from trastienda.schemas.raw import PURCHASE_EXPORT, TILL_EXPORT
 from trastienda.schemas.stored import SUPPLIERS

@@ -47,7 +47,9 @@ def with_eligible_staff(headers: DataFrame, employees: DataFrame) -> DataFrame:
     Sales that nobody could have served are dropped.
     """
     staff = selling_staff(employees).groupBy("sucursal_id")
-    per_branch = staff.agg(_sorted_list("id", "fecha_ingreso"), F.min("fecha_ingreso").alias("opened"))
+    per_branch = staff.agg(
+        _sorted_list("id", "fecha_ingreso"), F.min("fecha_ingreso").alias("opened")
+    )
     day = F.to_date("fecha_hora")
     hired = F.filter("staff", lambda employee: employee["fecha_ingreso"] <= day)
     return (

@@ -13,7 +13,8 @@ WITH trimmed AS (
     WHERE category <> '' AND name <> ''
     GROUP BY category, name
 )
-SELECT (SELECT max(id) FROM catalogos WHERE tabla = 'categorias' AND nombre = category) AS category_id,
+SELECT (SELECT max(id) FROM catalogos WHERE tabla = 'categorias' AND nombre = category)
+    AS category_id,
     name, description,
     ((sign(summed) * ((abs(summed) + 50 * priced) // (100 * priced)))::DECIMAL(30, 0) * 0.01)
         ::DECIMAL(18, 2) AS list_price,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import union_all
-from trastienda.operators.lookups import unmatched_keys
+from trastienda.operators.lookups import lookup, unmatched_keys
 from trastienda.plans.staging.products import group_products
 from trastienda.plans.staging.purchases import screen_purchases
 from trastienda.plans.staging.sales import HEADER_FIELDS, screen_sales, valid_sale_lines
@@ -14,6 +14,7 @@ from trastienda.plans.staging.variants import screen_variants
 from trastienda.schemas.raw import PRODUCT_MASTER, PURCHASE_EXPORT, TILL_EXPORT
 from trastienda.schemas.stored import CATEGORIES, COLORS, SIZES
 from trastienda.session import run_together
+from trastienda.sources.scratch import materialize
 from trastienda.sources.staging import Staging
 from trastienda.sources.tables import Tables
 
@@ -28,7 +29,9 @@ def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     screened = {
         TILL_EXPORT: screen_sales(tables.read(TILL_EXPORT)),
         PURCHASE_EXPORT: screen_purchases(tables.read(PURCHASE_EXPORT)),
-        PRODUCT_MASTER: screen_variants(tables.read(PRODUCT_MASTER), tables.read(COLORS), tables.read(SIZES)),
+        PRODUCT_MASTER: screen_variants(
+            tables.read(PRODUCT_MASTER), tables.read(COLORS), tables.read(SIZES)
+        ),
     }
     writes = [
         partial(staging.quarantine, table.name, rows.select(*table.columns, "reason"))
@@ -90,13 +93,17 @@ def unmatched_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_conflicts(lines: DataFrame) -> DataFrame:
     """One row per ticket and header field on which its valid lines disagree."""
-    # Most tickets shrink to one row here, before each row is turned into seven.
-    versions = lines.groupBy("ticket_nro", *HEADER_FIELDS).agg(
-        F.min("seq").alias("first_seq"), F.count("*").alias("line_count")
+    versions = materialize(
+        lines.groupBy("ticket_nro", *HEADER_FIELDS).agg(
+            F.min("seq").alias("first_seq"), F.count("*").alias("line_count")
+        )
     )
+    # Nearly all tickets have a single version, and drop out before each row turns into seven.
+    mixed = versions.groupBy("ticket_nro").count().where("count > 1")
     as_text = [F.col(name).cast("string").alias(raw) for name, raw in HEADER_FIELDS.items()]
     values = (
-        versions.unpivot(["ticket_nro", "first_seq", "line_count"], as_text, "column_name", "value")
+        lookup(versions, mixed, "ticket_nro", "left_semi")
+        .unpivot(["ticket_nro", "first_seq", "line_count"], as_text, "column_name", "value")
         .where("value IS NOT NULL")
         .groupBy("ticket_nro", "column_name", "value")
         .agg(F.min("first_seq").alias("first_seq"), F.sum("line_count").alias("line_count"))
@@ -115,4 +122,5 @@ def header_conflicts(lines: DataFrame) -> DataFrame:
 
 def ticket_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tickets whose lines disagree on a header field, which taking the first value hides."""
-    return header_conflicts(valid_sale_lines(screen_sales(Tables(spark, data_dir).read(TILL_EXPORT))))
+    export = Tables(spark, data_dir).read(TILL_EXPORT)
+    return header_conflicts(valid_sale_lines(screen_sales(export)))

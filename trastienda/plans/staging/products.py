@@ -39,7 +39,9 @@ def group_products(master: DataFrame) -> DataFrame:
 
 def screen_products(master: DataFrame, categories: DataFrame) -> DataFrame:
     """The grouped products with their `category_id`, and the `reason` if one can't be staged."""
-    products = resolve_key(group_products(master), categories, {"category": "nombre"}, "category_id")
+    products = resolve_key(
+        group_products(master), categories, {"category": "nombre"}, "category_id"
+    )
     requirements = {"price": F.col("list_price") >= 0, "category": F.isnotnull("category_id")}
     return products.withColumn("reason", first_unmet(requirements))
 

@@ -12,7 +12,7 @@ from trastienda.operators.lookups import lookup
 from trastienda.plans.reporting import Report, report
 from trastienda.schemas.codes import ORDER_STATUSES
 from trastienda.schemas.raw import PURCHASE_EXPORT
-from trastienda.schemas.staged import STAGED_ORDER_LINES, STAGED_ORDERS
+from trastienda.schemas.staged import STAGED_ORDERS, STAGED_ORDER_LINES
 from trastienda.session import run_together
 from trastienda.sources.raw_inputs import read_raw
 from trastienda.sources.staging import Staging

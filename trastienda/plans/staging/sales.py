@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trastienda.functions.aggregates import first_non_null, total
 from trastienda.functions.money import round_money
 from trastienda.functions.rules import all_present, first_unmet
-from trastienda.functions.text import is_filled, normalize_dni
+from trastienda.functions.text import is_dni, is_filled, normalize_dni
 from trastienda.functions.times import parse_timestamp
 from trastienda.operators.frames import spread
 from trastienda.operators.lookups import lookup
@@ -38,9 +38,10 @@ def screen_sales(raw: DataFrame) -> DataFrame:
     Amounts are tested before rounding. The channel is tested only if the input has the column.
     """
     raw = with_optional_columns(raw, TILL_EXPORT)
+    has_keys = is_dni("dni_cliente") & is_filled("sku_variante")
     reason = first_unmet(
         {
-            "missing_data": all_present("ticket_nro", "sold_at", "dni") & is_filled("sku_variante"),
+            "missing_data": all_present("ticket_nro", "sold_at") & has_keys,
             "quantity": F.col("cantidad") > 0,
             "price": F.col("precio_unitario_cobrado") >= 0,
             "cost": F.col("costo_unitario_historico") >= 0,

@@ -1,7 +1,8 @@
 -- The product master's rows as variants, and the first rule that each fails.
 WITH parsed AS (
     SELECT *,
-        upper(nullif(regexp_replace(sku, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '')) AS normal_sku,
+        upper(nullif(regexp_replace(sku, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), ''))
+            AS normal_sku,
         coalesce(trunc(stock_minimo), 0)::INT AS min_stock,
         (SELECT max(id) FROM catalogos WHERE tabla = 'colores' AND nombre = color) AS color_id,
         (SELECT max(id) FROM catalogos WHERE tabla = 'talles' AND nombre = talle) AS size_id

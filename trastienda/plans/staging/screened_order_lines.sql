@@ -1,8 +1,10 @@
 -- The purchase export with its values as read, and the first rule that each line fails.
 WITH parsed AS (
     SELECT *,
-        upper(nullif(regexp_replace(sku_variante, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '')) AS normal_sku,
-        CASE WHEN regexp_full_match(fecha_pedido, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){2})?')
+        upper(nullif(regexp_replace(sku_variante, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'),
+            '')) AS normal_sku,
+        CASE WHEN regexp_full_match(fecha_pedido,
+            '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){2})?')
             AND fecha_pedido NOT LIKE '0000%'
             THEN try_cast(fecha_pedido AS TIMESTAMP)::DATE END AS line_date
     FROM compras_raw

@@ -31,7 +31,7 @@ def stock_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_snapshot(movements: DataFrame) -> DataFrame:
-    """Each variant's flows and closing stock per month, from its first through the ledger's last."""
+    """Each variant's flows and closing stock, from its first month through the ledger's last."""
     dated = movements.where("moved_at IS NOT NULL").withColumn("month", month_start("moved_at"))
     is_inflow = F.col("is_inflow")
     flows = dated.groupBy("variant_id", "month").agg(

@@ -6,7 +6,8 @@ WITH stacked AS (
     FROM {{signed_movements}} WHERE cantidad > 0
 ), consumed AS (
     SELECT o.id, o.cantidad, coalesce(i.costo_unitario, 0) AS unit_cost,
-        if(i.id IS NULL, 0, least(o.upto, i.upto) - greatest(o.upto - o.cantidad, i.upto - i.cantidad))
+        if(i.id IS NULL, 0,
+            least(o.upto, i.upto) - greatest(o.upto - o.cantidad, i.upto - i.cantidad))
             AS units
     FROM (FROM stacked WHERE signed_quantity < 0) o
     LEFT JOIN (FROM stacked WHERE signed_quantity > 0) i

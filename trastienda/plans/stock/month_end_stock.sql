@@ -13,5 +13,6 @@ WITH dated AS (
     FROM months LEFT JOIN dated USING (variante_id, month_start)
     GROUP BY ALL
 )
-SELECT *, sum(units_in - units_out) OVER (PARTITION BY variant_id ORDER BY month_start) AS closing_stock
+SELECT *, sum(units_in - units_out) OVER (PARTITION BY variant_id ORDER BY month_start)
+    AS closing_stock
 FROM flows

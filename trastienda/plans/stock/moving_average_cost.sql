@@ -1,5 +1,6 @@
 WITH RECURSIVE purchases AS (
-    SELECT *, row_number() OVER (PARTITION BY variante_id ORDER BY fecha_hora NULLS LAST, id) AS step
+    SELECT *, row_number() OVER (PARTITION BY variante_id ORDER BY fecha_hora NULLS LAST, id)
+        AS step
     FROM (
         SELECT *, sum(signed_quantity) OVER (
             PARTITION BY variante_id ORDER BY fecha_hora NULLS LAST, id

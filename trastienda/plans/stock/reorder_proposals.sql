@@ -1,6 +1,7 @@
 WITH ordered AS MATERIALIZED {{purchase_lines}}, positions AS (
     SELECT v.id AS variant_id, coalesce(stock_minimo, 0) AS min_stock,
-        (SELECT coalesce(sum(signed_quantity), 0) FROM {{signed_movements}} WHERE variante_id = v.id)
+        (SELECT coalesce(sum(signed_quantity), 0) FROM {{signed_movements}}
+            WHERE variante_id = v.id)
             AS stock,
         (
             SELECT coalesce(sum(cantidad), 0) FROM stock_movimiento

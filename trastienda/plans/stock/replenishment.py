@@ -1,13 +1,14 @@
-"""What is running out, and what to order."""
+"""What is running out, what isn't selling, and what to order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.functions.aggregates import or_zero, total
+from trastienda.functions.money import ratio
 from trastienda.functions.text import normalize_sku
-from trastienda.plans.retail.catalogue import variants_with_products
 from trastienda.plans.staging.purchases import purchase_lines
 from trastienda.plans.stock.movements import signed_movements
+from trastienda.plans.views import variants_with_products
 from trastienda.schemas.codes import CANCELLED, PENDING, SALE
 from trastienda.schemas.model import COUNT, TOTAL
 from trastienda.schemas.raw import PURCHASE_EXPORT
@@ -62,6 +63,7 @@ def reorder_proposals(spark: SparkSession, data_dir: str, demand_days: int = 30)
         )
     )
     stock, demand, on_order = or_zero("stock"), or_zero("demand"), or_zero("on_order", COUNT)
+    needed = or_zero("stock_minimo") + demand - stock - on_order
     return (
         variants_with_products(tables)
         .where("activo")
@@ -73,8 +75,49 @@ def reorder_proposals(spark: SparkSession, data_dir: str, demand_days: int = 30)
             stock.alias("stock"),
             demand.alias("demand"),
             on_order.alias("on_order"),
-            F.ceil(or_zero("stock_minimo") + demand - stock - on_order).cast(COUNT).alias("proposed"),
+            F.ceil(needed).cast(COUNT).alias("proposed"),
             "supplier_id",
         )
         .where("proposed > 0")
     )
+
+
+def idle_stock(spark: SparkSession, data_dir: str, idle_days: int = 180) -> DataFrame:
+    """List the stock at each branch that hasn't sold for a long time, to mark down or move.
+
+    Days count from the last sale, or the first movement if there was none, to the ledger's end.
+    """
+    movements = signed_movements(Tables(spark, data_dir).read(STOCK_MOVEMENTS))
+    day = F.to_date("moved_at")
+    shelves = movements.groupBy("variant_id", "branch_id").agg(
+        total("signed_quantity").alias("stock"),
+        F.max(F.when(F.col("kind") == SALE, day)).alias("last_sold"),
+        F.min(day).alias("first_moved"),
+    )
+    idle = F.datediff(movements.select(F.max(day)).scalar(), F.coalesce("last_sold", "first_moved"))
+    stocked = shelves.where("stock > 0").withColumn("days_idle", idle)
+    return stocked.where(F.col("days_idle") >= idle_days).drop("first_moved")
+
+
+def size_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each size's share of a category's sales with its share of the stock on hand."""
+    tables = Tables(spark, data_dir)
+    positions = (
+        signed_movements(tables.read(STOCK_MOVEMENTS))
+        .groupBy(F.col("variant_id").alias("id"))
+        .agg(
+            total("quantity", F.col("kind") == SALE).alias("sold"),
+            F.sum("signed_quantity").alias("stock"),
+        )
+    )
+    sizes = (
+        positions.join(variants_with_products(tables), "id")
+        .groupBy(F.col("categoria_id").alias("category_id"), F.col("talle_id").alias("size_id"))
+        .agg(total("sold").alias("sold"), total("stock", F.col("stock") > 0).alias("on_hand"))
+    )
+    # One row per size is left of a category, and the sizes are a hand-kept list.
+    category = Window.partitionBy("category_id")
+    measures = ("sold", "on_hand")
+    return sizes.withColumns(
+        {f"{name}_share": ratio(F.col(name), F.sum(name).over(category)) for name in measures}
+    )

@@ -17,7 +17,6 @@ from trastienda.plans.stock.movements import signed_movements
 from trastienda.schemas.codes import PURCHASE
 from trastienda.schemas.model import LEDGER_AMOUNT, UNROUNDED_TOTAL
 from trastienda.schemas.stored import STOCK_MOVEMENTS
-from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 
 
@@ -47,7 +46,9 @@ def fifo_costs(movements: DataFrame) -> DataFrame:
     outflow_ends = (
         stacked.where("NOT is_inflow")
         .withColumn("side", F.explode(F.lit([-1, 1])))
-        .selectExpr(*SHELF, "movement_id", "side", "IF(side > 0, units, units - quantity) AS position")
+        .selectExpr(
+            *SHELF, "movement_id", "side", "IF(side > 0, units, units - quantity) AS position"
+        )
     )
     located = as_of_join(outflow_ends, inflows, SHELF, position="position", tiebreak="movement_id")
 

@@ -14,7 +14,7 @@ from trastienda.sources.tables import Tables
 
 
 def version_history(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Reduce each key's states, ordered by `seq` with null first, to the ones that change something."""
+    """Number the states that differ from the one before, in order of `seq` with null first."""
     ordered = OrderedGroups(states, [key], ["seq", *tracked])
     values = F.struct(*tracked)
     compared = ordered.accumulate(

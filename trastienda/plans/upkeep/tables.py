@@ -1,9 +1,20 @@
-"""Changes to a table's layout that leave its stored rows as they are."""
+"""Jobs on a table as a whole: widening, compacting and replacing it."""
+
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from trastienda.operators.evolution import add_column
+from trastienda.operators.constraints import all_violations
+from trastienda.operators.evolution import add_column, apply_defaults
+from trastienda.operators.frames import union_all
+from trastienda.plans.loading.guard import refuse_offenders
+from trastienda.plans.reporting import Report, report
 from trastienda.schemas.model import Field, Table
+from trastienda.schemas.stored import WAREHOUSE_TABLES
+from trastienda.sources.cells import ABSENT, declared_columns
+from trastienda.sources.jdbc import Database, scan_jdbc
+from trastienda.sources.raw_inputs import read_raw
 from trastienda.sources.warehouse import Warehouse
 
 
@@ -18,3 +29,45 @@ def append_with_new_column(
     with warehouse.transaction() as transaction:
         transaction.append(wider, rows)
     return warehouse.read(wider)
+
+
+def compact(warehouse: Warehouse, table: Table) -> Report:
+    """Rewrite a table as one folder of files in id order, which scans of an id range can skip."""
+    in_order = warehouse.read(table).orderBy("id")
+    with warehouse.transaction() as transaction:
+        written = transaction.replace(table, in_order)
+    return report("compact", rows=written.count)
+
+
+def replace_list(
+    input_path: str, table: Table, warehouse: Warehouse, now: datetime | None = None
+) -> Report:
+    """Replace a hand-kept list by a file's entries, ids included, unless any breaks a constraint.
+
+    The file may omit the columns that aren't required. They take their defaults.
+    """
+    source = read_raw(warehouse.spark, input_path, _as_input(table))
+    absent = source.rows.select(ABSENT).first()
+    given = source.rows.drop(*(absent[0] if absent else []))
+    entries = apply_defaults(given, table, now or datetime.now())
+
+    parents = {name: warehouse.read(WAREHOUSE_TABLES[name]) for name in table.parents}
+    offenders = [all_violations(entries, table, parents), source.unreadable]
+    refuse_offenders("replace_list", union_all(rows for rows in offenders if rows is not None))
+    with warehouse.transaction() as transaction:
+        written = transaction.replace(table, entries)
+    return report("replace_list", rows=written.count)
+
+
+def import_table(database: Database, table: Table, warehouse: Warehouse) -> Report:
+    """Replace a table by the rows of its namesake in a database, unchecked."""
+    scan = scan_jdbc(warehouse.spark, database, table.name, ["*"])
+    rows = scan.selectExpr(*declared_columns(scan, _as_input(table), table.name).values())
+    with warehouse.transaction() as transaction:
+        written = transaction.replace(table, rows)
+    return report("import_table", rows=written.count)
+
+
+def _as_input(table: Table) -> Table:
+    """The table as another system may supply it: with only its required columns for certain."""
+    return Table(table.name, *(replace(each, optional=not each.required) for each in table.fields))

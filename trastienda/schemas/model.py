@@ -82,6 +82,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def parents(self) -> list[str]:
+        return [field.parent for field in self.fields if field.parent]
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])

@@ -23,8 +23,10 @@ def _table(name: str, *fields: Field) -> Table:
     return Table(name, Field("id", ID, required=True, unique=True), *fields)
 
 
-def _name(max_length: int, unique: bool = False) -> Field:
-    return Field("nombre", TEXT, required=True, unique=unique, max_length=max_length)
+def _name(max_length: int, *aliases: str, unique: bool = False) -> Field:
+    return Field(
+        "nombre", TEXT, required=True, unique=unique, max_length=max_length, aliases=aliases
+    )
 
 
 def _link(name: str, parent: Table, required: bool = True) -> Field:
@@ -37,12 +39,12 @@ _SOURCE_SEQ = Field("seq_origen", ID)
 PROVINCES = _table("provincias", _name(100, unique=True))
 LOCALITIES = _table("localidades", _name(100), _link("provincia_id", PROVINCES))
 CATEGORIES = _table("categorias", _name(100, unique=True))
-SIZES = _table("talles", _name(50))
+SIZES = _table("talles", _name(50, "descripcion"))
 PAYMENT_METHODS = _table("metodos_pago", _name(50, unique=True))
 
 COLORS = _table(
     "colores",
-    _name(50),
+    _name(50, "descripcion"),
     Field("codigo_hex", TEXT, max_length=7, rule=matches(codes.COLOR_CODE_PATTERN)),
 )
 
@@ -64,7 +66,7 @@ EMPLOYEES = _table(
 
 SUPPLIERS = _table(
     "proveedores",
-    _name(150),
+    _name(150, "razon_social"),
     Field("cuit", TEXT, required=True, unique=True, max_length=20),
     Field("email", TEXT, max_length=150),
     _link("localidad_id", LOCALITIES),

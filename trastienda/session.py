@@ -8,22 +8,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# What the jobs rely on. A session that sets one of these itself keeps its own value.
-JOB_SETTINGS = {
-    # Split a join's hot partition even where that costs a further shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lateness has no bound, so stream state never expires and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Splits a join's hot partition even where that costs a further shuffle afterwards.
+_SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for each column expression triples the time to build a plan.
+    # Recording a Python call site for each column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lateness has no bound, so stream state never expires and shouldn't live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _ACTIONS_AT_ONCE = 8
@@ -40,10 +37,9 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Fill in the `JOB_SETTINGS` that a session leaves unset."""
-    for key, value in JOB_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Turn on the splitting of hot join keys, unless the session has its own setting for it."""
+    if spark.conf.get(_SPLIT_HOT_JOINS, None) is None:
+        spark.conf.set(_SPLIT_HOT_JOINS, "true")
     return spark
 
 

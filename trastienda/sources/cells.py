@@ -66,6 +66,17 @@ def locate_columns(header: Sequence[str], table: Table, source: str) -> dict[str
     return positions
 
 
+def declared_columns(rows: DataFrame, table: Table, source: str) -> dict[str, str]:
+    """For each declared column that typed rows have, SQL that gives it its own name and type."""
+    given = rows.columns
+    positions = locate_columns(given, table, source)
+    return {
+        name: f"CAST(`{given[positions[name]]}` AS {table[name].type.simpleString()}) AS {name}"
+        for name in table.columns
+        if name in positions
+    }
+
+
 def type_cells(cells: DataFrame, table: Table) -> RawInput:
     """Turn text cells into typed rows, setting aside rows with a cell that doesn't fit.
 
@@ -89,11 +100,13 @@ def type_cells(cells: DataFrame, table: Table) -> RawInput:
         .drop("_ragged", *typed)
         .withColumnsRenamed({f"_typed_{name}": name for name in typed})
     )
-    needs_seq = not parsed.where(lacks(parsed, "seq")).isEmpty()
+    needs_seq = "seq" in typed and not parsed.where(lacks(parsed, "seq")).isEmpty()
     numbered = number_by_file(parsed, "seq") if needs_seq else parsed
     return RawInput(
         rows=numbered.where("reason IS NULL").select(*table.columns, ABSENT),
-        unreadable=parsed.where("reason IS NOT NULL").selectExpr("_file AS file", "cells", "reason"),
+        unreadable=parsed.where("reason IS NOT NULL").selectExpr(
+            "_file AS file", "cells", "reason"
+        ),
     )
 
 

@@ -83,7 +83,7 @@ def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str
 def _read_layout(
     spark: SparkSession, header: str, uris: list[str], table: Table, line_breaks: bool
 ) -> DataFrame:
-    titles = next(csv.reader([header.removeprefix("﻿")]))
+    titles = next(csv.reader([header.removeprefix("\ufeff")]))
     positions = locate_columns(titles, table, uris[0])
     names = {position: name for name, position in positions.items()}
     columns = [names.get(position, f"_extra{position}") for position in range(len(titles))]

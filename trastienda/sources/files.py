@@ -47,11 +47,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _open(spark, folder)
-    system.mkdirs(location)
-
-
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under `parent`, and remove it again when the block ends."""

@@ -9,7 +9,7 @@ from trastienda.sources import files
 from trastienda.sources.cells import (
     ABSENT,
     RawInput,
-    locate_columns,
+    declared_columns,
     number_by_file,
     with_optional_columns,
 )
@@ -64,18 +64,11 @@ def _format_within(spark: SparkSession, folder: str) -> str:
 
 def _scan_parquet(spark: SparkSession, path: str, table: Table) -> RawInput:
     scan = spark.read.parquet(path)
-    given = scan.columns
-    positions = locate_columns(given, table, path)
-    typed = [
-        f"CAST(`{given[positions[field.name]]}` AS {field.type.simpleString()}) AS {field.name}"
-        for field in table.fields
-        if field.name in positions
-    ]
-    if ABSENT in given:
-        typed.append(ABSENT)
-    if "seq" in table.columns and "seq" not in positions:
+    typed = declared_columns(scan, table, path)
+    kept = [*typed.values(), *([ABSENT] if ABSENT in scan.columns else [])]
+    if "seq" in table.columns and "seq" not in typed:
         place = ["_metadata.file_path AS _file", "0 AS _block", "_metadata.row_index AS _row"]
-        rows = number_by_file(scan.selectExpr(*typed, *place), "seq")
+        rows = number_by_file(scan.selectExpr(*kept, *place), "seq")
     else:
-        rows = scan.selectExpr(*typed)
+        rows = scan.selectExpr(*kept)
     return RawInput(with_optional_columns(rows, table))

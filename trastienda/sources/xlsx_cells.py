@@ -64,7 +64,8 @@ def _read_rows(book: ZipFile, sheet: str, strings: list[str]) -> Iterator[dict]:
         for cell in element.findall("{*}c"):
             position = _column_position(cell.get("r", "")) or position + 1
             kind = cell.get("t", "n")
-            text = _rich_text(cell[0]) if kind == "inlineStr" and len(cell) else cell.findtext("{*}v")
+            inline = cell.find("{*}is")
+            text = cell.findtext("{*}v") if inline is None else _rich_text(inline)
             if text and kind == "s":
                 text = strings[int(text)]
             if text:

@@ -63,7 +63,8 @@ def stream_customer_upsert(
 ) -> DataFrame:
     """Replay the customer sheet as a stream, and return the final customer table."""
     warehouse = replay(Tables(spark, data_dir), [CUSTOMER_SHEET], start_customer_upsert, batches)
-    accepted = warehouse.read(ACCEPTED_ROWS).groupBy("dni").agg(F.sum("accepted_rows").alias("rows"))
+    per_batch = warehouse.read(ACCEPTED_ROWS)
+    accepted = per_batch.groupBy("dni").agg(F.sum("accepted_rows").alias("rows"))
     return (
         warehouse.read(CUSTOMERS)
         .join(accepted, "dni", "left")

@@ -14,7 +14,9 @@ from trastienda.streaming.runner import start_stream, watch
 DISTINCT_PURCHASE_LINES = Table("live_purchase_lines", *PURCHASE_EXPORT.without("seq").fields)
 
 
-def start_resend_filter(inbox: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_resend_filter(
+    inbox: str, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append each distinct line once, however long after the first a copy arrives.
 
     `dropDuplicates` would shuffle all copies of a line to one task. An aggregate merges them

@@ -67,7 +67,9 @@ def merge_tickets(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def start_sales_ingest(inbox: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_sales_ingest(
+    inbox: str, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Clean till lines as they arrive, and keep headers right when a ticket's lines come apart."""
 
     def apply_batch(screened: DataFrame, transaction: Transaction) -> None:
