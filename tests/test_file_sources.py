@@ -18,6 +18,7 @@ from trastienda.schemas.raw import CUSTOMER_SHEET, PRODUCT_MASTER, TILL_EXPORT
 from trastienda.sources.csv_files import read_csv, write_csv
 from trastienda.sources.jdbc import Database, append_jdbc, scan_jdbc
 from trastienda.sources.raw_inputs import CSV_LINE_BREAKS_SETTING, read_raw
+from trastienda.sources.tables import Tables
 
 NOTES = Table("notes", Field("seq", ID, optional=True), Field("n", ID), Field("text", TEXT))
 
@@ -88,6 +89,20 @@ def test_missing_inputs_and_columns_fail(spark, tmp_path):
         read_raw(spark, str(tmp_path), NOTES)
 
 
+@pytest.mark.parametrize("content", ["", "1,a\n"])
+def test_a_csv_file_without_a_header_fails(spark, tmp_path, content):
+    (tmp_path / "good.csv").write_text("n,text\n1,a\n")
+    (tmp_path / "cut.csv").write_text(content)
+    with pytest.raises(InputError, match="cut.csv has no header"):
+        read_raw(spark, str(tmp_path), NOTES)
+
+
+def test_queries_refuse_a_partly_unreadable_input(spark, tmp_path):
+    (tmp_path / "clientes_raw.csv").write_text(",".join(SHEET_HEADER) + "\nAna,Paz\n")
+    with pytest.raises(InputError, match="1 rows of clientes_raw"):
+        Tables(spark, str(tmp_path)).read(CUSTOMER_SHEET)
+
+
 def test_parquet_without_seq_is_numbered_in_file_order(spark, tmp_path):
     path = str(tmp_path / "notes")
     notes = spark.range(1, 31, numPartitions=3).selectExpr("int(id) AS N", "'a' AS text")

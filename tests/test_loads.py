@@ -231,6 +231,8 @@ def test_lines_are_posted_once(shop, staging, warehouse_on):
         warehouse, stored.STOCK_MOVEMENTS, "id", "tipo_movimiento_id", "referencia_id"
     )
     assert ledger == [(1, 2, 1), (2, 2, 1), (3, 1, 2)]
+    set_aside = staging.rejected("post_stock_movements", run=1)
+    assert rows_of(set_aside, "reason") == [("oversized:cantidad",)]
 
 
 def test_deleting_reloads_twice_equals_once(shop, warehouse_on):

@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from trastienda.errors import InputError, WarehouseError
 from trastienda.plans.loading.create import create_tables
@@ -44,7 +45,10 @@ from trastienda.streaming.customers import start_customer_upsert
 from trastienda.streaming.ledger import start_low_stock_alerts, start_posting_match
 from trastienda.streaming.purchases import start_resend_filter
 from trastienda.streaming.sales import start_hourly_revenue, start_sales_ingest
+from trastienda.streaming.tables import APPENDED_TABLES, MERGED_TABLES
 
+_COMPACTABLE_TABLES = {**WAREHOUSE_TABLES, **APPENDED_TABLES}
+_ALL_TABLES = {**_COMPACTABLE_TABLES, **MERGED_TABLES}
 _RAW_INPUTS = {table.name: table for table in RAW_INPUTS}
 _TRANSFORMS = {"sales": stage_sales, "purchases": stage_purchases, "customers": stage_customers}
 _TRANSFORMS_WITH_LISTS = {"products": stage_products, "variants": stage_variants}
@@ -139,7 +143,7 @@ def _delete_reloaded(spark: SparkSession, args: Namespace) -> Report:
 
 def _compact(spark: SparkSession, args: Namespace) -> Report:
     """Rewrite a table that many small loads have added to."""
-    return compact(_warehouse(spark, args), WAREHOUSE_TABLES[args.table])
+    return compact(_warehouse(spark, args), _COMPACTABLE_TABLES[args.table])
 
 
 def _to_database(spark: SparkSession, args: Namespace) -> Report:
@@ -156,22 +160,33 @@ def _from_database(spark: SparkSession, args: Namespace) -> Report:
 
 def _stream(spark: SparkSession, args: Namespace) -> Report:
     """Keep tables current from the files that arrive in an inbox."""
-    query = _STREAMS[args.what](args.inbox, _warehouse(spark, args), args.every)
-    query.awaitTermination()
-    return {"rows": sum(progress.numInputRows for progress in query.recentProgress)}
+    return _wait_for(_STREAMS[args.what](args.inbox, _warehouse(spark, args), args.every))
 
 
 def _match_postings(spark: SparkSession, args: Namespace) -> Report:
     """Match arriving sale headers with arriving ledger postings."""
-    query = start_posting_match(args.inbox, args.ledger_inbox, _warehouse(spark, args), args.every)
-    query.awaitTermination()
-    return {"rows": sum(progress.numInputRows for progress in query.recentProgress)}
+    warehouse = _warehouse(spark, args)
+    return _wait_for(start_posting_match(args.inbox, args.ledger_inbox, warehouse, args.every))
+
+
+def _wait_for(stream: StreamingQuery) -> Report:
+    stream.awaitTermination()
+    return {"rows": sum(progress.numInputRows for progress in stream.recentProgress)}
 
 
 def _query(spark: SparkSession, args: Namespace) -> Report:
     """Run a report, check or trial load. The data folder isn't changed."""
     query = QUERIES[args.name]
-    result = query(spark, args.data, **dict(_option(query, text) for text in args.set))
+    options = dict(_option(query, text) for text in args.set)
+    return _deliver(query(spark, args.data, **options), args)
+
+
+def _table(spark: SparkSession, args: Namespace) -> Report:
+    """Show or export a warehouse table, those of the streams included."""
+    return _deliver(_warehouse(spark, args).read(_ALL_TABLES[args.table]), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> Report:
     if args.csv:
         return {"rows": write_csv(result, args.csv)}
     if args.parquet:
@@ -234,8 +249,8 @@ def build_parser() -> ArgumentParser:
     post.add_argument("--branch", type=int, help="the id of the branch that receives purchases")
 
     command("delete-reloaded", _delete_reloaded, "warehouse")
-    on_tables = {"compact": _compact, "to-database": _to_database, "from-database": _from_database}
-    for name, run in on_tables.items():
+    command("compact", _compact, "warehouse").add_argument("table", choices=_COMPACTABLE_TABLES)
+    for name, run in {"to-database": _to_database, "from-database": _from_database}.items():
         command(name, run, "warehouse").add_argument("table", choices=WAREHOUSE_TABLES)
 
     stream = command("stream", _stream, "inbox", "warehouse")
@@ -249,9 +264,13 @@ def build_parser() -> ArgumentParser:
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the queries command")
     query.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
-    output = query.add_mutually_exclusive_group()
-    output.add_argument("--csv", help="write the result to this folder as CSV")
-    output.add_argument("--parquet", help="write the result to this folder as Parquet")
+
+    table = command("table", _table, "warehouse")
+    table.add_argument("table", choices=_ALL_TABLES)
+    for with_result in (query, table):
+        output = with_result.add_mutually_exclusive_group()
+        output.add_argument("--csv", help="write the result to this folder as CSV")
+        output.add_argument("--parquet", help="write the result to this new folder as Parquet")
 
     commands.add_parser("queries", help="List the queries.")
     return parser

@@ -8,7 +8,7 @@ finished components drop out. No pass has more edges than the one before.
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.lookups import lookup
@@ -46,11 +46,16 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, attempt: int) -> DataFrame:
-    """For each node, as `label`, the one with the lowest hash among itself and its neighbours."""
-    a, b = (
-        F.struct(F.xxhash64(F.lit(attempt), end).alias("hash"), F.col(end).alias("node"))
-        for end in "ab"
-    )
+    """For each node, as `label`, the one with the lowest hash among itself and its neighbours.
+
+    The first pass goes by the nodes' own order instead, which finishes every `star_edges` star.
+    """
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(attempt), end) if attempt else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    a, b = ranked("a"), ranked("b")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
     return ends.groupBy("node").agg(F.min("lower")["node"].alias("label"))
 

@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import empty_frame, union_all
-from trastienda.operators.keys import highest
-from trastienda.plans.loading.purchases import ORDERS
-from trastienda.plans.loading.sales import TICKETS
 from trastienda.plans.reporting import Report, report
 from trastienda.schemas.model import Table
 from trastienda.schemas.stored import MOVEMENT_TYPES, WAREHOUSE_TABLES
@@ -37,10 +34,6 @@ def create_tables(warehouse: Warehouse, snapshot_dir: str | None = None) -> Repo
     with warehouse.transaction() as transaction:
         writes = [partial(transaction.replace, table, first_rows(table)) for table in missing]
         written = dict(zip(missing, run_together(spark, *writes)))
-        for kind in (TICKETS, ORDERS):
-            if kind.lines in written:
-                # Lines whose header was lost must not be adopted by a new header with its id.
-                transaction.reserve_ids(kind.headers, highest(written[kind.lines].rows, kind.link))
     return report("create_warehouse", **{table.name: written[table].count for table in missing})
 
 

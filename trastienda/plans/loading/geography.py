@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import spread, union_all
+from trastienda.operators.keys import highest
 from trastienda.operators.lookups import join_parent, resolve_key
 from trastienda.operators.merge import insert_missing
 from trastienda.plans.reporting import Report, report
@@ -58,7 +59,7 @@ def load_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved responses, and return every province and locality, stored or added."""
     tables = Tables(spark, data_dir)
     warehouse = tables.trial_warehouse()
-    last_province, last_locality = warehouse.last_id(PROVINCES), warehouse.last_id(LOCALITIES)
+    last_province, last_locality = highest(tables.read(PROVINCES)), highest(tables.read(LOCALITIES))
     add_geography(tables.raw_path(GEO_RESPONSES), tables.trial_staging(), warehouse)
 
     provinces = warehouse.read(PROVINCES).withColumn("province", F.lit(None).cast("string"))

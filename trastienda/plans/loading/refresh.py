@@ -21,6 +21,7 @@ from trastienda.plans.staging.variants import stage_variants
 from trastienda.schemas import raw, stored
 from trastienda.session import run_together
 from trastienda.sources.raw_inputs import find_raw, fingerprint
+from trastienda.sources.scratch import scratch_scope
 from trastienda.sources.staging import Staging
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Warehouse
@@ -54,10 +55,11 @@ class _Refresh:
     def once(self, step: Step) -> Report:
         """Run a step and record it, unless an earlier attempt already has."""
         record = self.record_of(step)
-        figures = self.warehouse.notes.get(record) or step()
-        if record not in self.warehouse.notes:
-            with self.warehouse.transaction() as transaction:
-                transaction.note(record, figures)
+        if record in self.warehouse.notes:
+            return self.warehouse.notes[record]
+        with scratch_scope(self.staging.spark), self.warehouse.transaction() as transaction:
+            figures = step()
+            transaction.note(record, figures)
         return figures
 
     def side_by_side(self, *steps: Step) -> None:

@@ -27,7 +27,7 @@ def frequent_product_sets(
     """
     tables = Tables(spark, data_dir)
     lines = with_product_id(tables.read(SALE_LINES), tables)
-    contents = materialize(lines.selectExpr("venta_id AS basket", "item").distinct())
+    contents = materialize(lines.selectExpr("venta_id AS basket", "product_id AS item").distinct())
     all_baskets = contents.agg(F.count_distinct("basket")).first()[0]
     threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
     singles = contents.groupBy("item").count().where(F.col("count") >= threshold)

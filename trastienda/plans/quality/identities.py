@@ -26,6 +26,7 @@ _MATCH_RULES = (
     ("dni", "birth_date"),
     ("dni", "email"),
     ("dni", "first"),
+    ("dni", "names"),
     ("email", "birth_date", "first"),
 )
 
@@ -84,11 +85,13 @@ def _match_keys(described: DataFrame) -> DataFrame:
         return F.when(all_present(*parts), hashes)
 
     exact = F.array(*(key(" ".join(traits), *traits) for traits in _MATCH_RULES))
+    namesakes = described.groupBy("names").agg((F.min("dni") != F.max("dni")).alias("ids_differ"))
+    suspects = lookup(described, namesakes.where("ids_differ"), "names", "left_semi")
     # Ids that have a digit wrong, missing or swapped with the next are equal once one is dropped.
     places = F.explode(F.sequence(F.lit(1), F.length("dni") + 1))
     near_dni = key("near dni", "names", without_character(F.col("dni"), F.col("place")))
     keys = described.select("node", F.explode(exact).alias("hashes")).unionByName(
-        described.withColumn("place", places).select("node", near_dni.alias("hashes"))
+        suspects.withColumn("place", places).select("node", near_dni.alias("hashes"))
     )
     return keys.where("hashes IS NOT NULL").select("node", "hashes.*")
 

@@ -85,8 +85,8 @@ def publish_sales_mart(
     sale_month = F.coalesce(month_label("sold_at"), F.lit(UNDATED))
     if month is None:
         labelled = mart.withColumn("sale_month", sale_month)
-        return write_table(labelled, output_dir, "sale_month").drop("sale_month")
+        return write_table(labelled, output_dir, "sale_month", replace=True).drop("sale_month")
     if not re.fullmatch(rf"\d{{4}}-\d\d|{UNDATED}", month):
         raise ValueError(f"month must be yyyy-MM or {UNDATED}, not {month!r}")
     folder = files.join(output_dir, f"sale_month={month}")
-    return write_table(mart.where(sale_month == month), folder)
+    return write_table(mart.where(sale_month == month), folder, replace=True)

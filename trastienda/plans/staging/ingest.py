@@ -15,7 +15,7 @@ from trastienda.sources.staging import Staging
 
 
 def ingest(input_path: str, table: Table, staging: Staging) -> DataFrame:
-    """Write a folder of workbooks or CSV files as one table in the staging folder, and return it.
+    """Write a folder of workbooks or CSV files as a new table in the staging folder, and return it.
 
     Rows with a cell that doesn't fit its type are quarantined. The transforms accept the table
     as their input, and read it far faster than the files.

@@ -50,21 +50,15 @@ def remove_reloaded_sales(warehouse: Warehouse) -> Report:
     """Delete the headers that a repeated load added, and their lines, in one commit."""
     headers, lines = warehouse.read(SALE_HEADERS), warehouse.read(SALE_LINES)
     doomed = materialize(reloaded_headers(headers))
+    if doomed.isEmpty():
+        return report("delete_reloaded_sales", deleted_headers=0, deleted_lines=0)
     kept_headers, kept_lines = cascade_delete(headers, lines, "venta_id", doomed)
     with warehouse.transaction() as transaction:
-
-        def shrink(table, before: DataFrame, after: DataFrame) -> int:
-            # The ledger may still point to a deleted id, so it is never given out again.
-            transaction.reserve_ids(table, warehouse.last_id(table))
-            return before.count() - transaction.replace(table, after).count
-
-        header_count, line_count, last_linked = run_together(
+        header_count, line_count = run_together(
             warehouse.spark,
-            lambda: shrink(SALE_HEADERS, headers, kept_headers),
-            lambda: shrink(SALE_LINES, lines, kept_lines),
-            lambda: warehouse.last_inherited(SALE_LINES, "venta_id"),
+            lambda: headers.count() - transaction.replace(SALE_HEADERS, kept_headers).count,
+            lambda: lines.count() - transaction.replace(SALE_LINES, kept_lines).count,
         )
-        transaction.reserve_ids(SALE_HEADERS, last_linked)
     return report("delete_reloaded_sales", deleted_headers=header_count, deleted_lines=line_count)
 
 

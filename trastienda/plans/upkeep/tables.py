@@ -32,8 +32,8 @@ def append_with_new_column(
 
 
 def compact(warehouse: Warehouse, table: Table) -> Report:
-    """Rewrite a table as one folder of files in id order, which scans of an id range can skip."""
-    in_order = warehouse.read(table).orderBy("id")
+    """Rewrite a table as one folder of files in key order, which scans of a key range can skip."""
+    in_order = warehouse.read(table).orderBy(table.key)
     with warehouse.transaction() as transaction:
         written = transaction.replace(table, in_order)
     return report("compact", rows=written.count)

@@ -42,6 +42,7 @@ class Field:
         max_length: The longest text allowed, in code points.
         stored_as: The narrower decimal type that a raw amount will have to fit.
         parent: The table whose `id` the value refers to.
+        cascades: The row is part of that parent row, and is deleted with it.
         rule: A test that the value must not fail. As in SQL, a null passes.
         default: The value for batches that omit the column.
         optional: Input files may leave the column out.
@@ -55,6 +56,7 @@ class Field:
     max_length: int | None = None
     stored_as: T.DecimalType | None = None
     parent: str | None = None
+    cascades: bool = False
     rule: Rule | None = None
     default: str | int | Clock | None = None
     optional: bool = False
@@ -82,6 +84,11 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def id_columns(self) -> list[str]:
+        """The columns that hold a row's own id, or that of the row that it is part of."""
+        return [field.name for field in self.fields if field.name == "id" or field.cascades]
+
     @property
     def parents(self) -> list[str]:
         return [field.parent for field in self.fields if field.parent]

@@ -33,6 +33,10 @@ def _link(name: str, parent: Table, required: bool = True) -> Field:
     return Field(name, ID, required=required, parent=parent.name)
 
 
+def _header_link(name: str, headers: Table) -> Field:
+    return Field(name, ID, required=True, parent=headers.name, cascades=True)
+
+
 # The raw line that a load made this row from. Null in rows taken over from an earlier system.
 _SOURCE_SEQ = Field("seq_origen", ID)
 
@@ -135,7 +139,7 @@ SALE_HEADERS = _table(
 
 SALE_LINES = _table(
     "ventas_detalle",
-    _link("venta_id", SALE_HEADERS),
+    _header_link("venta_id", SALE_HEADERS),
     _link("variante_id", VARIANTS),
     Field("cantidad", INT, required=True, rule=positive),
     Field("precio_unitario_cobrado", MONEY, required=True, rule=non_negative),
@@ -162,7 +166,7 @@ PURCHASE_HEADERS = _table(
 
 PURCHASE_LINES = _table(
     "ordenes_compra_detalle",
-    _link("orden_compra_id", PURCHASE_HEADERS),
+    _header_link("orden_compra_id", PURCHASE_HEADERS),
     _link("variante_id", VARIANTS),
     Field("cantidad", INT, required=True, rule=positive),
     Field("costo_unitario_pactado", MONEY, required=True, rule=non_negative),

@@ -1,6 +1,7 @@
 """UTF-8 CSV with a header, quoted as in RFC 4180."""
 
 import csv
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trastienda.errors import InputError
+from trastienda.functions.rules import any_of
 from trastienda.operators.frames import union_all
 from trastienda.schemas.model import TIME, Table
 from trastienda.sources import files
@@ -59,25 +61,31 @@ def scan_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = T
     reads as null. Pass `line_breaks=False` if no value holds one: large files are then split
     among tasks.
     """
-    layouts = _files_by_header(spark, path)
-    if not layouts:
-        raise InputError(f"{path} holds no CSV file with a header")
+    layouts = _files_by_header(spark, path, table)
     parts = [_read_layout(spark, header, uris, table, line_breaks) for header, uris in layouts]
     return type_cells(union_all(parts), table)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+def _files_by_header(spark: SparkSession, path: str, table: Table) -> list[tuple[str, list[str]]]:
     """Each distinct header line with its files: no more than Spark's own file listing holds."""
     lines = spark.read.option("recursiveFileLookup", True).text(path)
-    opening = lines.where("_metadata.file_block_start = 0 AND value != ''")
-    return (
-        opening.select("value", *scan_position())
+    # Sieving for one name that every header has keeps the data lines out of the grouping.
+    needed = next(field for field in table.fields if not field.optional)
+    names_it = any_of(F.lower("value").contains(name) for name in (needed.name, *needed.aliases))
+    layouts = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & names_it)
+        .select("value", *scan_position())
         .groupBy("_file")
         .agg(F.min_by("value", "_row").alias("header"))
         .groupBy("header")
         .agg(F.sort_array(F.collect_list("_file")))
         .collect()
     )
+    listed = {urlsplit(uri).path for uri in lines.inputFiles()}
+    headless = listed - {urlsplit(uri).path for _, uris in layouts for uri in uris}
+    if headless or not listed:
+        raise InputError(f"{min(headless, default=path)} has no header that names {needed.name}")
+    return layouts
 
 
 def _read_layout(

@@ -1,7 +1,8 @@
 """Small file operations through Hadoop, so that a path may lie wherever Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
@@ -47,6 +48,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of the paths numbered from 1 without gaps, or 0. Found without listing them all."""
+    bound = 1
+    while exists(spark, path_of(bound)):
+        bound *= 2
+    return bisect_left(range(1, bound), True, key=lambda at: not exists(spark, path_of(at)))
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under `parent`, and remove it again when the block ends."""

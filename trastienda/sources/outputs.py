@@ -12,13 +12,15 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier run's, and return it as written."""
+def write_table(rows: DataFrame, path: str, *partition_by: str, replace: bool = False) -> DataFrame:
+    """Write a Parquet table and return it as written. Without `replace`, the path must be new."""
     spark = rows.sparkSession
-    files.ensure_replaceable(spark, path)
     # Rebalancing avoids a file per task and folder, and still splits a folder that is too large.
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer = arranged.write.partitionBy(*partition_by)
+    if replace:
+        files.ensure_replaceable(spark, path)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path)
     written = spark.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written

@@ -1,6 +1,7 @@
 """The folder in which one delivery's cleaned rows wait for their load, next to its rejects."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from trastienda.schemas.model import Table
 from trastienda.sources import files
 from trastienda.sources.csv_files import read_csv, write_csv
-from trastienda.sources.outputs import counted, write_table
+from trastienda.sources.outputs import counted
 
 
 @dataclass(frozen=True)
 class Staging:
-    """Holds `<table>/` as CSV and `rejected/<job>/` as Parquet. A rerun replaces them."""
+    """Holds `<table>/` as CSV, which a rerun replaces, and `rejected/<job>/run=<n>/` as Parquet."""
 
     spark: SparkSession
     folder: str
@@ -28,16 +29,23 @@ class Staging:
         return read_csv(self.spark, self.path(table), table.schema)
 
     def quarantine(self, job: str, rows: DataFrame, unreadable: DataFrame | None = None) -> int:
-        """Keep the rows that have a `reason`, and the unreadable ones. Returns their number."""
+        """Keep the rows that have a `reason`, and the unreadable ones. Returns their number.
+
+        Each run gets a folder of its own, since a rerun may no longer see what was rejected.
+        """
         rejects = rows.where("reason IS NOT NULL")
         if unreadable is not None:
             rejects = rejects.unionByName(unreadable, allowMissingColumns=True)
         rejects, observation = counted(rejects.withColumn("job", F.lit(job)))
-        write_table(rejects, self._rejects_path(job))
+        rejects.write.parquet(self._rejects_path(job, self._last_run(job) + 1))
         return observation.get["rows"]
 
-    def rejected(self, job: str) -> DataFrame:
-        return self.spark.read.parquet(self._rejects_path(job))
+    def rejected(self, job: str, run: int | None = None) -> DataFrame:
+        """What a job rejected in its latest run, or in an earlier one counted from 1."""
+        return self.spark.read.parquet(self._rejects_path(job, run or self._last_run(job)))
+
+    def _last_run(self, job: str) -> int:
+        return files.last_numbered(self.spark, partial(self._rejects_path, job))
 
-    def _rejects_path(self, job: str) -> str:
-        return files.join(self.folder, "rejected", job)
+    def _rejects_path(self, job: str, run: int) -> str:
+        return files.join(self.folder, "rejected", job, f"run={run}")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trastienda.errors import InputError
 from trastienda.schemas.model import Table
 from trastienda.schemas.raw import RAW_INPUTS
 from trastienda.session import prepare
@@ -19,9 +20,13 @@ class Tables:
         self.folder = folder
 
     def read(self, table: Table) -> DataFrame:
-        if table in RAW_INPUTS:
-            return read_raw(self.spark, self.raw_path(table), table).rows
-        return read_stored(self.spark, self.folder, table)
+        """A table's rows. A raw input must be readable in full, so that no result is partial."""
+        if table not in RAW_INPUTS:
+            return read_stored(self.spark, self.folder, table)
+        source = read_raw(self.spark, self.raw_path(table), table)
+        if source.unreadable is not None and (count := source.unreadable.count()):
+            raise InputError(f"{count} rows of {table.name} are unreadable; ingest it first")
+        return source.rows
 
     def raw_path(self, table: Table) -> str:
         return find_raw(self.spark, self.folder, table)

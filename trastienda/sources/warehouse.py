@@ -7,7 +7,7 @@ at all, nothing that is being read is overwritten, and a crashed load leaves onl
 
 import json
 import threading
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Mapping
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from typing import Any, Self
@@ -31,48 +31,63 @@ _BLOCK = "block"
 
 
 @dataclass
-class _Contents:
-    """Where a table's rows lie, and the highest id that was ever written to it."""
+class Contents:
+    """Where a table's rows lie, and the highest value ever written to each of its id columns."""
 
     folders: list[str] = field(default_factory=list)
     inherited_from: str | None = None
-    last_id: int = 0
+    last_ids: dict[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
-    """The warehouse at `root` as of its latest commit, plus those made through this object."""
+    """The warehouse at `root` as of its latest commit, plus those made through this object.
+
+    Threads may share the object as long as they change different tables.
+
+    Attributes:
+        notes: What jobs have recorded about their progress.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = root
         self.notes: dict[str, Any] = {}
-        self._tables: dict[str, _Contents] = {}
+        self._tables: dict[str, Contents] = {}
         self._lock = threading.Lock()
-        names = files.list_names(spark, files.join(root, _COMMITS))
-        self.version = max((int(name) for name in names if name.isdigit()), default=0)
-        if self.version:
-            text = files.read_text(spark, files.join(self._commit_folder(self.version), _RECORD))
+        self._version = files.last_numbered(spark, self._commit_folder)
+        if self._version:
+            text = files.read_text(spark, files.join(self._commit_folder(self._version), _RECORD))
             record = json.loads(text)
             self.notes = record["notes"]
-            self._tables = {name: _Contents(**entry) for name, entry in record["tables"].items()}
+            self._tables = {name: Contents(**entry) for name, entry in record["tables"].items()}
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Self:
         """Open a warehouse, failing if the path isn't one."""
         warehouse = cls(spark, root)
-        if not warehouse.version:
+        if not warehouse._version:
             raise InputError(f"{root} holds no warehouse; create it first")
         return warehouse
 
+    def inherit(self, folder: str) -> Self:
+        """Start from the tables of a snapshot or another warehouse, read in place, not copied."""
+        source = files.qualified(self.spark, folder)
+        missing = [name for name in WAREHOUSE_TABLES if name not in self._tables]
+        self.commit({name: Contents(inherited_from=source) for name in missing}, {})
+        return self
+
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def contents(self, table: Table) -> Contents:
+        return deepcopy(self._tables.get(table.name, Contents()))
+
     def read(self, table: Table) -> DataFrame:
         """A table's committed rows."""
         if table is STACKED_LISTS:
             lists = (self.read(each).withColumn("tabla", F.lit(each.name)) for each in LISTS)
             return union_all(lists)
-        contents = self._contents(table)
+        contents = self.contents(table)
         if not contents.inherited_from:
             return self.read_own(table)
         inherited = read_stored(self.spark, contents.inherited_from, table)
@@ -82,53 +97,38 @@ class Warehouse:
         """A table's rows that weren't inherited, or just some of its `replace_blocks` blocks."""
         paths = [
             files.join(self.root, folder)
-            for folder in self._contents(table).folders
+            for folder in self.contents(table).folders
             if blocks is None or _block_of(folder) in blocks
         ]
         if not paths:
             return empty_frame(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def last_id(self, table: Table) -> int:
-        """The highest id given out so far. Only inherited rows have to be scanned for it."""
-        return max(self._contents(table).last_id, self.last_inherited(table, "id"))
-
-    def last_inherited(self, table: Table, column: str) -> int:
-        """The highest value of an id column among a table's inherited rows; 0 without any."""
-        source = self._contents(table).inherited_from
-        return highest(read_stored(self.spark, source, table), column) if source else 0
-
-    def inherit(self, folder: str) -> Self:
-        """Start from the tables of a snapshot or another warehouse, read in place, not copied."""
-        source = files.qualified(self.spark, folder)
-
-        def add_missing(tables: dict[str, _Contents]) -> None:
-            for name in WAREHOUSE_TABLES:
-                tables.setdefault(name, _Contents(inherited_from=source))
-
-        self._commit([add_missing], {})
-        return self
+    def last_id(self, table: Table, column: str = "id") -> int:
+        """The highest value that an id column ever held. Only inherited rows are scanned for it."""
+        contents = self.contents(table)
+        recorded = contents.last_ids.get(column, 0)
+        if not contents.inherited_from:
+            return recorded
+        inherited = read_stored(self.spark, contents.inherited_from, table)
+        return max(recorded, highest(inherited, column))
 
     def transaction(self) -> "Transaction":
-        return Transaction(self.spark, self.root, self._commit)
-
-    def _contents(self, table: Table) -> _Contents:
-        return self._tables.get(table.name, _Contents())
+        return Transaction(self)
 
-    def _commit_folder(self, version: int) -> str:
-        return files.join(self.root, _COMMITS, f"{version:010d}")
-
-    def _commit(self, changes: list[Callable], notes: dict[str, Any]) -> None:
+    def commit(self, changed: Mapping[str, Contents], notes: Mapping[str, Any]) -> None:
+        """Publish the next record, unless another process has published one meanwhile."""
         with self._lock:
-            tables, notes = deepcopy(self._tables), {**self.notes, **notes}
-            for change in changes:
-                change(tables)
+            tables, notes = {**self._tables, **changed}, {**self.notes, **notes}
             entries = {name: asdict(contents) for name, contents in tables.items()}
             record = json.dumps({"tables": entries, "notes": notes}, indent=1)
-            folder = self._commit_folder(self.version + 1)
+            folder = self._commit_folder(self._version + 1)
             if not files.publish_text(self.spark, folder, _RECORD, record):
                 raise ConcurrentCommit(f"{self.root} changed while this job was running")
-            self._tables, self.notes, self.version = tables, notes, self.version + 1
+            self._tables, self.notes, self._version = tables, notes, self._version + 1
+
+    def _commit_folder(self, version: int) -> str:
+        return files.join(self.root, _COMMITS, f"{version:010d}")
 
 
 @dataclass(frozen=True)
@@ -142,81 +142,63 @@ class Written:
 class Transaction:
     """Writes that become visible together when the `with` block ends without an error."""
 
-    def __init__(self, spark: SparkSession, root: str, commit: Callable):
-        self._spark, self._root, self._commit = spark, root, commit
-        self._changes: list[Callable] = []
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._changed: dict[str, Contents] = {}
         self._notes: dict[str, Any] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error is None and (self._changes or self._notes):
-            self._commit(self._changes, self._notes)
+        if error is None and (self._changed or self._notes):
+            self._warehouse.commit(self._changed, self._notes)
 
     def note(self, key: str, value: Any) -> None:
         """Record progress, such as a finished batch, in the same commit as the data."""
         self._notes[key] = value
 
     def append(self, table: Table, rows: DataFrame) -> Written:
-        folder, written = self._write(table, rows)
-        if written.count:
-            self._change(table, lambda contents: contents.folders.append(folder))
-        return written
+        """Add rows. Columns that the table lacks are left out, and those the rows lack are null."""
+        contents, (folder, path) = self._contents(table), self._new_folder(table)
+        observation = Observation()
+        maxima = [F.max(column).alias(column) for column in table.id_columns]
+        observed = rows.to(table.schema).observe(observation, F.count("*").alias("rows"), *maxima)
+        observed.write.parquet(path)
+        measured = observation.get
+        if measured["rows"]:
+            contents.folders.append(folder)
+        for column in table.id_columns:
+            contents.last_ids[column] = max(contents.last_ids.get(column, 0), measured[column] or 0)
+        stored = self._warehouse.spark.read.schema(table.schema).parquet(path)
+        return Written(stored, measured["rows"])
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
-        folder, written = self._write(table, rows)
-
-        def swap(contents: _Contents) -> None:
-            contents.folders, contents.inherited_from = [folder], None
-
-        self._change(table, swap)
-        return written
+        """Replace all rows. The ids of those that go are never given out again."""
+        last_ids = {column: self._warehouse.last_id(table, column) for column in table.id_columns}
+        self._changed[table.name] = Contents(last_ids=last_ids)
+        return self.append(table, rows)
 
     def replace_blocks(self, table: Table, rows: DataFrame, block: Column) -> None:
         """Replace only those blocks of a table that the rows fall into.
 
         `block` gives each row a whole number. A table that is written this way must always be.
         """
-        folder = self._new_folder(table)
-        path = files.join(self._root, folder)
+        contents, (folder, path) = self._contents(table), self._new_folder(table)
         numbered = rows.to(table.schema).withColumn(_BLOCK, block)
         numbered.hint("rebalance", _BLOCK).write.partitionBy(_BLOCK).parquet(path)
-        names = [name for name in files.list_names(self._spark, path) if name.startswith(_BLOCK)]
-        fresh = {_block_of(name): files.join(folder, name) for name in names}
-
-        def swap(contents: _Contents) -> None:
-            kept = [old for old in contents.folders if _block_of(old) not in fresh]
-            contents.folders = [*kept, *fresh.values()]
-
-        self._change(table, swap)
-
-    def reserve_ids(self, table: Table, last_id: int) -> None:
-        """Never give out ids up to this one again, even if their rows are deleted."""
-
-        def raise_mark(contents: _Contents) -> None:
-            contents.last_id = max(contents.last_id, last_id)
-
-        self._change(table, raise_mark)
-
-    def _change(self, table: Table, change: Callable[[_Contents], None]) -> None:
-        self._changes.append(lambda tables: change(tables.setdefault(table.name, _Contents())))
-
-    def _new_folder(self, table: Table) -> str:
-        return files.join("data", table.name, uuid4().hex)
-
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, Written]:
-        folder = self._new_folder(table)
-        path = files.join(self._root, folder)
-        observation = Observation()
-        last_id = F.max("id" if table.key == "id" else F.lit(0)).alias("last_id")
-        observed = rows.to(table.schema).observe(observation, F.count("*").alias("rows"), last_id)
-        observed.write.parquet(path)
-        measured = observation.get
-        if measured["last_id"]:
-            self.reserve_ids(table, measured["last_id"])
-        stored = self._spark.read.schema(table.schema).parquet(path)
-        return folder, Written(stored, measured["rows"])
+        names = files.list_names(self._warehouse.spark, path)
+        fresh = {_block_of(name): name for name in names if name.startswith(_BLOCK)}
+        kept = [old for old in contents.folders if _block_of(old) not in fresh]
+        contents.folders = kept + [files.join(folder, name) for name in fresh.values()]
+
+    def _contents(self, table: Table) -> Contents:
+        return self._changed.setdefault(table.name, self._warehouse.contents(table))
+
+    def _new_folder(self, table: Table) -> tuple[str, str]:
+        """An unused folder for a table: relative to the warehouse, and in full."""
+        folder = files.join("data", table.name, uuid4().hex)
+        return folder, files.join(self._warehouse.root, folder)
 
 
 def read_stored(spark: SparkSession, folder: str, table: Table) -> DataFrame:
