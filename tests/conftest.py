@@ -24,7 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.codegen.wholeStage": "false",
         "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     }
-    session = build_session("local[2]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -209,6 +209,21 @@ def test_a_stopped_monthly_load_goes_on(shop, staging, warehouse_on):
         assert final[:2] == earlier and len({row[0] for row in final}) == len(final) == 5
 
 
+def test_posting_in_the_middle_of_a_monthly_load_misses_no_line(spark, shop, staging, warehouse_on):
+    tickets = [{"ticket_nro": 510 - n, "fecha_hora": f"2025-0{n}-05"} for n in (3, 2, 1)]
+    data = shop(ventas_raw=tickets)
+    warehouse = warehouse_on(data)
+    stage_sales(f"{data}/ventas_raw.parquet", staging)
+    posted = []
+
+    def post(_progress: float) -> None:
+        posted.append(post_movements(staging, Warehouse(spark, warehouse.root)).report["movements"])
+
+    append_sales_by_month(staging, warehouse, post)
+    post(1.0)
+    assert posted == [0, 1, 1, 1]
+
+
 def test_lines_are_posted_once(shop, staging, warehouse_on):
     pending = {"orden_compra_id": 71, "estado_pedido": "Pendiente"}
     data = shop(

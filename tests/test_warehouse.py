@@ -1,5 +1,6 @@
 """Commits, and scratch space."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import rows_of
-from trastienda.errors import ConcurrentCommit, InputError, WarehouseError
-from trastienda.plans.upkeep.tables import append_with_new_column, compact
+from trastienda.errors import ConcurrentCommit, ConstraintViolation, InputError, WarehouseError
+from trastienda.plans.upkeep.tables import append_with_new_column, compact, replace_list
 from trastienda.schemas.model import ID, Field, Table
+from trastienda.schemas.stored import COLORS
 from trastienda.session import run_together
 from trastienda.sources.scratch import materialize, scratch_path, scratch_scope
 from trastienda.sources.warehouse import Warehouse
@@ -58,6 +60,29 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     assert reopened(warehouse).read(HEADS).count() == 1
 
 
+def test_writers_of_different_tables_all_get_through(spark, warehouse):
+    def write(name: str) -> None:
+        own = reopened(warehouse)
+        for batch in range(3):
+            with own.transaction() as transaction:
+                transaction.append(Table(name, *HEADS.fields), spark.range(1))
+                transaction.note(name, batch)
+
+    run_together(spark, *(partial(write, name) for name in "abcd"))
+    warehouse.catch_up()
+    assert warehouse.notes == dict.fromkeys("abcd", 2)
+    assert [warehouse.read(Table(name, *HEADS.fields)).count() for name in "abcd"] == [3] * 4
+
+
+def test_a_list_entry_in_use_cannot_be_dropped(warehouse, shop, tmp_path):
+    warehouse.inherit(shop())
+    colors = tmp_path / "colores.csv"
+    colors.write_text("id,nombre\n2,Rojo\n")
+    with pytest.raises(ConstraintViolation, match="in_use:variantes.color_id"):
+        replace_list(str(colors), COLORS, warehouse)
+    assert rows_of(reopened(warehouse).read(COLORS), "nombre") == [("Azul",)]
+
+
 def test_a_mistyped_path_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
     with pytest.raises(InputError):
         Warehouse.existing(spark, str(tmp_path))

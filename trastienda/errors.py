@@ -14,4 +14,4 @@ class ConstraintViolation(WarehouseError):
 
 
 class ConcurrentCommit(WarehouseError):
-    """Another process changed the warehouse first. Running the job again is safe."""
+    """Another job changed the same table first. Running the job again is safe."""

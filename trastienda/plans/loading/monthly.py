@@ -45,11 +45,15 @@ def append_sales_by_month(
             lambda: None if committed else load.quarantine(staging),
         )
         for begun, month in enumerate(months, start=1):
+            in_month = F.col("month") == month
+            new_headers, new_lines = load.after_committed(
+                headers.where(in_month), lines.where(in_month)
+            )
             with warehouse.transaction() as transaction:
-                transaction.append(SALE_HEADERS, headers.where(F.col("month") == month))
+                transaction.append(SALE_HEADERS, new_headers)
                 if on_progress:
                     on_progress(begun / len(months))
-                transaction.append(SALE_LINES, lines.where(F.col("month") == month))
+                transaction.append(SALE_LINES, new_lines)
                 transaction.note(record, [*committed, *months[:begun]])
     return report("load_sales_by_month", skipped_months=committed, loaded_months=months)
 

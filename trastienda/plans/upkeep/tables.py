@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from trastienda.operators.constraints import all_violations
 from trastienda.operators.evolution import add_column, apply_defaults
 from trastienda.operators.frames import union_all
+from trastienda.operators.lookups import join_parent
 from trastienda.plans.loading.guard import refuse_offenders
 from trastienda.plans.reporting import Report, report
 from trastienda.schemas.model import Field, Table
@@ -44,7 +45,8 @@ def replace_list(
 ) -> Report:
     """Replace a hand-kept list by a file's entries, ids included, unless any breaks a constraint.
 
-    The file may omit the columns that aren't required. They take their defaults.
+    The file may omit the columns that aren't required, which take their defaults. It may not drop
+    an entry that a stored row refers to.
     """
     source = read_raw(warehouse.spark, input_path, _as_input(table))
     absent = source.rows.select(ABSENT).first()
@@ -52,7 +54,10 @@ def replace_list(
     entries = apply_defaults(given, table, now or datetime.now())
 
     parents = {name: warehouse.read(WAREHOUSE_TABLES[name]) for name in table.parents}
+    dropped = warehouse.read(table).join(entries, "id", "left_anti")
     offenders = [all_violations(entries, table, parents), source.unreadable]
+    if not dropped.isEmpty():
+        offenders += _references_to(dropped, table, warehouse)
     refuse_offenders("replace_list", union_all(rows for rows in offenders if rows is not None))
     with warehouse.transaction() as transaction:
         written = transaction.replace(table, entries)
@@ -68,6 +73,18 @@ def import_table(database: Database, table: Table, warehouse: Warehouse) -> Repo
     return report("import_table", rows=written.count)
 
 
+def _references_to(entries: DataFrame, table: Table, warehouse: Warehouse) -> list[DataFrame]:
+    """A `reason` for each stored row that refers to one of the entries."""
+    return [
+        join_parent(warehouse.read(child), entries, field.name, "left_semi").selectExpr(
+            f"'in_use:{child.name}.{field.name}' AS reason"
+        )
+        for child in WAREHOUSE_TABLES.values()
+        for field in child.fields
+        if field.parent == table.name
+    ]
+
+
 def _as_input(table: Table) -> Table:
     """The table as another system may supply it: with only its required columns for certain."""
     return Table(table.name, *(replace(each, optional=not each.required) for each in table.fields))

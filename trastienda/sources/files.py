@@ -92,17 +92,18 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool
     A draft folder is renamed, not a draft file: on a local disk a renamed file would silently
     replace its rival, whereas a folder never replaces one that has content.
     """
-    parent, _, _ = folder.rpartition("/")
-    draft = join(parent, f"_draft-{uuid4().hex}")
-    system, draft_file = _open(spark, join(draft, name))
+    system, target = _open(spark, folder)
+    draft = join(qualified(spark, folder).rpartition("/")[0], f"_draft-{uuid4().hex}")
+    _, draft_file = _open(spark, join(draft, name))
     stream = system.create(draft_file, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    _, target = _open(spark, folder)
-    if system.exists(target) or not system.rename(draft_file.getParent(), target):
+    if system.exists(target):
         return False
+    system.rename(draft_file.getParent(), target)
+    # Reading back tells who won, and raises if the rename failed for another reason.
     return read_text(spark, join(folder, name)) == text
 
 

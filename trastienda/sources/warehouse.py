@@ -40,9 +40,10 @@ class Contents:
 
 
 class Warehouse:
-    """The warehouse at `root` as of its latest commit, plus those made through this object.
+    """The warehouse at `root` as it was when opened, plus the commits made through this object.
 
-    Threads may share the object as long as they change different tables.
+    Jobs may run at the same time, in threads or processes, as long as they change different
+    tables. Of two that change the same one, the slower fails.
 
     Attributes:
         notes: What jobs have recorded about their progress.
@@ -51,24 +52,23 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = root
-        self.notes: dict[str, Any] = {}
-        self._tables: dict[str, Contents] = {}
         self._lock = threading.Lock()
-        self._version = files.last_numbered(spark, self._commit_folder)
-        if self._version:
-            text = files.read_text(spark, files.join(self._commit_folder(self._version), _RECORD))
-            record = json.loads(text)
-            self.notes = record["notes"]
-            self._tables = {name: Contents(**entry) for name, entry in record["tables"].items()}
+        self._inherited_ids: dict[tuple[str, str], int] = {}
+        self.catch_up()
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Self:
         """Open a warehouse, failing if the path isn't one."""
         warehouse = cls(spark, root)
-        if not warehouse._version:
+        if not warehouse._tables:
             raise InputError(f"{root} holds no warehouse; create it first")
         return warehouse
 
+    def catch_up(self) -> None:
+        """Take in what other jobs have committed since. Call it only between pieces of work."""
+        with self._lock:
+            _, self._tables, self.notes = self._latest()
+
     def inherit(self, folder: str) -> Self:
         """Start from the tables of a snapshot or another warehouse, read in place, not copied."""
         source = files.qualified(self.spark, folder)
@@ -110,22 +110,40 @@ class Warehouse:
         recorded = contents.last_ids.get(column, 0)
         if not contents.inherited_from:
             return recorded
-        inherited = read_stored(self.spark, contents.inherited_from, table)
-        return max(recorded, highest(inherited, column))
+        if (table.name, column) not in self._inherited_ids:
+            inherited = read_stored(self.spark, contents.inherited_from, table)
+            self._inherited_ids[table.name, column] = highest(inherited, column)
+        return max(recorded, self._inherited_ids[table.name, column])
 
     def transaction(self) -> "Transaction":
         return Transaction(self)
 
     def commit(self, changed: Mapping[str, Contents], notes: Mapping[str, Any]) -> None:
-        """Publish the next record, unless another process has published one meanwhile."""
+        """Publish changes on top of the latest record, unless it has changed the same things."""
         with self._lock:
-            tables, notes = {**self._tables, **changed}, {**self.notes, **notes}
-            entries = {name: asdict(contents) for name, contents in tables.items()}
-            record = json.dumps({"tables": entries, "notes": notes}, indent=1)
-            folder = self._commit_folder(self._version + 1)
-            if not files.publish_text(self.spark, folder, _RECORD, record):
-                raise ConcurrentCommit(f"{self.root} changed while this job was running")
-            self._tables, self.notes, self._version = tables, notes, self._version + 1
+            while not self._try_commit(changed, notes):
+                pass
+            self._tables, self.notes = {**self._tables, **changed}, {**self.notes, **notes}
+
+    def _try_commit(self, changed: Mapping[str, Contents], notes: Mapping[str, Any]) -> bool:
+        version, latest_tables, latest_notes = self._latest()
+        clashes = [name for name in changed if latest_tables.get(name) != self._tables.get(name)]
+        clashes += [key for key in notes if latest_notes.get(key) != self.notes.get(key)]
+        if clashes:
+            raise ConcurrentCommit(f"another job changed {', '.join(clashes)} in the meantime")
+        tables = {name: asdict(entry) for name, entry in {**latest_tables, **changed}.items()}
+        record = json.dumps({"tables": tables, "notes": {**latest_notes, **notes}}, indent=1)
+        return files.publish_text(self.spark, self._commit_folder(version + 1), _RECORD, record)
+
+    def _latest(self) -> tuple[int, dict[str, Contents], dict[str, Any]]:
+        """The latest record's number, tables and notes."""
+        version = files.last_numbered(self.spark, self._commit_folder)
+        if not version:
+            return 0, {}, {}
+        path = files.join(self._commit_folder(version), _RECORD)
+        record = json.loads(files.read_text(self.spark, path))
+        tables = {name: Contents(**entry) for name, entry in record["tables"].items()}
+        return version, tables, record["notes"]
 
     def _commit_folder(self, version: int) -> str:
         return files.join(self.root, _COMMITS, f"{version:010d}")

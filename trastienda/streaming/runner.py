@@ -40,6 +40,7 @@ def start_stream(
             # state requires. Reading it back in the job's own session restores adaptive joins.
             path = scratch_path(spark, "batch")
             batch.write.parquet(path)
+            warehouse.catch_up()
             if batch_id > warehouse.notes.get(record, -1):
                 with warehouse.transaction() as transaction:
                     apply_batch(spark.read.schema(batch.schema).parquet(path), transaction)
