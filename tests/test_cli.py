@@ -3,13 +3,16 @@
 import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.comparing import rows_of
+from tests.support.shop import arrow_table
 from tests.support.workbooks import write_workbook
 from trastienda.cli import main
 from trastienda.queries import QUERIES
 from trastienda.schemas import stored
+from trastienda.schemas.raw import PURCHASE_EXPORT
 from trastienda.sources.jdbc import Database
 from trastienda.sources.warehouse import Warehouse
 
@@ -106,6 +109,19 @@ def test_single_jobs_and_databases(spark, run, shop, tmp_path, monkeypatch):
     assert rows_of(Warehouse(spark, warehouse).read(stored.SALE_HEADERS)) == before
 
 
+def test_a_stream_goes_on_after_its_table_is_compacted(spark, run, shop, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).inherit(shop()).root
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for quantity in (1, 2):
+        lines = arrow_table(PURCHASE_EXPORT, [{}, {"cantidad": quantity}])
+        pq.write_table(lines, inbox / f"{quantity}.parquet")
+        assert run("stream", "purchases", inbox=inbox, warehouse=warehouse) == {"rows": 2}
+        run("compact", "live_purchase_lines", warehouse=warehouse)
+    exported = run("table", "live_purchase_lines", warehouse=warehouse, csv=tmp_path / "lines")
+    assert exported == {"rows": 3}
+
+
 def test_query_options(spark, shop, capsys):
     command = ["query", "shift_sale_times", f"--data={shop()}"]
     assert main([*command, "--set", "days=-1", "--set", "minutes=5"]) == 0

@@ -97,7 +97,7 @@ def test_upsert_equals_applying_rows_one_by_one(spark, batch):
         [(at, *row) for at, row in enumerate(batch)], f"seq int, {columns}"
     )
 
-    merged = upsert(target, rows.repartition(3), "key", "seq", ["mutable"]).table.collect()
+    merged = upsert(target, rows.repartition(3), "key", "seq", ["mutable"], 9).table.collect()
     assert {row.key: [row.fixed, row.mutable] for row in merged} == expected
     assert sorted(row.id for row in merged) == [3, *range(9, 8 + len(expected))]
     assert {(3, "a"), (9, "z")} <= {(row.id, row.key) for row in merged}

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import rows_of
 from trastienda.errors import ConcurrentCommit, ConstraintViolation, InputError, WarehouseError
+from trastienda.plans.quality.checks import audit_warehouse
 from trastienda.plans.upkeep.tables import append_with_new_column, compact, replace_list
 from trastienda.schemas.model import ID, Field, Table
-from trastienda.schemas.stored import COLORS
+from trastienda.schemas.stored import COLORS, STACKED_LISTS
 from trastienda.session import run_together
 from trastienda.sources.scratch import materialize, scratch_path, scratch_scope
-from trastienda.sources.warehouse import Warehouse
+from trastienda.sources.warehouse import Warehouse, read_stored
 
 HEADS, TAILS = Table("heads", Field("id", ID)), Table("tails", Field("id", ID))
 
@@ -83,6 +84,24 @@ def test_a_list_entry_in_use_cannot_be_dropped(warehouse, shop, tmp_path):
     assert rows_of(reopened(warehouse).read(COLORS), "nombre") == [("Azul",)]
 
 
+def test_the_audit_counts_each_kind_of_damage(spark, warehouse, shop):
+    lines = [{}, {"venta_id": 9}, {"venta_id": 9, "cantidad": 0}]
+    warehouse.inherit(shop(ventas_detalle=lines, clientes=[{}, {"nombre": "N" * 101}]))
+    assert rows_of(audit_warehouse(spark, warehouse.root)) == [
+        ("clientes", "oversized:nombre", 1, 2),
+        ("clientes", "repeated:dni", 1, 1),
+        ("ventas_detalle", "invalid:cantidad", 1, 3),
+        ("ventas_detalle", "unknown:venta_id", 2, 2),
+    ]
+
+
+def test_the_lists_stack_as_in_a_snapshot(spark, warehouse, shop):
+    snapshot = shop()
+    stacked = warehouse.inherit(snapshot).read(STACKED_LISTS)
+    expected = rows_of(read_stored(spark, snapshot, STACKED_LISTS))
+    assert rows_of(stacked, *STACKED_LISTS.columns) == expected
+
+
 def test_a_mistyped_path_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
     with pytest.raises(InputError):
         Warehouse.existing(spark, str(tmp_path))

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.keys import consecutive_ids, highest
+from trastienda.operators.keys import consecutive_ids
 from trastienda.operators.lookups import join_parent
 from trastienda.sources.scratch import materialize
 
@@ -26,13 +26,13 @@ class Upsert:
 
 
 def upsert(
-    target: DataFrame, batch: DataFrame, key: str, order: Column | str, mutable: Sequence[str]
+    target: DataFrame, batch: DataFrame, key: str, order: str, mutable: Sequence[str], last_id: int
 ) -> Upsert:
     """Merge a batch into a table as if its rows were applied one by one in `order`.
 
     The `mutable` columns take the key's last batch row, nulls too. The others keep their stored
-    value, or take the first batch row if the key is new. Stored ids never change. If a key is
-    stored more than once, the row with the highest id is the one updated.
+    value, or take the first batch row if the key is new. Stored ids never change, and new ones
+    follow `last_id`. If a key is stored more than once, the row with the highest id is updated.
     """
     fixed = [name for name in target.columns if name not in ("id", key, *mutable)]
     collapsed = batch.groupBy(key).agg(
@@ -53,18 +53,18 @@ def upsert(
             for name in mutable
         }
     )
-    added = consecutive_ids(changes.where(F.isnull("stored_id")), [key], highest(target))
+    added = consecutive_ids(changes.where(F.isnull("stored_id")), [key], last_id)
     return Upsert(
         table=kept.select(*target.columns).unionByName(added.select(*target.columns)),
         changes=changes.select(key, "stored_id", "accepted_rows"),
     )
 
 
-def insert_missing(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """The distinct batch rows that the table lacks, with new ids, ready to be appended."""
+def insert_missing(target: DataFrame, batch: DataFrame, last_id: int) -> DataFrame:
+    """The distinct batch rows that the table lacks, with ids after `last_id`, ready to append."""
     stored = target.select(*batch.columns).distinct()
     missing = materialize(batch.distinct().join(stored, batch.columns, "left_anti"))
-    return consecutive_ids(missing, batch.columns, highest(target))
+    return consecutive_ids(missing, batch.columns, last_id)
 
 
 def cascade_delete(

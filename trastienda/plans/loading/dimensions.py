@@ -40,9 +40,10 @@ class Dimension:
     order: str
     mutable: tuple[str, ...]
 
-    def merge(self, stored: DataFrame, screened: DataFrame) -> Upsert:
+    def merge(self, screened: DataFrame, warehouse: Warehouse) -> Upsert:
+        stored, last_id = warehouse.read(self.table), warehouse.last_id(self.table)
         accepted = screened.where("reason IS NULL")
-        return upsert(stored, accepted, self.key, self.order, self.mutable)
+        return upsert(stored, accepted, self.key, self.order, self.mutable, last_id)
 
     def summarize(self, stored: DataFrame, screened: DataFrame) -> DataFrame:
         """One row of counts. Every accepted row but a new key's first counts as an update."""
@@ -82,18 +83,21 @@ class Dimension:
         screened = materialize(screened)
         if strict:
             refuse_offenders(self.job, screened.where(F.col("reason") != NO_PARENT))
-        stored = warehouse.read(self.table)
-        merged, counts, _ = run_together(
-            warehouse.spark,
-            lambda: self.merge(stored, screened),
-            lambda: self.summarize(stored, screened).first().asDict(),
-            lambda: staging.quarantine(self.job, screened),
-        )
-        with warehouse.transaction() as transaction:
+
+        def write_merged() -> DataFrame:
+            merged = self.merge(screened, warehouse)
             written = transaction.replace(self.table, merged.table)
+            return self._with_outcomes(written.rows, merged.changes)
+
+        with warehouse.transaction() as transaction:
+            outcomes, counts, _ = run_together(
+                warehouse.spark,
+                write_merged,
+                lambda: self.summarize(warehouse.read(self.table), screened).first().asDict(),
+                lambda: staging.quarantine(self.job, screened),
+            )
             if record:
                 transaction.note(record, counts)
-        outcomes = self._with_outcomes(written.rows, merged.changes)
         return Loaded(report(self.job, **counts), outcomes)
 
     def _with_outcomes(self, table: DataFrame, changes: DataFrame) -> DataFrame:

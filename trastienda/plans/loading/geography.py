@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import spread, union_all
-from trastienda.operators.keys import highest
 from trastienda.operators.lookups import join_parent, resolve_key
 from trastienda.operators.merge import insert_missing
 from trastienda.plans.reporting import Report, report
+from trastienda.schemas.model import Table
 from trastienda.schemas.raw import GEO_RESPONSES
 from trastienda.schemas.stored import LOCALITIES, PROVINCES
 from trastienda.session import run_together
@@ -35,31 +35,29 @@ def add_geography(input_path: str, staging: Staging, warehouse: Warehouse) -> Re
     responses = materialize(with_place_names(spread(source.rows, "cuerpo")))
     name = F.explode("names").alias("nombre")
 
-    offered = responses.where(F.col("recurso") == PROVINCES.name).select(name)
-    with warehouse.transaction() as transaction:
-        missing = insert_missing(warehouse.read(PROVINCES), offered)
-        provinces = transaction.append(PROVINCES, missing)
+    def add(table: Table, offered: DataFrame) -> int:
+        missing = insert_missing(warehouse.read(table), offered, warehouse.last_id(table))
+        with warehouse.transaction() as transaction:
+            return transaction.append(table, missing).count
+
+    provinces = add(PROVINCES, responses.where(F.col("recurso") == PROVINCES.name).select(name))
 
     linked = link_localities(responses, warehouse.read(PROVINCES))
     usable = linked.where((F.col("recurso") == LOCALITIES.name) & F.isnull("reason"))
     rejects = linked.select(*GEO_RESPONSES.columns, "reason")
-    missing, rejected = run_together(
+    localities, rejected = run_together(
         warehouse.spark,
-        lambda: insert_missing(warehouse.read(LOCALITIES), usable.select("provincia_id", name)),
+        lambda: add(LOCALITIES, usable.select("provincia_id", name)),
         lambda: staging.quarantine("load_geography", rejects, source.unreadable),
     )
-    with warehouse.transaction() as transaction:
-        localities = transaction.append(LOCALITIES, missing)
-    return report(
-        "load_geography", provinces=provinces.count, localities=localities.count, rejected=rejected
-    )
+    return report("load_geography", provinces=provinces, localities=localities, rejected=rejected)
 
 
 def load_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved responses, and return every province and locality, stored or added."""
     tables = Tables(spark, data_dir)
     warehouse = tables.trial_warehouse()
-    last_province, last_locality = highest(tables.read(PROVINCES)), highest(tables.read(LOCALITIES))
+    last_province, last_locality = warehouse.last_id(PROVINCES), warehouse.last_id(LOCALITIES)
     add_geography(tables.raw_path(GEO_RESPONSES), tables.trial_staging(), warehouse)
 
     provinces = warehouse.read(PROVINCES).withColumn("province", F.lit(None).cast("string"))

@@ -62,9 +62,6 @@ class _Refresh:
             transaction.note(record, figures)
         return figures
 
-    def side_by_side(self, *steps: Step) -> None:
-        run_together(self.staging.spark, *(partial(self.once, step) for step in steps))
-
     def start(self) -> Report:
         return {"last_locality_id": self.warehouse.last_id(stored.LOCALITIES)}
 
@@ -87,12 +84,23 @@ class _Refresh:
         stage_variants(self.paths[raw.PRODUCT_MASTER], self.staging, self.warehouse)
         return upsert_variants(self.staging, self.warehouse, self.strict).report
 
+    def stage_facts(self) -> None:
+        """Stage the exports whose loads are still to come. That needs no dimension."""
+        inputs = {
+            self.record_of(self.purchases): (stage_purchases, raw.PURCHASE_EXPORT),
+            self.record_of(self.sales): (stage_sales, raw.TILL_EXPORT),
+        }
+        stages = [
+            partial(stage, self.paths[table], self.staging)
+            for record, (stage, table) in inputs.items()
+            if record not in self.warehouse.notes
+        ]
+        run_together(self.staging.spark, *stages)
+
     def purchases(self) -> Report:
-        stage_purchases(self.paths[raw.PURCHASE_EXPORT], self.staging)
         return append_purchases(self.staging, self.warehouse, self.strict).report
 
     def sales(self) -> Report:
-        stage_sales(self.paths[raw.TILL_EXPORT], self.staging)
         return append_sales(self.staging, self.warehouse, self.strict).report
 
 
@@ -105,8 +113,9 @@ def refresh(raw_dir: str, staging: Staging, warehouse: Warehouse, strict: bool =
     """
     run = _Refresh(raw_dir, staging, warehouse, strict)
     run.once(run.start)
-    run.side_by_side(run.geography, run.customers, run.variants)
-    run.side_by_side(run.purchases, run.sales)
+    dimensions = [partial(run.once, load) for load in (run.geography, run.customers, run.variants)]
+    run_together(staging.spark, *dimensions, run.stage_facts)
+    run_together(staging.spark, partial(run.once, run.purchases), partial(run.once, run.sales))
     loads = (run.geography, run.customers, run.products, run.variants, run.purchases, run.sales)
     return {load.__name__: warehouse.notes[run.record_of(load)] for load in loads}
 

@@ -104,7 +104,11 @@ def score_tickets(lines: DataFrame, past_headers: DataFrame, past_lines: DataFra
 
 
 def flag_unusual_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score incoming tickets, and flag those with unusual prices, quantities, hour or seller."""
+    """Pick out the incoming tickets that deserve a second look.
+
+    Every ticket gets a `score`. From 1 up it is `flagged`, and `reasons` names the signals
+    responsible.
+    """
     tables = Tables(spark, data_dir)
     lines = valid_sale_lines(screen_sales(tables.read(TILL_EXPORT)))
     past_lines = join_parent(

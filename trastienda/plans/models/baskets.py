@@ -21,9 +21,10 @@ def frequent_product_sets(
     min_baskets: int = 5,
     max_size: int = 4,
 ) -> DataFrame:
-    """Find sets of products that share enough baskets, with their support and lift.
+    """Discover which products end up in the same basket, for bundles and displays.
 
-    Lift says how much more often a set occurs than if its products were bought independently.
+    A set must be in `min_support` of all baskets, and in `min_baskets` at least. `lift` says how
+    much more often it occurs than if its products were bought independently.
     """
     tables = Tables(spark, data_dir)
     lines = with_product_id(tables.read(SALE_LINES), tables)

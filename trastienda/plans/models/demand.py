@@ -18,8 +18,12 @@ _YEAR = 52
 _SEASON_REACH = 4
 # How many recent weeks are compared with the year before to measure growth.
 _GROWTH_WEEKS = 26
-# A category needs about this many units before its own growth outweighs that of the whole shop.
-_PRIOR_UNITS = 2000
+# How many units it takes before a category's growth outweighs the whole shop's, and before the
+# shop's outweighs the assumption of none.
+_CATEGORY_PRIOR_UNITS = 2000
+_SHOP_PRIOR_UNITS = 300
+# A category that sells this many units a week is forecast half by season and half by its mean.
+_SEASON_PRIOR_UNITS = 5
 # How many recent weeks are averaged where there is no last year to go by.
 _RECENT_WEEKS = 8
 
@@ -31,16 +35,22 @@ def _units_in(first_week: int, end_week: int) -> Column:
     return F.sum(F.when(is_inside, F.col("units")).otherwise(0))
 
 
+def _growth(now: Column, then: Column, expected: Column, prior_units: int) -> Column:
+    """The ratio of two periods' units, pulled toward the expected one where they are few."""
+    return ratio(now + expected * prior_units, then + prior_units)
+
+
 def seasonal_forecast(history: DataFrame, weeks: int) -> DataFrame:
     """Forecast weeks 0 to `weeks` - 1 from each `category_id`'s `units` in negative `week`s.
 
-    A week is forecast as the same time last year, smoothed, times the growth since then. A
+    A week is forecast as the same time last year, smoothed, times the growth since then. The less
+    a category sells, the more of that is chance, and the more its yearly mean counts instead. A
     category that is younger than a year gets its recent mean.
     """
     first_week = history.agg(F.min("week")).first()[0] or 0
     compared = max(0, min(_GROWTH_WEEKS, -first_week - _YEAR))
     now, then = _units_in(-compared, 0), _units_in(-compared - _YEAR, -_YEAR)
-    overall = F.coalesce(history.select(ratio(now, then)).scalar(), F.lit(1.0))
+    overall = history.select(_growth(now, then, F.lit(1), _SHOP_PRIOR_UNITS)).scalar()
 
     distance = F.abs(F.col("week") - (F.col("ahead") - _YEAR))
     closeness = F.greatest(_SEASON_REACH - distance, F.lit(0)) / _SEASON_REACH**2
@@ -51,13 +61,16 @@ def seasonal_forecast(history: DataFrame, weeks: int) -> DataFrame:
         .agg(
             (age >= _YEAR + _SEASON_REACH).alias("has_last_year"),
             F.sum(closeness * F.col("units")).alias("last_year"),
+            (_units_in(-_YEAR, 0) / _YEAR).alias("mean"),
             (_units_in(-_RECENT_WEEKS, 0) / F.least(age, F.lit(_RECENT_WEEKS))).alias("recent"),
             now.alias("now"),
             then.alias("then"),
         )
     )
-    growth = ratio(F.col("now") + overall * _PRIOR_UNITS, F.col("then") + _PRIOR_UNITS)
-    units = F.when(F.col("has_last_year"), F.col("last_year") * growth).otherwise(F.col("recent"))
+    mean = F.greatest("mean", F.lit(0.0))
+    growth = _growth(F.col("now"), F.col("then"), overall, _CATEGORY_PRIOR_UNITS)
+    blended = mean + (F.col("last_year") * growth - mean) * mean / (mean + _SEASON_PRIOR_UNITS)
+    units = F.when(F.col("has_last_year"), blended).otherwise(F.col("recent"))
     return measured.select(
         "category_id",
         F.col("ahead").alias("week"),
@@ -85,7 +98,11 @@ def forecast_category_demand(
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, per category, log quantity against the log of the price charged over the list price."""
+    """Measure how much more people take of a category when it is marked down.
+
+    `elasticity` is the least-squares slope of log quantity on the log of price over list price. It
+    is null where prices never varied.
+    """
     tables = Tables(spark, data_dir)
     lines = with_product(tables.read(SALE_LINES), tables)
     points = lines.where("cantidad > 0 AND precio_unitario_cobrado > 0 AND list_price > 0").select(

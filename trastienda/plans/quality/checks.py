@@ -58,14 +58,20 @@ def _find_faults(
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report nulls in incoming rows and hand-kept lists where the warehouse requires a value."""
+    """Point out the empty cells that the warehouse wouldn't accept, in inputs and lists.
+
+    One row per cell, tested before any cleaning. Empty text counts as a value.
+    """
     in_lists = _list_faults_stacked(lambda table: null_faults(table.without("id", "nombre")))
     in_lists["nombre"] = F.isnull("nombre")
     return _find_faults(Tables(spark, data_dir), SHEETS, null_faults, in_lists)
 
 
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report rows that break a range, allowed-value, colour-code or date-order rule."""
+    """Point out negative amounts, unknown statuses, bad colour codes and reversed periods.
+
+    One row per cell, tested exactly as given. Nulls are left to `check_required_values`.
+    """
     checked = (*SHEETS, SALE_HEADERS, CUSTOMERS)
     in_lists = _list_faults_stacked(rule_faults)
     return _find_faults(Tables(spark, data_dir), checked, rule_faults, in_lists)
@@ -87,7 +93,11 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report warehouse rows whose references find no parent row."""
+    """Point out the ids in stored rows that lead nowhere.
+
+    Tables that were copied one at a time can lose each other's rows, and reports then drop or
+    misplace sales. One row per dangling reference.
+    """
     tables = Tables(spark, data_dir)
     stored = {name: tables.read(table) for name, table in WAREHOUSE_TABLES.items()}
     return union_all(
@@ -117,7 +127,10 @@ def oversized_values(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report incoming texts and amounts that don't fit the warehouse's column sizes."""
+    """Point out raw texts that are too long, and amounts that are too large, to be stored.
+
+    One row per cell, with the length in code points or the rounded amount.
+    """
     tables = Tables(spark, data_dir)
     return union_all(oversized_values(tables.read(table), table) for table in SHEETS)
 

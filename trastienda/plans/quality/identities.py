@@ -38,7 +38,11 @@ def _email_usage(records: DataFrame) -> DataFrame:
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group national ids that are linked, directly or through others, by shared emails."""
+    """Find the national ids that belong together because they share email addresses.
+
+    Links chain to any length. Each id gets its group's size and lowest id, and one without links is
+    a group of its own.
+    """
     tables = Tables(spark, data_dir)
     email = normalize_email("email").alias("email")
     stored = tables.read(CUSTOMERS).select("dni", email)

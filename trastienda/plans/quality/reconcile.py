@@ -33,13 +33,21 @@ def reconcile_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def reconcile_sale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored subtotals and totals that are off, by as little as a cent."""
+    """Check the stored sales' arithmetic to the cent.
+
+    The load trusts the till's subtotals and keeps a total when lines drop, so this is where either
+    shows. One row per line or header that is off.
+    """
     tables = Tables(spark, data_dir)
     return reconcile_totals(tables.read(SALE_HEADERS), tables.read(SALE_LINES))
 
 
 def reconcile_ledger_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sales whose units of a variant differ between the sale lines and the stock ledger."""
+    """Check that the ledger took out of stock what the tills sold.
+
+    One row per sale and variant on which they disagree, saying whether the posting or the line is
+    missing, or only the quantity differs.
+    """
     tables = Tables(spark, data_dir)
     sold = tables.read(SALE_LINES).selectExpr(
         "venta_id AS sale_id", "variante_id AS variant_id", "cantidad AS sold"

@@ -13,7 +13,11 @@ from trastienda.sources.tables import Tables
 
 
 def suggest_sku_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each unknown SKU with its lines, and the stored SKUs one edit away from it."""
+    """Look for the intended SKU behind each one that no variant has.
+
+    Lines with such SKUs are lost at the load. One row per unknown SKU, with its lines, how many
+    stored SKUs are a single typo away, and the first of them.
+    """
     tables = Tables(spark, data_dir)
     stored = tables.read(VARIANTS).select("sku")
     used = union_all(

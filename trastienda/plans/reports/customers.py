@@ -61,7 +61,10 @@ def quantile_scores(rows: DataFrame, merits: Mapping[str, Column]) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, frequency and spend. Equal values score equally."""
+    """Grade buyers by how lately, how often and how much they buy, for targeting offers.
+
+    Each score is the buyer's fifth among all buyers, with 5 the best. Ties share a score.
+    """
     habits = materialize(buying_habits(Tables(spark, data_dir).read(SALE_HEADERS)))
     merits = {
         "r_score": -F.col("recency_days"),
@@ -72,7 +75,10 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many customers of each first-purchase month buy again in each later month."""
+    """Follow the customers won in each month, to see how many keep coming back.
+
+    One row per cohort and month since, through the month of the latest sale.
+    """
     headers = dated_headers(Tables(spark, data_dir))
     dated = headers.withColumn("month", month_start("fecha_hora"))
     # Both windows run over one row per month, however many tickets there are.
@@ -101,7 +107,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break sales down by the buyer's province, gender and age at purchase."""
+    """Show who the takings come from: by home province, gender and age band.
+
+    Age is that on the day of the sale. Missing details count as `unknown`, so the rows add up to
+    all sales.
+    """
     tables = Tables(spark, data_dir)
     customers = join_parent(
         tables.read(CUSTOMERS), tables.read(LOCALITIES), "localidad_id", provincia_id="provincia_id"

@@ -47,7 +47,10 @@ def approx_distinct_buyers(
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper ticket values per branch and payment method."""
+    """Estimate what a typical and a large ticket come to, by branch and way of paying.
+
+    `p50`, `p90` and `p99` are totals that really occur.
+    """
     quantiles = F.percentile_approx("total_venta", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         Tables(spark, data_dir)

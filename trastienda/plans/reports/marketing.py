@@ -15,9 +15,9 @@ from trastienda.sources.tables import Tables
 
 
 def promotion_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each promotion's sales, margin and uptake, and its use outside its dates.
+    """Show what each promotion sold and earned, and whether tills kept to its dates.
 
-    Uptake is the promotion's share of all lines sold while it ran.
+    `uptake` is its share of all lines sold while it ran. Unused promotions get a row too.
     """
     tables = Tables(spark, data_dir)
     promotions = tables.read(PROMOTIONS)
@@ -62,7 +62,11 @@ def promotion_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each campaign's tickets, buyers, first-time buyers and revenue against its budget."""
+    """Show what each campaign brought in for its budget.
+
+    `new_buyers` are customers whose very first purchase was under it. Unused campaigns get a row
+    too.
+    """
     tables = Tables(spark, data_dir)
     headers = tables.read(SALE_HEADERS).withColumnRenamed("campania_id", "campaign_id")
     sales = (

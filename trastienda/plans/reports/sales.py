@@ -24,7 +24,7 @@ _YEAR_OF_DAYS = 364
 
 
 def sales_margin_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report units, revenue and margin by every combination of month, branch, channel and category.
+    """Total the sales and their margin for any choice of month, branch, channel and category.
 
     `rolled_up` adds 8, 4, 2 and 1 for these four, in that order, when one is left out.
 
@@ -72,7 +72,10 @@ def sales_margin_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_per_branch(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """List the best-selling products of each branch and month, with their share of its revenue."""
+    """Show which products earned each branch the most in each month.
+
+    `revenue_share` is of everything that the branch sold that month.
+    """
     tables = Tables(spark, data_dir)
     lines = with_product_id(dated_lines(tables), tables)
     lines = lines.withColumn("month_start", month_start("sold_at"))
@@ -99,7 +102,10 @@ def top_products_per_branch(spark: SparkSession, data_dir: str, places: int = 10
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by revenue, and class them A, B or C by cumulative share."""
+    """Sort products into the few that carry the shop (A), the middle (B) and the tail (C).
+
+    Classes follow `ABC_SHARES` down the revenue ranking. A product without revenue is always C.
+    """
     tables = Tables(spark, data_dir)
     by_variant = tables.read(SALE_LINES).groupBy(F.col("variante_id").alias("id"))
     by_product = (
@@ -132,7 +138,10 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each branch a gapless daily series with trailing sums and last year's matching day."""
+    """Chart each branch's takings by day, week and four weeks, against a year before.
+
+    Days without sales are rows of zero, so that the trailing sums cover true calendar spans.
+    """
     headers = dated_headers(Tables(spark, data_dir))
     sales = headers.selectExpr(
         "sucursal_id AS branch_id", "to_date(fecha_hora) AS sale_date", "total_venta"

@@ -87,7 +87,11 @@ def enrich_prices(lines: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def enrich_line_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each raw sale line its catalogue price and cost, and its worth at list price."""
+    """Put the master sheet's price and cost beside every till line.
+
+    `list_amount` is the line's worth before discounts. Lines whose SKU the sheet lacks stay, with
+    nulls.
+    """
     tables = Tables(spark, data_dir)
     list_amount = line_subtotal(F.col("cantidad"), "list_price").cast(TOTAL)
     return enrich_prices(tables.read(TILL_EXPORT), tables.read(PRODUCT_MASTER)).select(
@@ -98,7 +102,10 @@ def enrich_line_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_variants_per_product(
     spark: SparkSession, data_dir: str, size: int = 3, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Draw a repeatable random sample of each product's variants, as for a stock count."""
+    """Pick a few variants of every product by lot, as for a spot count of stock.
+
+    Products with no more than `size` variants give all of them.
+    """
     stored = Tables(spark, data_dir).read(VARIANTS)
     variants = stored.selectExpr("producto_id AS product_id", "id AS variant_id")
     sizes = variants.groupBy("product_id").agg(F.count("*").alias("group_size"))

@@ -29,7 +29,10 @@ def promotion_periods(promotions: DataFrame) -> Periods:
 
 
 def active_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match each raw sale line with every promotion running on its day, and price it under each."""
+    """Show what each till line would have cost under each offer open on its day.
+
+    One row per line and promotion. Any line with a readable time takes part.
+    """
     tables = Tables(spark, data_dir)
     day = F.to_date(parse_timestamp(F.col("fecha_hora")))
     lines = tables.read(TILL_EXPORT).withColumn("day", day)
@@ -67,7 +70,10 @@ def promote_lines(lines: DataFrame, promotions: DataFrame, share: float, seed: i
 def apply_promotions(
     spark: SparkSession, data_dir: str, share: float = PROMOTED_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Reprice the stored sale lines from list price, promoting a repeatable share of them."""
+    """Estimate past takings had a share of the lines been sold on offer.
+
+    Each stored line starts from its list price. The same seed always promotes the same lines.
+    """
     tables = Tables(spark, data_dir)
     lines = tables.read(SALE_LINES).withColumnRenamed("id", "line_id")
     lines = join_parent(lines, tables.read(SALE_HEADERS), "venta_id", "inner", sold_at="fecha_hora")
@@ -81,7 +87,11 @@ def split_customers_weighted(
     weights: Mapping[str, float] = TRIAL_WEIGHTS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Split customers into labelled groups by weight, as for a promotion and its control group."""
+    """Deal customers into trial groups, so that an offer's effect can be measured.
+
+    A customer's group depends only on their id, the weights and the seed, and so survives others
+    joining or leaving.
+    """
     label = assign_weighted("id", weights, seed, "customer_group")
     customers = Tables(spark, data_dir).read(CUSTOMERS)
     return customers.select(F.col("id").alias("customer_id"), label.alias("group_label"))

@@ -27,7 +27,11 @@ BEST_DEAL_SHARE = Decimal("0.9")
 
 
 def agreed_cost_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether each agreed purchase cost is below, within or above the house estimate."""
+    """Show which purchase lines were bought dearer, or suspiciously cheaper, than usual.
+
+    Each line of a stored variant falls in a `band` below, within or above the range that its list
+    price suggests.
+    """
     tables = Tables(spark, data_dir)
     priced = variants_with_products(tables).select("sku", "id", "precio_lista")
     lines = purchase_lines(tables.read(PURCHASE_EXPORT)).withColumn("sku", normalize_sku("sku"))
@@ -46,7 +50,11 @@ def agreed_cost_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_as_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the cost that the till recorded with the SKU's latest received purchase cost."""
+    """Check the unit cost on each till line against what the goods last cost to buy.
+
+    The comparison is with the newest received order of that SKU up to the ticket's day. A stale
+    cost at the till distorts every margin.
+    """
     tables = Tables(spark, data_dir)
     sku = normalize_sku("sku").alias("sku")
     lines = valid_sale_lines(screen_sales(tables.read(TILL_EXPORT)))
@@ -69,7 +77,11 @@ def cost_as_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each supplier's monthly orders by status, with its share of what was received."""
+    """Show month by month what was ordered from whom, and what became of it.
+
+    `received_share` is a supplier's part of the month's received goods: a measure of how much the
+    shop depends on them.
+    """
     tables = Tables(spark, data_dir)
     statuses = {"received": RECEIVED, "pending": PENDING, "cancelled": CANCELLED}
     sums = [total("total", F.col("status") == word).alias(name) for name, word in statuses.items()]

@@ -24,7 +24,11 @@ def _sorted_list(*fields: Column | str) -> Column:
 
 
 def staff_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the selling staff of each branch name in hire order."""
+    """Give each branch its counter staff, longest serving first.
+
+    Branches of the same name share a row, because tills know a branch only by name. Staff without a
+    hire date come last.
+    """
     tables = Tables(spark, data_dir)
     staff = selling_staff(tables.read(EMPLOYEES))
     return (
@@ -62,7 +66,10 @@ def with_eligible_staff(headers: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def eligible_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find who could have served each ticket, and whether the recorded seller is among them."""
+    """Check each ticket's seller against who worked that branch's counter by then.
+
+    One row per ticket that anyone could have served, with all who could.
+    """
     tables = Tables(spark, data_dir)
     return with_eligible_staff(tables.read(SALE_HEADERS), tables.read(EMPLOYEES)).selectExpr(
         "id AS sale_id",
@@ -73,7 +80,11 @@ def eligible_staff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_sellers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Assign each ticket to one eligible employee, uniformly at random and repeatably."""
+    """Share tickets out by lot among the staff who could have served them.
+
+    For crediting sales when the recorded seller can't be trusted. The same seed always gives the
+    same lots.
+    """
     tables = Tables(spark, data_dir)
     return with_eligible_staff(tables.read(SALE_HEADERS), tables.read(EMPLOYEES)).select(
         F.col("id").alias("sale_id"),

@@ -20,9 +20,10 @@ from trastienda.sources.tables import Tables
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every raw row that a transform drops, with the first rule that it fails.
+    """Explain each row that the sales, purchase and variant transforms throw away.
 
-    The rows' raw values are written under `output_dir`, one table per input.
+    The result has a row's input, `seq` and reason. Its raw values are written under `output_dir`,
+    so that someone can correct and resend them.
     """
     tables = Tables(spark, data_dir)
     staging = Staging(spark, output_dir) if output_dir else tables.trial_staging()
@@ -57,7 +58,11 @@ def count_outcomes(screened: DataFrame, document: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what the sales and purchase transforms read, lose and produce."""
+    """Account for every till and purchase line: incomplete, against a rule, or kept.
+
+    One row per input. The three outcomes add up to `rows_in`, so a jump in one points to a broken
+    export.
+    """
     tables = Tables(spark, data_dir)
     counts = {
         TILL_EXPORT: count_outcomes(screen_sales(tables.read(TILL_EXPORT)), "ticket_nro"),
@@ -71,9 +76,10 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the category, colour and size names that cost the product master rows.
+    """Show which names to add to the category, colour and size lists, or to correct in the master.
 
-    A row is counted under the first lookup that it fails.
+    `affected` is what each name costs: products for a category, variants otherwise. A variant is
+    counted under the first lookup that it fails.
     """
     tables = Tables(spark, data_dir)
     master = tables.read(PRODUCT_MASTER)
@@ -121,6 +127,10 @@ def header_conflicts(lines: DataFrame) -> DataFrame:
 
 
 def ticket_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tickets whose lines disagree on a header field, which taking the first value hides."""
+    """Show where one ticket's lines give different times, buyers, branches or sellers.
+
+    Staging silently takes the first value, so this is how a till that reuses ticket numbers comes
+    to light. One row per ticket and field; a null contradicts nothing.
+    """
     export = Tables(spark, data_dir).read(TILL_EXPORT)
     return header_conflicts(valid_sale_lines(screen_sales(export)))

@@ -114,5 +114,5 @@ def transform_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count cleaned purchase orders per status, most frequent first."""
+    """Show how many of an export's orders are pending, received and cancelled."""
     return count_by_status(purchase_orders(Tables(spark, data_dir).read(PURCHASE_EXPORT)))

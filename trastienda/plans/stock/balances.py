@@ -25,7 +25,11 @@ def stock_balance(movements: DataFrame) -> DataFrame:
 
 
 def stock_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the stock of a variant at a branch after every ledger movement."""
+    """Turn the ledger into a stock card: each movement with the balance that it left.
+
+    Balances are per variant and branch. A late posting takes its place by time, and undated ones
+    come last.
+    """
     movements = signed_movements(Tables(spark, data_dir).read(STOCK_MOVEMENTS))
     return stock_balance(movements).select("movement_id", *SHELF, "signed_quantity", "balance")
 
@@ -54,13 +58,21 @@ def monthly_snapshot(movements: DataFrame) -> DataFrame:
 
 
 def month_end_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a monthly stock snapshot, carrying balances through quiet months, and return it."""
+    """Write and return each variant's month-end stock, in a folder per month.
+
+    Months without movements get a row too, so that any month's rows add up to the whole stock.
+    `output_dir` must be new.
+    """
     snapshot = monthly_snapshot(signed_movements(Tables(spark, data_dir).read(STOCK_MOVEMENTS)))
     return write_table(snapshot, output_dir or scratch_path(spark, "stock"), "month_start")
 
 
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of days that a variant ended with no stock at a branch."""
+    """Show when, and for how long, a branch had none of a variant to sell.
+
+    A period is a run of days that ended at zero or below. It has no `restocked_date` while it
+    lasts.
+    """
     daily = (
         signed_movements(Tables(spark, data_dir).read(STOCK_MOVEMENTS))
         .where("moved_at IS NOT NULL")

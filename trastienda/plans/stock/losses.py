@@ -16,7 +16,10 @@ _REPORTED = {"sold": SALE, "broken": BREAKAGE, "expired": EXPIRY, "returned": CU
 
 
 def shrinkage_and_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report breakage, expiry and customer returns against units sold, per branch and month."""
+    """Show how much each branch wrote off or took back per month, for every unit it sold.
+
+    `shrink_cost` is what the broken and expired goods had cost.
+    """
     kind, value = F.col("kind"), F.col("quantity") * F.col("unit_cost")
     rates = {
         "shrink_rate": ratio(F.col("broken") + F.col("expired"), F.col("sold")),

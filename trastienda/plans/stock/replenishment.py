@@ -29,7 +29,7 @@ def below_minimum(movements: DataFrame, variants: DataFrame) -> DataFrame:
 
 
 def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the variants whose stock is below their minimum."""
+    """Name the variants that the shop as a whole holds too few of, and by how many."""
     tables = Tables(spark, data_dir)
     return below_minimum(signed_movements(tables.read(STOCK_MOVEMENTS)), tables.read(VARIANTS))
 

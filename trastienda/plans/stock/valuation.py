@@ -68,7 +68,11 @@ def fifo_costs(movements: DataFrame) -> DataFrame:
 
 
 def fifo_cost_of_goods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost every stock outflow first in, first out, per variant and branch."""
+    """Work out what the goods in each outflow cost, if the oldest stock leaves first.
+
+    Inflows posted later still count. Where `covered` is less than `quantity`, more left the branch
+    than ever reached it.
+    """
     return fifo_costs(signed_movements(Tables(spark, data_dir).read(STOCK_MOVEMENTS)))
 
 
@@ -105,5 +109,8 @@ def average_costs(movements: DataFrame) -> DataFrame:
 
 
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each variant's stock at a moving average cost."""
+    """Work out what the stock on hand is worth, averaging each purchase into its cost.
+
+    One row per variant, over all branches. Without a costed purchase it has no value.
+    """
     return average_costs(signed_movements(Tables(spark, data_dir).read(STOCK_MOVEMENTS)))

@@ -35,7 +35,11 @@ def version_history(states: DataFrame, key: str, tracked: Sequence[str]) -> Data
 
 
 def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each customer's versions, from the stored row through the sheet's rows."""
+    """Reconstruct where each customer lived and was reached, version by version.
+
+    The upsert keeps only the latest email and locality. Here each change is a row that holds from
+    `from_seq` until `to_seq`, starting with the stored values.
+    """
     tables = Tables(spark, data_dir)
     stored = tables.read(CUSTOMERS).selectExpr("dni", "email", "localidad_id AS locality_id")
     sheet = clean_customers(tables.read(CUSTOMER_SHEET)).where("dni IS NOT NULL")

@@ -28,7 +28,11 @@ def _first_ids(headers: DataFrame) -> DataFrame:
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give new ticket numbers consecutive ids above all stored ones; stored ones keep theirs."""
+    """Map every ticket number, stored or incoming, to a warehouse id.
+
+    A stored number maps to its first id. New ones are numbered on from the highest id, in order and
+    without gaps, for consumers that need an unbroken series.
+    """
     tables = Tables(spark, data_dir)
     headers = tables.read(SALE_HEADERS)
     stored = _first_ids(headers)
@@ -85,7 +89,10 @@ def delete_reloaded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_sale_times(
     spark: SparkSession, data_dir: str, days: int = 1, minutes: int = -180
 ) -> DataFrame:
-    """Move sale times, as when correcting a till clock, and show which sales change month."""
+    """Work out each sale's true time after a till's clock is found to be off.
+
+    `changes_month` marks the sales whose correction would alter a month's figures.
+    """
     shifted = shift_time(F.col("fecha_hora"), days, minutes)
     headers = Tables(spark, data_dir).read(SALE_HEADERS)
     return headers.select(

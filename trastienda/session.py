@@ -8,8 +8,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Splits a join's hot partition even where that costs a further shuffle afterwards.
-_SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+# Split a join's hot partition once it is twice the usual size and larger than a task should be,
+# even where that costs a further shuffle afterwards. Rows of one key compress so well that Spark's
+# own thresholds, which go by bytes, notice them late.
+_HOT_JOIN_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,9 +43,10 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Turn on the splitting of hot join keys, unless the session has its own setting for it."""
-    if spark.conf.get(_SPLIT_HOT_JOINS, None) is None:
-        spark.conf.set(_SPLIT_HOT_JOINS, "true")
+    """Tune the splitting of hot join keys, wherever the session has no setting of its own."""
+    for key, value in _HOT_JOIN_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

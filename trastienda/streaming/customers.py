@@ -41,12 +41,11 @@ def start_customer_upsert(
     """
 
     def apply_batch(staged: DataFrame, transaction: Transaction) -> None:
-        customers = warehouse.read(CUSTOMERS)
         checked = check_customers(staged, warehouse.read(LOCALITIES))
-        held = warehouse.read(EMAIL_OWNERS) if warehouse.has(EMAIL_OWNERS) else customers
+        held = warehouse.read(EMAIL_OWNERS if warehouse.has(EMAIL_OWNERS) else CUSTOMERS)
         owners = transaction.replace(EMAIL_OWNERS, email_owners(held, checked))
         screened = materialize(guard_emails(checked, owners.rows))
-        merged = CUSTOMER_DIMENSION.merge(customers, screened)
+        merged = CUSTOMER_DIMENSION.merge(screened, warehouse)
         run_together(
             warehouse.spark,
             lambda: transaction.replace(CUSTOMERS, merged.table),
