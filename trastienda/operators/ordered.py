@@ -12,7 +12,7 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 MIN_SLICE_ROWS_SETTING = "spark.trastienda.minSliceRows"
 
@@ -62,9 +62,8 @@ def row_number() -> Running:
 def _window(partition: Sequence[str], order: Sequence[Column], span: Span) -> WindowSpec:
     direction = [column.desc() for column in order] if span is Span.AFTER else order
     last = Window.currentRow if span is Span.THROUGH else -1
-    return Window.partitionBy(*partition).orderBy(*direction).rowsBetween(
-        Window.unboundedPreceding, last
-    )
+    window = Window.partitionBy(*partition).orderBy(*direction)
+    return window.rowsBetween(Window.unboundedPreceding, last)
 
 
 class OrderedGroups:
@@ -88,20 +87,14 @@ class OrderedGroups:
         )
         points = rows.select(self._point.alias("point"))
         cuts = _choose_cuts(points)
-        self._is_cut = group.isin(*{json.loads(cut)["group"] for cut in cuts}) if cuts else None
-        if keys and not cuts:
-            self._slice = F.lit(0)
-            return
-        cut_points = F.from_json(
-            F.lit(f"[{','.join(cuts)}]"), ArrayType(points.schema["point"].dataType), _EXACT_JSON
-        )
-        self._slice = _count_up_to(self._point, cut_points, len(cuts))
-        if keys:
-            self._slice = F.when(self._is_cut, self._slice).otherwise(0)
+        self._has_cuts = bool(cuts)
+        self._levels = _search_levels(cuts, points.schema["point"].dataType)
+        cut_groups = {json.loads(cut)["group"] for cut in cuts}
+        self._is_cut = group.isin(*cut_groups) if keys else F.lit(True)
 
     def accumulate(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running values to the table, or to rows derived from it with its keys and order."""
-        sliced = rows.withColumn("_slice", self._slice)
+        sliced = self._sliced(rows)
         partition = [*self._keys, "_slice"]
         local = sliced.withColumns(
             {
@@ -109,7 +102,7 @@ class OrderedGroups:
                 for name, each in columns.items()
             }
         )
-        if self._is_cut is None:
+        if not self._has_cuts:
             return local.drop("_slice")
         carried = self._carried(sliced, columns)
         same_slice = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in partition]
@@ -121,6 +114,19 @@ class OrderedGroups:
         joined = local.join(F.broadcast(carried), same_slice, "left")
         return joined.withColumns(combined).drop("_slice", *carried.columns)
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`: how many cuts lie at or before a row of a cut group, by binary search.
+
+        Each step is a projection of its own, which Spark compiles, unlike a loop over an array.
+        """
+        if self._keys and not self._has_cuts:
+            return rows.withColumn("_slice", F.lit(0))
+        rows = rows.withColumns({"_point": F.when(self._is_cut, self._point), "_slice": F.lit(0)})
+        for level in self._levels:
+            is_past = F.when(F.get(level, "_slice") <= F.col("_point"), 1).otherwise(0)
+            rows = rows.withColumn("_slice", F.col("_slice") * 2 + is_past)
+        return rows.drop("_point")
+
     def _carried(self, sliced: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
         """What each slice of a cut group takes over from that group's other slices."""
         totals = (
@@ -172,11 +178,10 @@ def _choose_cuts(points: DataFrame) -> list[str]:
     )
 
 
-def _count_up_to(point: Column, cuts: Column, size: int) -> Column:
-    """How many of the sorted cuts lie at or before the point, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(max(size, 1).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(cuts, at + step - 1) <= point, at + step).otherwise(at),
-    )
+def _search_levels(cuts: Sequence[str], point_type: DataType) -> list[Column]:
+    """The cuts that a binary search may meet at each step: the middle, the quartiles, and so on."""
+    strides = [2**power for power in reversed(range(max(len(cuts), 1).bit_length()))]
+    levels = [",".join(cuts[stride - 1 :: 2 * stride]) for stride in strides]
+    return [
+        F.from_json(F.lit(f"[{level}]"), ArrayType(point_type), _EXACT_JSON) for level in levels
+    ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.text import normalize_sku
-from trastienda.operators.frames import union_all
+from trastienda.operators.frames import spread, union_all
 from trastienda.operators.spelling import one_edit_matches
 from trastienda.schemas.raw import PURCHASE_EXPORT, TILL_EXPORT
 from trastienda.schemas.stored import VARIANTS
@@ -26,5 +26,5 @@ def suggest_sku_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counted = used.groupBy("sku").agg(F.count("sku").alias("line_count")).where("line_count > 0")
     unknown = materialize(counted.join(stored, "sku", "left_anti"))
-    matches = one_edit_matches(unknown.select("sku"), stored, "sku")
+    matches = one_edit_matches(unknown.select("sku"), spread(stored, "sku"), "sku")
     return unknown.join(matches, "sku", "left").fillna({"candidates": 0})
