@@ -23,6 +23,10 @@ def spark(tmp_path_factory) -> SparkSession:
         # With so few rows, compiling each plan would take far longer than interpreting it.
         "spark.sql.codegen.wholeStage": "false",
         "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+        # Records of thousands of finished jobs would fill the small default heap.
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "100",
+        "spark.ui.retainedStages": "100",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -17,7 +17,7 @@ from trastienda.schemas.model import ID, TEXT, Field, Table
 from trastienda.schemas.raw import CUSTOMER_SHEET, PRODUCT_MASTER, TILL_EXPORT
 from trastienda.sources.csv_files import read_csv, write_csv
 from trastienda.sources.jdbc import Database, append_jdbc, scan_jdbc
-from trastienda.sources.raw_inputs import CSV_LINE_BREAKS_SETTING, read_raw
+from trastienda.sources.raw_inputs import read_raw
 from trastienda.sources.tables import Tables
 
 NOTES = Table("notes", Field("seq", ID, optional=True), Field("n", ID), Field("text", TEXT))
@@ -60,12 +60,18 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert rows == [(1, 1, "a\nb"), (2, 2, None), (3, 3, ' "ñ" ')]
 
 
-def test_a_split_csv_file_keeps_its_row_order(spark, tmp_path, configure):
-    configure({CSV_LINE_BREAKS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "700"})
+@pytest.mark.parametrize("last_text", ["plain", "two\nlines"])
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(
+    spark, tmp_path, configure, last_text
+):
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    notes = [(n, n, last_text if n == 500 else "a,b") for n in range(1, 501)]
     path = tmp_path / "notes.csv"
-    path.write_text("n,text\n" + "".join(f"{n},note\n" for n in range(1, 501)))
-    rows = read_raw(spark, str(path), NOTES).rows
-    assert rows_of(rows, "seq", "n") == [(n, n) for n in range(1, 501)]
+    path.write_text("n,text\n" + "".join(f'{n},"{text}"\n' for _, n, text in notes))
+    source = read_raw(spark, str(path), NOTES)
+    assert rows_of(source.rows, *NOTES.columns) == notes
+    parsing_tasks = len(source.unreadable.inputFiles())
+    assert (parsing_tasks > 1) == (last_text == "plain")
 
 
 def test_csv_rows_that_dont_fit_are_set_aside(spark, tmp_path):

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNDATED = "undated"
+
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?\z"
 
 
@@ -31,8 +33,8 @@ def month_start(time: Column | str) -> Column:
 
 
 def month_label(time: Column | str) -> Column:
-    """The month as `yyyy-MM`."""
-    return F.substring(F.to_date(time).cast("string"), 1, 7)
+    """The month as `yyyy-MM`, or `UNDATED` for a null."""
+    return F.coalesce(F.substring(F.to_date(time).cast("string"), 1, 7), F.lit(UNDATED))
 
 
 def week_start(time: Column | str) -> Column:

@@ -16,11 +16,11 @@ def apply_defaults(batch: DataFrame, table: Table, now: datetime) -> DataFrame:
     the same rows.
     """
     omitted = [field for field in table.fields if field.name not in batch.columns]
-    filled = batch.withColumns({field.name: _default(field, now) for field in omitted})
+    filled = batch.withColumns({field.name: default_value(field, now) for field in omitted})
     return filled.to(table.schema)
 
 
-def _default(field: Field, now: datetime) -> Column:
+def default_value(field: Field, now: datetime) -> Column:
     if isinstance(field.default, Clock):
         return F.lit(now.isoformat()).cast(TIME).cast(field.type)
     return F.lit(field.default).cast(field.type)

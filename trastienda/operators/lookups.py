@@ -36,11 +36,11 @@ def lookup(
 
 
 def join_parent(
-    rows: DataFrame, parent: DataFrame, reference: str, how: str = "left", **columns: str
+    rows: DataFrame, parent: DataFrame, foreign_key: str, how: str = "left", **columns: str
 ) -> DataFrame:
-    """Add columns, given as `new_name="parent_column"`, of the row whose id is `reference`."""
-    wanted = [f"`{source}` AS `{name}`" for name, source in {reference: "id", **columns}.items()]
-    return lookup(rows, parent.selectExpr(*wanted), reference, how)
+    """Add columns, given as `new_name="parent_column"`, of the row whose id is `foreign_key`."""
+    wanted = [f"`{source}` AS `{name}`" for name, source in {foreign_key: "id", **columns}.items()]
+    return lookup(rows, parent.selectExpr(*wanted), foreign_key, how)
 
 
 def resolve_key(rows: DataFrame, table: DataFrame, on: Mapping[str, str], name: str) -> DataFrame:

@@ -68,8 +68,8 @@ def insert_missing(target: DataFrame, batch: DataFrame, last_id: int) -> DataFra
 
 
 def cascade_delete(
-    headers: DataFrame, lines: DataFrame, reference: str, doomed: DataFrame
+    headers: DataFrame, lines: DataFrame, foreign_key: str, doomed: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The headers whose `id` isn't in `doomed`, and the lines that don't refer to a doomed one."""
     remaining_headers = headers.join(doomed.select("id"), "id", "left_anti")
-    return remaining_headers, join_parent(lines, doomed, reference, "left_anti")
+    return remaining_headers, join_parent(lines, doomed, foreign_key, "left_anti")

@@ -3,9 +3,8 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trastienda.functions.times import month_label
+from trastienda.functions.times import UNDATED, month_label
 from trastienda.operators.lookups import broadcast_if_small, join_parent
 from trastienda.schemas import stored
 from trastienda.schemas.model import Table
@@ -14,20 +13,18 @@ from trastienda.sources.outputs import write_table
 from trastienda.sources.scratch import scratch_path
 from trastienda.sources.tables import Tables
 
-UNDATED = "undated"
-
 
 def sales_mart(tables: Tables) -> DataFrame:
-    """One row per sale line. A reference that finds no row gives nulls and never drops the line."""
+    """One row per sale line. An id that finds no row gives nulls and never drops the line."""
 
-    def named(rows: DataFrame, table: Table, **references: str) -> DataFrame:
-        for name, reference in references.items():
-            parent = tables.read(stored.WAREHOUSE_TABLES[table[reference].parent])
-            rows = join_parent(rows, parent, reference, **{name: "nombre"})
+    def named(rows: DataFrame, table: Table, **foreign_keys: str) -> DataFrame:
+        for name, foreign_key in foreign_keys.items():
+            parent = tables.read(stored.WAREHOUSE_TABLES[table[foreign_key].parent])
+            rows = join_parent(rows, parent, foreign_key, **{name: "nombre"})
         return rows
 
-    def joined(rows: DataFrame, parent: DataFrame, reference: str, *columns: str) -> DataFrame:
-        return join_parent(rows, parent, reference, **{name: name for name in columns})
+    def joined(rows: DataFrame, parent: DataFrame, foreign_key: str, *columns: str) -> DataFrame:
+        return join_parent(rows, parent, foreign_key, **{name: name for name in columns})
 
     # The large joins carry ids only. Names are added afterwards, from the small lists.
     header_ids = ("sucursal_id", "metodo_pago_id", "campania_id", "localidad_id")
@@ -82,7 +79,7 @@ def publish_sales_mart(
     """
     output_dir = output_dir or scratch_path(spark, "mart")
     mart = sales_mart(Tables(spark, data_dir))
-    sale_month = F.coalesce(month_label("sold_at"), F.lit(UNDATED))
+    sale_month = month_label("sold_at")
     if month is None:
         labelled = mart.withColumn("sale_month", sale_month)
         return write_table(labelled, output_dir, "sale_month", replace=True).drop("sale_month")

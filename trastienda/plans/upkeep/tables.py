@@ -4,16 +4,17 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trastienda.operators.constraints import all_violations
-from trastienda.operators.evolution import add_column, apply_defaults
+from trastienda.operators.evolution import add_column, default_value
 from trastienda.operators.frames import union_all
 from trastienda.operators.lookups import join_parent
 from trastienda.plans.loading.guard import refuse_offenders
 from trastienda.plans.reporting import Report, report
 from trastienda.schemas.model import Field, Table
 from trastienda.schemas.stored import WAREHOUSE_TABLES
-from trastienda.sources.cells import ABSENT, declared_columns
+from trastienda.sources.cells import ABSENT, declared_columns, lacks
 from trastienda.sources.jdbc import Database, scan_jdbc
 from trastienda.sources.raw_inputs import read_raw
 from trastienda.sources.warehouse import Warehouse
@@ -49,9 +50,12 @@ def replace_list(
     an entry that a stored row refers to.
     """
     source = read_raw(warehouse.spark, input_path, _as_input(table))
-    absent = source.rows.select(ABSENT).first()
-    given = source.rows.drop(*(absent[0] if absent else []))
-    entries = apply_defaults(given, table, now or datetime.now())
+    now = now or datetime.now()
+    filled = {
+        name: F.coalesce(name, F.when(lacks(source.rows, name), default_value(table[name], now)))
+        for name in table.columns
+    }
+    entries = source.rows.withColumns(filled).drop(ABSENT)
 
     parents = {name: warehouse.read(WAREHOUSE_TABLES[name]) for name in table.parents}
     dropped = warehouse.read(table).join(entries, "id", "left_anti")

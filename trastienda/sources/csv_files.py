@@ -4,11 +4,12 @@ import csv
 from urllib.parse import urlsplit
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trastienda.errors import InputError
+from trastienda.functions.aggregates import first_non_null
 from trastienda.functions.rules import any_of
 from trastienda.operators.frames import union_all
 from trastienda.schemas.model import TIME, Table
@@ -54,42 +55,50 @@ def read_csv(
     return reader.schema(schema).csv(path)
 
 
-def scan_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = True) -> RawInput:
+def scan_csv(spark: SparkSession, path: str, table: Table) -> RawInput:
     """Read CSV files from other systems, finding the columns by each file's own header.
 
     Files may order their columns differently, add others and omit optional ones. Empty text
-    reads as null. Pass `line_breaks=False` if no value holds one: large files are then split
-    among tasks.
+    reads as null. A large file is split among tasks unless a value in it holds a line break.
     """
-    layouts = _files_by_header(spark, path, table)
-    parts = [_read_layout(spark, header, uris, table, line_breaks) for header, uris in layouts]
+    parts = [_read_layout(spark, table, *layout) for layout in _find_layouts(spark, path, table)]
     return type_cells(union_all(parts), table)
 
 
-def _files_by_header(spark: SparkSession, path: str, table: Table) -> list[tuple[str, list[str]]]:
-    """Each distinct header line with its files: no more than Spark's own file listing holds."""
+def _find_layouts(spark: SparkSession, path: str, table: Table) -> list[Row]:
+    """The files by `header` and `line_breaks`: no more than Spark's own file listing holds."""
     lines = spark.read.option("recursiveFileLookup", True).text(path)
-    # Sieving for one name that every header has keeps the data lines out of the grouping.
     needed = next(field for field in table.fields if not field.optional)
     names_it = any_of(F.lower("value").contains(name) for name in (needed.name, *needed.aliases))
+    may_be_header = (F.col("_metadata.file_block_start") == 0) & names_it
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    ends_in_quotes = quotes.bitwiseAND(1) == 1
+    # Ordinary data lines are neither, and so stay out of the grouping.
+    telling = lines.where(may_be_header | ends_in_quotes).select(
+        F.when(may_be_header, F.col("value")).alias("header"),
+        ends_in_quotes.alias("is_open"),
+        *scan_position(),
+    )
     layouts = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & names_it)
-        .select("value", *scan_position())
-        .groupBy("_file")
-        .agg(F.min_by("value", "_row").alias("header"))
-        .groupBy("header")
-        .agg(F.sort_array(F.collect_list("_file")))
+        telling.groupBy("_file")
+        .agg(
+            first_non_null("header", "_row").alias("header"),
+            F.bool_or("is_open").alias("line_breaks"),
+        )
+        .where("header IS NOT NULL")
+        .groupBy("header", "line_breaks")
+        .agg(F.sort_array(F.collect_list("_file")).alias("uris"))
         .collect()
     )
     listed = {urlsplit(uri).path for uri in lines.inputFiles()}
-    headless = listed - {urlsplit(uri).path for _, uris in layouts for uri in uris}
+    headless = listed - {urlsplit(uri).path for layout in layouts for uri in layout.uris}
     if headless or not listed:
         raise InputError(f"{min(headless, default=path)} has no header that names {needed.name}")
     return layouts
 
 
 def _read_layout(
-    spark: SparkSession, header: str, uris: list[str], table: Table, line_breaks: bool
+    spark: SparkSession, table: Table, header: str, line_breaks: bool, uris: list[str]
 ) -> DataFrame:
     titles = next(csv.reader([header.removeprefix("\ufeff")]))
     positions = locate_columns(titles, table, uris[0])

@@ -16,9 +16,6 @@ from trastienda.sources.cells import (
 from trastienda.sources.csv_files import scan_csv
 from trastienda.sources.workbooks import scan_workbooks
 
-# Set to false if no raw CSV value holds a line break: large files are then split among tasks.
-CSV_LINE_BREAKS_SETTING = "spark.trastienda.csvLineBreaks"
-
 _FORMATS = ("parquet", "csv", "xlsx")
 
 
@@ -30,8 +27,7 @@ def read_raw(spark: SparkSession, path: str, table: Table) -> RawInput:
     if file_format == "xlsx":
         return scan_workbooks(spark, path, table)
     if file_format == "csv":
-        line_breaks = spark.conf.get(CSV_LINE_BREAKS_SETTING, "true").lower() != "false"
-        return scan_csv(spark, path, table, line_breaks)
+        return scan_csv(spark, path, table)
     return _scan_parquet(spark, path, table)
 
 
