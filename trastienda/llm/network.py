@@ -37,8 +37,17 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def train(features: np.ndarray, labels: np.ndarray, hidden_units: int, seed: int) -> Network:
-    """Minimise cross-entropy with Adam. Without any rows, every probability is a half."""
+def train(
+    features: np.ndarray,
+    labels: np.ndarray,
+    hidden_units: int,
+    seed: int,
+    emphasis: np.ndarray | float = 1.0,
+) -> Network:
+    """Minimise cross-entropy with Adam. Without any rows, every probability is a half.
+
+    Each input is scaled to the deviation `emphasis`. Weight decay then favours those with more.
+    """
     rows, width = features.shape
     random = np.random.default_rng(seed)
     weights = [
@@ -50,7 +59,7 @@ def train(features: np.ndarray, labels: np.ndarray, hidden_units: int, seed: int
     if not rows:
         return Network(np.zeros(width), np.ones(width), *weights)
 
-    network = Network(features.mean(axis=0), features.std(axis=0) + 1e-3, *weights)
+    network = Network(features.mean(axis=0), (features.std(axis=0) + 1e-3) / emphasis, *weights)
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in weights]
     for step in range(1, _STEPS + 1):
         batch = random.integers(rows, size=_BATCH_ROWS)

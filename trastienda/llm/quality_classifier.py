@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trastienda.llm import corpus
 from trastienda.llm.network import Network, calibrated, train
-from trastienda.llm.word_vectors import learn_word_vectors, pool, pooled_width
+from trastienda.llm.word_vectors import learn_word_vectors, pool, pooled_emphasis, pooled_width
 
 _CALIBRATION_EVERY = 5
 
@@ -44,7 +44,8 @@ class QualityClassifier:
         vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs))
         features, answers = _examples(docs, labels, vectors, max_examples, seed)
         is_spare = np.arange(1, len(answers) + 1) % _CALIBRATION_EVERY == 0
-        network = train(features[~is_spare], answers[~is_spare], hidden_units, seed)
+        emphasis = pooled_emphasis(vectors.value)
+        network = train(features[~is_spare], answers[~is_spare], hidden_units, seed, emphasis)
         return cls(vectors, calibrated(network, features[is_spare], answers[is_spare]))
 
     def score(self, docs: DataFrame) -> DataFrame:

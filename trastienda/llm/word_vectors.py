@@ -30,6 +30,8 @@ from trastienda.llm.arrays import (
 _TOKENS = byte_classes(WHITE_SPACE, string.punctuation.encode())
 # The non-zero entries of an index vector. Sixteen bits of the token's hash place each.
 _SIGNS = (1, -1, 1, -1)
+_LAGS = 2
+_TOKENS_AT_ONCE = 4096
 
 
 def learn_word_vectors(
@@ -77,19 +79,40 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def pool(texts: Texts, table: np.ndarray) -> np.ndarray:
-    """Per text, the mean and deviation of its word vectors, and the logarithm of their number."""
+    """One row of features per text, all zero for a text without tokens.
+
+    They are the mean and deviation of its word vectors; how alike its words are when they are
+    neighbours, next but one, or any two; and the logarithm of their number.
+    """
     pooled = np.zeros((len(texts), pooled_width(table)), np.float32)
     for first, some in text_slices(texts):
         tokens = hash_tokens(some, _TOKENS)
         for text in np.flatnonzero(tokens.sizes()):
-            hashes = tokens.of(text)
-            slots, counts = np.unique(hashes % len(table), return_counts=True)
-            vectors, shares = table[slots], (counts / len(hashes)).astype(np.float32)
-            mean = shares @ vectors
-            deviation = np.sqrt(shares @ np.square(vectors - mean))
-            pooled[first + text] = np.concatenate([mean, deviation, [np.log1p(len(hashes))]])
+            pooled[first + text] = _pool_text((tokens.of(text) % len(table)).astype(np.int64), table)
     return pooled
 
 
+def _pool_text(slots: np.ndarray, table: np.ndarray) -> np.ndarray:
+    sums, squares, likeness = np.zeros(table.shape[1]), np.zeros(table.shape[1]), np.zeros(_LAGS)
+    for start in range(0, len(slots), _TOKENS_AT_ONCE):
+        vectors = table.take(slots[start : start + _TOKENS_AT_ONCE + _LAGS], axis=0)
+        own = vectors[:_TOKENS_AT_ONCE]
+        sums += own.sum(axis=0)
+        squares += np.einsum("ij,ij->j", own, own)
+        for lag in range(_LAGS):
+            following = vectors[lag + 1 :][:_TOKENS_AT_ONCE]
+            likeness[lag] += np.vdot(own[: len(following)], following)
+    mean = sums / len(slots)
+    deviation = np.sqrt(np.maximum(squares / len(slots) - mean**2, 0))
+    overall = [mean @ mean, np.log1p(len(slots))]
+    return np.concatenate([mean, deviation, likeness / len(slots), overall])
+
+
 def pooled_width(table: np.ndarray) -> int:
-    return 2 * table.shape[1] + 1
+    return 2 * table.shape[1] + _LAGS + 2
+
+
+def pooled_emphasis(table: np.ndarray) -> np.ndarray:
+    """A weight per pooled feature, by which a whole vector counts as much as a single figure."""
+    dimensions = table.shape[1]
+    return np.concatenate([np.full(2 * dimensions, dimensions**-0.5), np.ones(_LAGS + 2)])
