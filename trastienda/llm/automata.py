@@ -38,7 +38,7 @@ class _State:
     children: dict[str, "_State"] = field(default_factory=dict)
 
 
-def learn_automaton(examples: Iterable[str], significance: float = 0.001) -> Automaton:
+def learn_automaton(examples: Iterable[str], significance: float = 0.01) -> Automaton:
     """Merge a prefix tree's states, busiest first. A lower `significance` merges more."""
     settled = [_prefix_tree(examples)]
     margin = sqrt(log(2 / significance) / 2)
@@ -52,7 +52,7 @@ def learn_automaton(examples: Iterable[str], significance: float = 0.001) -> Aut
         child = parent.children[symbol]
         matches = [state for state in settled if _compatible(state, child, margin)]
         if matches:
-            parent.children[symbol] = max(matches, key=lambda state: _fit(state, child))
+            parent.children[symbol] = max(matches, key=lambda state: _fit(state, child, settled))
             _fold(parent.children[symbol], child)
         else:
             settled.append(child)
@@ -84,13 +84,14 @@ def _compatible(state: _State, subtree: _State, margin: float) -> bool:
     return all(_compatible(state.children[key], subtree.children[key], margin) for key in shared)
 
 
-def _fit(state: _State, subtree: _State) -> float:
-    """How well a state predicts the symbols that follow in the subtree."""
+def _fit(state: _State, subtree: _State, settled: list[_State]) -> float:
+    """How well a state predicts a subtree, if edges that lead to no settled state were loops."""
     total, fit = state.counts.total(), 0.0
     for symbol, count in subtree.counts.items():
         fit += count * log(state.counts[symbol] / total + _UNSEEN)
         if symbol != _END:
-            fit += _fit(state.children.get(symbol, state), subtree.children[symbol])
+            target = state.children.get(symbol)
+            fit += _fit(target if target in settled else state, subtree.children[symbol], settled)
     return fit
 
 

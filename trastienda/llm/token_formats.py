@@ -16,7 +16,7 @@ LAYOUTS = {
     "github": [("gh", 1, "opsur"), ("_", 36, _BASE62)],
     "gitlab": [("glpat-", 20, _BASE64_URL)],
     "google_api": [("AIza", 35, _BASE64_URL)],
-    "jwt": [("eyJ", 33, _BASE64_URL), (".eyJ", 48, _BASE64_URL), (".", 43, _BASE64_URL)],
+    "jwt": [("eyJhbGciOi", 26, _BASE64_URL), (".eyJ", 48, _BASE64_URL), (".", 43, _BASE64_URL)],
     "npm": [("npm_", 36, _BASE62)],
     "slack": [("xox", 1, "bp"), ("-", 12, digits), ("-", 13, digits), ("-", 24, _BASE62)],
     "stripe": [("sk_live_", 24, _BASE62)],
