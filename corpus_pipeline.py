@@ -26,11 +26,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, even with nothing left; a null text stays null.
     """
-    original = F.struct(*(docs[at] for at in range(len(docs.columns)))).alias("original")
-    cleaned = drop_common_lines(docs.select("doc_id", "text", original))
+    cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
     changed = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", length)
     row = F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("original"))
     return cleaned.select(row.alias("row")).select("row.*")
 
