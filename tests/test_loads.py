@@ -55,6 +55,29 @@ def contents(warehouse: Warehouse, table, *columns: str) -> list[tuple]:
     return rows_of(Warehouse(warehouse.spark, warehouse.root).read(table), *columns)
 
 
+def listed(staging, summary: dict) -> list[tuple]:
+    """The values behind a report's entry, with the rows that each affects."""
+    values = rows_of(staging.spark.read.parquet(summary["path"]))
+    assert len(values) == summary["count"]
+    return values
+
+
+def test_every_unknown_value_is_listed(shop, staging, warehouse_on):
+    names = [f"unknown {at:02}" for at in range(50)]
+    data = shop(
+        maestro_productos=[{"categoria": name, "color": name, "sku": name} for name in names],
+        compras_raw=[{"sku_variante": name} for name in names * 2],
+    )
+    warehouse, master = warehouse_on(data), f"{data}/maestro_productos.parquet"
+    stage_purchases(f"{data}/compras_raw.parquet", staging)
+    for summary, affected in [
+        (stage_products(master, staging, warehouse)["unknown_categories"], 1),
+        (stage_variants(master, staging, warehouse)["unknown_colors"], 1),
+        (append_purchases(staging, warehouse).report["unknown_skus"], 2),
+    ]:
+        assert listed(staging, summary) == [(name, affected) for name in names]
+
+
 def test_customers(shop, staging, warehouse_on):
     # The addresses are made up for the test.
     data = shop(
@@ -108,8 +131,9 @@ def test_products_and_variants(shop, staging, warehouse_on):
     new, stray = {"producto": "Buzo", "sku": "b"}, {"categoria": "Gorros", "sku": "g"}
     data = shop(maestro_productos=[{"precio_lista": 12}, new, stray, {"sku": "x", "color": "Gris"}])
     warehouse, master = warehouse_on(data), f"{data}/maestro_productos.parquet"
-    assert stage_products(master, staging, warehouse)["unknown_categories"] == ["Gorros"]
-    assert stage_variants(master, staging, warehouse)["unknown_colors"] == ["Gris"]
+    staged = stage_products(master, staging, warehouse) | stage_variants(master, staging, warehouse)
+    assert listed(staging, staged["unknown_categories"]) == [("Gorros", 1)]
+    assert listed(staging, staged["unknown_colors"]) == [("Gris", 1)]
     for inserted in (1, 0):
         assert upsert_products(staging, warehouse, strict=True).report["inserted"] == inserted
         assert upsert_variants(staging, warehouse, strict=True).report["no_parent"] == 1
@@ -232,7 +256,8 @@ def test_lines_are_posted_once(shop, staging, warehouse_on):
     )
     warehouse = warehouse_on(data)
     stage_purchases(f"{data}/compras_raw.parquet", staging)
-    assert append_purchases(staging, warehouse).report["unknown_suppliers"] == [9]
+    figures = append_purchases(staging, warehouse).report
+    assert listed(staging, figures["unknown_suppliers"]) == [(9, 1)]
     with pytest.raises(InputError):
         post_movements(staging, warehouse, receiving_branch=9)
     assert post_movements(staging, warehouse).report == {"movements": 1, "rejected": 1}

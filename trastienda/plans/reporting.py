@@ -3,13 +3,8 @@
 import logging
 from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 Report = dict[str, Any]
 
-_VALUES_NAMED = 20
-
 _log = logging.getLogger("trastienda")
 
 
@@ -17,9 +12,3 @@ def report(job: str, **figures: Any) -> Report:
     """Log a finished job's figures and hand them back."""
     _log.info("%s: %s", job, figures)
     return figures
-
-
-def commonest(rejects: DataFrame, column: str) -> list:
-    """The values behind the most rejects, for the log. The quarantine holds all of them."""
-    counts = rejects.groupBy(column).count().orderBy(F.desc("count"), column)
-    return [row[column] for row in counts.take(_VALUES_NAMED)]

@@ -8,7 +8,7 @@ from trastienda.functions.rules import first_unmet
 from trastienda.functions.text import is_filled, strip_text
 from trastienda.operators.frames import union_all
 from trastienda.operators.lookups import resolve_key
-from trastienda.plans.reporting import Report, commonest, report
+from trastienda.plans.reporting import Report, report
 from trastienda.schemas.raw import PRODUCT_MASTER
 from trastienda.schemas.staged import STAGED_PRODUCTS
 from trastienda.schemas.stored import CATEGORIES
@@ -52,12 +52,12 @@ def stage_products(input_path: str, staging: Staging, warehouse: Warehouse) -> R
     products = materialize(screen_products(source.rows, warehouse.read(CATEGORIES)))
     nameless = first_unmet({"missing_data": is_filled("categoria") & is_filled("producto")})
     rows = source.rows.select(*PRODUCT_MASTER.columns, nameless.alias("reason"))
-    rejects = union_all([rows, products])
+    rejects, unlisted = union_all([rows, products]), products.where("reason = 'category'")
     count, rejected, unknown = run_together(
         staging.spark,
         lambda: staging.write(STAGED_PRODUCTS, products.where("reason IS NULL")),
         lambda: staging.quarantine("stage_products", rejects, source.unreadable),
-        lambda: commonest(products.where("reason = 'category'"), "category"),
+        lambda: staging.list_values("unknown_categories", unlisted, "category"),
     )
     return report("stage_products", products=count, rejected=rejected, unknown_categories=unknown)
 

@@ -7,7 +7,7 @@ from trastienda.functions.money import fill_int
 from trastienda.functions.rules import first_unmet
 from trastienda.functions.text import normalize_sku, strip_text
 from trastienda.operators.lookups import lookup, resolve_key
-from trastienda.plans.reporting import Report, commonest, report
+from trastienda.plans.reporting import Report, report
 from trastienda.schemas.raw import PRODUCT_MASTER
 from trastienda.schemas.staged import STAGED_VARIANTS
 from trastienda.schemas.stored import COLORS, SIZES
@@ -69,8 +69,8 @@ def stage_variants(input_path: str, staging: Staging, warehouse: Warehouse) -> R
         staging.spark,
         lambda: staging.write(STAGED_VARIANTS, valid_variants(screened)),
         lambda: staging.quarantine("stage_variants", rejects, source.unreadable),
-        lambda: commonest(screened.where("reason = 'color'"), "color"),
-        lambda: commonest(screened.where("reason = 'size'"), "talle"),
+        lambda: staging.list_values("unknown_colors", screened.where("reason = 'color'"), "color"),
+        lambda: staging.list_values("unknown_sizes", screened.where("reason = 'size'"), "talle"),
     )
     return report(
         "stage_variants",

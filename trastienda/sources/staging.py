@@ -36,14 +36,27 @@ class Staging:
         rejects = rows.where("reason IS NOT NULL")
         if unreadable is not None:
             rejects = rejects.unionByName(unreadable, allowMissingColumns=True)
-        rejects, observation = counted(rejects.withColumn("job", F.lit(job)))
-        rejects.write.parquet(self._rejects_path(job, self._last_run(job) + 1))
-        return observation.get["rows"]
+        return self._write_run(job, rejects.withColumn("job", F.lit(job)))[0]
+
+    def list_values(self, name: str, rows: DataFrame, column: str) -> dict[str, int | str]:
+        """Keep every distinct `value` of a column with its rows as `affected`, beside the rejects.
+
+        Returns the `count` of values and the `path` of their table, for a job's report.
+        """
+        values = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("affected"))
+        count, path = self._write_run(name, values)
+        return {"count": count, "path": path}
 
     def rejected(self, job: str, run: int | None = None) -> DataFrame:
         """What a job rejected in its latest run, or in an earlier one counted from 1."""
         return self.spark.read.parquet(self._rejects_path(job, run or self._last_run(job)))
 
+    def _write_run(self, name: str, rows: DataFrame) -> tuple[int, str]:
+        path = self._rejects_path(name, self._last_run(name) + 1)
+        rows, observation = counted(rows)
+        rows.write.parquet(path)
+        return observation.get["rows"], path
+
     def _last_run(self, job: str) -> int:
         return files.last_numbered(self.spark, partial(self._rejects_path, job))
 
