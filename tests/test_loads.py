@@ -1,5 +1,6 @@
 """What the loads promise beyond their rows: reruns, strictness, ids and recovery."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -101,12 +102,24 @@ def test_customers(shop, staging, warehouse_on):
     assert contents(warehouse, stored.CUSTOMERS, "id", "nombre", "email") == expected
     assert rows_of(staging.rejected("load_customers"), "seq", "reason") == [(4, "taken:email")]
 
-    # Luz gave up the address in the first run, so a second one lets the refused row have it.
-    upsert_customers(staging, warehouse)
-    expected.append((3, "Ana", "luz@a.test"))
+    # Luz gave up the address in the first run, but a second one must not hand it on.
+    stage_customers(f"{data}/clientes_raw.parquet", staging)
+    assert upsert_customers(staging, warehouse).report["inserted"] == 0
     assert contents(warehouse, stored.CUSTOMERS, "id", "nombre", "email") == expected
 
 
+def test_only_an_omitted_signup_date_takes_the_load_time(shop, staging, warehouse_on, tmp_path):
+    header = "nombre,apellido,dni,email,fecha_nacimiento,localidad_id,genero"
+    sheets = tmp_path / "sheets"
+    sheets.mkdir()
+    (sheets / "1.csv").write_text(f"{header}\nAna,Paz,1,,,1,F\n")
+    (sheets / "2.csv").write_text(f"{header},fecha_alta\nEva,Paz,2,,,1,F,\n")
+    stage_customers(str(sheets), staging)
+    warehouse, now = warehouse_on(shop(clientes=[])), datetime(2026, 1, 2, 3)
+    upsert_customers(staging, warehouse, now=now)
+    assert contents(warehouse, stored.CUSTOMERS, "dni", "fecha_alta") == [("1", now), ("2", None)]
+
+
 def test_a_stop_right_after_the_customer_commit_does_not_repeat_it(
     shop, staging, warehouse_on, monkeypatch
 ):
@@ -192,7 +205,8 @@ def test_sales(shop, staging, warehouse_on, break_appends, monkeypatch):
     headers = contents(warehouse, stored.SALE_HEADERS, "id", "campania_id", "total_venta")
     assert headers == [(1, None, 10), (3, 1, 20)]
     lines = contents(warehouse, stored.SALE_LINES, "id", "venta_id", "promocion_id")
-    assert lines == [(1, 1, None), (2, 2, None), (3, 3, 1)]
+    assert lines == [(1, 1, None), (2, 2, None), (warehouse.last_id(stored.SALE_LINES), 3, 1)]
+    assert warehouse.last_id(stored.SALE_LINES) > 2
 
 
 def test_a_violation_holds_back_only_its_own_delivery(shop, staging, warehouse_on):

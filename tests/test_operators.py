@@ -76,9 +76,9 @@ def test_as_of_join(spark, thin_slices):
 
 
 @pytest.mark.parametrize("positions", [[], [7, -2, 40], [-(2**63), 0, 2**63 - 1]])
-def test_fresh_ids_rise_with_any_positions(spark, positions):
+def test_fresh_ids_are_unique_and_small_whatever_the_rows_hold(spark, positions):
     rows = spark.createDataFrame([(position,) for position in positions], "position long")
-    ids = [new for _, new in rows_of(fresh_ids(rows, "position", after=10))]
+    ids = [new for (new,) in rows_of(fresh_ids(rows, after=10), "id")]
     assert ids == sorted(set(ids)) and len(ids) == len(positions)
     assert all(10 < new < 10_000 for new in ids)
 

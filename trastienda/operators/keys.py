@@ -1,14 +1,15 @@
-"""Surrogate keys. They depend on the data alone, so a retried task gives out the same ones."""
+"""Surrogate keys. They rest on stored data alone, so a retried task gives out the same ones."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.ordered import accumulate, row_number
+from trastienda.operators.ordered import OrderedGroups, row_number
+from trastienda.sources.scratch import materialize_measured
 
-# How many ids a row may use up on average before numbering without gaps is worth a shuffle.
-_MAX_IDS_PER_ROW = 1000
+# Spark's increasing ids hold the task's number above so many bits, and a row counter in them.
+_COUNTER_BITS = 33
 
 
 def highest(table: DataFrame, column: str = "id") -> int:
@@ -16,19 +17,29 @@ def highest(table: DataFrame, column: str = "id") -> int:
     return table.agg(F.max(column)).first()[0] or 0
 
 
-def consecutive_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:
-    """Add an `id` that counts up without gaps from `after` + 1, in the order of a unique key."""
-    return accumulate(rows, [], order, id=row_number()).withColumn("id", F.col("id") + after)
+def consecutive_ids(
+    rows: DataFrame, order: Sequence[str], after: int, count: int | None = None
+) -> DataFrame:
+    """Add an `id` that counts up without gaps from `after` + 1, in the order of a unique key.
+
+    Passing the rows' `count`, if it is known, saves a pass.
+    """
+    numbered = OrderedGroups(rows, [], order, count).accumulate(rows, id=row_number())
+    return numbered.withColumn("id", F.col("id") + after)
 
 
-def fresh_ids(rows: DataFrame, position: str, after: int) -> DataFrame:
-    """Add a positive `id` above `after` that rises with a unique whole-number column.
+def fresh_ids(rows: DataFrame, after: int) -> DataFrame:
+    """Store the rows in scratch space, each with its own positive `id` above `after`.
 
-    Ids may have gaps. If the positions lie close together, as ticket numbers and line counters
-    do, they are simply shifted, and no row is shuffled.
+    Each writing task counts its rows and gets a range as long as the busiest one needs. So ids
+    have some gaps, but cost no sort, shuffle or further pass, and don't depend on any value.
     """
-    after = max(after, 0)
-    low, high, count = rows.agg(F.min(position), F.max(position), F.count("*")).first()
-    if count and high - low > _MAX_IDS_PER_ROW * count:
-        return consecutive_ids(rows, [position], after)
-    return rows.withColumn("id", F.col(position) - (low or 0) + (after + 1))
+    task = F.shiftright("id", _COUNTER_BITS)
+    counter = F.col("id").bitwiseAND((1 << _COUNTER_BITS) - 1)
+    stored, seen = materialize_measured(
+        rows.withColumn("id", F.monotonically_increasing_id()),
+        first_task=F.min(task),
+        longest=F.max(counter) + 1,
+    )
+    place = (task - (seen["first_task"] or 0)) * (seen["longest"] or 0) + counter
+    return stored.withColumn("id", place + (max(after, 0) + 1))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trastienda.operators.keys import consecutive_ids
 from trastienda.operators.lookups import join_parent
-from trastienda.sources.scratch import materialize
+from trastienda.sources.scratch import materialize_measured
 
 
 @dataclass(frozen=True)
@@ -19,10 +19,12 @@ class Upsert:
         table: The next state.
         changes: One row per key of the batch, with `stored_id` (null if the key is new) and
             `accepted_rows`, the batch rows that have it.
+        inserted: How many of those keys are new.
     """
 
     table: DataFrame
     changes: DataFrame
+    inserted: int
 
 
 def upsert(
@@ -34,14 +36,18 @@ def upsert(
     value, or take the first batch row if the key is new. Stored ids never change, and new ones
     follow `last_id`. If a key is stored more than once, the row with the highest id is updated.
     """
-    fixed = [name for name in target.columns if name not in ("id", key, *mutable)]
+    given = [name for name in target.columns if name in batch.columns]
+    fixed = [name for name in given if name not in ("id", key, *mutable)]
     collapsed = batch.groupBy(key).agg(
         F.count("*").alias("accepted_rows"),
         *(F.min_by(name, order).alias(name) for name in fixed),
         *(F.max_by(name, order).alias(name) for name in mutable),
     )
     stored_ids = target.groupBy(key).agg(F.max("id").alias("stored_id"))
-    changes = materialize(collapsed.join(stored_ids, key, "left"))
+    is_new = F.isnull("stored_id")
+    changes, seen = materialize_measured(
+        collapsed.join(stored_ids, key, "left"), inserted=F.count_if(is_new)
+    )
 
     updates = changes.where(F.isnotnull("stored_id")).select(
         F.col("stored_id").alias("id"), F.struct(*mutable).alias("_update")
@@ -53,18 +59,20 @@ def upsert(
             for name in mutable
         }
     )
-    added = consecutive_ids(changes.where(F.isnull("stored_id")), [key], last_id)
+    added = consecutive_ids(changes.where(is_new), [key], last_id, seen["inserted"])
     return Upsert(
-        table=kept.select(*target.columns).unionByName(added.select(*target.columns)),
+        table=kept.unionByName(added, allowMissingColumns=True).select(*target.columns),
         changes=changes.select(key, "stored_id", "accepted_rows"),
+        inserted=seen["inserted"],
     )
 
 
 def insert_missing(target: DataFrame, batch: DataFrame, last_id: int) -> DataFrame:
     """The distinct batch rows that the table lacks, with ids after `last_id`, ready to append."""
     stored = target.select(*batch.columns).distinct()
-    missing = materialize(batch.distinct().join(stored, batch.columns, "left_anti"))
-    return consecutive_ids(missing, batch.columns, last_id)
+    missing = batch.distinct().join(stored, batch.columns, "left_anti")
+    missing, seen = materialize_measured(missing, count=F.count("*"))
+    return consecutive_ids(missing, batch.columns, last_id, seen["count"])
 
 
 def cascade_delete(

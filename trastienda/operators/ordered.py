@@ -76,9 +76,16 @@ class OrderedGroups:
         rows: The table.
         keys: The columns that make a group. With none, the whole table is one group.
         order: Ascending sort keys, nulls first, that leave no ties within a group.
+        count: The number of rows, if it is known already.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        count: int | None = None,
+    ):
         self._keys = list(keys)
         self._order = [F.col(key) if isinstance(key, str) else key for key in order]
         group = F.xxhash64(*keys) if keys else F.lit(0)
@@ -86,7 +93,7 @@ class OrderedGroups:
             group.alias("group"), *(key.alias(f"key{i}") for i, key in enumerate(self._order))
         )
         points = rows.select(self._point.alias("point"))
-        cuts = _choose_cuts(points)
+        cuts = _choose_cuts(points, points.count() if count is None else count)
         self._has_cuts = bool(cuts)
         self._levels = _search_levels(cuts, points.schema["point"].dataType)
         cut_groups = {json.loads(cut)["group"] for cut in cuts}
@@ -153,10 +160,9 @@ def accumulate(
     return OrderedGroups(rows, keys, order).accumulate(rows, **columns)
 
 
-def _choose_cuts(points: DataFrame) -> list[str]:
+def _choose_cuts(points: DataFrame, count: int) -> list[str]:
     """Evenly spaced points, as JSON and in order, in the groups that hold more than a slice."""
     settings = points.sparkSession.conf
-    count = points.count()
     slices = min(
         count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
         int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION,

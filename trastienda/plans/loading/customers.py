@@ -1,17 +1,23 @@
 """Upsert customers by national id. Only the email and locality of a known customer change."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.constraints import with_violation
+from trastienda.operators.evolution import default_value
 from trastienda.operators.frames import union_all
 from trastienda.operators.lookups import lookup
 from trastienda.plans.loading.dimensions import Dimension
 from trastienda.plans.loading.guard import Loaded
+from trastienda.plans.reporting import Report, report
 from trastienda.plans.staging.customers import stage_customers
+from trastienda.schemas.model import TIME
 from trastienda.schemas.raw import CUSTOMER_SHEET
 from trastienda.schemas.staged import STAGED_CUSTOMERS
 from trastienda.schemas.stored import CUSTOMERS, LOCALITIES
+from trastienda.sources.scratch import materialize_measured
 from trastienda.sources.staging import Staging
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Warehouse
@@ -21,9 +27,16 @@ CUSTOMER_DIMENSION = Dimension(
 )
 
 
-def check_customers(staged: DataFrame, localities: DataFrame) -> DataFrame:
-    """Staged rows under the warehouse's column names, with the `violation` of each on its own."""
-    rows = staged.selectExpr(
+def check_customers(
+    staged: DataFrame, localities: DataFrame, now: datetime | None = None
+) -> DataFrame:
+    """Staged rows under the warehouse's column names, with the `violation` of each on its own.
+
+    A row from a sheet without sign-up dates signs up `now`. An empty date stays empty.
+    """
+    default = default_value(CUSTOMERS["fecha_alta"], now or datetime.now())
+    signup = F.when(F.col("signup_omitted"), default).otherwise(F.col("signup_date").cast(TIME))
+    rows = staged.withColumn("fecha_alta", signup).selectExpr(
         "seq",
         "first_name AS nombre",
         "last_name AS apellido",
@@ -32,7 +45,7 @@ def check_customers(staged: DataFrame, localities: DataFrame) -> DataFrame:
         "birth_date AS fecha_nacimiento",
         "gender AS genero",
         "locality_id AS localidad_id",
-        "CAST(signup_date AS TIMESTAMP_NTZ) AS fecha_alta",
+        "fecha_alta",
     )
     return with_violation(rows, CUSTOMERS, {LOCALITIES.name: localities})
 
@@ -77,19 +90,32 @@ def upsert_customers(
     strict: bool = False,
     last_locality_id: int | None = None,
     record: str | None = None,
+    now: datetime | None = None,
 ) -> Loaded:
     """Load the staged customers. Localities above `last_locality_id` count as unknown.
 
-    A rerun repeats no customer and changes no id, but it can accept a row whose email the first
-    run set free. A caller that must know whether the load got through passes a `record` name,
-    which is noted in the load's own commit.
+    The load remembers a digest of its checked rows, and does nothing if it is given the same ones
+    again: a second pass would accept rows whose email the first set free. With a `record` name,
+    the figures are noted under it in the load's own commit.
     """
     localities = warehouse.read(LOCALITIES)
     if last_locality_id is not None:
         localities = localities.where(F.col("id") <= last_locality_id)
-    staged = staging.read(STAGED_CUSTOMERS)
-    screened = screen_staged_customers(staged, warehouse.read(CUSTOMERS), localities)
-    return CUSTOMER_DIMENSION.load(screened, staging, warehouse, strict, record)
+    checked = check_customers(staging.read(STAGED_CUSTOMERS), localities, now)
+    # Sign-up times are left out, as they may follow the clock and never change a stored customer.
+    digest = F.bit_xor(F.xxhash64(F.to_json(F.struct(*checked.drop("fecha_alta").columns))))
+    checked, delivery = materialize_measured(checked, digest=digest, offered=F.count("*"))
+    job, stored = CUSTOMER_DIMENSION.job, warehouse.read(CUSTOMERS)
+    if warehouse.notes.get(job) == delivery:
+        figures = report(job, offered=delivery["offered"], inserted=0, updated=0, is_repeat=True)
+        untouched = {"outcome": F.lit("untouched"), "stored_id": F.col("id")}
+        return Loaded(figures, stored.withColumns(untouched))
+
+    def notes(figures: Report) -> dict[str, Report]:
+        return {job: delivery, record: figures} if record else {job: delivery}
+
+    screened = guard_emails(checked, email_owners(stored, checked))
+    return CUSTOMER_DIMENSION.load(screened, staging, warehouse, strict, notes)
 
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The upsert that the customer, product and variant loads have in common."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +12,12 @@ from trastienda.operators.frames import union_all
 from trastienda.operators.lookups import lookup
 from trastienda.operators.merge import Upsert, upsert
 from trastienda.plans.loading.guard import Loaded, refuse_offenders
-from trastienda.plans.reporting import report
+from trastienda.plans.reporting import Report, report
 from trastienda.schemas.model import COUNT, Table
 from trastienda.session import run_together
-from trastienda.sources.scratch import materialize
+from trastienda.sources.scratch import materialize_measured
 from trastienda.sources.staging import Staging
-from trastienda.sources.warehouse import Warehouse
+from trastienda.sources.warehouse import Warehouse, Written
 
 # The reason of a row that is skipped rather than at fault, and so never stops a strict load.
 NO_PARENT = "no_parent"
@@ -40,9 +42,9 @@ class Dimension:
     order: str
     mutable: tuple[str, ...]
 
-    def merge(self, screened: DataFrame, warehouse: Warehouse) -> Upsert:
-        stored, last_id = warehouse.read(self.table), warehouse.last_id(self.table)
-        accepted = screened.where("reason IS NULL")
+    def merge(self, screened: DataFrame, stored: DataFrame, warehouse: Warehouse) -> Upsert:
+        """Merge into `stored`: the warehouse's rows, or at least those with the batch's keys."""
+        accepted, last_id = screened.where("reason IS NULL"), warehouse.last_id(self.table)
         return upsert(stored, accepted, self.key, self.order, self.mutable, last_id)
 
     def summarize(self, stored: DataFrame, screened: DataFrame) -> DataFrame:
@@ -74,31 +76,35 @@ class Dimension:
         staging: Staging,
         warehouse: Warehouse,
         strict: bool,
-        record: str | None = None,
+        notes: Callable[[Report], Mapping[str, Any]] = lambda figures: {},
     ) -> Loaded:
         """Publish the merged table whole, and quarantine the rows that have a reason.
 
-        With `record`, the figures are noted under that name in the same commit.
+        What `notes` makes of the figures is recorded in the same commit.
         """
-        screened = materialize(screened)
-        if strict:
-            refuse_offenders(self.job, screened.where(F.col("reason") != NO_PARENT))
+        reason = F.col("reason")
+        screened, counts = materialize_measured(
+            screened,
+            offered=F.count("*"),
+            no_parent=F.count_if(reason == NO_PARENT),
+            failed=F.count_if(reason != NO_PARENT),
+        )
+        if strict and counts["failed"]:
+            refuse_offenders(self.job, screened.where(reason != NO_PARENT))
 
-        def write_merged() -> DataFrame:
-            merged = self.merge(screened, warehouse)
-            written = transaction.replace(self.table, merged.table)
-            return self._with_outcomes(written.rows, merged.changes)
+        def write_merged() -> tuple[Upsert, Written]:
+            merged = self.merge(screened, warehouse.read(self.table), warehouse)
+            return merged, transaction.replace(self.table, merged.table)
 
         with warehouse.transaction() as transaction:
-            outcomes, counts, _ = run_together(
-                warehouse.spark,
-                write_merged,
-                lambda: self.summarize(warehouse.read(self.table), screened).first().asDict(),
-                lambda: staging.quarantine(self.job, screened),
+            (merged, written), _ = run_together(
+                warehouse.spark, write_merged, lambda: staging.quarantine(self.job, screened)
             )
-            if record:
-                transaction.note(record, counts)
-        return Loaded(report(self.job, **counts), outcomes)
+            updated = counts["offered"] - counts["no_parent"] - counts["failed"] - merged.inserted
+            counts.update(inserted=merged.inserted, updated=updated, table_total=written.count)
+            for key, value in notes(counts).items():
+                transaction.note(key, value)
+        return Loaded(report(self.job, **counts), self._with_outcomes(written.rows, merged.changes))
 
     def _with_outcomes(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         is_new = F.isnotnull("accepted_rows") & F.isnull("stored_id")

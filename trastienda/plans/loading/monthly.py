@@ -36,7 +36,7 @@ def append_sales_by_month(
     months = sorted(row.month for row in pending.select("month").distinct().collect())
     if months:
         load = DocumentLoad(TICKETS, pending, staging.read(STAGED_SALE_LINES), warehouse)
-        headers, lines = load.number(load.with_outcome(LOADED))
+        headers, lines = load.with_lines(load.with_outcome(LOADED))
         headers, lines, _ = run_together(
             staging.spark,
             lambda: materialize(headers.select("month", *SALE_HEADERS.columns), "month"),

@@ -8,6 +8,7 @@ from trastienda.plans.reporting import Report, report
 from trastienda.schemas.codes import GENDERS
 from trastienda.schemas.raw import CUSTOMER_SHEET
 from trastienda.schemas.staged import STAGED_CUSTOMERS
+from trastienda.sources.cells import lacks
 from trastienda.sources.raw_inputs import read_raw
 from trastienda.sources.staging import Staging
 from trastienda.sources.tables import Tables
@@ -26,6 +27,7 @@ def clean_customers(sheet: DataFrame) -> DataFrame:
         F.col("id_localidad").alias("locality_id"),
         F.col("fecha_alta").alias("signup_date"),
         map_codes("genero", GENDERS).alias("gender"),
+        lacks(sheet, "fecha_alta").alias("signup_omitted"),
     )
 
 
@@ -44,4 +46,4 @@ def transform_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     staging = tables.trial_staging()
     stage_customers(tables.raw_path(CUSTOMER_SHEET), staging)
-    return staging.read(STAGED_CUSTOMERS)
+    return staging.read(STAGED_CUSTOMERS).drop("signup_omitted")

@@ -1,6 +1,6 @@
 """Clean the purchase export and split it into order headers and lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.aggregates import total
@@ -15,7 +15,7 @@ from trastienda.schemas.raw import PURCHASE_EXPORT
 from trastienda.schemas.staged import STAGED_ORDERS, STAGED_ORDER_LINES
 from trastienda.session import run_together
 from trastienda.sources.raw_inputs import read_raw
-from trastienda.sources.staging import Staging
+from trastienda.sources.staging import Staging, store_screened
 from trastienda.sources.tables import Tables
 
 
@@ -36,7 +36,11 @@ def screen_purchases(raw: DataFrame) -> DataFrame:
 
 def valid_order_lines(screened: DataFrame) -> DataFrame:
     """The valid lines, each with its own header values."""
-    return screened.where("reason IS NULL").select(
+    return screened.where("reason IS NULL").select(_line_columns())
+
+
+def _line_columns() -> list[Column | str]:
+    return [
         "seq",
         F.col("orden_compra_id").alias("order_nro"),
         "order_date",
@@ -45,7 +49,7 @@ def valid_order_lines(screened: DataFrame) -> DataFrame:
         F.col("sku_variante").alias("sku"),
         F.col("cantidad").alias("quantity"),
         round_money("costo_unitario_pactado").alias("unit_cost"),
-    )
+    ]
 
 
 def group_purchase_headers(lines: DataFrame) -> DataFrame:
@@ -86,9 +90,7 @@ def count_by_status(headers: DataFrame) -> DataFrame:
 def stage_purchases(input_path: str, staging: Staging) -> Report:
     """Stage a purchase export's headers and lines, and quarantine its invalid lines."""
     source = read_raw(staging.spark, input_path, PURCHASE_EXPORT)
-    screened = screen_purchases(source.rows)
-    lines = valid_order_lines(screened)
-    rejects = screened.select(*PURCHASE_EXPORT.columns, "reason")
+    lines, rejects = store_screened(screen_purchases(source.rows), PURCHASE_EXPORT, _line_columns())
     header_count, line_count, rejected = run_together(
         staging.spark,
         lambda: staging.write(STAGED_ORDERS, group_purchase_headers(lines)),

@@ -17,7 +17,7 @@ from trastienda.schemas.staged import STAGED_SALE_LINES, STAGED_TICKETS
 from trastienda.session import run_together
 from trastienda.sources.cells import lacks, with_optional_columns
 from trastienda.sources.raw_inputs import read_raw
-from trastienda.sources.staging import Staging
+from trastienda.sources.staging import Staging, store_screened
 from trastienda.sources.tables import Tables
 
 # The header values that the till repeats on each line, and the raw columns that they come from.
@@ -54,7 +54,11 @@ def screen_sales(raw: DataFrame) -> DataFrame:
 
 def valid_sale_lines(screened: DataFrame) -> DataFrame:
     """The valid lines, each with its own header values. The till's subtotal is trusted."""
-    return screened.where("reason IS NULL").select(
+    return screened.where("reason IS NULL").select(_line_columns())
+
+
+def _line_columns() -> list[Column | str]:
+    return [
         "seq",
         "ticket_nro",
         "sold_at",
@@ -70,7 +74,7 @@ def valid_sale_lines(screened: DataFrame) -> DataFrame:
         round_money("costo_unitario_historico").alias("unit_cost"),
         round_money("subtotal").alias("subtotal"),
         F.col("promocion_id").alias("promotion_id"),
-    )
+    ]
 
 
 def first_header_values(*names: str) -> list[Column]:
@@ -89,8 +93,7 @@ def stage_sales(input_path: str, staging: Staging) -> Report:
     """Stage a till export's headers and lines, and quarantine its invalid lines."""
     source = read_raw(staging.spark, input_path, TILL_EXPORT)
     screened = screen_sales(spread(source.rows, "seq"))
-    lines = valid_sale_lines(screened)
-    rejects = screened.select(*TILL_EXPORT.columns, "reason")
+    lines, rejects = store_screened(screened, TILL_EXPORT, _line_columns())
     header_count, line_count, rejected = run_together(
         staging.spark,
         lambda: staging.write(STAGED_TICKETS, group_sales_headers(lines)),

@@ -72,6 +72,7 @@ STAGED_CUSTOMERS = Table(
     Field("locality_id", ID),
     Field("signup_date", DATE),
     Field("gender", TEXT),
+    Field("signup_omitted", FLAG),
 )
 
 STAGED_PRODUCTS = Table(

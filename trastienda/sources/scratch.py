@@ -5,9 +5,10 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from trastienda.errors import WarehouseError
 from trastienda.session import is_local
@@ -60,3 +61,10 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     and a true size to choose joins by.
     """
     return write_table(rows, scratch_path(rows.sparkSession, "table"), *partition_by)
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, also returning aggregates that are taken as the rows are written."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *named)), observation.get

@@ -1,15 +1,17 @@
 """The folder in which one delivery's cleaned rows wait for their load, next to its rejects."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.schemas.model import Table
 from trastienda.sources import files
 from trastienda.sources.csv_files import read_csv, write_csv
 from trastienda.sources.outputs import counted
+from trastienda.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -62,3 +64,17 @@ class Staging:
 
     def _rejects_path(self, job: str, run: int) -> str:
         return files.join(self.folder, "rejected", job, f"run={run}")
+
+
+def store_screened(
+    screened: DataFrame, raw: Table, clean: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame]:
+    """Compute screened rows once: the valid ones as the `clean` columns, and the others as given.
+
+    Each row is stored in only one of the two forms.
+    """
+    as_given = F.when(F.isnotnull("reason"), F.struct(*raw.columns, "reason")).alias("rejected")
+    cleaned = F.when(F.isnull("reason"), F.struct(*clean)).alias("valid")
+    stored = materialize(screened.select("reason", as_given, cleaned))
+    valid = stored.where("reason IS NULL").select("valid.*")
+    return valid, stored.where("reason IS NOT NULL").select("rejected.*")

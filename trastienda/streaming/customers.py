@@ -45,7 +45,7 @@ def start_customer_upsert(
         held = warehouse.read(EMAIL_OWNERS if warehouse.has(EMAIL_OWNERS) else CUSTOMERS)
         owners = transaction.replace(EMAIL_OWNERS, email_owners(held, checked))
         screened = materialize(guard_emails(checked, owners.rows))
-        merged = CUSTOMER_DIMENSION.merge(screened, warehouse)
+        merged = CUSTOMER_DIMENSION.merge(screened, warehouse.read(CUSTOMERS), warehouse)
         run_together(
             warehouse.spark,
             lambda: transaction.replace(CUSTOMERS, merged.table),
