@@ -4,17 +4,20 @@ import gzip
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from tests.support.comparing import rows_of
+from tests.support.shop import arrow_table
 from tests.support.workbooks import Shared, write_workbook
 from trastienda.errors import InputError
 from trastienda.plans.staging.ingest import ingest_till_exports
 from trastienda.plans.staging.sales import stage_sales
 from trastienda.schemas.model import ID, TEXT, Field, Table
 from trastienda.schemas.raw import CUSTOMER_SHEET, PRODUCT_MASTER, TILL_EXPORT
+from trastienda.schemas.staged import STAGED_SALE_LINES, STAGED_TICKETS
 from trastienda.sources.csv_files import read_csv, write_csv
 from trastienda.sources.jdbc import Database, append_jdbc, scan_jdbc
 from trastienda.sources.raw_inputs import read_raw
@@ -116,6 +119,32 @@ def test_parquet_without_seq_is_numbered_in_file_order(spark, tmp_path):
     assert rows_of(read_raw(spark, path, NOTES).rows, "seq", "n") == [(n, n) for n in range(1, 31)]
 
 
+@pytest.mark.parametrize("full_name", ["a.parquet", "z.parquet"])
+def test_each_parquet_file_is_read_by_its_own_columns(staging, tmp_path, full_name):
+    lines = arrow_table(TILL_EXPORT, [{"promocion_id": 1}, {"canal": None}, {"ticket_nro": 501}])
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    pq.write_table(lines[:2], folder / full_name)
+    pq.write_table(lines[2:].drop_columns(["canal", "promocion_id"]), folder / "narrow.parquet")
+    assert stage_sales(str(folder), staging) == {"headers": 2, "lines": 2, "rejected": 1}
+    assert rows_of(staging.read(STAGED_SALE_LINES), "seq", "promotion_id") == [(1, 1), (3, None)]
+    assert rows_of(staging.read(STAGED_TICKETS), "channel") == [(None,), ("Web",)]
+
+    pq.write_table(lines.drop_columns("subtotal"), folder / "short.parquet")
+    with pytest.raises(Exception, match="short.parquet lacks the required column subtotal"):
+        stage_sales(str(folder), staging)
+
+
+def test_parquet_files_may_spell_a_column_differently_or_lack_seq(spark, tmp_path):
+    rows = arrow_table(CUSTOMER_SHEET, [{"seq": 9, "id_localidad": 5}, {"id_localidad": 6}])
+    pq.write_table(rows[:1], tmp_path / "1.parquet")
+    aliased = rows[1:].rename_columns({"id_localidad": "Localidad_ID"})
+    pq.write_table(aliased.drop_columns(["seq", "fecha_alta"]), tmp_path / "2.parquet")
+    read = read_raw(spark, str(tmp_path), CUSTOMER_SHEET).rows
+    expected = [(1, 5, []), (2, 6, ["seq", "fecha_alta"])]
+    assert rows_of(read, "seq", "id_localidad", "absent_columns") == expected
+
+
 def test_only_files_with_a_channel_column_need_a_channel(staging, tmp_path):
     basic = TILL_EXPORT.without("seq", "canal", "promocion_id", "campania_id").columns
     header, line = ",".join(basic), "5,2025-01-01,100,Centro,1,1,A,1,4,10,10"

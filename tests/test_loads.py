@@ -25,6 +25,7 @@ from trastienda.plans.staging.purchases import stage_purchases
 from trastienda.plans.staging.sales import stage_sales
 from trastienda.plans.staging.variants import stage_variants
 from trastienda.plans.statements import statement
+from trastienda.plans.upkeep.deletion import remove_documents
 from trastienda.plans.upkeep.sales import remove_reloaded_sales
 from trastienda.schemas import stored
 from trastienda.sources.warehouse import Transaction, Warehouse
@@ -298,6 +299,31 @@ def test_deleting_reloads_twice_equals_once(shop, warehouse_on):
     assert warehouse.last_id(stored.SALE_HEADERS) == warehouse.last_id(stored.SALE_LINES) == 2
 
 
+def test_a_delete_rewrites_only_the_months_that_it_hits(spark, shop, tmp_path):
+    data = shop(
+        ventas_cabecera=[{}, {}, {"fecha_hora": "2024-04-01"}],
+        ventas_detalle=[{"venta_id": sale} for sale in (1, 1, 2, 3, 9)],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    facts = (stored.SALE_HEADERS, stored.SALE_LINES)
+    create_tables(warehouse, data, facts)
+
+    def files_of(month: str) -> set[str]:
+        paths = (path for table in facts for path in warehouse.read(table).inputFiles())
+        return {path for path in paths if f"month={month}" in path}
+
+    march, others = files_of("2024-03"), files_of("2024-04") | files_of("undated")
+    chosen = spark.sql("SELECT 'sale' AS kind, explode(array(1L, 1L, 9L, NULL)) AS document_id")
+    for headers, lines in [(1, 2), (0, 0)]:
+        figures = remove_documents(chosen, warehouse)
+        assert figures == {"sale": {"deleted_headers": headers, "deleted_lines": lines}}
+    assert contents(warehouse, stored.SALE_LINES, "venta_id") == [(2,), (3,), (9,)]
+    assert len(others) == 3 and files_of("2024-04") | files_of("undated") == others
+    assert len(files_of("2024-03") - march) == 2
+    with pytest.raises(InputError):
+        remove_documents(chosen.replace("sale", "ticket"), warehouse)
+
+
 def test_creating_again_keeps_loaded_rows(spark, shop, staging, tmp_path):
     data, warehouse = shop(), Warehouse(spark, str(tmp_path / "warehouse"))
     assert len(create_tables(warehouse, data)) == 20

@@ -1,6 +1,8 @@
 """The plans stay parallel when one key holds most rows, and read no more than they need."""
 
 import re
+from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,7 +10,11 @@ from pyspark.sql import functions as F
 
 from trastienda.operators import lookups
 from trastienda.operators.ordered import accumulate, row_number
+from trastienda.operators.ranges import covering_ranges
+from trastienda.plans.reports.mart import sales_of_month
+from trastienda.plans.staging import purchases, sales
 from trastienda.queries import QUERIES
+from trastienda.sources.tables import Tables
 
 ROWS = 40_000
 
@@ -96,3 +102,33 @@ def test_filters_and_column_lists_reach_the_scan(spark, small_dir, plan_of):
     plan = plan_of(QUERIES["reconcile_ledger_sales"](spark, small_dir))
     assert "EqualTo(tipo_movimiento_id,1)" in plan
     assert "ReadSchema: struct<venta_id:bigint,variante_id:bigint,cantidad:int>" in plan
+
+
+def test_a_month_of_the_mart_is_picked_out_at_both_scans(spark, small_dir, plan_of):
+    headers, lines = sales_of_month(Tables(spark, small_dir), date(2024, 3, 1))
+    assert "GreaterThanOrEqual(fecha_hora,2024-03-01" in plan_of(headers)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(venta_id", plan_of(lines))
+
+
+def test_a_stray_id_does_not_widen_the_ranges_of_the_others(spark):
+    ids = spark.range(90_000, 90_100).union(spark.range(5, 6))
+    assert spark.range(100_000).where(covering_ranges(ids, "id")("id")).count() == 101
+
+
+@pytest.mark.parametrize("job", [sales, purchases])
+def test_staging_reads_an_export_once(shop, staging, monkeypatch, job):
+    scanned, read_raw = [], job.read_raw
+
+    def read_and_watch(spark, path, table):
+        source = read_raw(spark, path, table)
+        counter = spark.sparkContext.accumulator(0)
+        scanned.append(counter)
+        count = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+        return replace(source, rows=source.rows.where(count()))
+
+    monkeypatch.setattr(job, "read_raw", read_and_watch)
+    if job is sales:
+        sales.stage_sales(f"{shop()}/ventas_raw.parquet", staging)
+    else:
+        purchases.stage_purchases(f"{shop()}/compras_raw.parquet", staging)
+    assert [counter.value for counter in scanned] == [1]

@@ -14,6 +14,7 @@ from trastienda.schemas.raw import CUSTOMER_SHEET, PURCHASE_EXPORT, TILL_EXPORT
 from trastienda.schemas.stored import CUSTOMERS, SALE_HEADERS, STOCK_MOVEMENTS
 from trastienda.sources.warehouse import Transaction, Warehouse
 from trastienda.streaming import customers, ledger, purchases, sales
+from trastienda.streaming.runner import rows_taken
 
 
 class Job:
@@ -30,8 +31,12 @@ class Job:
     def warehouse(self) -> Warehouse:
         return Warehouse(self._spark, self._root)
 
-    def deliver(self, table, *rows: dict) -> None:
-        pq.write_table(arrow_table(table, rows), self._inboxes[table] / f"{uuid4().hex}.parquet")
+    def deliver(self, table, *rows: dict, without=(), renamed=None) -> None:
+        contents = arrow_table(table, rows).drop_columns(list(without)).rename_columns(renamed or {})
+        pq.write_table(contents, self._inboxes[table] / f"{uuid4().hex}.parquet")
+
+    def rows_written(self) -> int:
+        return sum(pq.read_metadata(each).num_rows for each in Path(self._root).rglob("*.parquet"))
 
     def run(self) -> None:
         self._start(*map(str, self._inboxes.values()), self.warehouse).awaitTermination()
@@ -90,6 +95,7 @@ def test_resent_lines_are_dropped_across_restarts(spark, tmp_path, shop, after_c
     job.deliver(PURCHASE_EXPORT, *lines, {"cantidad": 6})
     job.run()
     assert job.rows(purchases.DISTINCT_PURCHASE_LINES, "cantidad") == [(None,), (5,), (6,)]
+    assert list(Path(job.warehouse.root).rglob("*.changelog")), "the state isn't in RocksDB"
 
 
 def test_customers_keep_their_ids_and_former_emails(spark, tmp_path, shop):
@@ -134,3 +140,54 @@ def test_postings_match_whichever_side_comes_first(spark, tmp_path, shop, first)
     expected = [(1, 2, 2, datetime(2024, 3, 1, 10)), (2, 0, 0, None)]
     assert rows_of(ledger.posting_status(job.warehouse)) == expected
     assert job.rows(ledger.WAITING_POSTINGS) == []
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [(sales.start_sales_ingest, sales.LIVE_TICKETS), (sales.start_hourly_revenue, sales.HOURLY_REVENUE)],
+)
+def test_a_till_without_channels_counts_but_an_empty_channel_does_not(
+    spark, tmp_path, shop, start, table
+):
+    job = Job(spark, tmp_path, shop(), start, TILL_EXPORT)
+    job.deliver(TILL_EXPORT, {}, {}, without=["seq", "canal", "promocion_id"])
+    job.deliver(TILL_EXPORT, {"canal": None})
+    job.run()
+    assert job.rows(table, "branch", "channel", "line_count") == [("Centro", None, 2)]
+
+
+def test_a_sheet_may_spell_the_locality_differently_and_omit_seq(spark, tmp_path, shop):
+    job = Job(spark, tmp_path, shop(clientes=[]), customers.start_customer_upsert, CUSTOMER_SHEET)
+    rows, alias = [{"nombre": "First"}, {"nombre": "Second"}], {"id_localidad": "localidad_id"}
+    job.deliver(CUSTOMER_SHEET, *rows, without=["seq", "fecha_alta"], renamed=alias)
+    job.run()
+    [(name, locality, signed_up)] = job.rows(CUSTOMERS, "nombre", "localidad_id", "fecha_alta")
+    assert (name, locality) == ("First", 1) and signed_up is not None
+
+
+@pytest.mark.parametrize(
+    ("start", "tables"),
+    [
+        (sales.start_sales_ingest, [TILL_EXPORT]),
+        (sales.start_hourly_revenue, [TILL_EXPORT]),
+        (customers.start_customer_upsert, [CUSTOMER_SHEET]),
+        (ledger.start_low_stock_alerts, [STOCK_MOVEMENTS]),
+        (ledger.start_posting_match, [SALE_HEADERS, STOCK_MOVEMENTS]),
+    ],
+)
+def test_a_small_batch_after_a_large_one_writes_little(spark, tmp_path, shop, start, tables):
+    def row(key: int, position: int) -> dict:
+        # The address is made up for the test.
+        texts = {"dni": str(key), "email": f"{key}@a.test", "sucursal": str(key)}
+        ids = dict.fromkeys(["ticket_nro", "variante_id", "referencia_id"], key)
+        return {**texts, **ids, "tipo_movimiento_id": 1, "id": position, "seq": position}
+
+    job = Job(spark, tmp_path, shop(), start, *tables)
+    job.deliver(tables[-1], *(row(at, at) for at in range(1, 301)))
+    job.run()
+    before = job.rows_written()
+    job.deliver(tables[-1], row(7, 301))
+    job.run()
+    assert 0 < job.rows_written() - before <= 3
+    name = start.__name__.removeprefix("start_")
+    assert rows_taken(job.warehouse, name) == 301

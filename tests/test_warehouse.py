@@ -107,21 +107,28 @@ def test_a_mistyped_path_is_not_taken_for_an_empty_warehouse(spark, tmp_path):
         Warehouse.existing(spark, str(tmp_path))
 
 
-def test_replacing_blocks_leaves_the_others(spark, warehouse):
-    for rows in (spark.range(8, 13), spark.range(19, 21)):
+def test_a_patch_takes_a_row_s_place_until_and_after_compacting(spark, warehouse):
+    table = Table("values", Field("id", ID), Field("value", ID))
+    with warehouse.transaction() as transaction:
+        transaction.append(table, spark.range(3).withColumn("value", F.lit(0)))
+    for value in (1, 2):
         with warehouse.transaction() as transaction:
-            transaction.replace_blocks(HEADS, rows, F.expr("id DIV 10"))
-    assert rows_of(warehouse.read(HEADS)) == [(8,), (9,), (19,), (20,)]
-    assert rows_of(warehouse.read_own(HEADS, blocks={2})) == [(20,)]
+            transaction.patch(table, spark.range(value, 4).withColumn("value", F.lit(value)))
+    expected = [(0, 0), (1, 1), (2, 2), (3, 2)]
+    assert rows_of(reopened(warehouse).read(table)) == expected
+    compact(warehouse, table)
+    assert rows_of(warehouse.read(table)) == expected and not warehouse.contents(table).patches
 
 
-def test_adding_a_column_rewrites_no_file(spark, warehouse):
+def test_an_added_column_rewrites_no_file_and_lasts(spark, warehouse):
     with warehouse.transaction() as transaction:
         old_files = transaction.append(HEADS, spark.range(1)).rows.inputFiles()
     rows = spark.range(1, 2).withColumn("promotion", F.lit(7))
     whole = append_with_new_column(warehouse, HEADS, Field("promotion", ID), rows)
     assert rows_of(whole) == [(0, None), (1, 7)]
     assert set(old_files) < set(whole.inputFiles())
+    compact(reopened(warehouse), HEADS)
+    assert rows_of(reopened(warehouse).read(HEADS)) == [(0, None), (1, 7)]
 
 
 def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse):

@@ -10,7 +10,6 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from trastienda.errors import InputError, WarehouseError
 from trastienda.plans.loading.create import create_tables
@@ -30,25 +29,27 @@ from trastienda.plans.staging.products import stage_products
 from trastienda.plans.staging.purchases import stage_purchases
 from trastienda.plans.staging.sales import stage_sales
 from trastienda.plans.staging.variants import stage_variants
+from trastienda.plans.upkeep.deletion import remove_documents
 from trastienda.plans.upkeep.sales import remove_reloaded_sales
-from trastienda.plans.upkeep.tables import compact, import_table, replace_list
+from trastienda.plans.upkeep.tables import compact, compact_facts, import_table, replace_list
 from trastienda.queries import QUERIES
-from trastienda.schemas.raw import RAW_INPUTS
-from trastienda.schemas.stored import LISTS, WAREHOUSE_TABLES
+from trastienda.schemas.raw import CHOSEN_DOCUMENTS, RAW_INPUTS
+from trastienda.schemas.stored import LISTS, STORED_TABLES, WAREHOUSE_TABLES
 from trastienda.session import build_session
 from trastienda.sources.csv_files import write_csv
 from trastienda.sources.jdbc import Database, append_jdbc
 from trastienda.sources.outputs import write_table
+from trastienda.sources.raw_inputs import read_whole
 from trastienda.sources.staging import Staging
 from trastienda.sources.warehouse import Warehouse
 from trastienda.streaming.customers import start_customer_upsert
 from trastienda.streaming.ledger import start_low_stock_alerts, start_posting_match
 from trastienda.streaming.purchases import start_resend_filter
+from trastienda.streaming.runner import rows_taken
 from trastienda.streaming.sales import start_hourly_revenue, start_sales_ingest
-from trastienda.streaming.tables import APPENDED_TABLES, MERGED_TABLES
+from trastienda.streaming.tables import STREAM_TABLES
 
-_COMPACTABLE_TABLES = {**WAREHOUSE_TABLES, **APPENDED_TABLES}
-_ALL_TABLES = {**_COMPACTABLE_TABLES, **MERGED_TABLES}
+_ALL_TABLES = STORED_TABLES | STREAM_TABLES
 _RAW_INPUTS = {table.name: table for table in RAW_INPUTS}
 _TRANSFORMS = {"sales": stage_sales, "purchases": stage_purchases, "customers": stage_customers}
 _TRANSFORMS_WITH_LISTS = {"products": stage_products, "variants": stage_variants}
@@ -59,12 +60,13 @@ _LOADS = {
     "purchases": append_purchases,
     "sales": append_sales,
 }
+# Each stream's name in the warehouse's records, and what starts it.
 _STREAMS = {
-    "sales": start_sales_ingest,
-    "hourly-revenue": start_hourly_revenue,
-    "customers": start_customer_upsert,
-    "purchases": start_resend_filter,
-    "low-stock": start_low_stock_alerts,
+    "sales": ("sales_ingest", start_sales_ingest),
+    "hourly-revenue": ("hourly_revenue", start_hourly_revenue),
+    "customers": ("customer_upsert", start_customer_upsert),
+    "purchases": ("resend_filter", start_resend_filter),
+    "low-stock": ("low_stock_alerts", start_low_stock_alerts),
 }
 _PATHS = {
     "input": "a CSV, .xlsx or Parquet file, or a folder of them",
@@ -88,7 +90,8 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 def _create(spark: SparkSession, args: Namespace) -> Report:
     """Create the warehouse's tables, empty or from a snapshot."""
-    return create_tables(Warehouse(spark, args.warehouse), args.snapshot)
+    tables = STORED_TABLES if args.order_book else WAREHOUSE_TABLES
+    return create_tables(Warehouse(spark, args.warehouse), args.snapshot, tables.values())
 
 
 def _set_list(spark: SparkSession, args: Namespace) -> Report:
@@ -141,9 +144,15 @@ def _delete_reloaded(spark: SparkSession, args: Namespace) -> Report:
     return remove_reloaded_sales(_warehouse(spark, args))
 
 
+def _delete(spark: SparkSession, args: Namespace) -> Report:
+    """Delete the sales and orders that a file lists by kind and document_id, with their lines."""
+    return remove_documents(read_whole(spark, args.input, CHOSEN_DOCUMENTS), _warehouse(spark, args))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> Report:
-    """Rewrite a table that many small loads have added to."""
-    return compact(_warehouse(spark, args), _COMPACTABLE_TABLES[args.table])
+    """Rewrite a table that many small loads have added to, or else all fact tables."""
+    warehouse = _warehouse(spark, args)
+    return compact(warehouse, _ALL_TABLES[args.table]) if args.table else compact_facts(warehouse)
 
 
 def _to_database(spark: SparkSession, args: Namespace) -> Report:
@@ -160,18 +169,22 @@ def _from_database(spark: SparkSession, args: Namespace) -> Report:
 
 def _stream(spark: SparkSession, args: Namespace) -> Report:
     """Keep tables current from the files that arrive in an inbox."""
-    return _wait_for(_STREAMS[args.what](args.inbox, _warehouse(spark, args), args.every))
+    return _run_stream(spark, args, *_STREAMS[args.what], args.inbox)
 
 
 def _match_postings(spark: SparkSession, args: Namespace) -> Report:
     """Match arriving sale headers with arriving ledger postings."""
-    warehouse = _warehouse(spark, args)
-    return _wait_for(start_posting_match(args.inbox, args.ledger_inbox, warehouse, args.every))
+    inboxes = args.inbox, args.ledger_inbox
+    return _run_stream(spark, args, "posting_match", start_posting_match, *inboxes)
 
 
-def _wait_for(stream: StreamingQuery) -> Report:
-    stream.awaitTermination()
-    return {"rows": sum(progress.numInputRows for progress in stream.recentProgress)}
+def _run_stream(
+    spark: SparkSession, args: Namespace, name: str, start: Callable, *inboxes: str
+) -> Report:
+    warehouse = _warehouse(spark, args)
+    before = rows_taken(warehouse, name)
+    start(*inboxes, warehouse, args.every).awaitTermination()
+    return {"rows": rows_taken(warehouse, name) - before}
 
 
 def _query(spark: SparkSession, args: Namespace) -> Report:
@@ -227,6 +240,7 @@ def build_parser() -> ArgumentParser:
 
     create = command("create", _create, "warehouse")
     create.add_argument("--snapshot", help="a folder of Parquet tables to move in")
+    create.add_argument("--order-book", action="store_true", help="also create the order book")
 
     set_list = command("set-list", _set_list, "input", "warehouse")
     set_list.add_argument("table", choices=[table.name for table in LISTS])
@@ -249,7 +263,8 @@ def build_parser() -> ArgumentParser:
     post.add_argument("--branch", type=int, help="the id of the branch that receives purchases")
 
     command("delete-reloaded", _delete_reloaded, "warehouse")
-    command("compact", _compact, "warehouse").add_argument("table", choices=_COMPACTABLE_TABLES)
+    command("delete", _delete, "input", "warehouse")
+    command("compact", _compact, "warehouse").add_argument("table", nargs="?", choices=_ALL_TABLES)
     for name, run in {"to-database": _to_database, "from-database": _from_database}.items():
         command(name, run, "warehouse").add_argument("table", choices=WAREHOUSE_TABLES)
 

@@ -15,9 +15,13 @@ def apply_defaults(batch: DataFrame, table: Table, now: datetime) -> DataFrame:
     present keeps its values, explicit nulls too. `now` is an argument so that a rerun can give
     the same rows.
     """
+    return with_defaults(batch, table, now).to(table.schema)
+
+
+def with_defaults(batch: DataFrame, table: Table, now: datetime) -> DataFrame:
+    """Add the table's columns that the batch omits, and keep all others."""
     omitted = [field for field in table.fields if field.name not in batch.columns]
-    filled = batch.withColumns({field.name: default_value(field, now) for field in omitted})
-    return filled.to(table.schema)
+    return batch.withColumns({field.name: default_value(field, now) for field in omitted})
 
 
 def default_value(field: Field, now: datetime) -> Column:
@@ -32,4 +36,4 @@ def add_column(table: Table, field: Field) -> Table:
         raise ValueError(f"{table.name} already has a column {field.name}")
     if field.required:
         raise ValueError(f"{field.name} can't be required: the stored rows have no value for it")
-    return Table(table.name, *table.fields, field)
+    return table.with_fields(*table.fields, field)

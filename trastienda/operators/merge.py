@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.operators.keys import consecutive_ids
-from trastienda.operators.lookups import join_parent
 from trastienda.sources.scratch import materialize_measured
 
 
@@ -73,11 +72,3 @@ def insert_missing(target: DataFrame, batch: DataFrame, last_id: int) -> DataFra
     missing = batch.distinct().join(stored, batch.columns, "left_anti")
     missing, seen = materialize_measured(missing, count=F.count("*"))
     return consecutive_ids(missing, batch.columns, last_id, seen["count"])
-
-
-def cascade_delete(
-    headers: DataFrame, lines: DataFrame, foreign_key: str, doomed: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The headers whose `id` isn't in `doomed`, and the lines that don't refer to a doomed one."""
-    remaining_headers = headers.join(doomed.select("id"), "id", "left_anti")
-    return remaining_headers, join_parent(lines, doomed, foreign_key, "left_anti")

@@ -13,10 +13,14 @@ from trastienda.schemas.stored import MOVEMENT_TYPES, WAREHOUSE_TABLES
 from trastienda.session import run_together
 from trastienda.sources.scratch import scratch_path
 from trastienda.sources.snapshot import movement_types
-from trastienda.sources.warehouse import Warehouse, read_stored
+from trastienda.sources.warehouse import MONTH, Warehouse, read_stored, with_month
 
 
-def create_tables(warehouse: Warehouse, snapshot_dir: str | None = None) -> Report:
+def create_tables(
+    warehouse: Warehouse,
+    snapshot_dir: str | None = None,
+    tables: Iterable[Table] = WAREHOUSE_TABLES.values(),
+) -> Report:
     """Write the tables that the warehouse lacks: with a snapshot's rows, unchecked, or empty.
 
     Existing tables are left alone, so a rerun neither repeats nor loses rows.
@@ -26,11 +30,13 @@ def create_tables(warehouse: Warehouse, snapshot_dir: str | None = None) -> Repo
     def first_rows(table: Table) -> DataFrame:
         if table is MOVEMENT_TYPES:
             return movement_types(spark)
-        if snapshot_dir:
-            return read_stored(spark, snapshot_dir, table)
-        return empty_frame(spark, table.schema)
+        if not snapshot_dir:
+            return empty_frame(spark, table.schema)
+        read = partial(read_stored, spark, snapshot_dir)
+        rows = with_month(read(table), table, read)
+        return rows.hint("rebalance", MONTH) if table.dated_by else rows
 
-    missing = [table for table in WAREHOUSE_TABLES.values() if not warehouse.has(table)]
+    missing = [table for table in tables if not warehouse.has(table)]
     with warehouse.transaction() as transaction:
         writes = [partial(transaction.replace, table, first_rows(table)) for table in missing]
         written = dict(zip(missing, run_together(spark, *writes)))

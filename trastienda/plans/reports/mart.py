@@ -1,20 +1,32 @@
 """One wide table of sale lines with names instead of ids, for reporting tools."""
 
 import re
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trastienda.functions.times import UNDATED, month_label
 from trastienda.operators.lookups import broadcast_if_small, join_parent
+from trastienda.operators.ranges import covering_ranges
 from trastienda.schemas import stored
-from trastienda.schemas.model import Table
+from trastienda.schemas.model import TIME, Table
 from trastienda.sources import files
 from trastienda.sources.outputs import write_table
 from trastienda.sources.scratch import scratch_path
 from trastienda.sources.tables import Tables
 
 
-def sales_mart(tables: Tables) -> DataFrame:
+def sales_of_month(tables: Tables, first_day: date) -> tuple[DataFrame, DataFrame]:
+    """A month's headers, and the lines with ids near theirs. Both filters reach the scans."""
+    start, end = (F.add_months(F.lit(first_day), months).cast(TIME) for months in (0, 1))
+    sold_at = F.col("fecha_hora")
+    headers = tables.read(stored.SALE_HEADERS).where((sold_at >= start) & (sold_at < end))
+    is_near = covering_ranges(headers, "id")
+    return headers, tables.read(stored.SALE_LINES).where(is_near("venta_id"))
+
+
+def sales_mart(headers: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
     """One row per sale line. An id that finds no row gives nulls and never drops the line."""
 
     def named(rows: DataFrame, table: Table, **foreign_keys: str) -> DataFrame:
@@ -30,11 +42,10 @@ def sales_mart(tables: Tables) -> DataFrame:
     header_ids = ("sucursal_id", "metodo_pago_id", "campania_id", "localidad_id")
     variant_ids = ("categoria_id", "color_id", "talle_id")
     customers, products = tables.read(stored.CUSTOMERS), tables.read(stored.PRODUCTS)
-    headers = joined(tables.read(stored.SALE_HEADERS), customers, "cliente_id", "localidad_id")
+    headers = joined(headers, customers, "cliente_id", "localidad_id")
     variants = joined(
         tables.read(stored.VARIANTS), products, "producto_id", "nombre", "categoria_id"
     )
-    lines = tables.read(stored.SALE_LINES)
     lines = joined(lines, headers, "venta_id", "fecha_hora", "canal_venta", *header_ids)
     lines = joined(lines, variants, "variante_id", "sku", "nombre", *variant_ids)
 
@@ -77,13 +88,16 @@ def publish_sales_mart(
 
     With a `month`, as `yyyy-MM` or `undated`, only that folder is replaced.
     """
-    output_dir = output_dir or scratch_path(spark, "mart")
-    mart = sales_mart(Tables(spark, data_dir))
-    sale_month = month_label("sold_at")
+    if month is not None and not re.fullmatch(rf"\d{{4}}-\d\d|{UNDATED}", month):
+        raise ValueError(f"month must be yyyy-MM or {UNDATED}, not {month!r}")
+    tables, output_dir = Tables(spark, data_dir), output_dir or scratch_path(spark, "mart")
+    if month and month != UNDATED:
+        sales = sales_of_month(tables, date.fromisoformat(f"{month}-01"))
+    else:
+        sales = tables.read(stored.SALE_HEADERS), tables.read(stored.SALE_LINES)
+    mart, sale_month = sales_mart(*sales, tables), month_label("sold_at")
     if month is None:
         labelled = mart.withColumn("sale_month", sale_month)
         return write_table(labelled, output_dir, "sale_month", replace=True).drop("sale_month")
-    if not re.fullmatch(rf"\d{{4}}-\d\d|{UNDATED}", month):
-        raise ValueError(f"month must be yyyy-MM or {UNDATED}, not {month!r}")
     folder = files.join(output_dir, f"sale_month={month}")
     return write_table(mart.where(sale_month == month), folder, replace=True)

@@ -7,12 +7,11 @@ from trastienda.functions.aggregates import or_zero
 from trastienda.functions.times import month_start, shift_time
 from trastienda.operators.keys import consecutive_ids, highest
 from trastienda.operators.lookups import lookup
-from trastienda.operators.merge import cascade_delete
 from trastienda.plans.reporting import Report, report
+from trastienda.plans.upkeep.deletion import cascade_delete
 from trastienda.schemas.model import COUNT
 from trastienda.schemas.raw import TILL_EXPORT
 from trastienda.schemas.stored import SALE_HEADERS, SALE_LINES
-from trastienda.session import run_together
 from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Warehouse
@@ -52,18 +51,10 @@ def reloaded_headers(headers: DataFrame) -> DataFrame:
 
 def remove_reloaded_sales(warehouse: Warehouse) -> Report:
     """Delete the headers that a repeated load added, and their lines, in one commit."""
-    headers, lines = warehouse.read(SALE_HEADERS), warehouse.read(SALE_LINES)
-    doomed = materialize(reloaded_headers(headers))
-    if doomed.isEmpty():
-        return report("delete_reloaded_sales", deleted_headers=0, deleted_lines=0)
-    kept_headers, kept_lines = cascade_delete(headers, lines, "venta_id", doomed)
+    doomed = materialize(reloaded_headers(warehouse.read(SALE_HEADERS)))
     with warehouse.transaction() as transaction:
-        header_count, line_count = run_together(
-            warehouse.spark,
-            lambda: headers.count() - transaction.replace(SALE_HEADERS, kept_headers).count,
-            lambda: lines.count() - transaction.replace(SALE_LINES, kept_lines).count,
-        )
-    return report("delete_reloaded_sales", deleted_headers=header_count, deleted_lines=line_count)
+        figures = cascade_delete(SALE_LINES, doomed, warehouse, transaction)
+    return report("delete_reloaded_sales", **figures)
 
 
 def delete_reloaded_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,26 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from trastienda.functions.aggregates import total
 from trastienda.operators.constraints import all_violations
-from trastienda.operators.evolution import add_column, default_value
+from trastienda.operators.evolution import default_value
 from trastienda.operators.frames import union_all
 from trastienda.operators.lookups import join_parent
 from trastienda.plans.loading.guard import refuse_offenders
 from trastienda.plans.reporting import Report, report
-from trastienda.schemas.model import Field, Table
-from trastienda.schemas.stored import WAREHOUSE_TABLES
+from trastienda.schemas.model import DATE, TEXT, TIME, Field, Table
+from trastienda.schemas.stored import FACT_TABLES, WAREHOUSE_TABLES
+from trastienda.session import run_together
 from trastienda.sources.cells import ABSENT, declared_columns, lacks
 from trastienda.sources.jdbc import Database, scan_jdbc
 from trastienda.sources.raw_inputs import read_raw
-from trastienda.sources.warehouse import Warehouse
+from trastienda.sources.warehouse import MONTH, Warehouse, with_month
 
 
 def append_with_new_column(
@@ -27,20 +31,53 @@ def append_with_new_column(
 
     No stored file is rewritten, so the change costs the same for a table of any size.
     """
-    wider = add_column(table, field)
     with warehouse.transaction() as transaction:
-        transaction.append(wider, rows)
-    return warehouse.read(wider)
+        transaction.add_column(table, field)
+        transaction.append(table, rows)
+    return warehouse.read(table)
 
 
 def compact(warehouse: Warehouse, table: Table) -> Report:
-    """Rewrite a table as one folder of files in key order, which scans of a key range can skip."""
-    in_order = warehouse.read(table).orderBy(table.key)
+    """Rewrite a table as few files in key order, which scans of a key range can skip.
+
+    Facts stay filed by month. Partial rows are merged, and added columns are kept.
+    """
+    rows = with_month(warehouse.read(table), table, warehouse.read)
+    in_order = rows.orderBy(MONTH, table.key) if table.dated_by else rows.orderBy(table.key)
     with warehouse.transaction() as transaction:
         written = transaction.replace(table, in_order)
     return report("compact", rows=written.count)
 
 
+def compact_facts(warehouse: Warehouse) -> Report:
+    """Compact every fact table that the warehouse has, each in a commit of its own."""
+    tables = [table for table in FACT_TABLES if warehouse.has(table)]
+    done = run_together(warehouse.spark, *(partial(compact, warehouse, table) for table in tables))
+    return {table.name: figures["rows"] for table, figures in zip(tables, done)}
+
+
+def column_checksums(rows: DataFrame) -> DataFrame:
+    """Per column, the rows, the filled cells and their sum: enough to tell that nothing changed.
+
+    A text counts as its length, and a date or time as its whole seconds since 1970.
+    """
+
+    def amount(field: StructField) -> Column:
+        value = F.col(field.name)
+        if field.dataType in (DATE, TIME):
+            time = value.cast(TIME)
+            hours = F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)
+            value = (hours * 60 + F.minute(time)) * 60 + F.second(time)
+        return (F.length(value) if field.dataType == TEXT else value).cast("decimal(28, 2)")
+
+    figures = [
+        F.struct(F.lit(field.name), F.count("*"), F.count(field.name), total(amount(field)))
+        for field in rows.schema
+    ]
+    summed = rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return summed.toDF("column_name", "row_count", "filled", "value_sum")
+
+
 def replace_list(
     input_path: str, table: Table, warehouse: Warehouse, now: datetime | None = None
 ) -> Report:

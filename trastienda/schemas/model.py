@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 ID = T.LongType()
@@ -64,11 +64,24 @@ class Field:
 
 
 class Table:
-    """A named list of fields. The first one identifies a row in reports."""
+    """A named list of fields. The first one identifies a row in reports.
 
-    def __init__(self, name: str, *fields: Field):
+    Attributes:
+        dated_by: The column by whose month the warehouse files the rows. Lines name their header's.
+        merge: For a table that is appended to in partial rows, what combines them on reading.
+    """
+
+    def __init__(
+        self,
+        name: str,
+        *fields: Field,
+        dated_by: str | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.name = name
         self.fields = fields
+        self.dated_by = dated_by
+        self.merge = merge
 
     def __repr__(self) -> str:
         return f"Table({self.name})"
@@ -97,5 +110,13 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.type) for field in self.fields])
 
+    @property
+    def header_link(self) -> Field:
+        """The field by which a table of lines refers to its headers."""
+        return next(field for field in self.fields if field.cascades)
+
+    def with_fields(self, *fields: Field) -> "Table":
+        return Table(self.name, *fields, dated_by=self.dated_by, merge=self.merge)
+
     def without(self, *names: str) -> "Table":
-        return Table(self.name, *(field for field in self.fields if field.name not in names))
+        return self.with_fields(*(field for field in self.fields if field.name not in names))

@@ -95,5 +95,7 @@ GEO_RESPONSES = Table(
     Field("cuerpo", TEXT),
 )
 
+CHOSEN_DOCUMENTS = Table("chosen_documents", Field("kind", TEXT), Field("document_id", ID))
+
 SHEETS = (TILL_EXPORT, PURCHASE_EXPORT, PRODUCT_MASTER, CUSTOMER_SHEET)
 RAW_INPUTS = (*SHEETS, GEO_RESPONSES)

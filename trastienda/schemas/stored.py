@@ -19,8 +19,8 @@ from trastienda.schemas.model import (
 )
 
 
-def _table(name: str, *fields: Field) -> Table:
-    return Table(name, Field("id", ID, required=True, unique=True), *fields)
+def _table(name: str, *fields: Field, dated_by: str | None = None) -> Table:
+    return Table(name, Field("id", ID, required=True, unique=True), *fields, dated_by=dated_by)
 
 
 def _name(max_length: int, *aliases: str, unique: bool = False) -> Field:
@@ -135,6 +135,7 @@ SALE_HEADERS = _table(
     _link("campania_id", CAMPAIGNS, required=False),
     Field("canal_venta", TEXT),
     Field("total_venta", MONEY, required=True, rule=non_negative, default=0),
+    dated_by="fecha_hora",
 )
 
 SALE_LINES = _table(
@@ -147,6 +148,7 @@ SALE_LINES = _table(
     Field("subtotal", MONEY, required=True),
     _link("promocion_id", PROMOTIONS, required=False),
     _SOURCE_SEQ,
+    dated_by="fecha_hora",
 )
 
 PURCHASE_HEADERS = _table(
@@ -162,6 +164,7 @@ PURCHASE_HEADERS = _table(
         default=codes.PENDING,
     ),
     Field("total_compra", MONEY, default=0),
+    dated_by="fecha_pedido",
 )
 
 PURCHASE_LINES = _table(
@@ -171,6 +174,20 @@ PURCHASE_LINES = _table(
     Field("cantidad", INT, required=True, rule=positive),
     Field("costo_unitario_pactado", MONEY, required=True, rule=non_negative),
     _SOURCE_SEQ,
+    dated_by="fecha_pedido",
+)
+
+# The order book, which a warehouse may keep beside its twenty tables: orders from the day that they
+# are placed, with where and when each line arrived.
+BOOKED_ORDERS = Table("compras_cabecera", *PURCHASE_HEADERS.fields, dated_by="fecha_pedido")
+
+BOOKED_LINES = _table(
+    "compras_detalle",
+    _header_link("compra_id", BOOKED_ORDERS),
+    *PURCHASE_LINES.without("id", "orden_compra_id", _SOURCE_SEQ.name).fields,
+    _link("sucursal_id", BRANCHES, required=False),
+    Field("fecha_entrega", DATE),
+    dated_by="fecha_pedido",
 )
 
 MOVEMENT_TYPES = _table(
@@ -189,6 +206,7 @@ STOCK_MOVEMENTS = _table(
     Field("fecha_hora", TIME, default=Clock.NOW),
     Field("referencia_id", ID),
     Field("observaciones", TEXT),
+    dated_by="fecha_hora",
 )
 
 # Lists that people keep by hand.
@@ -228,3 +246,7 @@ WAREHOUSE_TABLES = {
         STOCK_MOVEMENTS,
     )
 }
+
+ORDER_BOOK = {table.name: table for table in (BOOKED_ORDERS, BOOKED_LINES)}
+STORED_TABLES = WAREHOUSE_TABLES | ORDER_BOOK
+FACT_TABLES = tuple(table for table in STORED_TABLES.values() if table.dated_by)

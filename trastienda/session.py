@@ -22,11 +22,6 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for each column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Lateness has no bound, so stream state never expires and shouldn't live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _ACTIONS_AT_ONCE = 8
@@ -44,10 +39,15 @@ def build_session(
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Tune the splitting of hot join keys, wherever the session has no setting of its own."""
-    for key, value in _HOT_JOIN_SETTINGS.items():
+    set_defaults(spark, _HOT_JOIN_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that the session leaves unset."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,19 +1,14 @@
 """One way in for raw inputs, whether they arrive as CSV, workbooks or Parquet."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.errors import InputError
 from trastienda.schemas.model import Table
 from trastienda.sources import files
-from trastienda.sources.cells import (
-    ABSENT,
-    RawInput,
-    declared_columns,
-    number_by_file,
-    with_optional_columns,
-)
+from trastienda.sources.cells import RawInput
 from trastienda.sources.csv_files import scan_csv
+from trastienda.sources.parquet_files import scan_parquet
 from trastienda.sources.workbooks import scan_workbooks
 
 _FORMATS = ("parquet", "csv", "xlsx")
@@ -28,7 +23,15 @@ def read_raw(spark: SparkSession, path: str, table: Table) -> RawInput:
         return scan_workbooks(spark, path, table)
     if file_format == "csv":
         return scan_csv(spark, path, table)
-    return _scan_parquet(spark, path, table)
+    return scan_parquet(spark, path, table)
+
+
+def read_whole(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Like `read_raw`, but fail unless every row is readable, so that no result is partial."""
+    source = read_raw(spark, path, table)
+    if source.unreadable is not None and (count := source.unreadable.count()):
+        raise InputError(f"{count} rows of {table.name} are unreadable; ingest it first")
+    return source.rows
 
 
 def find_raw(spark: SparkSession, folder: str, table: Table) -> str:
@@ -56,15 +59,3 @@ def _format_within(spark: SparkSession, folder: str) -> str:
     if len(found) != 1:
         raise InputError(f"{folder} must hold files of just one of the formats {_FORMATS}")
     return found.pop()
-
-
-def _scan_parquet(spark: SparkSession, path: str, table: Table) -> RawInput:
-    scan = spark.read.parquet(path)
-    typed = declared_columns(scan, table, path)
-    kept = [*typed.values(), *([ABSENT] if ABSENT in scan.columns else [])]
-    if "seq" in table.columns and "seq" not in typed:
-        place = ["_metadata.file_path AS _file", "0 AS _block", "_metadata.row_index AS _row"]
-        rows = number_by_file(scan.selectExpr(*kept, *place), "seq")
-    else:
-        rows = scan.selectExpr(*kept)
-    return RawInput(with_optional_columns(rows, table))

@@ -6,7 +6,8 @@ from trastienda.errors import InputError
 from trastienda.schemas.model import Table
 from trastienda.schemas.raw import RAW_INPUTS
 from trastienda.session import prepare
-from trastienda.sources.raw_inputs import find_raw, read_raw
+from trastienda.sources.cells import RawInput
+from trastienda.sources.raw_inputs import find_raw, read_raw, read_whole
 from trastienda.sources.scratch import scratch_path
 from trastienda.sources.staging import Staging
 from trastienda.sources.warehouse import Warehouse, read_stored
@@ -23,10 +24,13 @@ class Tables:
         """A table's rows. A raw input must be readable in full, so that no result is partial."""
         if table not in RAW_INPUTS:
             return read_stored(self.spark, self.folder, table)
-        source = read_raw(self.spark, self.raw_path(table), table)
-        if source.unreadable is not None and (count := source.unreadable.count()):
-            raise InputError(f"{count} rows of {table.name} are unreadable; ingest it first")
-        return source.rows
+        return read_whole(self.spark, self.raw_path(table), table)
+
+    def inspect(self, table: Table) -> RawInput:
+        """A table's readable rows and the others, for checks that report on both."""
+        if table not in RAW_INPUTS:
+            return RawInput(self.read(table))
+        return read_raw(self.spark, self.raw_path(table), table)
 
     def raw_path(self, table: Table) -> str:
         return find_raw(self.spark, self.folder, table)

@@ -3,40 +3,64 @@
 A load writes new folders under `data/` and then publishes one small JSON record that lists each
 table's folders. Readers go by the latest record. So the tables of a load appear together or not
 at all, nothing that is being read is overwritten, and a crashed load leaves only unlisted files.
+Facts get a folder per month, so that a change to some rows rewrites only their months.
 """
 
 import json
 import threading
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from trastienda.errors import ConcurrentCommit, InputError
+from trastienda.functions.times import month_label
+from trastienda.operators.dedupe import dedupe_keep_last
+from trastienda.operators.evolution import add_column, with_defaults
 from trastienda.operators.frames import empty_frame, union_all
 from trastienda.operators.keys import highest
-from trastienda.schemas.model import Table
-from trastienda.schemas.stored import LISTS, STACKED_LISTS, WAREHOUSE_TABLES
+from trastienda.operators.lookups import join_parent
+from trastienda.schemas.model import INT, TEXT, Field, Table
+from trastienda.schemas.stored import LISTS, STACKED_LISTS, STORED_TABLES
 from trastienda.session import prepare
 from trastienda.sources import files
 from trastienda.sources.snapshot import read_snapshot
 
+MONTH = "month"
+
 _COMMITS = "_commits"
 _RECORD = "commit.json"
-_BLOCK = "block"
+_PATCH = Field("patch", INT)
+_FOLDER = "_folder"
 
 
 @dataclass
 class Contents:
-    """Where a table's rows lie, and the highest value ever written to each of its id columns."""
+    """Where a table's rows lie.
+
+    Attributes:
+        last_ids: The highest value ever written to each of its id columns.
+        added: The type of each column that was added after the table was declared.
+        patches: Folders whose rows take the place of earlier ones with the same key.
+    """
 
     folders: list[str] = field(default_factory=list)
     inherited_from: str | None = None
     last_ids: dict[str, int] = field(default_factory=dict)
+    added: dict[str, str] = field(default_factory=dict)
+    patches: list[str] = field(default_factory=list)
+
+    def widened(self, table: Table) -> Table:
+        for name, kind in self.added.items():
+            if name not in table.columns:
+                table = add_column(table, Field(name, DataType.fromDDL(kind)))
+        return table
 
 
 class Warehouse:
@@ -72,8 +96,13 @@ class Warehouse:
     def inherit(self, folder: str) -> Self:
         """Start from the tables of a snapshot or another warehouse, read in place, not copied."""
         source = files.qualified(self.spark, folder)
-        missing = [name for name in WAREHOUSE_TABLES if name not in self._tables]
-        self.commit({name: Contents(inherited_from=source) for name in missing}, {})
+        origin = Warehouse(self.spark, folder)
+        inherited = {
+            name: Contents(inherited_from=source, added=origin.contents(table).added)
+            for name, table in STORED_TABLES.items()
+            if name not in self._tables
+        }
+        self.commit(inherited, {})
         return self
 
     def has(self, table: Table) -> bool:
@@ -87,21 +116,31 @@ class Warehouse:
         if table is STACKED_LISTS:
             lists = (self.read(each).withColumn("tabla", F.lit(each.name)) for each in LISTS)
             return union_all(lists)
+        rows = self.read_parts(table)
+        return table.merge(rows) if table.merge else rows
+
+    def read_parts(self, table: Table) -> DataFrame:
+        """A table's rows before its `merge`, for picking out some keys first."""
         contents = self.contents(table)
-        if not contents.inherited_from:
-            return self.read_own(table)
-        inherited = read_stored(self.spark, contents.inherited_from, table)
-        return inherited.unionByName(self.read_own(table)) if contents.folders else inherited
-
-    def read_own(self, table: Table, blocks: Collection[int] | None = None) -> DataFrame:
-        """A table's rows that weren't inherited, or just some of its `replace_blocks` blocks."""
-        paths = [
-            files.join(self.root, folder)
-            for folder in self.contents(table).folders
-            if blocks is None or _block_of(folder) in blocks
-        ]
-        if not paths:
+        parts = [self.read_own(table)] if contents.folders or contents.added else []
+        if contents.inherited_from:
+            parts.append(read_stored(self.spark, contents.inherited_from, table))
+        rows = union_all(parts) if parts else empty_frame(self.spark, table.schema)
+        if not contents.patches:
+            return rows
+        patches = self.scan(add_column(contents.widened(table), _PATCH), contents.patches)
+        latest = dedupe_keep_last(patches, [table.key], _PATCH.name).drop(_PATCH.name)
+        return rows.join(patches.select(table.key), table.key, "left_anti").unionByName(latest)
+
+    def read_own(self, table: Table) -> DataFrame:
+        """The rows that were appended to a table rather than inherited."""
+        contents = self.contents(table)
+        return self.scan(contents.widened(table), contents.folders)
+
+    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return empty_frame(self.spark, table.schema)
+        paths = [files.join(self.root, folder) for folder in folders]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
     def last_id(self, table: Table, column: str = "id") -> int:
@@ -115,8 +154,9 @@ class Warehouse:
             self._inherited_ids[table.name, column] = highest(inherited, column)
         return max(recorded, self._inherited_ids[table.name, column])
 
-    def transaction(self) -> "Transaction":
-        return Transaction(self)
+    def transaction(self, now: datetime | None = None) -> "Transaction":
+        """Begin a set of writes. Defaults that follow the clock take `now`."""
+        return Transaction(self, now or datetime.now())
 
     def commit(self, changed: Mapping[str, Contents], notes: Mapping[str, Any]) -> None:
         """Publish changes on top of the latest record, unless it has changed the same things."""
@@ -160,8 +200,8 @@ class Written:
 class Transaction:
     """Writes that become visible together when the `with` block ends without an error."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, now: datetime):
+        self._warehouse, self._now = warehouse, now
         self._changed: dict[str, Contents] = {}
         self._notes: dict[str, Any] = {}
 
@@ -176,47 +216,104 @@ class Transaction:
         """Record progress, such as a finished batch, in the same commit as the data."""
         self._notes[key] = value
 
+    def add_column(self, table: Table, field: Field) -> None:
+        """Give a table one more column for good. Its stored rows read as null in it."""
+        contents = self._contents(table)
+        add_column(contents.widened(table), field)
+        contents.added[field.name] = field.type.simpleString()
+
     def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows. Columns that the table lacks are left out, and those the rows lack are null."""
-        contents, (folder, path) = self._contents(table), self._new_folder(table)
-        observation = Observation()
-        maxima = [F.max(column).alias(column) for column in table.id_columns]
-        observed = rows.to(table.schema).observe(observation, F.count("*").alias("rows"), *maxima)
-        observed.write.parquet(path)
-        measured = observation.get
-        if measured["rows"]:
-            contents.folders.append(folder)
-        for column in table.id_columns:
-            contents.last_ids[column] = max(contents.last_ids.get(column, 0), measured[column] or 0)
-        stored = self._warehouse.spark.read.schema(table.schema).parquet(path)
-        return Written(stored, measured["rows"])
+        """Add rows. Columns that the table lacks are left out; those omitted take their default."""
+        contents = self._contents(table)
+        return self._write(contents.widened(table), rows, contents.folders)
+
+    def patch(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, each in place of any earlier one with its key, without rewriting the others."""
+        contents = self._contents(table)
+        numbered = rows.withColumn(_PATCH.name, F.lit(len(contents.patches)))
+        self._write(add_column(contents.widened(table), _PATCH), numbered, contents.patches)
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Replace all rows. The ids of those that go are never given out again."""
-        last_ids = {column: self._warehouse.last_id(table, column) for column in table.id_columns}
-        self._changed[table.name] = Contents(last_ids=last_ids)
+        added = self._contents(table).added
+        self._changed[table.name] = Contents(last_ids=self._last_ids(table), added=added)
         return self.append(table, rows)
 
-    def replace_blocks(self, table: Table, rows: DataFrame, block: Column) -> None:
-        """Replace only those blocks of a table that the rows fall into.
+    def rewrite(
+        self,
+        facts: Table,
+        find: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+    ) -> int:
+        """Pass through `change` only the folders in which `find` picks rows, and count those rows.
 
-        `block` gives each row a whole number. A table that is written this way must always be.
+        Inherited rows are one folder. Both functions must keep the columns that they are given.
         """
-        contents, (folder, path) = self._contents(table), self._new_folder(table)
-        numbered = rows.to(table.schema).withColumn(_BLOCK, block)
-        numbered.hint("rebalance", _BLOCK).write.partitionBy(_BLOCK).parquet(path)
-        names = files.list_names(self._warehouse.spark, path)
-        fresh = {_block_of(name): name for name in names if name.startswith(_BLOCK)}
-        kept = [old for old in contents.folders if _block_of(old) not in fresh]
-        contents.folders = kept + [files.join(folder, name) for name in fresh.values()]
+        warehouse, contents = self._warehouse, self._contents(facts)
+        place = rf"(data/\w+/\w+(?:/{MONTH}=([^/]+))?)/[^/]+$"
+
+        def rows_in(folders: Sequence[str], with_inherited: bool) -> list[DataFrame]:
+            parts = []
+            if with_inherited and contents.inherited_from:
+                inherited = read_stored(warehouse.spark, contents.inherited_from, facts)
+                parts.append(inherited.withColumn(_FOLDER, F.lit("")))
+            if folders:
+                folder, month = (F.regexp_extract("_metadata.file_path", place, at) for at in (1, 2))
+                labels = {_FOLDER: folder, MONTH: F.nullif(month, F.lit(""))}
+                parts.append(warehouse.scan(contents.widened(facts), folders).withColumns(labels))
+            return parts
+
+        everything = rows_in(contents.folders, True)
+        if not everything:
+            return 0
+        hits = dict(find(union_all(everything)).groupBy(_FOLDER).count().collect())
+        if hits:
+            old = rows_in([folder for folder in contents.folders if folder in hits], "" in hits)
+            old = [with_month(rows, facts, warehouse.read) for rows in old]
+            contents.folders = [folder for folder in contents.folders if folder not in hits]
+            if "" in hits:
+                contents.last_ids, contents.inherited_from = self._last_ids(facts), None
+            self.append(facts, change(union_all(old)))
+        return sum(hits.values())
 
     def _contents(self, table: Table) -> Contents:
         return self._changed.setdefault(table.name, self._warehouse.contents(table))
 
-    def _new_folder(self, table: Table) -> tuple[str, str]:
-        """An unused folder for a table: relative to the warehouse, and in full."""
-        folder = files.join("data", table.name, uuid4().hex)
-        return folder, files.join(self._warehouse.root, folder)
+    def _last_ids(self, table: Table) -> dict[str, int]:
+        return {column: self._warehouse.last_id(table, column) for column in table.id_columns}
+
+    def _write(self, table: Table, rows: DataFrame, listed: list[str]) -> Written:
+        """Write rows to a new folder, or facts to one per month, and add those to `listed`."""
+        warehouse, folder = self._warehouse, files.join("data", table.name, uuid4().hex)
+        rows, layout = with_defaults(rows, table, self._now), table
+        if table.dated_by:
+            rows = with_month(rows, table, warehouse.read)
+            layout = add_column(table, Field(MONTH, TEXT))
+        observation, path = Observation(), files.join(warehouse.root, folder)
+        maxima = [F.max(column).alias(column) for column in table.id_columns]
+        observed = rows.to(layout.schema).observe(observation, F.count("*").alias("rows"), *maxima)
+        observed.write.parquet(path, partitionBy=MONTH if table.dated_by else None)
+
+        measured, last_ids = observation.get, self._contents(table).last_ids
+        for column in table.id_columns:
+            last_ids[column] = max(last_ids.get(column, 0), measured[column] or 0)
+        folders = [folder] if measured["rows"] else []
+        if table.dated_by:
+            names = files.list_names(warehouse.spark, path)
+            folders = [files.join(folder, name) for name in names if name.startswith(MONTH)]
+        listed += folders
+        return Written(warehouse.scan(table, folders), measured["rows"])
+
+
+def with_month(rows: DataFrame, facts: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Add the `MONTH` under which facts are filed. Lines look it up in the headers from `read`."""
+    if MONTH in rows.columns or not facts.dated_by:
+        return rows
+    if facts.dated_by not in rows.columns:
+        link = facts.header_link
+        headers = read(STORED_TABLES[link.parent])
+        rows = join_parent(rows, headers, link.name, **{facts.dated_by: facts.dated_by})
+    return rows.withColumn(MONTH, month_label(facts.dated_by))
 
 
 def read_stored(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -224,7 +321,3 @@ def read_stored(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     if files.exists(spark, files.join(folder, _COMMITS)):
         return Warehouse(spark, folder).read(table)
     return read_snapshot(spark, folder, table)
-
-
-def _block_of(folder: str) -> int:
-    return int(folder.rpartition(f"{_BLOCK}=")[2])

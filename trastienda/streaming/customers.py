@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trastienda.operators.lookups import broadcast_if_small
 from trastienda.plans.loading.customers import (
     CUSTOMER_DIMENSION,
     check_customers,
@@ -15,11 +16,12 @@ from trastienda.schemas.model import COUNT, ID, TEXT, Field, Table
 from trastienda.schemas.raw import CUSTOMER_SHEET
 from trastienda.schemas.stored import CUSTOMERS, LOCALITIES
 from trastienda.session import run_together
+from trastienda.sources.parquet_files import watch
 from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Transaction, Warehouse
 from trastienda.streaming.replay import DEFAULT_BATCHES, replay
-from trastienda.streaming.runner import start_stream, watch
+from trastienda.streaming.runner import start_stream
 
 EMAIL_OWNERS = Table("live_email_owners", Field("email", TEXT), Field("dni", TEXT))
 ACCEPTED_ROWS = Table("live_accepted_customers", Field("dni", TEXT), Field("accepted_rows", COUNT))
@@ -37,26 +39,37 @@ def start_customer_upsert(
     """Upsert sheet rows, which must arrive in `seq` order, by the rules of the batch load.
 
     Who owns which email is carried from batch to batch, so that the result doesn't depend on
-    where the batches are cut.
+    where the batches are cut. The first batch records the owners of the stored emails. After that,
+    a batch writes only its own claims and the customers that it changes.
     """
 
-    def apply_batch(staged: DataFrame, transaction: Transaction) -> None:
-        checked = check_customers(staged, warehouse.read(LOCALITIES))
-        held = warehouse.read(EMAIL_OWNERS if warehouse.has(EMAIL_OWNERS) else CUSTOMERS)
-        owners = transaction.replace(EMAIL_OWNERS, email_owners(held, checked))
-        screened = materialize(guard_emails(checked, owners.rows))
-        merged = CUSTOMER_DIMENSION.merge(screened, warehouse.read(CUSTOMERS), warehouse)
+    def apply_batch(sheet: DataFrame, transaction: Transaction) -> None:
+        checked = materialize(check_customers(clean_customers(sheet), warehouse.read(LOCALITIES)))
+        customers, recorded = warehouse.read(CUSTOMERS), warehouse.read(EMAIL_OWNERS)
+        known = _sharing(recorded, checked, "email")
+        held = known if warehouse.has(EMAIL_OWNERS) else customers
+        owners = materialize(email_owners(held, checked))
+        screened = materialize(guard_emails(checked, owners))
+        touched = _sharing(customers, screened.where("reason IS NULL"), "dni")
+        merged = CUSTOMER_DIMENSION.merge(screened, touched, warehouse)
         run_together(
             warehouse.spark,
-            lambda: transaction.replace(CUSTOMERS, merged.table),
+            lambda: transaction.patch(CUSTOMERS, merged.table),
+            lambda: transaction.append(EMAIL_OWNERS, owners.join(known, "email", "left_anti")),
             lambda: transaction.append(ACCEPTED_ROWS, merged.changes),
             lambda: transaction.append(REJECTED_CUSTOMERS, screened.where("reason IS NOT NULL")),
         )
 
-    stream = clean_customers(watch(warehouse.spark, inbox, CUSTOMER_SHEET))
+    stream = watch(warehouse.spark, inbox, CUSTOMER_SHEET)
     return start_stream("customer_upsert", stream, warehouse, apply_batch, every)
 
 
+def _sharing(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows with a key that the batch has."""
+    keys = broadcast_if_small(batch.select(key).distinct())
+    return materialize(stored.join(keys, key, "left_semi"))
+
+
 def stream_customer_upsert(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

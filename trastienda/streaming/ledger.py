@@ -1,7 +1,8 @@
 """Watching the stock ledger: shortages, and sales that don't get posted.
 
 These jobs keep their state in warehouse tables, not per key in Spark's state store. A batch is
-then ordinary DataFrame work, in which a hot key can be shared among tasks.
+then ordinary DataFrame work, in which a hot key can be shared among tasks. It only appends what
+it changes, and the parts are merged on reading.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,33 @@ from pyspark.sql.streaming import StreamingQuery
 from trastienda.functions.aggregates import or_zero, total
 from trastienda.functions.times import shift_time
 from trastienda.operators.frames import union_all
-from trastienda.operators.lookups import lookup
+from trastienda.operators.lookups import broadcast_if_small, lookup
 from trastienda.operators.ordered import accumulate, running_sum
+from trastienda.operators.ranges import covering_ranges
 from trastienda.plans.stock.movements import signed_movements
 from trastienda.schemas.codes import SALE
-from trastienda.schemas.model import COUNT, ID, INT, LEDGER_AMOUNT, TIME, TOTAL, Field, Table
+from trastienda.schemas.model import COUNT, FLAG, ID, INT, LEDGER_AMOUNT, TIME, TOTAL, Field, Table
 from trastienda.schemas.stored import SALE_HEADERS, STOCK_MOVEMENTS, VARIANTS
 from trastienda.session import run_together
+from trastienda.sources.parquet_files import watch
+from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Transaction, Warehouse
 from trastienda.streaming.replay import DEFAULT_BATCHES, replay
-from trastienda.streaming.runner import start_stream, watch
+from trastienda.streaming.runner import start_stream
 
-LIVE_STOCK = Table("live_stock", Field("variant_id", ID), Field("stock", TOTAL))
+
+def merge_stock(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("variant_id").agg(total("stock").alias("stock"))
+
+
+def still_waiting(entries: DataFrame) -> DataFrame:
+    """The postings that were entered as waiting, and not again as settled."""
+    settled = F.bool_or("is_settled").alias("is_settled")
+    return entries.groupBy(entries.drop("is_settled").columns).agg(settled).where("NOT is_settled")
+
+
+LIVE_STOCK = Table("live_stock", Field("variant_id", ID), Field("stock", TOTAL), merge=merge_stock)
 LOW_STOCK_ALERTS = Table(
     "low_stock_alerts", Field("movement_id", ID), *LIVE_STOCK.fields, Field("min_stock", INT)
 )
@@ -36,7 +51,12 @@ MATCHED_POSTINGS = Table(
     Field("quantity", LEDGER_AMOUNT),
     Field("posted_at", TIME),
 )
-WAITING_POSTINGS = Table("live_waiting_postings", *MATCHED_POSTINGS.fields)
+WAITING_POSTINGS = Table(
+    "live_waiting_postings",
+    *MATCHED_POSTINGS.fields,
+    Field("is_settled", FLAG),
+    merge=still_waiting,
+)
 
 POSTING_DEADLINE_DAYS = 1
 
@@ -62,18 +82,11 @@ def start_low_stock_alerts(
     """Raise an alert whenever a posting, arriving in id order, takes stock below its minimum."""
 
     def apply_batch(movements: DataFrame, transaction: Transaction) -> None:
-        opening = warehouse.read(LIVE_STOCK)
-        closing = (
-            opening.unionByName(movements.selectExpr("variant_id", "signed_quantity AS stock"))
-            .groupBy("variant_id")
-            .agg(total("stock").alias("stock"))
-        )
-        variants = warehouse.read(VARIANTS)
-        run_together(
-            warehouse.spark,
-            lambda: transaction.append(LOW_STOCK_ALERTS, find_alerts(movements, opening, variants)),
-            lambda: transaction.replace(LIVE_STOCK, closing),
-        )
+        changes = merge_stock(movements.selectExpr("variant_id", "signed_quantity AS stock"))
+        moved = broadcast_if_small(transaction.append(LIVE_STOCK, changes).rows.select("variant_id"))
+        opening = merge_stock(warehouse.read_parts(LIVE_STOCK).join(moved, "variant_id", "left_semi"))
+        variants = warehouse.read(VARIANTS).join(moved.toDF("id"), "id", "left_semi")
+        transaction.append(LOW_STOCK_ALERTS, find_alerts(movements, opening, variants))
 
     movements = signed_movements(watch(warehouse.spark, inbox, STOCK_MOVEMENTS))
     stream = movements.select("movement_id", "variant_id", "signed_quantity")
@@ -90,19 +103,24 @@ def start_posting_match(
 
     def apply_batch(batch: DataFrame, transaction: Transaction) -> None:
         new_sales = batch.where("movement_id IS NULL").select(*SEEN_SALES.columns)
-        new_postings = batch.where("movement_id IS NOT NULL").select(*WAITING_POSTINGS.columns)
-        # Only a new posting can need an old sale. Its range lets Parquet skip the other ones.
-        low, high = new_postings.agg(F.min("sale_id"), F.max("sale_id")).first()
-        old_sales = warehouse.read(SEEN_SALES).where(F.col("sale_id").between(low, high))
-        postings = warehouse.read(WAITING_POSTINGS).unionByName(new_postings)
-        paired = lookup(postings, old_sales.unionByName(new_sales), "sale_id")
-        sold_at = F.col("sold_at")
+        new_postings = batch.where("movement_id IS NOT NULL").select(*MATCHED_POSTINGS.columns)
+        # Only a new posting can need an old sale, and only a new sale an old posting.
+        near_postings, near_sales = run_together(
+            warehouse.spark,
+            lambda: covering_ranges(new_postings, "sale_id")("sale_id"),
+            lambda: covering_ranges(new_sales, "sale_id")("sale_id"),
+        )
+        sales = warehouse.read(SEEN_SALES).where(near_postings).unionByName(new_sales)
+        waiting = still_waiting(warehouse.read_parts(WAITING_POSTINGS).where(near_sales))
+        paired = materialize(lookup(union_all([waiting, new_postings]), sales, "sale_id"))
+        sold_at, was_waiting = F.col("sold_at"), F.isnotnull("is_settled")
         in_time = F.col("posted_at").between(sold_at, shift_time(sold_at, POSTING_DEADLINE_DAYS))
+        entries = paired.where(was_waiting == sold_at.isNotNull()).withColumn("is_settled", was_waiting)
         run_together(
             warehouse.spark,
             lambda: transaction.append(SEEN_SALES, new_sales),
             lambda: transaction.append(MATCHED_POSTINGS, paired.where(in_time)),
-            lambda: transaction.replace(WAITING_POSTINGS, paired.where(sold_at.isNull())),
+            lambda: transaction.append(WAITING_POSTINGS, entries),
         )
 
     sales = watch(warehouse.spark, sales_inbox, SALE_HEADERS).selectExpr(

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trastienda.schemas.model import Table
 from trastienda.schemas.raw import PURCHASE_EXPORT
+from trastienda.sources.parquet_files import watch
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Transaction, Warehouse
 from trastienda.streaming.replay import DEFAULT_BATCHES, replay
-from trastienda.streaming.runner import start_stream, watch
+from trastienda.streaming.runner import start_stream
 
 DISTINCT_PURCHASE_LINES = Table("live_purchase_lines", *PURCHASE_EXPORT.without("seq").fields)
 

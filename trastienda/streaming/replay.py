@@ -34,10 +34,7 @@ def replay(
     """
     spark, root = tables.spark, tables.trial_warehouse().root
     inboxes = [scratch_path(spark, "inbox") for _ in sources]
-    parts = [
-        split_in_order(tables.read(source).select(*source.columns), source.key, batches)
-        for source in sources
-    ]
+    parts = [split_in_order(tables.read(source), source.key, batches) for source in sources]
     for delivery in zip(*parts):
         for rows, inbox in zip(delivery, inboxes):
             rows.write.mode("append").parquet(inbox)

@@ -2,18 +2,28 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trastienda.schemas.model import Table
+from trastienda.session import set_defaults
 from trastienda.sources import files
+from trastienda.sources.cells import number_by_file
 from trastienda.sources.scratch import scratch_path, scratch_scope
 from trastienda.sources.warehouse import Transaction, Warehouse
 
+# Lateness has no bound, so stream state never expires and shouldn't live on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def watch(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
-    """The Parquet files that arrive in a folder. A batch takes all that are new."""
-    return spark.readStream.schema(table.schema).parquet(inbox)
+
+def rows_taken(warehouse: Warehouse, name: str) -> int:
+    """How many rows all committed batches of a stream have brought."""
+    return warehouse.notes.get(f"stream/{name}/rows", 0)
 
 
 def start_stream(
@@ -42,10 +52,14 @@ def start_stream(
             batch.write.parquet(path)
             warehouse.catch_up()
             if batch_id > warehouse.notes.get(record, -1):
+                rows = spark.read.schema(batch.schema).parquet(path)
+                before = rows_taken(warehouse, name)
                 with warehouse.transaction() as transaction:
-                    apply_batch(spark.read.schema(batch.schema).parquet(path), transaction)
+                    apply_batch(_with_seq(rows, before), transaction)
                     transaction.note(record, batch_id)
+                    transaction.note(f"{record}/rows", before + rows.count())
 
+    set_defaults(spark, _STATE_SETTINGS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit_batch)
@@ -54,3 +68,11 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def _with_seq(rows: DataFrame, after: int) -> DataFrame:
+    """Number the rows of files without `seq` in file order, on from the rows of earlier batches."""
+    if "_file" not in rows.columns or (unnumbered := rows.where("_file IS NOT NULL")).isEmpty():
+        return rows
+    numbered = number_by_file(unnumbered, "seq").withColumn("seq", F.col("seq") + after)
+    return rows.where("_file IS NULL").unionByName(numbered, allowMissingColumns=True)

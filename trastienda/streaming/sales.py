@@ -1,6 +1,6 @@
 """Ticket headers and hourly figures, kept current from the till stream."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,18 +11,41 @@ from trastienda.schemas.model import COUNT, ID, TEXT, TIME, TOTAL, Field, Table
 from trastienda.schemas.raw import TILL_EXPORT
 from trastienda.schemas.staged import STAGED_SALE_LINES, STAGED_TICKETS
 from trastienda.session import run_together
+from trastienda.sources.parquet_files import watch
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Transaction, Warehouse
 from trastienda.streaming.replay import DEFAULT_BATCHES, replay
-from trastienda.streaming.runner import start_stream, watch
+from trastienda.streaming.runner import start_stream
 
 # Beside each header value stands the `seq` of the line that gave it, so that an earlier line
 # which arrives later can still overrule it.
+_ORIGINS = {name: f"{name}_seq" for name in HEADER_FIELDS}
+
+
+def merge_tickets(partial: DataFrame) -> DataFrame:
+    """Combine the headers that parts of a ticket's lines gave."""
+    return partial.groupBy("ticket_nro").agg(
+        *(F.min_by(name, origin).alias(name) for name, origin in _ORIGINS.items()),
+        total("total").alias("total"),
+        F.sum("line_count").alias("line_count"),
+        *(F.min(origin).alias(origin) for origin in _ORIGINS.values()),
+    )
+
+
+def merge_hours(partial: DataFrame) -> DataFrame:
+    return partial.groupBy("hour_start", "branch", "channel").agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("units").alias("units"),
+        total("revenue").alias("revenue"),
+    )
+
+
 LIVE_TICKETS = Table(
     "live_sale_headers",
     *STAGED_TICKETS.fields,
     Field("line_count", COUNT),
-    *(Field(f"{name}_seq", ID) for name in HEADER_FIELDS),
+    *(Field(origin, ID) for origin in _ORIGINS.values()),
+    merge=merge_tickets,
 )
 LIVE_SALE_LINES = Table("live_sale_lines", *STAGED_SALE_LINES.fields)
 REJECTED_SALE_LINES = Table("live_rejected_sale_lines", *TILL_EXPORT.fields, Field("reason", TEXT))
@@ -35,53 +58,25 @@ HOURLY_REVENUE = Table(
     Field("line_count", COUNT),
     Field("units", COUNT),
     Field("revenue", TOTAL),
+    merge=merge_hours,
 )
 
-_HOURLY_KEYS = ("hour_start", "branch", "channel")
-_TICKET_RUN_BITS = 20
-_TICKET_BLOCKS = 4096
-
-
-def _ticket_block() -> Column:
-    """Neighbouring numbers share a block, so a batch rewrites only a few of them."""
-    return F.pmod(F.shiftright("ticket_nro", _TICKET_RUN_BITS), F.lit(_TICKET_BLOCKS))
-
-
-def _blocks_of(rows: DataFrame, block: Column) -> set[int]:
-    return set(rows.agg(F.collect_set(block)).first()[0])
-
-
-def merge_tickets(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fold valid lines into live headers. A line is simply a header of one line."""
-    origins = {f"{name}_seq": F.when(F.isnotnull(name), F.col("seq")) for name in HEADER_FIELDS}
-    singles = lines.withColumns({**origins, "total": F.col("subtotal"), "line_count": F.lit(1)})
-    return (
-        headers.unionByName(singles.select(*LIVE_TICKETS.columns))
-        .groupBy("ticket_nro")
-        .agg(
-            *(F.min_by(name, f"{name}_seq").alias(name) for name in HEADER_FIELDS),
-            *(F.min(origin).alias(origin) for origin in origins),
-            total("total").alias("total"),
-            F.sum("line_count").alias("line_count"),
-        )
-    )
-
 
 def start_sales_ingest(
     inbox: str, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Clean till lines as they arrive, and keep headers right when a ticket's lines come apart."""
-
-    def apply_batch(screened: DataFrame, transaction: Transaction) -> None:
-        lines, block = valid_sale_lines(screened), _ticket_block()
+    """Clean till lines as they arrive, and keep headers right when a ticket's lines come apart.
 
-        def merge_headers() -> None:
-            touched = warehouse.read_own(LIVE_TICKETS, _blocks_of(lines, block))
-            transaction.replace_blocks(LIVE_TICKETS, merge_tickets(touched, lines), block)
+    A batch appends the headers of its own lines, and never reads or rewrites earlier ones.
+    """
 
+    def apply_batch(screened: DataFrame, transaction: Transaction) -> None:
+        lines = valid_sale_lines(screened)
+        origins = {at: F.when(F.isnotnull(name), F.col("seq")) for name, at in _ORIGINS.items()}
+        singles = lines.withColumns({**origins, "total": F.col("subtotal"), "line_count": F.lit(1)})
         run_together(
             warehouse.spark,
-            merge_headers,
+            lambda: transaction.append(LIVE_TICKETS, merge_tickets(singles)),
             lambda: transaction.append(LIVE_SALE_LINES, lines),
             lambda: transaction.append(REJECTED_SALE_LINES, screened.where("reason IS NOT NULL")),
         )
@@ -93,26 +88,21 @@ def start_sales_ingest(
 def start_hourly_revenue(
     inbox: str, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep sales per hour, branch and channel current. The state is one row for each of those."""
-
-    def apply_batch(changed: DataFrame, transaction: Transaction) -> None:
-        block = F.year("hour_start")
-        written = warehouse.read_own(HOURLY_REVENUE, _blocks_of(changed, block))
-        same = [written[key].eqNullSafe(changed[key]) for key in _HOURLY_KEYS]
-        current = written.join(changed, same, "left_anti").unionByName(changed)
-        transaction.replace_blocks(HOURLY_REVENUE, current, block)
-
-    figures = (
-        valid_sale_lines(screen_sales(watch(warehouse.spark, inbox, TILL_EXPORT)))
-        .withColumn("hour_start", hour_start("sold_at"))
-        .groupBy(*_HOURLY_KEYS)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("quantity").alias("units"),
-            total("subtotal").alias("revenue"),
+    """Keep sales per hour, branch and channel current. A batch appends its own sums."""
+
+    def apply_batch(screened: DataFrame, transaction: Transaction) -> None:
+        singles = valid_sale_lines(screened).select(
+            hour_start("sold_at").alias("hour_start"),
+            "branch",
+            "channel",
+            F.lit(1).alias("line_count"),
+            F.col("quantity").alias("units"),
+            F.col("subtotal").alias("revenue"),
         )
-    )
-    return start_stream("hourly_revenue", figures, warehouse, apply_batch, every, "update")
+        transaction.append(HOURLY_REVENUE, merge_hours(singles))
+
+    stream = screen_sales(watch(warehouse.spark, inbox, TILL_EXPORT))
+    return start_stream("hourly_revenue", stream, warehouse, apply_batch, every)
 
 
 def stream_sales_ingest(

@@ -2,28 +2,22 @@
 
 from trastienda.streaming import customers, ledger, purchases, sales
 
-# These gain a folder with every batch, and are worth compacting now and then.
-APPENDED_TABLES = {
+# Each gains a folder with every batch, and is worth compacting now and then.
+STREAM_TABLES = {
     table.name: table
     for table in (
+        sales.LIVE_TICKETS,
         sales.LIVE_SALE_LINES,
         sales.REJECTED_SALE_LINES,
+        sales.HOURLY_REVENUE,
+        customers.EMAIL_OWNERS,
         customers.ACCEPTED_ROWS,
         customers.REJECTED_CUSTOMERS,
         purchases.DISTINCT_PURCHASE_LINES,
+        ledger.LIVE_STOCK,
         ledger.LOW_STOCK_ALERTS,
         ledger.SEEN_SALES,
         ledger.MATCHED_POSTINGS,
-    )
-}
-
-MERGED_TABLES = {
-    table.name: table
-    for table in (
-        sales.LIVE_TICKETS,
-        sales.HOURLY_REVENUE,
-        customers.EMAIL_OWNERS,
-        ledger.LIVE_STOCK,
         ledger.WAITING_POSTINGS,
     )
 }
