@@ -1,5 +1,6 @@
 """The models, on held-out sales and planted cases. All people are made up for the tests."""
 
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -7,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from tests.support.comparing import open_duckdb, rows_of, run_sql
+from tests.support.comparing import open_duckdb, rows_of, run_sql, sql_rows
+from tests.support.shop import LIST_ENTRIES
 from trastienda.plans.models.anomalies import flag_unusual_tickets
 from trastienda.plans.models.demand import forecast_category_demand
 from trastienda.plans.models.recommendations import recommend_products
@@ -74,6 +76,15 @@ def test_the_forecast_beats_the_plain_mean(spark, request, folder, allowed):
     assert len(result) == 8 * past.category.nunique()
     assert errors[0] <= allowed * errors[1]
 
+    later = f"FROM ({SALES} AND sold_at >= '2024-11-04' AND sold_at < '2024-12-30')"
+    sold = sql_rows(data_dir, f"SELECT category, date_trunc('week', sold_at)::DATE, units {later}")
+    actual = Counter()
+    for category, week, units in sold:
+        actual[category, week] += units
+    assert [actual[key] for key in zip(result.category_id, result.week_start)] == list(
+        result.actual_units
+    )
+
 
 def test_a_young_category_is_forecast_by_its_recent_mean(spark, shop):
     headers = [{"fecha_hora": "2024-10-21"}, {"fecha_hora": "2024-11-03 23:59:59"}]
@@ -94,6 +105,7 @@ def test_segments_are_tight_and_can_be_reused(spark, request, tmp_path, folder):
 
     again = SegmentModel.load(spark, saved).assign(result.drop("segment"))
     assert rows_of(again, *result.columns) == rows_of(result)
+    assert rows_of(segment_customers(spark, request.getfixturevalue(folder))) == rows_of(result)
 
 
 @pytest.mark.parametrize("cents", [[0, 0], [0, 1, 1], [0, 1, 2, 3]])
@@ -164,12 +176,16 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, shop):
         "price": {"precio_unitario_cobrado": 1000},
         "quantity": {"cantidad": 80},
         "hour": {"fecha_hora": "2025-03-01 03:00:00"},
-        "seller": {"empleado_id": 77},
+        "seller": {"sucursal": "Sur"},
     }
     ordinary = [{}, {"precio_unitario_cobrado": 9, "cantidad": 2}, {"sku_variante": "new"}]
+    ordinary.append({"empleado_id": 77, "sucursal": "Sur"})
     tickets = [{"ticket_nro": at, **row} for at, row in enumerate([*oddities.values(), *ordinary])]
     history = [{"precio_unitario_cobrado": 9 + at % 3, "cantidad": 1 + at % 2} for at in range(99)]
-    data = shop(ventas_raw=tickets, ventas_cabecera=[{}] * 99, ventas_detalle=history)
+    lists = [*LIST_ENTRIES, {"tabla": "sucursales", "id": 2, "nombre": "Sur"}]
+    data = shop(
+        ventas_raw=tickets, ventas_cabecera=[{}] * 99, ventas_detalle=history, catalogos=lists
+    )
     result = rows_of(flag_unusual_tickets(spark, data), "ticket_nro", "flagged", "reasons")
     expected = [(True, [reason]) for reason in oddities] + [(False, [])] * len(ordinary)
     assert [row[1:] for row in result] == expected

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.text import normalize_sku
-from trastienda.operators.lookups import join_parent, lookup
+from trastienda.operators.lookups import join_parent, lookup, resolve_key
 from trastienda.plans.staging.sales import first_header_values, screen_sales, valid_sale_lines
 from trastienda.schemas.raw import TILL_EXPORT
-from trastienda.schemas.stored import SALE_HEADERS, SALE_LINES, VARIANTS
+from trastienda.schemas.stored import BRANCHES, SALE_HEADERS, SALE_LINES, VARIANTS
 from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 
@@ -21,8 +21,10 @@ SIGNALS = ("price", "quantity", "hour", "seller")
 
 # A log price or log quantity scores 1 this many standard deviations from the usual one.
 _DEVIATIONS = 6
-# An hour or seller scores 1 when it is this many times rarer than the channel's average one.
+# An hour scores 1 when it is this many times rarer than the channel's average one.
 _RARITY = 50
+# A seller scores 1 at a branch where they have sold this many times less than at their usual one.
+_STRAYING = 5
 # Keeps a history without any variation from making every small change look extreme.
 _MIN_DEVIATION = 0.05
 
@@ -69,26 +71,42 @@ def _with_rarity(tickets: DataFrame, history: DataFrame, column: str, name: str)
     return compared.withColumn(name, F.log(float(_RARITY), rarity)).drop("_seen", "_average")
 
 
-def score_tickets(lines: DataFrame, past_headers: DataFrame, past_lines: DataFrame) -> DataFrame:
+def _with_seller_score(tickets: DataFrame, history: DataFrame) -> DataFrame:
+    """Add how much less a ticket's seller has sold at its branch than at their usual one."""
+    here = history.groupBy("employee_id", "branch_id").agg(F.count("*").alias("_here"))
+    usual = here.groupBy("employee_id").agg(F.max("_here").alias("_usual"))
+    compared = lookup(lookup(tickets, here, ["employee_id", "branch_id"]), usual, "employee_id")
+    straying = (F.col("_usual") + 1) / (F.coalesce("_here", F.lit(0)) + 1)
+    score = F.when(F.isnotnull("branch_id"), F.log(float(_STRAYING), straying))
+    return compared.withColumn("seller", score).drop("_here", "_usual")
+
+
+def score_tickets(
+    lines: DataFrame, past_headers: DataFrame, past_lines: DataFrame, branches: DataFrame
+) -> DataFrame:
     """Score the tickets of valid till lines. `past_lines` carry their variant's `sku`.
 
-    A signal without history to compare with, such as the price of a new SKU, scores 0.
+    A signal without history to compare with, such as a new SKU's price or a new hire, scores 0.
     """
     tickets = (
         _line_scores(lines, past_lines)
         .groupBy("ticket_nro")
         .agg(
-            *first_header_values("sold_at", "channel", "employee_id"),
+            *first_header_values("sold_at", "channel", "branch", "employee_id"),
             F.max("price").alias("price"),
             F.max("quantity").alias("quantity"),
         )
         .withColumn("hour_of_day", F.hour("sold_at"))
     )
     past = past_headers.selectExpr(
-        "canal_venta AS channel", "hour(fecha_hora) AS hour_of_day", "empleado_id AS employee_id"
+        "canal_venta AS channel",
+        "hour(fecha_hora) AS hour_of_day",
+        "empleado_id AS employee_id",
+        "sucursal_id AS branch_id",
     )
     tickets = _with_rarity(tickets, past, "hour_of_day", "hour")
-    tickets = _with_rarity(tickets, past, "employee_id", "seller")
+    tickets = resolve_key(tickets, branches, {"branch": "nombre"}, "branch_id")
+    tickets = _with_seller_score(tickets, past)
 
     scores = {name: F.round(F.greatest(name, F.lit(0.0)), 4) for name in SIGNALS}
     score = F.greatest(*scores.values())
@@ -114,4 +132,4 @@ def flag_unusual_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     past_lines = join_parent(
         tables.read(SALE_LINES), tables.read(VARIANTS), "variante_id", "inner", sku="sku"
     )
-    return score_tickets(lines, tables.read(SALE_HEADERS), past_lines)
+    return score_tickets(lines, tables.read(SALE_HEADERS), past_lines, tables.read(BRANCHES))
