@@ -11,12 +11,13 @@ from trastienda.functions.aggregates import total
 from trastienda.functions.money import ratio
 from trastienda.functions.times import chronological
 from trastienda.operators.asof import as_of_join
-from trastienda.operators.ordered import OrderedGroups, Span, accumulate, running_max, running_sum
+from trastienda.operators.ordered import Span, accumulate, row_number, running_sum
 from trastienda.plans.stock.balances import SHELF
 from trastienda.plans.stock.movements import signed_movements
 from trastienda.schemas.codes import PURCHASE
 from trastienda.schemas.model import LEDGER_AMOUNT, UNROUNDED_TOTAL
 from trastienda.schemas.stored import STOCK_MOVEMENTS
+from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 
 
@@ -81,29 +82,32 @@ def average_costs(movements: DataFrame) -> DataFrame:
 
     A purchase keeps the share `stock / (stock + quantity)` of the old average, or none of it if
     there was no stock or no cost yet. The final average is thus a sum over purchases, each
-    weighted by its own share and by the shares that all later ones keep.
+    weighted by its own share and by the shares that all later ones keep. Only the stock before
+    each purchase needs the whole ledger.
     """
-    ordered = OrderedGroups(movements, ["variant_id"], chronological("moved_at", "movement_id"))
+    order = chronological("moved_at", "movement_id")
     quantity, before = F.col("quantity"), F.col("stock_before")
+    history = accumulate(
+        movements, ["variant_id"], order, stock_before=running_sum("signed_quantity", Span.BEFORE)
+    )
     is_costed = (F.col("kind") == PURCHASE) & (quantity > 0) & F.isnotnull("unit_cost")
-    history = ordered.accumulate(
-        movements,
-        stock_before=running_sum("signed_quantity", Span.BEFORE),
-        had_cost=running_max(is_costed, Span.BEFORE),
+    wanted = ("variant_id", "moved_at", "movement_id", "quantity", "unit_cost", "stock_before")
+    log_kept = F.when(before > 0, -F.log1p(ratio(quantity, before))).otherwise(float("-inf"))
+    purchases = accumulate(
+        materialize(history.where(is_costed).select(*wanted)),
+        ["variant_id"],
+        order,
+        number=row_number(),
+        log_kept_later=running_sum(log_kept, Span.AFTER),
     )
-    blends = F.col("had_cost") & (before > 0)
+    blends = (F.col("number") > 1) & (before > 0)
     own_share = F.when(blends, ratio(quantity, before + quantity)).otherwise(1.0)
-    log_kept = F.when(blends, -F.log1p(ratio(quantity, before))).otherwise(float("-inf"))
-    weighted = ordered.accumulate(
-        history, log_kept_later=running_sum(F.when(is_costed, log_kept), Span.AFTER)
-    )
     weight = own_share * F.exp(F.coalesce("log_kept_later", F.lit(0.0)))
+    average = F.sum(weight * F.col("unit_cost")).alias("average_cost")
     return (
-        weighted.groupBy("variant_id")
-        .agg(
-            total("signed_quantity").alias("stock"),
-            F.sum(F.when(is_costed, weight * F.col("unit_cost"))).alias("average_cost"),
-        )
+        movements.groupBy("variant_id")
+        .agg(total("signed_quantity").alias("stock"))
+        .join(purchases.groupBy("variant_id").agg(average), "variant_id", "left")
         .withColumn("stock_value", F.col("stock") * F.col("average_cost"))
     )
 
