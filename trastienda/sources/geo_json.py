@@ -1,10 +1,13 @@
 """Place names in the saved JSON responses of a geography service."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.functions.rules import first_unmet
 from trastienda.schemas.stored import LOCALITIES, PROVINCES
+from trastienda.session import set_defaults
 
 # A response's `recurso` names both the array in its body and the table that it feeds.
 _RESOURCES = (PROVINCES, LOCALITIES)
@@ -13,8 +16,15 @@ _RESOURCES = (PROVINCES, LOCALITIES)
 def with_place_names(responses: DataFrame) -> DataFrame:
     """Add `names`, the usable names in each response, and a `reason` if the response is unusable.
 
-    A name is usable if it is a JSON text that is not empty and fits the warehouse.
+    A name is usable if it is a JSON text that is not empty and fits the warehouse. Of a key that
+    an object repeats, the last value counts.
     """
+    set_defaults(responses.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    # Given the bare body, the parser would ignore junk after its end. So the body is enclosed in an
+    # array, before a marker that it can't supply itself.
+    marker = uuid4().hex
+    enclosed = F.try_parse_json(F.concat(F.lit("["), "cuerpo", F.lit(f',"{marker}"]')))
+    is_whole = F.get("_enclosed", 1).cast("string") == marker
     resource, document = F.col("recurso"), F.col("_document")
     arrays = [
         F.when(resource == table.name, _names(document, table.name, table["nombre"].max_length))
@@ -28,19 +38,14 @@ def with_place_names(responses: DataFrame) -> DataFrame:
         }
     )
     return (
-        responses.withColumn("_enclosed", _parse_enclosed("cuerpo"))
-        .withColumn("_document", F.when(F.size("_enclosed") == 2, F.get("_enclosed", 0)))
+        responses.withColumn("_enclosed", enclosed.cast("array<variant>"))
+        .withColumn("_document", F.when(is_whole, F.get("_enclosed", 0)))
         .withColumn("names", F.coalesce(*arrays))
         .withColumn("reason", reason)
         .drop("_enclosed", "_document")
     )
 
 
-def _parse_enclosed(body: str) -> Column:
-    """Parse `[<body>,0]`. Given the bare body, the parser would ignore junk after its end."""
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))).cast("array<variant>")
-
-
 def _names(document: Column, array: str, max_length: int) -> Column:
     entries = F.try_variant_get(document, f"$.{array}", "array<variant>")
     values = F.transform(entries, lambda entry: F.try_variant_get(entry, "$.nombre", "variant"))
