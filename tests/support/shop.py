@@ -82,6 +82,19 @@ SOUND_ROWS = {
         "cantidad": 1,
         "fecha_hora": "2024-03-01 10:00:00",
     },
+    stored.BOOKED_ORDERS: {
+        "orden_compra_nro": 70,
+        "proveedor_id": 1,
+        "fecha_pedido": "2025-02-01",
+        "estado_pedido": "Pendiente",
+        "total_compra": 20,
+    },
+    stored.BOOKED_LINES: {
+        "compra_id": 1,
+        "variante_id": 1,
+        "cantidad": 5,
+        "costo_unitario_pactado": 4,
+    },
     stored.STACKED_LISTS: {"id": 1},
 }
 
@@ -112,12 +125,12 @@ def arrow_table(table: Table, rows: Sequence[Mapping]) -> pa.Table:
 
 
 def write_tables(folder: Path, rows: Mapping[str, Sequence[Mapping]]) -> str:
-    """Write every table: with the rows given under its name, or else with the shop's own."""
+    """Write each table with the rows given under its name, else the shop's own. None omits it."""
     folder.mkdir(exist_ok=True)
     for table in SOUND_ROWS:
         own = LIST_ENTRIES if table is stored.STACKED_LISTS else [{}]
-        contents = arrow_table(table, rows.get(table.name, own))
-        pq.write_table(contents, folder / f"{table.name}.parquet")
+        if (given := rows.get(table.name, own)) is not None:
+            pq.write_table(arrow_table(table, given), folder / f"{table.name}.parquet")
     return str(folder)
 
 

@@ -3,6 +3,7 @@
 import gzip
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +16,9 @@ from tests.support.workbooks import Shared, write_workbook
 from trastienda.errors import InputError
 from trastienda.plans.staging.ingest import ingest_till_exports
 from trastienda.plans.staging.sales import stage_sales
+from trastienda.queries import QUERIES
 from trastienda.schemas.model import ID, TEXT, Field, Table
-from trastienda.schemas.raw import CUSTOMER_SHEET, PRODUCT_MASTER, TILL_EXPORT
+from trastienda.schemas.raw import CUSTOMER_SHEET, PRODUCT_MASTER, PURCHASE_EXPORT, TILL_EXPORT
 from trastienda.schemas.staged import STAGED_SALE_LINES, STAGED_TICKETS
 from trastienda.sources.csv_files import read_csv, write_csv
 from trastienda.sources.jdbc import Database, append_jdbc, scan_jdbc
@@ -112,6 +114,23 @@ def test_queries_refuse_a_partly_unreadable_input(spark, tmp_path):
         Tables(spark, str(tmp_path)).read(CUSTOMER_SHEET)
 
 
+def test_the_checks_report_unreadable_rows(spark, shop):
+    data = Path(shop(compras_raw=None))
+    header = ",".join(PURCHASE_EXPORT.without("seq").columns)
+    lines = [f"1,1,2025-01-01,Recibido,A,{quantity},4" for quantity in ("1", "dos", "0")]
+    (data / "compras_raw.csv").write_text("\n".join([header, *lines]))
+
+    def found(name: str, *columns: str) -> list[tuple]:
+        return rows_of(QUERIES[name](spark, str(data)).where("table_name = 'compras_raw'"), *columns)
+
+    unreadable = ("unreadable:cantidad", 2)
+    assert found("rejected_lines", "reason", "seq") == [("quantity", 3), unreadable]
+    assert found("stage_counts", "rows_in", "rule_failures", "lines_out") == [(3, 2, 1)]
+    assert found("check_value_rules", "column_name", "row_key") == [("cantidad", 3), unreadable]
+    assert found("check_required_values", "column_name", "row_key") == [unreadable]
+    assert found("check_column_limits", "column_name", "seq") == [unreadable]
+
+
 def test_parquet_without_seq_is_numbered_in_file_order(spark, tmp_path):
     path = str(tmp_path / "notes")
     notes = spark.range(1, 31, numPartitions=3).selectExpr("int(id) AS N", "'a' AS text")

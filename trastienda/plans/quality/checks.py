@@ -1,4 +1,8 @@
-"""The declared constraints, checked on whole tables. An empty result means all is well."""
+"""The declared constraints, checked on whole tables. An empty result means all is well.
+
+A raw row with a cell that can't be read is a finding of every check that reads its input. Its
+`column_name` says what is wrong, such as `unreadable:cantidad`.
+"""
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -31,6 +35,8 @@ from trastienda.schemas.stored import (
 )
 from trastienda.sources.tables import Tables
 
+_UNREADABLE = ("reason AS column_name", "seq")
+
 
 def _list_faults_stacked(check: Callable[[Table], Faults]) -> dict[str, Column]:
     """The faults of all hand-kept lists, as conditions on the table that stacks them."""
@@ -44,13 +50,14 @@ def _list_faults_stacked(check: Callable[[Table], Faults]) -> dict[str, Column]:
 def _find_faults(
     tables: Tables, checked: Sequence[Table], check: Callable[[Table], Faults], in_lists: Faults
 ) -> DataFrame:
-    found = [
-        list_faults(tables.read(table), faults).selectExpr(
+    def findings(table: Table, faults: Faults) -> DataFrame:
+        source = tables.inspect(table)
+        faulty = source.with_unreadable(list_faults(source.rows, faults), *_UNREADABLE)
+        return faulty.selectExpr(
             f"'{table.name}' AS table_name", "column_name", f"{table.key} AS row_key"
         )
-        for table in checked
-        if (faults := check(table))
-    ]
+
+    found = [findings(table, faults) for table in checked if (faults := check(table))]
     listed = list_faults(tables.read(STACKED_LISTS), in_lists)
     return union_all(
         [*found, listed.selectExpr("tabla AS table_name", "column_name", "id AS row_key")]
@@ -83,10 +90,15 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored national ids and SKUs are left out: upserting by them keeps them unique.
     """
     tables = Tables(spark, data_dir)
+
+    def findings(table: Table, unique: Sequence[str]) -> DataFrame:
+        source = tables.inspect(table)
+        repeated = repeated_values(source.rows, table.key, unique)
+        found = source.with_unreadable(repeated, "reason AS column_name", "seq AS first_row_key")
+        return found.selectExpr(f"'{table.name}' AS table_name", "*")
+
     return union_all(
-        repeated_values(tables.read(table), table.key, unique).selectExpr(
-            f"'{table.name}' AS table_name", "*"
-        )
+        findings(table, unique)
         for table in (*SHEETS, CUSTOMERS.without("dni"), PRODUCTS, SALE_HEADERS, *LISTS)
         if (unique := [field.name for field in table.without("id").fields if field.unique])
     )
@@ -132,7 +144,12 @@ def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per cell, with the length in code points or the rounded amount.
     """
     tables = Tables(spark, data_dir)
-    return union_all(oversized_values(tables.read(table), table) for table in SHEETS)
+
+    def findings(table: Table) -> DataFrame:
+        source, name = tables.inspect(table), f"'{table.name}' AS table_name"
+        return source.with_unreadable(oversized_values(source.rows, table), name, *_UNREADABLE)
+
+    return union_all(map(findings, SHEETS))
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the transforms lose or overrule, so that nothing disappears unexplained."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from trastienda.plans.staging.products import group_products
 from trastienda.plans.staging.purchases import screen_purchases
 from trastienda.plans.staging.sales import HEADER_FIELDS, screen_sales, valid_sale_lines
 from trastienda.plans.staging.variants import screen_variants
+from trastienda.schemas.model import Table
 from trastienda.schemas.raw import PRODUCT_MASTER, PURCHASE_EXPORT, TILL_EXPORT
 from trastienda.schemas.stored import CATEGORIES, COLORS, SIZES
 from trastienda.session import run_together
@@ -27,17 +29,19 @@ def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     staging = Staging(spark, output_dir) if output_dir else tables.trial_staging()
+    colors, sizes = tables.read(COLORS), tables.read(SIZES)
     screened = {
-        TILL_EXPORT: screen_sales(tables.read(TILL_EXPORT)),
-        PURCHASE_EXPORT: screen_purchases(tables.read(PURCHASE_EXPORT)),
-        PRODUCT_MASTER: screen_variants(
-            tables.read(PRODUCT_MASTER), tables.read(COLORS), tables.read(SIZES)
-        ),
+        TILL_EXPORT: screen_sales,
+        PURCHASE_EXPORT: screen_purchases,
+        PRODUCT_MASTER: lambda master: screen_variants(master, colors, sizes),
     }
-    writes = [
-        partial(staging.quarantine, table.name, rows.select(*table.columns, "reason"))
-        for table, rows in screened.items()
-    ]
+
+    def write(table: Table) -> None:
+        source = tables.inspect(table)
+        rejects = screened[table](source.rows).select(*table.columns, "reason")
+        staging.quarantine(table.name, rejects, source.unreadable)
+
+    writes = [partial(write, table) for table in screened]
     run_together(spark, *writes)
     return union_all(
         staging.rejected(table.name).selectExpr("job AS table_name", "seq", "reason")
@@ -61,18 +65,17 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every till and purchase line: incomplete, against a rule, or kept.
 
     One row per input. The three outcomes add up to `rows_in`, so a jump in one points to a broken
-    export.
+    export. A row that can't be read counts as a rule failure.
     """
     tables = Tables(spark, data_dir)
-    counts = {
-        TILL_EXPORT: count_outcomes(screen_sales(tables.read(TILL_EXPORT)), "ticket_nro"),
-        PURCHASE_EXPORT: count_outcomes(
-            screen_purchases(tables.read(PURCHASE_EXPORT)), "orden_compra_id"
-        ),
-    }
-    return union_all(
-        row.select(F.lit(table.name).alias("table_name"), "*") for table, row in counts.items()
-    )
+
+    def counts(table: Table, screen: Callable[[DataFrame], DataFrame], document: str) -> DataFrame:
+        source = tables.inspect(table)
+        row = count_outcomes(source.with_unreadable(screen(source.rows), "reason"), document)
+        return row.select(F.lit(table.name).alias("table_name"), "*")
+
+    sales = counts(TILL_EXPORT, screen_sales, "ticket_nro")
+    return sales.unionByName(counts(PURCHASE_EXPORT, screen_purchases, "orden_compra_id"))
 
 
 def unmatched_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,19 @@ class RawInput:
 
     Attributes:
         rows: The declared columns, typed, and `ABSENT`.
-        unreadable: The other rows, as `file`, `cells` and `reason`. None for typed formats.
+        unreadable: The other rows, as `file`, `cells`, `reason` and any `seq`. None for typed
+            formats.
     """
 
     rows: DataFrame
     unreadable: DataFrame | None = None
 
+    def with_unreadable(self, findings: DataFrame, *columns: str) -> DataFrame:
+        """Add to findings about the readable rows one per unreadable row, given as SQL columns."""
+        if self.unreadable is None:
+            return findings
+        return findings.unionByName(self.unreadable.selectExpr(*columns), allowMissingColumns=True)
+
 
 def lacks(rows: DataFrame, column: str) -> Column:
     """Whether a row came without this column at all, rather than with a null in it."""
@@ -101,12 +108,12 @@ def type_cells(cells: DataFrame, table: Table) -> RawInput:
         .withColumnsRenamed({f"_typed_{name}": name for name in typed})
     )
     needs_seq = "seq" in typed and not parsed.where(lacks(parsed, "seq")).isEmpty()
+    parsed = parsed.withColumn("file", F.col("_file"))
     numbered = number_by_file(parsed, "seq") if needs_seq else parsed
+    position = ["seq"] if "seq" in typed else []
     return RawInput(
         rows=numbered.where("reason IS NULL").select(*table.columns, ABSENT),
-        unreadable=parsed.where("reason IS NOT NULL").selectExpr(
-            "_file AS file", "cells", "reason"
-        ),
+        unreadable=numbered.where("reason IS NOT NULL").select("file", "cells", "reason", *position),
     )
 
 
