@@ -191,8 +191,27 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         kind = draw.choice(["Porcentaje", "Porcentaje", "Monto Fijo", "3x2", None])
         return {"tipo_descuento": kind, "valor_descuento": pick(["2.5", "150", None]), **period()}
 
+    def booked_order(_) -> dict:
+        return {
+            "orden_compra_nro": link(50, (None,)),
+            "proveedor_id": link(3),
+            "fecha_pedido": pick(_DAYS),
+            "estado_pedido": pick(["Pendiente"] * 3 + ["Recibido", "Cancelado"], [None, "pendiente"]),
+            "total_compra": pick(_MONEY),
+        }
+
+    def booked_line(_) -> dict:
+        return {
+            "compra_id": link(70, (71, 99)),
+            "variante_id": link(20),
+            "cantidad": pick([1, 2, 3], [0, -1, -100_000_000]),
+            "costo_unitario_pactado": pick(_MONEY, ["99999999.99", "100000000"]),
+            "sucursal_id": link(4, (None, 99)),
+            "fecha_entrega": draw.choice([None, *_DAYS]),
+        }
+
     orders = rows("seq", 150, order_line)
-    return {
+    tables = {
         "ventas_raw": rows("seq", 400, till_line),
         "compras_raw": orders + [{**row, "seq": row["seq"] + 301} for row in orders[:40]],
         "maestro_productos": rows("seq", 90, master_row),
@@ -222,4 +241,19 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             ),
             *entries("otra_lista", [None]),
         ],
+        "compras_cabecera": rows("id", 70, booked_order),
+        "compras_detalle": rows("id", 300, booked_line),
     }
+
+    def shelf_movement(number: int) -> dict:
+        """Spread over many branches, so that some lie idle and others sell out."""
+        spread = {"variante_id": 30 + link(3), "sucursal_id": draw.randrange(40)}
+        return {**movement(number), **spread, "id": 400 + number}
+
+    def transfer(number: int) -> dict:
+        time = f"2025-02-{draw.randint(1, 28):02} {draw.choice(['10:00:00', '10:00:00.000001'])}"
+        moved = {"tipo_movimiento_id": draw.choice([5, 6]), "cantidad": "1", "fecha_hora": pick([time])}
+        return {**movement(number), **moved, "variante_id": 40, "id": 700 + number}
+
+    tables["stock_movimiento"] += rows("id", 300, shelf_movement) + rows("id", 80, transfer)
+    return tables

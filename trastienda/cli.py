@@ -17,6 +17,7 @@ from trastienda.plans.loading.customers import upsert_customers
 from trastienda.plans.loading.geography import add_geography
 from trastienda.plans.loading.ledger import post_movements
 from trastienda.plans.loading.monthly import append_sales_by_month
+from trastienda.plans.loading.order_book import close_orders, place_orders
 from trastienda.plans.loading.products import upsert_products
 from trastienda.plans.loading.purchases import append_purchases
 from trastienda.plans.loading.refresh import refresh
@@ -139,6 +140,16 @@ def _post(spark: SparkSession, args: Namespace) -> Report:
     return post_movements(_staging(spark, args), _warehouse(spark, args), args.branch).report
 
 
+def _place_orders(spark: SparkSession, args: Namespace) -> Report:
+    """Book one order per supplier for what is running out, going by a purchase export."""
+    return place_orders(args.input, _staging(spark, args), _warehouse(spark, args), args.date).report
+
+
+def _close_orders(spark: SparkSession, args: Namespace) -> Report:
+    """Receive or cancel the pending orders that a purchase export reports, and post the goods."""
+    return close_orders(args.input, _staging(spark, args), _warehouse(spark, args)).report
+
+
 def _delete_reloaded(spark: SparkSession, args: Namespace) -> Report:
     """Delete the sales that were loaded more than once."""
     return remove_reloaded_sales(_warehouse(spark, args))
@@ -215,7 +226,7 @@ def _option(query: Callable, text: str) -> tuple[str, Any]:
     if name not in list(options)[2:]:
         raise InputError(f"{query.__name__} has the options {list(options)[2:]}, not {name}")
     if isinstance(options[name], date):
-        return name, date.fromisoformat(value)
+        return name, type(options[name]).fromisoformat(value)
     return name, json.loads(value) if isinstance(options[name], (int, float, Mapping)) else value
 
 
@@ -262,6 +273,10 @@ def build_parser() -> ArgumentParser:
     post = command("post", _post, "staging", "warehouse")
     post.add_argument("--branch", type=int, help="the id of the branch that receives purchases")
 
+    place = command("place-orders", _place_orders, "input", "staging", "warehouse")
+    place.add_argument("--date", type=date.fromisoformat, default=date.today(), help="yyyy-MM-dd")
+    command("close-orders", _close_orders, "input", "staging", "warehouse")
+
     command("delete-reloaded", _delete_reloaded, "warehouse")
     command("delete", _delete, "input", "warehouse")
     command("compact", _compact, "warehouse").add_argument("table", nargs="?", choices=_ALL_TABLES)

@@ -47,6 +47,12 @@ def hour_start(time: Column | str) -> Column:
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def epoch_micros(time: Column) -> Column:
+    """The microseconds since the start of 1970."""
+    seconds = (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(24, 6)")
+    return (seconds * 10**6).cast("long")
+
+
 def months_from(earlier: Column | str, later: Column | str) -> Column:
     """How many calendar months `later` lies after `earlier`, whatever their days."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

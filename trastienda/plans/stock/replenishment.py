@@ -14,6 +14,7 @@ from trastienda.schemas.model import COUNT, TOTAL
 from trastienda.schemas.raw import PURCHASE_EXPORT
 from trastienda.schemas.stored import STOCK_MOVEMENTS, VARIANTS
 from trastienda.sources.tables import Tables
+from trastienda.sources.warehouse import Warehouse
 
 
 def below_minimum(movements: DataFrame, variants: DataFrame) -> DataFrame:
@@ -41,6 +42,11 @@ def reorder_proposals(spark: SparkSession, data_dir: str, demand_days: int = 30)
     in stock or already on order.
     """
     tables = Tables(spark, data_dir)
+    return propose_orders(tables.read(PURCHASE_EXPORT), tables, demand_days).drop("unit_cost")
+
+
+def propose_orders(export: DataFrame, tables: Tables | Warehouse, demand_days: int) -> DataFrame:
+    """The reorder proposals, each with the `unit_cost` of the line that named its supplier."""
     ledger = tables.read(STOCK_MOVEMENTS)
     last_day = ledger.agg(F.to_date(F.max("fecha_hora"))).first()[0]
     is_recent = F.datediff(F.lit(last_day), F.to_date("moved_at")) < demand_days
@@ -55,11 +61,11 @@ def reorder_proposals(spark: SparkSession, data_dir: str, demand_days: int = 30)
     status = F.col("status")
     recency = F.when(status != CANCELLED, F.struct("order_date", "seq"))
     ordered = (
-        purchase_lines(tables.read(PURCHASE_EXPORT))
+        purchase_lines(export)
         .groupBy(normalize_sku("sku").alias("sku"))
         .agg(
             total("quantity", status == PENDING, COUNT).alias("on_order"),
-            F.max_by("supplier_id", recency).alias("supplier_id"),
+            *(F.max_by(name, recency).alias(name) for name in ("supplier_id", "unit_cost")),
         )
     )
     stock, demand, on_order = or_zero("stock"), or_zero("demand"), or_zero("on_order", COUNT)
@@ -77,6 +83,7 @@ def reorder_proposals(spark: SparkSession, data_dir: str, demand_days: int = 30)
             on_order.alias("on_order"),
             F.ceil(needed).cast(COUNT).alias("proposed"),
             "supplier_id",
+            "unit_cost",
         )
         .where("proposed > 0")
     )

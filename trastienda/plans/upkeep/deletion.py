@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.errors import InputError
+from trastienda.functions.aggregates import total
+from trastienda.functions.rules import first_true
+from trastienda.operators.frames import union_all
 from trastienda.operators.lookups import join_parent
 from trastienda.operators.ranges import covering_ranges
 from trastienda.plans.reporting import Report, report
-from trastienda.schemas.model import Table
+from trastienda.schemas.model import COUNT, Table
 from trastienda.schemas.stored import BOOKED_LINES, PURCHASE_LINES, SALE_LINES, STORED_TABLES
 from trastienda.session import run_together
 from trastienda.sources.scratch import materialize, materialize_measured
@@ -62,3 +65,25 @@ def remove_documents(chosen: DataFrame, warehouse: Warehouse) -> Report:
     with warehouse.transaction() as transaction:
         figures = run_together(warehouse.spark, *(partial(remove, kind) for kind in kinds))
     return report("delete_documents", **dict(zip(kinds, figures)))
+
+
+def document_fates(kind: str, before: Warehouse, after: Warehouse) -> DataFrame:
+    """Compare two states of a warehouse: what became of each document of a kind and of its lines."""
+    lines = DOCUMENT_LINES[kind]
+    link, headers = lines.header_link.name, STORED_TABLES[lines.header_link.parent]
+    rows = union_all(
+        [
+            before.read(headers).selectExpr("id AS document_id", "true AS was_stored"),
+            after.read(headers).selectExpr("id AS document_id", "true AS is_stored"),
+            before.read(lines).selectExpr(f"{link} AS document_id", "true AS old_line"),
+            after.read(lines).selectExpr(f"{link} AS document_id", "true AS line", "cantidad"),
+        ]
+    )
+    fates = {"kept": F.bool_or("is_stored"), "deleted": F.bool_or("was_stored")}
+    documents = rows.groupBy("document_id").agg(
+        first_true({**fates, "no_header": F.lit(True)}).alias("outcome"),
+        (F.count("old_line") - F.count("line")).alias("lines_deleted"),
+        F.count("line").alias("lines_left"),
+        total("cantidad", as_type=COUNT).alias("units_left"),
+    )
+    return documents.select(F.lit(kind).alias("kind"), "*")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from trastienda.functions.aggregates import total
+from trastienda.functions.times import epoch_micros
 from trastienda.operators.constraints import all_violations
 from trastienda.operators.evolution import default_value
 from trastienda.operators.frames import union_all
@@ -65,9 +66,7 @@ def column_checksums(rows: DataFrame) -> DataFrame:
     def amount(field: StructField) -> Column:
         value = F.col(field.name)
         if field.dataType in (DATE, TIME):
-            time = value.cast(TIME)
-            hours = F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)
-            value = (hours * 60 + F.minute(time)) * 60 + F.second(time)
+            value = F.floor(epoch_micros(value.cast(TIME)).cast("decimal(20, 0)") / 10**6)
         return (F.length(value) if field.dataType == TEXT else value).cast("decimal(28, 2)")
 
     figures = [

@@ -5,6 +5,7 @@ from trastienda.plans.loading.customers import load_customers
 from trastienda.plans.loading.geography import load_geography
 from trastienda.plans.loading.ledger import post_stock_movements
 from trastienda.plans.loading.monthly import resume_sales_load
+from trastienda.plans.loading.order_book import place_purchase_orders, update_order_statuses
 from trastienda.plans.loading.products import load_products
 from trastienda.plans.loading.purchases import load_purchases
 from trastienda.plans.loading.refresh import refresh_warehouse
@@ -56,6 +57,7 @@ from trastienda.plans.retail.catalogue import (
     fill_missing_texts,
     sample_variants_per_product,
 )
+from trastienda.plans.retail.lead_times import supplier_lead_times
 from trastienda.plans.retail.promotions import (
     active_promotions,
     apply_promotions,
@@ -82,6 +84,7 @@ from trastienda.plans.stock.replenishment import (
     reorder_proposals,
     size_curves,
 )
+from trastienda.plans.stock.transfers import reconcile_transfers, transfer_proposals
 from trastienda.plans.stock.valuation import fifo_cost_of_goods, moving_average_cost
 from trastienda.plans.upkeep.exports import database_table_transfer, export_customers_csv
 from trastienda.plans.upkeep.history import customer_change_history
@@ -142,6 +145,7 @@ QUERIES = {
         match_duplicate_customers,
         month_end_stock,
         moving_average_cost,
+        place_purchase_orders,
         post_stock_movements,
         predict_repurchase,
         price_elasticity,
@@ -153,6 +157,7 @@ QUERIES = {
         recommend_products,
         reconcile_ledger_sales,
         reconcile_sale_totals,
+        reconcile_transfers,
         refresh_warehouse,
         rejected_lines,
         reorder_proposals,
@@ -177,9 +182,11 @@ QUERIES = {
         stream_sales_ingest,
         strict_load_gate,
         suggest_sku_fixes,
+        supplier_lead_times,
         supplier_spend,
         ticket_header_conflicts,
         top_products_per_branch,
+        transfer_proposals,
         transform_customers,
         transform_products,
         transform_purchases,
@@ -187,6 +194,7 @@ QUERIES = {
         transform_variants,
         unmatched_lookup_values,
         unsupported_returns,
+        update_order_statuses,
         upsert_summary,
     )
 }
