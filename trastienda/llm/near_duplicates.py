@@ -108,7 +108,7 @@ def _choose_homes(pack: pa.Table, ask: Ask, similarity: Similarity) -> pa.Table:
 
 
 def _first_homes(candidates: DataFrame, tile_bytes: int) -> GroupedData:
-    members = candidates.withColumn("home", F.col("homes")[0])
+    members = candidates.withColumn("home", F.get("homes", 0))
     crowded = corpus.heavy_groups(members, ["home"], F.col("weight"), tile_bytes)
     most_typical = F.min(F.struct("novelty", "part", "text")).alias("centre")
     centres = lookup(members, crowded, "home", "left_semi").groupBy("home").agg(most_typical)
