@@ -24,7 +24,7 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
-    spans = [("assign", *m.span()) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 8]
+    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])

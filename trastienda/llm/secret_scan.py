@@ -103,7 +103,7 @@ class SecretModel:
         found = [[] for _ in range(len(texts))]
         for row, kind, match in _base_matches(texts):
             bits, best = self.score(match["secret"])
-            found[row].append(Span(kind, *match.span(), bits if best else None))
+            found[row].append(Span(kind, *match.span("secret"), bits if best else None))
         for spans, text in zip(found, texts.to_pylist()):
             spans += self._learned_spans(text, sorted(span[1:3] for span in spans))
             spans.sort(key=lambda span: span.start)
@@ -146,10 +146,10 @@ def fit_secret_model(
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add `secrets`: the `kind`, `start`, `end` and score in `bits` of each span, by start.
 
-    Offsets count code points, and the end is exclusive. A base span is the whole match, the name
-    of an assignment included; base spans of different kinds may overlap, and have no score if no
-    format fits. A candidate of the model's `min_bits` or more is added unless it lies within a
-    base span. Null and empty texts have no spans.
+    Offsets count code points, and the end is exclusive. The span of an assignment is its value,
+    without the name. Base spans of different kinds may overlap, and have no score if no format
+    fits. A candidate of the model's `min_bits` or more is added unless it lies within a base span.
+    Null and empty texts have no spans.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, bits: double>>")
