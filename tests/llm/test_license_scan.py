@@ -95,4 +95,4 @@ def test_the_report_matches_brute_force(spark, small_dir):
         ends = min(starts, default=None), max(starts, default=None)
         assert row[1:6] == (n_words, len(places), *ends, ",".join(labels))
         assert set(labels) <= set(row.labels.split(","))
-        assert (row.score > 0) == ("icense" in texts[row.doc_id])
+        assert (row.score > 0) == bool(re.search("icense|rights", texts[row.doc_id]))

@@ -12,7 +12,11 @@ class Template(NamedTuple):
 
 
 # Phrases that give their label wherever they stand.
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {
+    "cc by": "cc-by",
+    "general public license": "gpl",
+    "all rights reserved": "reserved",
+}
 
 # The opening or best-known sentences of the public licence texts.
 _OPENINGS = (
@@ -107,4 +111,5 @@ TEMPLATES = (
     *(template for entry in _NAMES for template in _named(*entry)),
     *(template for entry in _COMMONS_TERMS.items() for template in _commons(*entry)),
     _verbatim("cc0-1.0", "CC0 1.0"),
+    _verbatim("reserved", "All rights reserved"),
 )
