@@ -1,20 +1,22 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.operators.lookups import lookup
-from trastienda.session import prepare
+from trastienda.session import prepare, set_defaults
 from trastienda.sources import files
-from trastienda.sources.scratch import materialize
+from trastienda.sources.outputs import write_table
+from trastienda.sources.scratch import scratch_path, scratch_scope
 
 ROW_FIELD = "row struct<doc_id: long, text_hash: long>"
 
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 4 << 20
+_ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -24,8 +26,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def limit_batches(spark: SparkSession) -> None:
     """Keep batches of texts small in Python workers, unless the session has a limit of its own."""
-    if prepare(spark).conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
+    set_defaults(prepare(spark), _ARROW_SETTINGS)
 
 
 def whole_text() -> Column:
@@ -61,16 +62,25 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return attach(docs, store(unwanted.select(row_key().alias("row")).distinct()), "left_anti")
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to shared scratch space, and free the shuffle files that led to them at once."""
-    conf = rows.sparkSession.conf
-    if conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
-        return materialize(rows)
-    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "table")
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        return write_table(rows, path)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        return write_table(rows, path)
     finally:
-        conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables stored in a block at its end, but for one that the given function stores."""
+    keep = partial(store, path=scratch_path(spark, "table"))
+    with scratch_scope(spark):
+        yield keep
 
 
 def total(rows: DataFrame, value: Column) -> int:

@@ -37,7 +37,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     """Index the documents and clean them by that index; see `LineIndex.clean`."""
     shards = max(docs.count() // _DOCUMENTS_PER_SHARD, _MIN_SHARDS)
     index = LineIndex.empty(docs.sparkSession, shards, min_documents, min_length)
-    return index.insert(docs).clean(docs)
+    with corpus.working_tables(docs.sparkSession) as keep:
+        return _drop_lines(docs, keep(index.insert(docs).find(docs)))
 
 
 @dataclass(frozen=True)
@@ -87,8 +88,8 @@ class LineIndex:
         spark = self.counts.sparkSession
         for name in _TABLES:
             getattr(self, name).write.parquet(files.join(folder, name))
-        settings = {name: value for name, value in vars(self).items() if name not in _TABLES}
-        files.publish_text(spark, files.join(folder, "settings"), "index.json", json.dumps(settings))
+        settings = json.dumps({name: getattr(self, name) for name in vars(self).keys() - _TABLES})
+        files.publish_text(spark, files.join(folder, "settings"), "index.json", settings)
         return self.load(spark, folder)
 
     def insert(self, docs: DataFrame) -> "LineIndex":
@@ -109,23 +110,20 @@ class LineIndex:
         left = self.references.join(gone, "doc_id", "left_anti")
         return replace(self._recounted(removed, -1), references=left)
 
-    def clean(self, docs: DataFrame, probes_per_task: int = 500_000) -> DataFrame:
+    def find(self, docs: DataFrame, probes_per_task: int = _PROBES_PER_TASK) -> DataFrame:
+        """Each `row` that has common lines, with their numbers from 0 as `lines`."""
+        confirmed = lookup(self._suspects(docs, probes_per_task), self._common(), "digest", "inner")
+        return confirmed.groupBy("row").agg(F.collect_set("line").alias("lines"))
+
+    def clean(self, docs: DataFrame, probes_per_task: int = _PROBES_PER_TASK) -> DataFrame:
         """Take every common line out of `text`, adding `n_lines` as before and `n_dropped`.
 
         Lines end at a line feed. A null or empty text has one empty line and stays as it is, and a
         text that loses all its lines becomes empty. The documents needn't be in the index, and
         their ids may be null or repeated.
         """
-        confirmed = lookup(self._suspects(docs, probes_per_task), self._common(), "digest", "inner")
-        name = corpus.private_name()
-        per_row = confirmed.groupBy("row").agg(F.collect_set("line").alias(name))
-        lines = F.split(corpus.whole_text(), "\n")
-        columns = {
-            "text": F.when(F.col(name).isNull(), F.col("text")).otherwise(_without(lines, name)),
-            "n_lines": F.size(lines).cast("long"),
-            "n_dropped": F.coalesce(F.array_size(name), F.lit(0)).cast("long"),
-        }
-        return corpus.attach(docs, corpus.store(per_row)).withColumns(columns).drop(name)
+        with corpus.working_tables(docs.sparkSession) as keep:
+            return _drop_lines(docs, keep(self.find(docs, probes_per_task)))
 
     def _shard(self) -> Column:
         return F.pmod(F.xxhash64("digest"), self.shards).alias("shard")
@@ -179,12 +177,20 @@ class LineIndex:
         return self.filters.join(updated, "shard", "left_anti").unionByName(updated)
 
 
-def _without(all_lines: Column, dropped: str) -> Column:
-    def joined(lines: Column) -> Column:
+def _drop_lines(docs: DataFrame, found: DataFrame) -> DataFrame:
+    dropped, all_lines = corpus.private_name(), F.split(corpus.whole_text(), "\n")
+
+    def remainder(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))
         return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
 
-    return let(all_lines, joined)
+    columns = {
+        "text": F.when(F.isnull(dropped), F.col("text")).otherwise(let(all_lines, remainder)),
+        "n_lines": F.size(all_lines).cast("long"),
+        "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
+    }
+    rows = corpus.attach(docs, found.withColumnRenamed("lines", dropped))
+    return rows.withColumns(columns).drop(dropped)
 
 
 def _digest_lines(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:

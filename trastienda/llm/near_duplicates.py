@@ -29,6 +29,7 @@ from trastienda.operators.lookups import lookup
 
 # What a document weighs beyond its bytes, which bounds the pairs in a tile of short texts.
 _ROW_WEIGHT = 1000
+_EDGES = "a long, b long"
 
 
 def find_near_duplicates(
@@ -43,6 +44,21 @@ def find_near_duplicates(
     Args:
         tile_bytes: How much text a task compares with as much again.
     """
+    with corpus.working_tables(docs.sparkSession) as keep:
+        return corpus.attach(docs, keep(_components(docs, similarity, tile_bytes)))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep the rows with their component's smallest id, and those without an id, as they are.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    grouped = find_near_duplicates(docs.select("doc_id", "text"), similarity)
+    kept, key = corpus.without(docs, grouped.where("component_id < doc_id")), corpus.private_name()
+    return kept.withColumn(key, corpus.row_key()).dropDuplicates([key]).drop(key)
+
+
+def _components(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     sketched = corpus.store(
         map_with_sharing(
             corpus.keyed_texts(docs),
@@ -55,22 +71,12 @@ def find_near_duplicates(
     rows = sketched.withColumns({"part": F.col("row.doc_id"), "weight": weight})
     for deal in (_first_homes, _open_tiles):
         tiles = deal(rows.where("text IS NOT NULL AND part IS NOT NULL"), tile_bytes)
-        links = corpus.store(tiles.applyInArrow(lambda tile: _link(tile, similarity), "a long, b long"))
+        links = corpus.store(tiles.applyInArrow(lambda tile: _link(tile, similarity), _EDGES))
         if not links.isEmpty():
             merged = connected_components(links).selectExpr("node AS part", "lowest")
             rows = lookup(rows, corpus.store(merged), "part")
             rows = rows.withColumn("part", F.coalesce("lowest", "part")).drop("lowest")
-    return corpus.attach(docs, rows.select("row", "n_shingles", F.col("part").alias("component_id")))
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the rows with their component's smallest id, and those without an id, as they are.
-
-    Of rows that repeat both id and text, one stays.
-    """
-    grouped = find_near_duplicates(docs.select("doc_id", "text"), similarity)
-    kept, key = corpus.without(docs, grouped.where("component_id < doc_id")), corpus.private_name()
-    return kept.withColumn(key, corpus.row_key()).dropDuplicates([key]).drop(key)
+    return rows.select("row", "n_shingles", F.col("part").alias("component_id"))
 
 
 def _signatures(pack: pa.Table, similarity: Similarity) -> Ragged:

@@ -58,10 +58,11 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, home_bytes: int = 1 <<
         home_bytes: The size beyond which a home is cut; it bounds the memory of a task.
     """
     cut, found = corpus.private_name(), corpus.private_name()
-    spans = find_repeats(docs, min_length, home_bytes)
-    per_row = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias(found))
+    with corpus.working_tables(docs.sparkSession) as keep:
+        spans = find_repeats(docs, min_length, home_bytes).groupBy("row")
+        per_row = keep(spans.agg(F.collect_set(F.struct("start", "end")).alias(found)))
     result = _cut_out(corpus.whole_text().cast("binary"), F.sort_array(found))
-    rows = corpus.attach(docs, corpus.store(per_row)).withColumn(cut, result)
+    rows = corpus.attach(docs, per_row).withColumn(cut, result)
     columns = {name: F.col(cut)[name] for name in ("removed", "kept")}
     return rows.withColumns(columns).drop(cut, found)
 
