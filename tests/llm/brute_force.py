@@ -13,7 +13,8 @@ def _bytes(text: str | None) -> bytes:
 def remove_repeats(rows: Rows, length: int) -> list[tuple]:
     """Per row: the id, the removed runs and the bytes kept."""
     first = {}
-    for doc_id, data in sorted((doc_id, _bytes(text)) for doc_id, text in rows if doc_id is not None):
+    with_ids = [(doc_id, _bytes(text)) for doc_id, text in rows if doc_id is not None]
+    for doc_id, data in sorted(with_ids):
         for at in range(len(data) - length + 1):
             first.setdefault(data[at : at + length], doc_id)
     results = []
@@ -22,7 +23,7 @@ def remove_repeats(rows: Rows, length: int) -> list[tuple]:
         for at in range(len(data) - length + 1):
             if doc_id is not None and first[data[at : at + length]] < doc_id:
                 covered[at : at + length] = b"\1" * length
-        runs = [list(run) for is_cut, run in groupby(range(len(data)), covered.__getitem__) if is_cut]
+        runs = [list(run) for cut, run in groupby(range(len(data)), covered.__getitem__) if cut]
         kept = bytes(byte for byte, is_cut in zip(data, covered) if not is_cut)
         results.append((doc_id, tuple((run[0], run[-1] + 1) for run in runs), kept))
     return results
@@ -34,7 +35,8 @@ def quality_counts(text: str | None) -> tuple[int, int, int, int, int]:
     lines = [line for line in _bytes(text).split(b"\n") if line.split()]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     times = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(8)}
+    starts = [at for at, window in enumerate(windows) if times[window] > 1]
+    repeated = {at + step for at in starts for step in range(8)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     chars = len(b"".join(words).decode())
     return len(words), chars, symbols, len(lines) - len(set(lines)), len(repeated)

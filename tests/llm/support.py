@@ -57,19 +57,18 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows: Rows) -> DataFrame:
     """The rows, with a null language and with further columns whose names clash."""
-    ids, texts = zip(*rows) if rows else ((), ())
-    table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
     extra = [F.lit("extra").alias(name) for name in CLASHING]
-    return spark.createDataFrame(table).select("*", F.lit(None).cast("string").alias("lang"), *extra)
+    lang = F.lit(None).cast("string").alias("lang")
+    return table(spark, rows, doc_id="int64", text="string").select("*", lang, *extra)
 
 
 def table(spark: SparkSession, rows: Sequence[tuple], **columns: str) -> DataFrame:
-    schema = pa.schema(columns)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema))
+    records = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(columns)))
 
 
 def sample_rows(data_dir: str, name: str = "documents", *columns: str) -> list[tuple]:
-    stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns or ("doc_id", "text")))
+    stored = pq.read_table(f"{data_dir}/{name}.parquet").select(columns or ("doc_id", "text"))
     return list(zip(*stored.to_pydict().values()))
 
 

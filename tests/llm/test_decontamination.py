@@ -85,7 +85,8 @@ def test_odd_rows_and_items(spark, odd_docs):
 
 def test_empty_tables(spark, odd_docs, no_docs):
     assert find_leaks(no_docs, benchmark_of(spark, [(1, "one")])).collect() == []
-    assert rows_of(find_leaks(odd_docs, benchmark_of(spark, [])), "leaks") == [([],)] * len(ODD_ROWS)
+    without_items = find_leaks(odd_docs, benchmark_of(spark, []))
+    assert rows_of(without_items, "leaks") == [([],)] * len(ODD_ROWS)
 
 
 def test_the_report_flags_exactly_the_documents_that_quote_an_item(spark, medium_dir):

@@ -49,7 +49,8 @@ def test_insertions_can_be_repeated_saved_and_taken_back(spark, tmp_path):
     expected = brute_force.drop_common_lines(early + late, early + late, 3)
     assert outcomes(grown.clean(everything, probes_per_task=100)) == Counter(expected)
 
-    shrunk = grown.delete(table(spark, [(20,), (21,), (22,), (22,), (99,), (None,)], doc_id="int64"))
+    ids = [(doc_id,) for doc_id in (20, 21, 22, 22, 99, None)]
+    shrunk = grown.delete(table(spark, ids, doc_id="int64"))
     assert rows_of(shrunk.counts) == rows_of(first.counts)
     assert rows_of(shrunk.references) == rows_of(first.references)
     slots = b"".join(row.slots for row in shrunk.filters.collect())

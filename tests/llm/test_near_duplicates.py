@@ -27,7 +27,8 @@ def test_sketches_never_overstate_a_difference(one, flipped):
     assert hamming(sketches[0], sketches[1:])[0] <= len(flipped)
     if similarity.holds(one, one ^ flipped):
         signatures, owners = similarity.blocks(sets)
-        ours, theirs = ([set(signatures.of(at)) for at in (owners == n).nonzero()[0]] for n in (0, 1))
+        bands = [set(signatures.of(at)) for at in range(len(owners))]
+        ours, theirs = bands[: sum(owners == 0)], bands[sum(owners == 0) :]
         assert min(len(a - b) for a in ours for b in theirs) <= len(flipped)
 
 

@@ -13,8 +13,8 @@ FILTERS = corpus_pipeline.STAGES[:-1]
 
 @pytest.fixture
 def data_dir(spark, tmp_path) -> str:
-    labels = [(at, int(at < 200)) for at in range(100, 202)]
-    table(spark, labels, doc_id="int64", quality="int32").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(at, int(at < 200)) for at in range(100, 202)]
+    table(spark, rows, doc_id="int64", quality="int32").write.parquet(f"{tmp_path}/labels.parquet")
     items = table(spark, [(0, ITEM)], item_id="int64", text="string")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
@@ -34,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     pieces = corpus_pipeline.run(spark, data_dir)
     clean = documents(spark, [(at, prose(at, 80)) for at in range(100, 200)])
     expected = corpus_pipeline.packing(spark, clean, data_dir)
-    assert set(rows_of(pieces, "doc_id", "doc_tokens")) == set(rows_of(expected, "doc_id", "doc_tokens"))
+    sizes = ("doc_id", "doc_tokens")
+    assert set(rows_of(pieces, *sizes)) == set(rows_of(expected, *sizes))
     cleaned = corpus_pipeline.line_dedup(spark, docs, data_dir)
     assert all(len(text) == size for text, size in rows_of(cleaned, "text", "n_chars"))
 

@@ -28,7 +28,8 @@ def test_the_network_learns_what_no_linear_model_can_and_noise_raises_its_temper
 
 
 def test_words_with_the_same_neighbours_get_the_same_vector_however_the_corpus_is_split(spark):
-    docs = documents(spark, list(enumerate(["a cat sleeps", "a dog sleeps", "prices rose by four"])))
+    texts = ["a cat sleeps", "a dog sleeps", "prices rose by four"]
+    docs = documents(spark, list(enumerate(texts)))
     vectors = learn_word_vectors(docs)
     cat, dog, rose = pool(pa.array(["cat", "dog", "rose"]), vectors)[:, :64]
     assert cat @ dog == pytest.approx(1) and cat @ rose < 0.5

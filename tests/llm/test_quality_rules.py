@@ -70,8 +70,8 @@ def test_cutoffs_respect_the_risk_of_each_stratum(spark):
 
 def test_odd_rows_with_too_few_labels_meet_only_the_base_rules(spark, odd_docs):
     result = screen(odd_docs, labels_of(spark, [(5, 1), (5, 0), (6, None), (None, 1), (77, 0)]))
-    added = ("n_lines", "n_capitals", "n_punctuation", "base_failed", "limit_factor", "failed_rules")
-    assert_passes_through(result, *COUNTS, *added, "kept")
+    verdict = ("base_failed", "limit_factor", "failed_rules", "kept")
+    assert_passes_through(result, *COUNTS, "n_lines", "n_capitals", "n_punctuation", *verdict)
     counted = [(doc_id, *brute_force.quality_counts(text)) for doc_id, text in ODD_ROWS]
     expected = [(*row, None, row[1] >= 20 and 100 * row[5] <= 30 * row[1]) for row in counted]
     assert Counter(rows_of(result, "doc_id", *COUNTS, "limit_factor", "kept")) == Counter(expected)

@@ -76,11 +76,13 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(shuffle_into_shards(spark.range(90), 3), str(tmp_path / "out"))
     for shard in range(3):
         parts = sorted((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
-        assert [at for part in parts for at in pq.read_table(part)["slot"].to_pylist()] == [*range(30)]
+        slots = [slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()]
+        assert slots == list(range(30))
 
 
 def test_the_report_places_every_document(spark, small_dir):
     rows = rows_of(shard_places(spark, small_dir))
     data = [(doc_id, text.encode()) for doc_id, text in sorted(sample_rows(small_dir))]
-    assert [row[:4] for row in rows] == [(at, len(text) + 8, crc32(text), "rows") for at, text in data]
+    expected = [(doc_id, len(text) + 8, crc32(text), "rows") for doc_id, text in data]
+    assert [row[:4] for row in rows] == expected
     assert_even([row[4:6] for row in rows], 24)

@@ -34,9 +34,12 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_limit(values, li
 
 def test_only_the_later_document_loses_and_only_from_the_minimum_length(spark):
     rows = [(2, "..abcde--wxyz"), (1, "abcde+wxyz"), (3, "qrstuqrstu"), (4, "xyzqr")]
-    assert outcomes(remove_repeats(documents(spark, rows), 5)) == Counter(
-        [(1, (), b"abcde+wxyz"), (2, ((2, 7),), b"..--wxyz"), (3, (), b"qrstuqrstu"), (4, (), b"xyzqr")]
-    )
+    assert sorted(outcomes(remove_repeats(documents(spark, rows), 5))) == [
+        (1, (), b"abcde+wxyz"),
+        (2, ((2, 7),), b"..--wxyz"),
+        (3, (), b"qrstuqrstu"),
+        (4, (), b"xyzqr"),
+    ]
 
 
 @pytest.mark.parametrize("length", [1, 12])

@@ -72,7 +72,9 @@ def _patterns(benchmark: DataFrame) -> DataFrame:
     return corpus.store(patterns.select("item_id", is_excerpt, "text").distinct())
 
 
-def _scan(texts: DataFrame, block: pa.Table, error_percent: int, min_excerpt_words: int) -> DataFrame:
+def _scan(
+    texts: DataFrame, block: pa.Table, error_percent: int, min_excerpt_words: int
+) -> DataFrame:
     """The matches of one block of patterns in all texts."""
     shortest = np.where(block["is_excerpt"].to_numpy(), max(min_excerpt_words, 1), 1)
     usable = block.filter(hash_words(block["text"]).sizes() >= shortest)

@@ -77,8 +77,8 @@ class PatternSet:
         for length in np.unique(lengths).tolist():
             some = np.flatnonzero(lengths == length)
             hashes = hash_grams(words.values, length)[words.bounds[patterns[some]] + offsets[some]]
-            order = np.argsort(hashes)
-            self._pieces[length] = Pieces(hashes[order], patterns[some[order]], offsets[some[order]])
+            in_order = some[np.argsort(hashes)]
+            self._pieces[length] = Pieces(np.sort(hashes), patterns[in_order], offsets[in_order])
             self._screen[hashes >> 64 - _SCREEN_BITS] = True
 
     def search(self, texts: Ragged) -> Iterator[Match]:
@@ -105,7 +105,8 @@ class PatternSet:
             places, which = np.repeat(places, counts), ranges(first, counts)
             owners = np.searchsorted(texts.bounds, places, "right") - 1
             starts = places - texts.bounds[owners] - pieces.offsets[which]
-            for text, pattern, start in np.stack([owners, pieces.patterns[which], starts], 1).tolist():
+            found = np.column_stack([owners, pieces.patterns[which], starts])
+            for text, pattern, start in found.tolist():
                 hits[text, pattern].add(start)
         return hits
 

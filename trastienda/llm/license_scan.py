@@ -1,9 +1,9 @@
 """Recognising licence notices with a positional index of rare words, in Spark functions alone.
 
 A licence word weighs its inverse document frequency in the corpus. A template matches where most of
-its weight is found near the right places, and its key phrases word for word. Only its heaviest words
-are indexed: just so many that any match must have two of them. A document looks its words up in that
-index, and a template is verified only where two postings agree on where it starts.
+its weight is found near the right places, and its key phrases word for word. Only its heaviest
+words are indexed: just so many that any match must have two of them. A document looks its words up
+in that index, and a template is verified only where two postings agree on where it starts.
 """
 
 import json
@@ -77,8 +77,8 @@ def _constant(value: object, kind: str) -> Column:
 
 def _inverse_frequencies(docs: DataFrame, words: Column, vocabulary: set[str]) -> dict[str, float]:
     found = F.array_distinct(F.filter(words, lambda word: word.isin(*vocabulary)))
-    frequencies = dict(docs.select(F.explode(found).alias("word")).groupBy("word").count().collect())
-    documents = docs.count()
+    counted = docs.select(F.explode(found).alias("word")).groupBy("word").count()
+    frequencies, documents = dict(counted.collect()), docs.count()
     return {word: 1 + log((documents + 1) / (frequencies.get(word, 0) + 1)) for word in vocabulary}
 
 
@@ -129,7 +129,7 @@ def _candidates(words: Column, postings: Mapping[str, list[dict]], slack: int) -
 
 
 def _verify(words: Column, candidate: Column, entries: list[dict], slack: int) -> Column:
-    """The candidate's best score among the stretches, `slack` words too long, that could hold it."""
+    """The best score among the stretches, `slack` words too long, that could hold a candidate."""
     template = _constant(entries, _TEMPLATES)[candidate["template"]]
 
     def stretch(start: Column, length: Column) -> Column:

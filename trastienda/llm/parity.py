@@ -1,8 +1,8 @@
 """Parity sketches of shingle sets.
 
-A shingle flips the bit that its 64-bit hash names in a very long, sparse bit vector. Shared shingles
-cancel in the XOR of two such vectors, so their Hamming distance is at most the size of the sets'
-symmetric difference. That stays true of the two short forms used here:
+A shingle flips the bit that its 64-bit hash names in a very long, sparse bit vector. Shared
+shingles cancel in the XOR of two such vectors, so their Hamming distance is at most the size of the
+sets' symmetric difference. That stays true of the two short forms used here:
 
 - *Blocks*: the vector cut into parts, each digested as the XOR of the places of its set bits. Sets
   that differ in `d` shingles differ in at most `d` blocks.

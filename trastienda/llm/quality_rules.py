@@ -213,7 +213,8 @@ def binomial_allowance(sizes: DataFrame, risk: float, level: float) -> DataFrame
     """
     n, k = F.col("n_good"), F.col("k")
     reach = 12 * F.sqrt(n * risk * (1 - risk)) + 40
-    low, high = F.greatest(F.floor(n * risk - reach), F.lit(0)), F.least(F.ceil(n * risk + reach), n)
+    low = F.greatest(F.floor(n * risk - reach), F.lit(0))
+    high = F.least(F.ceil(n * risk + reach), n)
     log_ratio = F.when(k > low, F.log((n - k + 1) / k * risk / (1 - risk))).otherwise(0.0)
     whole = Window.partitionBy("n_good")
     so_far = whole.orderBy("k")

@@ -73,9 +73,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     scored = QualityClassifier.fit(docs, labels).score(docs)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:

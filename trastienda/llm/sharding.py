@@ -13,6 +13,7 @@ from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from trastienda.llm import corpus
 from trastienda.llm.expressions import array_sum, let, record
@@ -37,23 +38,25 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     lanes_per_shard = ceil(blocks / shards)
     names, numbered = rows.columns, rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
 
-    values = [part for name in numbered.columns for part in (F.isnull(name), _hashable(numbered, name))]
-    dealt = numbered.withColumn("draw", F.xxhash64(F.lit(seed), *values))
+    draw = F.xxhash64(F.lit(seed), *map(_hashable, numbered.schema))
+    dealt = numbered.withColumn("draw", draw)
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("draw"), blocks))
-    lane_sizes = F.transform(
-        F.sequence(F.lit(0), F.lit(shards * lanes_per_shard - 1)),
-        lambda lane: _first_slot(count, shards, lanes_per_shard, lane + shards)
-        - _first_slot(count, shards, lanes_per_shard, lane),
-    )
+
+    def first_slot(lane: Column) -> Column:
+        """Where a lane begins in its shard. Lanes are numbered round the shards."""
+        shard_size = _quotient(F.lit(count + shards - 1) - lane % shards, shards)
+        return _quotient(shard_size * _quotient(lane, shards), lanes_per_shard)
+
+    lanes = F.sequence(F.lit(0), F.lit(shards * lanes_per_shard - 1))
+    lane_sizes = F.transform(lanes, lambda lane: first_slot(lane + shards) - first_slot(lane))
     matrix = draw_matrix(dealt.groupBy("block").agg(F.count("*").alias("size")), lane_sizes, seed)
 
     rank = F.row_number().over(Window.partitionBy("block").orderBy("draw")) - 1
     stripe = max(count // (blocks * shards * lanes_per_shard), 1)
     sent = _with_lanes(dealt.withColumn("rank", rank), matrix, stripe)
     arrival = Window.partitionBy("lane").orderBy(F.xxhash64("rank", "draw"), "block", "rank")
-    first_slot = _first_slot(count, shards, lanes_per_shard, F.col("lane"))
-    slot = first_slot + F.row_number().over(arrival) - 1
-    return sent.select(*numbered.columns, F.col("lane") % shards, slot).toDF(*names, "shard", "slot")
+    shard, slot = F.col("lane") % shards, first_slot(F.col("lane")) + F.row_number().over(arrival)
+    return sent.select(*numbered.columns, shard, slot - 1).toDF(*names, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -62,23 +65,18 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
-def _hashable(rows: DataFrame, name: str) -> Column:
-    has_map = "map<" in rows.schema[name].dataType.simpleString()
-    return F.col(name).cast("string") if has_map else F.col(name)
+def _hashable(field: StructField) -> Column:
+    """The hash function skips nulls and refuses maps."""
+    value, has_map = F.col(field.name), "map<" in field.dataType.simpleString()
+    return F.struct(value.isNull(), value.cast("string") if has_map else value)
 
 
 def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _first_slot(count: int, shards: int, lanes_per_shard: int, lane: Column) -> Column:
-    """Where a lane begins in its shard. Lanes are numbered round the shards."""
-    shard_size = _quotient(F.lit(count + shards - 1) - lane % shards, shards)
-    return _quotient(shard_size * _quotient(lane, shards), lanes_per_shard)
-
-
 def _with_lanes(ranked: DataFrame, matrix: DataFrame, stripe: int) -> DataFrame:
-    """Give each row the lane whose share of its block holds its rank; joined by stripes of ranks."""
+    """Give each row the lane whose share of its block holds its rank, joining by stripes."""
     end = F.sum("count").over(Window.partitionBy("block").orderBy("lane"))
     first = F.col("end") - F.col("count")
     stripes = F.sequence(_quotient(first, stripe), _quotient(F.col("end") - 1, stripe))

@@ -27,7 +27,6 @@ def specimens(count: int, seed: int = 0) -> dict[str, list[str]]:
     random = Random(seed)
 
     def specimen(layout: list[tuple[str, int, str]]) -> str:
-        parts = (fixed + "".join(random.choices(letters, k=size)) for fixed, size, letters in layout)
-        return "".join(parts)
+        return "".join(fixed + "".join(random.choices(pool, k=n)) for fixed, n, pool in layout)
 
     return {kind: [specimen(layout) for _ in range(count)] for kind, layout in LAYOUTS.items()}

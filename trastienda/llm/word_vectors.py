@@ -55,7 +55,8 @@ def learn_word_vectors(
     rows = partial.groupBy("slot").agg(added.alias("sums")).toArrow()
 
     table = np.zeros((slots, dimensions), np.float32)
-    table[rows["slot"].to_numpy()] = pc.list_flatten(rows["sums"]).to_numpy().reshape(-1, dimensions)
+    contexts = pc.list_flatten(rows["sums"]).to_numpy().reshape(-1, dimensions)
+    table[rows["slot"].to_numpy()] = contexts
     table, is_used = _unit(table), table.any(axis=1, keepdims=True)
     # Frequent neighbours pull all vectors the same way; what is left tells words apart.
     return _unit(table - is_used * table.sum(axis=0) / max(rows.num_rows, 1))
@@ -88,7 +89,8 @@ def pool(texts: Texts, table: np.ndarray) -> np.ndarray:
     for first, some in text_slices(texts):
         tokens = hash_tokens(some, _TOKENS)
         for text in np.flatnonzero(tokens.sizes()):
-            pooled[first + text] = _pool_text((tokens.of(text) % len(table)).astype(np.int64), table)
+            slots = (tokens.of(text) % len(table)).astype(np.int64)
+            pooled[first + text] = _pool_text(slots, table)
     return pooled
 
 
