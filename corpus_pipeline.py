@@ -17,7 +17,7 @@ from trastienda.llm.queries import pack_for_training
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the calibrated rules reject, null and empty texts included. Repeats share a fate."""
+    """Drop what the calibrated rules reject, null and empty texts too. Repeats share a fate."""
     return drop_rejected(docs, corpus.read_corpus_table(spark, sf_dir, "labels"))
 
 
