@@ -10,6 +10,7 @@ from tests.support.shop import SOUND_ROWS, write_tables
 from trastienda.operators.ordered import MIN_SLICE_ROWS_SETTING
 from trastienda.session import build_session
 from trastienda.sources.staging import Staging
+from trastienda.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -92,3 +93,8 @@ def shop(tmp_path) -> Callable[..., str]:
 @pytest.fixture
 def staging(spark, tmp_path) -> Staging:
     return Staging(spark, str(tmp_path / "staging"))
+
+
+@pytest.fixture
+def warehouse_on(spark, tmp_path) -> Callable[[str], Warehouse]:
+    return lambda data_dir: Warehouse(spark, str(tmp_path / "warehouse")).inherit(data_dir)

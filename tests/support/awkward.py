@@ -196,7 +196,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "orden_compra_nro": link(50, (None,)),
             "proveedor_id": link(3),
             "fecha_pedido": pick(_DAYS),
-            "estado_pedido": pick(["Pendiente"] * 3 + ["Recibido", "Cancelado"], [None, "pendiente"]),
+            "estado_pedido": pick(["Pendiente"] * 3 + ["Recibido", "Cancelado"], [None, "otro"]),
             "total_compra": pick(_MONEY),
         }
 
@@ -252,8 +252,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def transfer(number: int) -> dict:
         time = f"2025-02-{draw.randint(1, 28):02} {draw.choice(['10:00:00', '10:00:00.000001'])}"
-        moved = {"tipo_movimiento_id": draw.choice([5, 6]), "cantidad": "1", "fecha_hora": pick([time])}
-        return {**movement(number), **moved, "variante_id": 40, "id": 700 + number}
+        moved = {"tipo_movimiento_id": draw.choice([5, 6]), "fecha_hora": pick([time])}
+        return {**movement(number), **moved, "cantidad": "1", "variante_id": 40, "id": 700 + number}
 
     tables["stock_movimiento"] += rows("id", 300, shelf_movement) + rows("id", 80, transfer)
     return tables

@@ -121,7 +121,8 @@ def test_the_checks_report_unreadable_rows(spark, shop):
     (data / "compras_raw.csv").write_text("\n".join([header, *lines]))
 
     def found(name: str, *columns: str) -> list[tuple]:
-        return rows_of(QUERIES[name](spark, str(data)).where("table_name = 'compras_raw'"), *columns)
+        findings = QUERIES[name](spark, str(data))
+        return rows_of(findings.where("table_name = 'compras_raw'"), *columns)
 
     unreadable = ("unreadable:cantidad", 2)
     assert found("rejected_lines", "reason", "seq") == [("quantity", 3), unreadable]

@@ -31,11 +31,6 @@ from trastienda.schemas import stored
 from trastienda.sources.warehouse import Transaction, Warehouse
 
 
-@pytest.fixture
-def warehouse_on(spark, tmp_path):
-    return lambda data_dir: Warehouse(spark, str(tmp_path / "warehouse")).inherit(data_dir)
-
-
 @pytest.fixture
 def break_appends(monkeypatch):
     """Make appending to one table fail, until `monkeypatch.undo()`."""

@@ -6,17 +6,16 @@ from tests.support.comparing import rows_of, sql_rows
 from trastienda.plans.loading.order_book import close_orders, place_orders
 from trastienda.plans.stock.transfers import reconcile_transfers
 from trastienda.schemas.stored import BOOKED_LINES, BOOKED_ORDERS, STOCK_MOVEMENTS
-from trastienda.sources.warehouse import Warehouse
 
 
-def test_an_order_is_received_and_posted_once(spark, shop, staging, tmp_path):
+def test_an_order_is_received_and_posted_once(shop, staging, warehouse_on):
     data = shop(
         compras_raw=[{}, {"orden_compra_id": 71}, {"orden_compra_id": 72}],
         compras_cabecera=[{}, {}, {"orden_compra_nro": 71, "estado_pedido": "Cancelado"}],
         compras_detalle=[{}, {"variante_id": 9}, {"compra_id": 2}],
         stock_movimiento=[],
     )
-    warehouse, now = Warehouse(spark, str(tmp_path / "warehouse")).inherit(data), datetime(2026, 1, 1)
+    warehouse, now = warehouse_on(data), datetime(2026, 1, 1)
     for closed in (1, 0):
         figures = close_orders(f"{data}/compras_raw.parquet", staging, warehouse, now).report
         assert figures["closed"] == figures["movements"] == figures["rejected_lines"] == closed
@@ -27,11 +26,10 @@ def test_an_order_is_received_and_posted_once(spark, shop, staging, tmp_path):
     assert doubted == [(71, "conflict"), (72, "not_stored")]
 
 
-def test_orders_are_placed_once_a_day_with_the_book_s_defaults(spark, shop, staging, tmp_path):
-    data = shop(
-        productos=[{"activo": True}], variantes=[{"stock_minimo": 4}, {"stock_minimo": 1, "sku": "X"}]
-    )
-    warehouse, today = Warehouse(spark, str(tmp_path / "warehouse")).inherit(data), date(2026, 1, 5)
+def test_orders_are_placed_once_a_day_with_the_book_s_defaults(shop, staging, warehouse_on):
+    variants = [{"stock_minimo": 4}, {"stock_minimo": 1, "sku": "X"}]
+    data = shop(productos=[{"activo": True}], variantes=variants)
+    warehouse, today = warehouse_on(data), date(2026, 1, 5)
     for placed in (1, 0):
         figures = place_orders(f"{data}/compras_raw.parquet", staging, warehouse, today).report
         assert figures["orders"] == figures["lines"] == placed

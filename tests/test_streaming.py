@@ -32,7 +32,8 @@ class Job:
         return Warehouse(self._spark, self._root)
 
     def deliver(self, table, *rows: dict, without=(), renamed=None) -> None:
-        contents = arrow_table(table, rows).drop_columns(list(without)).rename_columns(renamed or {})
+        contents = arrow_table(table, rows).drop_columns(list(without))
+        contents = contents.rename_columns(renamed or {})
         pq.write_table(contents, self._inboxes[table] / f"{uuid4().hex}.parquet")
 
     def rows_written(self) -> int:
@@ -144,7 +145,10 @@ def test_postings_match_whichever_side_comes_first(spark, tmp_path, shop, first)
 
 @pytest.mark.parametrize(
     ("start", "table"),
-    [(sales.start_sales_ingest, sales.LIVE_TICKETS), (sales.start_hourly_revenue, sales.HOURLY_REVENUE)],
+    [
+        (sales.start_sales_ingest, sales.LIVE_TICKETS),
+        (sales.start_hourly_revenue, sales.HOURLY_REVENUE),
+    ],
 )
 def test_a_till_without_channels_counts_but_an_empty_channel_does_not(
     spark, tmp_path, shop, start, table

@@ -22,7 +22,8 @@ def result(spark, shop):
 
 
 def test_fifo_takes_the_oldest_units_first(result):
-    ledger = [moved(2, 2, costo_unitario=10), moved(2, 2, costo_unitario=20), moved(1, 3), moved(1, 2)]
+    ledger = [moved(2, 2, costo_unitario=10), moved(2, 2, costo_unitario=20)]
+    ledger += [moved(1, 3), moved(1, 2)]
     costs = result("fifo_cost_of_goods", "covered", "fifo_cost", stock_movimiento=ledger)
     assert costs == [(1, 20), (3, 2 * 10 + 20)]
 
@@ -39,7 +40,8 @@ def test_the_cube_has_every_combination(result):
     headers = [{}, {"canal_venta": "Presencial"}]
     columns = ("channel", "units", "revenue", "margin")
     cube = result("sales_margin_cube", *columns, ventas_cabecera=headers, ventas_detalle=lines)
-    assert cube == [(None, 3, 40, 28)] * 8 + [("Presencial", 2, 30, 22)] * 8 + [("Web", 1, 10, 6)] * 8
+    figures = [(None, 3, 40, 28), ("Presencial", 2, 30, 22), ("Web", 1, 10, 6)]
+    assert cube == [row for row in figures for _ in range(8)]
 
 
 def test_a_price_change_is_the_mean_of_the_master_s_rows(result):
@@ -49,9 +51,11 @@ def test_a_price_change_is_the_mean_of_the_master_s_rows(result):
 
 
 def test_returns_need_a_sale_of_as_many_units(result):
-    ledger = [moved(7, quantity, "2024-03-02", referencia_id=sale) for sale, quantity in [(1, 1), (2, 2), (9, 1)]]
+    returns = {1: 1, 2: 2, 9: 1}
+    ledger = [moved(7, units, "2024-03-02", referencia_id=sale) for sale, units in returns.items()]
     sales = {"ventas_cabecera": [{}, {}], "ventas_detalle": [{}, {"venta_id": 2}]}
-    assert result("unsupported_returns", "sale_id", stock_movimiento=ledger, **sales) == [(2,), (9,)]
+    unsupported = result("unsupported_returns", "sale_id", stock_movimiento=ledger, **sales)
+    assert unsupported == [(2,), (9,)]
 
 
 def test_stock_is_idle_from_the_180th_day(result):
@@ -76,9 +80,11 @@ def test_the_largest_offers_go_to_the_largest_needs(result):
 
 def test_an_arrival_takes_the_oldest_dispatch_of_the_week_from_another_branch(result):
     events = [(5, 1, 1), (5, 2, 2), (5, 1, 2), (6, 2, 9), (6, 2, 9), (5, 1, 10), (6, 1, None)]
-    ledger = [moved(kind, 1, day and f"2024-03-{day:02}", sucursal_id=at) for kind, at, day in events]
-    findings = result("reconcile_transfers", "movement_id", "partner_id", "finding", stock_movimiento=ledger)
-    assert findings == [
+    ledger = [
+        moved(kind, 1, day and f"2024-03-{day:02}", sucursal_id=at) for kind, at, day in events
+    ]
+    columns = ("movement_id", "partner_id", "finding")
+    assert result("reconcile_transfers", *columns, stock_movimiento=ledger) == [
         *[(1, None, "lost"), (2, None, "lost"), (3, 4, "paired"), (4, 3, "paired")],
         *[(5, None, "not_sent"), (6, None, "in_transit"), (7, None, "undated")],
     ]
@@ -103,6 +109,7 @@ def test_the_variant_grid_marks_what_is_stocked(spark, shop):
 def test_a_body_may_repeat_a_key_but_not_go_on_after_its_end(spark):
     # The bodies are broken on purpose, for the test.
     bodies = ['{"n":1,"n":2,"provincias":[{"nombre":"A"}]}', '{"provincias":[{"nombre":"A"}]},0]x']
-    responses = spark.createDataFrame([("provincias", body) for body in bodies], ["recurso", "cuerpo"])
+    rows = [("provincias", body) for body in bodies]
+    responses = spark.createDataFrame(rows, ["recurso", "cuerpo"])
     named = rows_of(with_place_names(responses), "names", "reason")
     assert named == [(None, "invalid_json"), (["A"], None)]

@@ -142,7 +142,8 @@ def _post(spark: SparkSession, args: Namespace) -> Report:
 
 def _place_orders(spark: SparkSession, args: Namespace) -> Report:
     """Book one order per supplier for what is running out, going by a purchase export."""
-    return place_orders(args.input, _staging(spark, args), _warehouse(spark, args), args.date).report
+    staging, warehouse = _staging(spark, args), _warehouse(spark, args)
+    return place_orders(args.input, staging, warehouse, args.date).report
 
 
 def _close_orders(spark: SparkSession, args: Namespace) -> Report:
@@ -157,7 +158,8 @@ def _delete_reloaded(spark: SparkSession, args: Namespace) -> Report:
 
 def _delete(spark: SparkSession, args: Namespace) -> Report:
     """Delete the sales and orders that a file lists by kind and document_id, with their lines."""
-    return remove_documents(read_whole(spark, args.input, CHOSEN_DOCUMENTS), _warehouse(spark, args))
+    chosen = read_whole(spark, args.input, CHOSEN_DOCUMENTS)
+    return remove_documents(chosen, _warehouse(spark, args))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> Report:

@@ -63,7 +63,8 @@ def arrivals(received: DataFrame, warehouse: Warehouse, now: datetime) -> DataFr
     parents = {table.name: warehouse.read(table) for table in (VARIANTS, BRANCHES)}
     first_branch = parents[BRANCHES.name].agg(F.min("id")).first()[0]
     arrived_at = F.coalesce(F.col("fecha_entrega").cast(TIME), F.lit(now.isoformat()).cast(TIME))
-    movements = join_parent(warehouse.read(BOOKED_LINES), received, "compra_id", "left_semi").select(
+    lines = join_parent(warehouse.read(BOOKED_LINES), received, "compra_id", "left_semi")
+    movements = lines.select(
         F.col("id").alias("line_id"),
         F.lit(PURCHASE).alias("tipo_movimiento_id"),
         "variante_id",
@@ -88,7 +89,8 @@ def close_orders(
     reported = purchase_orders(read_whole(warehouse.spark, export_path, PURCHASE_EXPORT))
     reports = materialize(compare_statuses(reported, warehouse.read(BOOKED_ORDERS)))
     outcome = F.col("outcome")
-    closed = reports.where(outcome.isin("received", "cancelled")).withColumnRenamed("order_id", "id")
+    is_closed = outcome.isin("received", "cancelled")
+    closed = reports.where(is_closed).withColumnRenamed("order_id", "id")
     due = arrivals(closed.where(outcome == "received"), warehouse, now or datetime.now())
     movements = fresh_ids(due, warehouse.last_id(STOCK_MOVEMENTS))
     posted = movements.where("reason IS NULL")
@@ -129,7 +131,7 @@ def _with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def update_order_statuses(
     spark: SparkSession, data_dir: str, now: datetime = datetime(2026, 1, 1)
 ) -> DataFrame:
-    """Close orders by the purchase export on trial, and return each with the lines that it posted."""
+    """Close orders by the purchase export on trial, and return each with its posted lines."""
     tables = Tables(spark, data_dir)
     warehouse = tables.trial_warehouse()
     closing = close_orders(tables.raw_path(PURCHASE_EXPORT), tables.trial_staging(), warehouse, now)

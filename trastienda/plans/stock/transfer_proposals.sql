@@ -12,7 +12,8 @@ WITH aged AS (
     SELECT *, false, ceil(sold)::BIGINT FROM shelves WHERE stock <= 0
 ), single_units AS (
     SELECT *,
-        row_number() OVER (PARTITION BY variante_id, is_offer ORDER BY units DESC, sucursal_id) AS nth
+        row_number() OVER (PARTITION BY variante_id, is_offer ORDER BY units DESC, sucursal_id)
+            AS nth
     FROM (SELECT *, unnest(range(units)) FROM sides WHERE units > 0)
 )
 SELECT variante_id AS variant_id, offer.sucursal_id AS from_branch_id,

@@ -38,8 +38,8 @@ def offers_and_needs(movements: DataFrame, idle_days: int) -> DataFrame:
     offered = F.when(F.col("is_old") & F.isnull("sold"), F.floor("stock"))
     is_offer = F.col("stock") > 0
     units = F.when(is_offer, offered).otherwise(F.ceil("sold")).cast(COUNT)
-    sides = shelves.select("variant_id", "branch_id", is_offer.alias("is_offer"), units.alias("units"))
-    return sides.where("units > 0")
+    sides = shelves.withColumns({"is_offer": is_offer, "units": units}).where("units > 0")
+    return sides.select("variant_id", "branch_id", "is_offer", "units")
 
 
 def match_units(sides: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def reconcile_transfers(spark: SparkSession, data_dir: str, max_hours: int = 168
     """
     ledger = Tables(spark, data_dir).read(STOCK_MOVEMENTS)
     transfers = signed_movements(ledger).where(F.col("kind").isin(TRANSFER_OUT, TRANSFER_IN))
-    age = ledger.select(epoch_micros(F.max("fecha_hora"))).scalar() - epoch_micros(F.col("moved_at"))
+    latest = ledger.select(epoch_micros(F.max("fecha_hora"))).scalar()
+    age = latest - epoch_micros(F.col("moved_at"))
     finding = first_true(
         {
             "paired": F.isnotnull("partner_id"),

@@ -68,7 +68,7 @@ def remove_documents(chosen: DataFrame, warehouse: Warehouse) -> Report:
 
 
 def document_fates(kind: str, before: Warehouse, after: Warehouse) -> DataFrame:
-    """Compare two states of a warehouse: what became of each document of a kind and of its lines."""
+    """Compare two states of a warehouse: what became of a kind's documents and their lines."""
     lines = DOCUMENT_LINES[kind]
     link, headers = lines.header_link.name, STORED_TABLES[lines.header_link.parent]
     rows = union_all(

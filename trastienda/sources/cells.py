@@ -110,10 +110,10 @@ def type_cells(cells: DataFrame, table: Table) -> RawInput:
     needs_seq = "seq" in typed and not parsed.where(lacks(parsed, "seq")).isEmpty()
     parsed = parsed.withColumn("file", F.col("_file"))
     numbered = number_by_file(parsed, "seq") if needs_seq else parsed
-    position = ["seq"] if "seq" in typed else []
+    described = ["file", "cells", "reason", *(["seq"] if "seq" in typed else [])]
     return RawInput(
         rows=numbered.where("reason IS NULL").select(*table.columns, ABSENT),
-        unreadable=numbered.where("reason IS NOT NULL").select("file", "cells", "reason", *position),
+        unreadable=numbered.where("reason IS NOT NULL").select(described),
     )
 
 

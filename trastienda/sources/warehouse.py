@@ -258,7 +258,7 @@ class Transaction:
                 inherited = read_stored(warehouse.spark, contents.inherited_from, facts)
                 parts.append(inherited.withColumn(_FOLDER, F.lit("")))
             if folders:
-                folder, month = (F.regexp_extract("_metadata.file_path", place, at) for at in (1, 2))
+                folder, month = (F.regexp_extract("_metadata.file_path", place, n) for n in (1, 2))
                 labels = {_FOLDER: folder, MONTH: F.nullif(month, F.lit(""))}
                 parts.append(warehouse.scan(contents.widened(facts), folders).withColumns(labels))
             return parts

@@ -83,8 +83,9 @@ def start_low_stock_alerts(
 
     def apply_batch(movements: DataFrame, transaction: Transaction) -> None:
         changes = merge_stock(movements.selectExpr("variant_id", "signed_quantity AS stock"))
-        moved = broadcast_if_small(transaction.append(LIVE_STOCK, changes).rows.select("variant_id"))
-        opening = merge_stock(warehouse.read_parts(LIVE_STOCK).join(moved, "variant_id", "left_semi"))
+        earlier, written = warehouse.read_parts(LIVE_STOCK), transaction.append(LIVE_STOCK, changes)
+        moved = broadcast_if_small(written.rows.select("variant_id"))
+        opening = merge_stock(earlier.join(moved, "variant_id", "left_semi"))
         variants = warehouse.read(VARIANTS).join(moved.toDF("id"), "id", "left_semi")
         transaction.append(LOW_STOCK_ALERTS, find_alerts(movements, opening, variants))
 
@@ -115,7 +116,8 @@ def start_posting_match(
         paired = materialize(lookup(union_all([waiting, new_postings]), sales, "sale_id"))
         sold_at, was_waiting = F.col("sold_at"), F.isnotnull("is_settled")
         in_time = F.col("posted_at").between(sold_at, shift_time(sold_at, POSTING_DEADLINE_DAYS))
-        entries = paired.where(was_waiting == sold_at.isNotNull()).withColumn("is_settled", was_waiting)
+        starts_or_ends_wait = was_waiting == sold_at.isNotNull()
+        entries = paired.where(starts_or_ends_wait).withColumn("is_settled", was_waiting)
         run_together(
             warehouse.spark,
             lambda: transaction.append(SEEN_SALES, new_sales),
