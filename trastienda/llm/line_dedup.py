@@ -26,6 +26,7 @@ from trastienda.sources import files
 _DIGEST_BYTES = 16
 _DOCUMENTS_PER_SHARD = 10_000
 _MIN_SHARDS = 64
+_PROBES_PER_TASK = 500_000
 _TABLES = {
     "references": "doc_id long, digest binary",
     "counts": "digest binary, n_docs long",
