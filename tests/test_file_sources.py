@@ -75,7 +75,8 @@ def test_a_large_csv_file_is_split_unless_a_value_spans_lines(
     path.write_text("n,text\n" + "".join(f'{n},"{text}"\n' for _, n, text in notes))
     source = read_raw(spark, str(path), NOTES)
     assert rows_of(source.rows, *NOTES.columns) == notes
-    parsing_tasks = len(source.unreadable.inputFiles())
+    stored = (pq.read_schema(uri.removeprefix("file://")) for uri in source.unreadable.inputFiles())
+    parsing_tasks = sum("cells" in schema.names for schema in stored)
     assert (parsing_tasks > 1) == (last_text == "plain")
 
 
