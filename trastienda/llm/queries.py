@@ -174,3 +174,20 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.concat(base_labels, "licenses.label")).alias("labels"),
         F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
     )
+
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        benchmark_leaks,
+        common_lines,
+        license_labels,
+        near_duplicate_groups,
+        packed_pieces,
+        quality_scores,
+        quality_verdicts,
+        repeated_passages,
+        secret_spans,
+        shard_places,
+    )
+}
