@@ -27,8 +27,10 @@ from trastienda.llm.automata import Automaton, learn_automaton
 _MIN_EXAMPLES = 8
 _MAX_EXAMPLE_LENGTH = 200
 _TOKEN_CHARACTERS = "A-Za-z0-9+/_.-"
-_CANDIDATE = re.compile(f"(?<![{_TOKEN_CHARACTERS}])[{_TOKEN_CHARACTERS}]{{16,}}")
-_PATH_PART = re.compile("[^./]{16,}")
+_LONG_RUN = f"[{_TOKEN_CHARACTERS}]{{16,}}"
+_CANDIDATE = re.compile(f"(?<![{_TOKEN_CHARACTERS}]){_LONG_RUN}")
+# A token may also be one part of a path, and then one part of a dotted name.
+_PARTS = (re.compile("[^/]{16,}"), re.compile("[^.]{16,}"))
 _ASCII = 128
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": "double"})
 
@@ -112,23 +114,21 @@ class SecretModel:
     def _learned_spans(self, text: str, base: list[tuple[int, int]]) -> list[Span]:
         reach = [0, *accumulate((end for _, end in base), max)]
 
-        def judged(start: int, end: int) -> list[Span]:
+        def judged(start: int, end: int, parts: Sequence[re.Pattern]) -> Iterator[Span]:
             if end <= reach[bisect_right(base, (start, inf))]:
-                return []
+                return
             bits, kind = self.score(text[start:end])
-            return [Span(LEARNED + kind, start, end, bits)] if bits >= self.min_bits else []
+            if bits >= self.min_bits:
+                yield Span(LEARNED + kind, start, end, bits)
+            elif parts and not text[start:end].isalnum():
+                for part in parts[0].finditer(text, start, end):
+                    yield from judged(*part.span(), parts[1:])
 
-        spans = []
-        for run in _CANDIDATE.finditer(text):
-            start, end = run.start(), run.start() + len(run[0].rstrip("."))
-            if whole := judged(start, end):
-                spans += whole
-                continue
-            # A token may also be one part of a path or of a dotted name.
-            for part in _PATH_PART.finditer(text, start, end):
-                if part.span() != (start, end):
-                    spans += judged(*part.span())
-        return spans
+        return [
+            span
+            for run in _CANDIDATE.finditer(text)
+            for span in judged(run.start(), run.start() + len(run[0].rstrip(".")), _PARTS)
+        ]
 
 
 def fit_secret_model(
@@ -169,12 +169,12 @@ def _base_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
 
 
 def _count_pairs(docs: DataFrame) -> np.ndarray:
-    """How often each ASCII character follows each other one, over the whole corpus."""
+    """How often each ASCII character follows each other one in the corpus, outside candidates."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            data = text_bytes(batch["text"]).values
+            data = text_bytes(pc.replace_substring_regex(batch["text"], _LONG_RUN, "")).values
             np.add.at(counts, data[:-1].astype(np.uint16) << 8 | data[1:], 1)
         pairs = np.flatnonzero(counts)
         yield pa.record_batch({"first": pairs >> 8, "second": pairs & 255, "n": counts[pairs]})
