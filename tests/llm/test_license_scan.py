@@ -70,6 +70,11 @@ def test_the_rare_words_miss_no_match(spark):
     assert found == [{"own"} if len(kept) >= 7 else set() for kept in survivors]
 
 
+def test_a_text_of_very_many_notices_has_each_once(spark):
+    result = scan_licenses(documents(spark, [(1, "Released under the MIT License.\n" * 30_000)]))
+    assert rows_of(result, "licenses.word") == [(list(range(3, 150_000, 5)),)]
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (11, "CC_BY cc cc-by é all\nRIGHTS reserved; général public license, cc")]
     result = scan_licenses(documents(spark, rows))
@@ -77,7 +82,8 @@ def test_odd_rows(spark):
     found = rows_of(result, "text", "n_words", "base_places", "licenses")
     assert len(found) == len(rows)
     for text, n_words, places, licenses in found:
-        assert (n_words, list(map(tuple, places))) == base_findings(text) and not licenses
+        assert (n_words, list(map(tuple, places))) == base_findings(text)
+        assert [match.label for match in licenses] == (["reserved"] if places else [])
 
 
 def test_an_empty_table_and_a_template_too_short(no_docs):

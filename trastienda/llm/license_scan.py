@@ -120,12 +120,13 @@ def _candidates(words: Column, postings: Mapping[str, list[dict]], slack: int) -
         def agrees(vote: Column, at: Column) -> Column:
             following = F.get(ordered, at + 1)
             is_near = following["start"] - vote["start"] <= slack
-            return (following["template"] == vote["template"]) & is_near
+            is_first = ~vote.eqNullSafe(F.get(ordered, at - 1))
+            return (following["template"] == vote["template"]) & is_near & is_first
 
         return F.filter(ordered, agrees)
 
     rare = positions(words, lambda word, _: word.isin(*postings))
-    return F.array_distinct(let(F.sort_array(F.flatten(F.transform(rare, votes))), seconded))
+    return let(F.sort_array(F.flatten(F.transform(rare, votes))), seconded)
 
 
 def _verify(words: Column, candidate: Column, entries: list[dict], slack: int) -> Column:
