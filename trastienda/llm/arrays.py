@@ -14,6 +14,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 # So much text keeps the arrays derived from it in the processor's cache.
 _SLICE_BYTES = 1 << 17
+_TOKENS_AT_ONCE = 1 << 15
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,7 +40,7 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The ranges of these starts and sizes, one after the other."""
     bounds = bounds_of(sizes)
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
@@ -114,20 +115,27 @@ def byte_classes(separators: bytes, marks: bytes = b"") -> np.ndarray:
 def hash_tokens(texts: Texts, classes: np.ndarray) -> Ragged:
     """A 64-bit hash of each token of each text."""
     data, text_bounds = text_bytes(texts)
-    kinds = classes.take(data)
+    kinds = classes[data]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = kinds[1:] != kinds[:-1]
     is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    tokens = np.flatnonzero(kinds[cuts[:-1]])
-    starts, sizes = cuts[tokens], cuts[tokens + 1] - cuts[tokens]
+    starts = np.flatnonzero(is_cut[:-1] & (kinds > 0))
+    ends = np.flatnonzero(is_cut[1:] & (kinds > 0)) + 1
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _TOKENS_AT_ONCE):
+        some, origin = slice(first, first + _TOKENS_AT_ONCE), starts[first]
+        stretch = data[origin : ends[some][-1]]
+        hashes[some] = _hash_spans(stretch, starts[some] - origin, ends[some] - starts[some])
+    return Ragged(hashes, np.searchsorted(starts, text_bounds))
+
 
+def _hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each span's eight-byte parts, scrambled with their distance from its end and added up."""
     counts = (sizes + 7) >> 3
     offsets = 8 * ranges(0, counts)
     left = np.repeat(sizes, counts) - offsets
     parts = octets(data)[np.repeat(starts, counts) + offsets] & _LOW_BYTES[np.minimum(left, 8)]
-    hashes = np.add.reduceat(mix(parts ^ mix(left)), bounds_of(counts)[:-1])
-    return Ragged(hashes, np.searchsorted(starts, text_bounds))
+    return np.add.reduceat(mix(parts ^ mix(left)), bounds_of(counts)[:-1])
 
 
 def hash_grams(tokens: np.ndarray, length: int) -> np.ndarray:
