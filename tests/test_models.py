@@ -10,6 +10,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 
 from tests.support.comparing import open_duckdb, rows_of, run_sql, sql_rows
 from tests.support.shop import LIST_ENTRIES
+from trastienda.plans.models import recommendations
 from trastienda.plans.models.anomalies import flag_unusual_tickets
 from trastienda.plans.models.demand import forecast_category_demand
 from trastienda.plans.models.recommendations import recommend_products
@@ -145,7 +146,8 @@ def test_without_history_a_repurchase_is_a_toss_up(spark, shop):
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
-def test_recommendations_equal_scoring_every_product(spark, request, folder):
+def test_recommendations_equal_scoring_every_product(spark, request, monkeypatch, folder):
+    monkeypatch.setattr(recommendations, "MAX_BROADCAST_ROWS", 5)
     data_dir = request.getfixturevalue(folder)
     sales = run_sql(data_dir, SALES).to_pandas()
     past, later = sales[sales.sold_at < "2024-10-01"], sales[sales.sold_at >= "2024-10-01"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import explode_range, union_all
-from trastienda.operators.lookups import lookup
+from trastienda.operators.lookups import MAX_BROADCAST_ROWS, lookup
 from trastienda.operators.ordered import accumulate, row_number
 from trastienda.plans.views import dated_lines, with_product_id
 from trastienda.session import run_together
@@ -56,9 +56,12 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     )
 
     ranks = explode_range(customers, F.col("bought") + places, "rank")
+    # Every customer wants the first few overall ranks, so those are broadcast rather than shuffled.
+    is_leading = F.col("rank") <= MAX_BROADCAST_ROWS
     offers = [
         lookup(ranks, by_group, ["favourite", "rank"], "inner"),
-        lookup(ranks, overall, "rank", "inner"),
+        lookup(ranks, F.broadcast(overall.where(is_leading)), "rank", "inner"),
+        lookup(ranks.where(~is_leading), overall, "rank", "inner"),
     ]
     candidates = (
         union_all([*offers, purchases])
