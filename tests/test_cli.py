@@ -122,6 +122,20 @@ def test_a_stream_goes_on_after_its_table_is_compacted(spark, run, shop, tmp_pat
     assert exported == {"rows": 3}
 
 
+def test_the_order_book_and_upkeep(spark, run, shop, tmp_path):
+    data = shop(productos=[{"activo": True}], variantes=[{"stock_minimo": 9}])
+    warehouse, chosen = tmp_path / "warehouse", tmp_path / "chosen.csv"
+    paths = {"input": f"{data}/compras_raw.parquet", "staging": tmp_path, "warehouse": warehouse}
+    assert len(run("create", "--order-book", snapshot=data, warehouse=warehouse)) == 22
+    assert run("close-orders", **paths)["movements"] == 1
+    assert run("place-orders", date="2026-01-05", **paths)["orders"] == 1
+    chosen.write_text("kind,document_id\npurchase,1\n")
+    assert run("delete", input=chosen, warehouse=warehouse)["purchase"]["deleted_lines"] == 1
+    assert run("compact", warehouse=warehouse)["stock_movimiento"] == 2
+    booked = Warehouse(spark, str(warehouse)).read(stored.BOOKED_LINES)
+    assert rows_of(booked, "compra_id", "cantidad") == [(2, 9 - 1 - 5)]
+
+
 def test_query_options(spark, shop, capsys):
     command = ["query", "shift_sale_times", f"--data={shop()}"]
     assert main([*command, "--set", "days=-1", "--set", "minutes=5"]) == 0
