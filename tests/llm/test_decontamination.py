@@ -58,8 +58,9 @@ def test_reworded_recased_and_partial_items_are_found_block_by_block(spark):
         edited(item, 1, 5),
         edited(item, 1, 6),
         f"{question}. What is... SEVEN?",
-        f"what is six {prose(3, 12)}",
+        f"what is six {edited(prose(3, 12), 1, 1)}",
         "他说今天天气很好啊",
+        prose(3, 12),
     ]
     docs = documents(spark, list(enumerate(texts)))
     result = find_leaks(docs, benchmark_of(spark, items), block_bytes=250)
@@ -70,6 +71,7 @@ def test_reworded_recased_and_partial_items_are_found_block_by_block(spark):
         [(2, True, 0, 14), (3, False, 0, 17)],
         [],
         [(4, False, 0, 8)],
+        [(2, True, 0, 12)],
     ]
 
 

@@ -13,8 +13,8 @@ from trastienda.llm.arrays import text_slices
 from trastienda.llm.edit_matching import PatternSet, hash_words
 from trastienda.operators.frames import union_all
 
-# Shorter items must match exactly, or chance would find them everywhere.
-_MIN_FUZZY_WORDS = 8
+# Shorter items and lines must match exactly, or chance would find them everywhere.
+_MIN_FUZZY_ITEM, _MIN_FUZZY_LINE = 8, 13
 _LEAK_FIELDS = "item_id long, is_excerpt boolean, distance long, end_word long"
 
 
@@ -22,7 +22,7 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     error_percent: int = 25,
-    min_excerpt_words: int = 13,
+    min_excerpt_words: int = 8,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add `leaks`, the closest match of each benchmark item that a document contains.
@@ -34,7 +34,8 @@ def find_leaks(
 
     Args:
         benchmark: `item_id` and `text`.
-        error_percent: The errors allowed per hundred words of an item of eight words or more.
+        error_percent: The errors allowed per hundred words of an item of eight words or more,
+            and of a line of thirteen or more.
         min_excerpt_words: A line of an item is sought on its own too if it is this long, since
             questions leak without their answers.
         block_bytes: How much of the benchmark is broadcast at once. The corpus is scanned once
@@ -82,9 +83,9 @@ def _scan(
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = hash_words(shared.value["text"])
-        sizes = words.sizes()
-        patterns = PatternSet(words, (sizes >= _MIN_FUZZY_WORDS) * (sizes * error_percent // 100))
-        items = shared.value.select(["item_id", "is_excerpt"])
+        items, sizes = shared.value.select(["item_id", "is_excerpt"]), words.sizes()
+        fuzzy_from = np.where(items["is_excerpt"].to_numpy(), _MIN_FUZZY_LINE, _MIN_FUZZY_ITEM)
+        patterns = PatternSet(words, (sizes >= fuzzy_from) * (sizes * error_percent // 100))
         for batch in batches:
             matches = [
                 match._replace(text=first + match.text)
