@@ -184,9 +184,15 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, shop):
     ordinary.append({"empleado_id": 77, "sucursal": "Sur"})
     tickets = [{"ticket_nro": at, **row} for at, row in enumerate([*oddities.values(), *ordinary])]
     history = [{"precio_unitario_cobrado": 9 + at % 3, "cantidad": 1 + at % 2} for at in range(99)]
-    lists = [*LIST_ENTRIES, {"tabla": "sucursales", "id": 2, "nombre": "Sur"}]
+    lists = [
+        *LIST_ENTRIES,
+        {"tabla": "sucursales", "id": 2, "nombre": "Sur"},
+        {"tabla": "sucursales", "id": 3, "nombre": "Centro"},
+        {"tabla": "empleados", "id": 77, "fecha_ingreso": "2025-01-01"},
+    ]
+    headers = [{}] * 99 + [{"empleado_id": 77}] * 9 + [{"empleado_id": 2, "sucursal_id": 2}]
     data = shop(
-        ventas_raw=tickets, ventas_cabecera=[{}] * 99, ventas_detalle=history, catalogos=lists
+        ventas_raw=tickets, ventas_cabecera=headers, ventas_detalle=history, catalogos=lists
     )
     result = rows_of(flag_unusual_tickets(spark, data), "ticket_nro", "flagged", "reasons")
     expected = [(True, [reason]) for reason in oddities] + [(False, [])] * len(ordinary)

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.text import normalize_sku
-from trastienda.operators.lookups import join_parent, lookup, resolve_key
+from trastienda.operators.lookups import join_parent, lookup
 from trastienda.plans.staging.sales import first_header_values, screen_sales, valid_sale_lines
 from trastienda.schemas.raw import TILL_EXPORT
-from trastienda.schemas.stored import BRANCHES, SALE_HEADERS, SALE_LINES, VARIANTS
+from trastienda.schemas.stored import BRANCHES, EMPLOYEES, SALE_HEADERS, SALE_LINES, VARIANTS
 from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 
@@ -71,18 +71,31 @@ def _with_rarity(tickets: DataFrame, history: DataFrame, column: str, name: str)
     return compared.withColumn(name, F.log(float(_RARITY), rarity)).drop("_seen", "_average")
 
 
-def _with_seller_score(tickets: DataFrame, history: DataFrame) -> DataFrame:
+def seller_history(headers: DataFrame, employees: DataFrame, branches: DataFrame) -> DataFrame:
+    """How many `tickets` each seller has sold at each `branch`, by the name that tills use.
+
+    Sales dated before their seller was hired are mistakes, and don't count.
+    """
+    dated = join_parent(headers, employees, "empleado_id", hired="fecha_ingreso")
+    credible = dated.where("(to_date(fecha_hora) < hired) IS NOT TRUE")
+    named = join_parent(credible, branches, "sucursal_id", "inner", branch="nombre")
+    seller = F.col("empleado_id").alias("employee_id")
+    return named.groupBy(seller, "branch").agg(F.count("*").alias("tickets"))
+
+
+def _with_seller_score(tickets: DataFrame, sellers: DataFrame) -> DataFrame:
     """Add how much less a ticket's seller has sold at its branch than at their usual one."""
-    here = history.groupBy("employee_id", "branch_id").agg(F.count("*").alias("_here"))
-    usual = here.groupBy("employee_id").agg(F.max("_here").alias("_usual"))
-    compared = lookup(lookup(tickets, here, ["employee_id", "branch_id"]), usual, "employee_id")
-    straying = (F.col("_usual") + 1) / (F.coalesce("_here", F.lit(0)) + 1)
-    score = F.when(F.isnotnull("branch_id"), F.log(float(_STRAYING), straying))
-    return compared.withColumn("seller", score).drop("_here", "_usual")
+    sellers = materialize(sellers)
+    usual = sellers.groupBy("employee_id").agg(F.max("tickets").alias("usual"))
+    known = sellers.groupBy("branch").agg(F.lit(True).alias("has_history"))
+    compared = lookup(lookup(tickets, sellers, ["employee_id", "branch"]), usual, "employee_id")
+    straying = (F.col("usual") + 1) / (F.coalesce("tickets", F.lit(0)) + 1)
+    score = F.when(F.col("has_history"), F.log(float(_STRAYING), straying))
+    return lookup(compared, known, "branch").withColumn("seller", score)
 
 
 def score_tickets(
-    lines: DataFrame, past_headers: DataFrame, past_lines: DataFrame, branches: DataFrame
+    lines: DataFrame, past_headers: DataFrame, past_lines: DataFrame, sellers: DataFrame
 ) -> DataFrame:
     """Score the tickets of valid till lines. `past_lines` carry their variant's `sku`.
 
@@ -98,15 +111,9 @@ def score_tickets(
         )
         .withColumn("hour_of_day", F.hour("sold_at"))
     )
-    past = past_headers.selectExpr(
-        "canal_venta AS channel",
-        "hour(fecha_hora) AS hour_of_day",
-        "empleado_id AS employee_id",
-        "sucursal_id AS branch_id",
-    )
+    past = past_headers.selectExpr("canal_venta AS channel", "hour(fecha_hora) AS hour_of_day")
     tickets = _with_rarity(tickets, past, "hour_of_day", "hour")
-    tickets = resolve_key(tickets, branches, {"branch": "nombre"}, "branch_id")
-    tickets = _with_seller_score(tickets, past)
+    tickets = _with_seller_score(tickets, sellers)
 
     scores = {name: F.round(F.greatest(name, F.lit(0.0)), 4) for name in SIGNALS}
     score = F.greatest(*scores.values())
@@ -132,4 +139,6 @@ def flag_unusual_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     past_lines = join_parent(
         tables.read(SALE_LINES), tables.read(VARIANTS), "variante_id", "inner", sku="sku"
     )
-    return score_tickets(lines, tables.read(SALE_HEADERS), past_lines, tables.read(BRANCHES))
+    headers = tables.read(SALE_HEADERS)
+    sellers = seller_history(headers, tables.read(EMPLOYEES), tables.read(BRANCHES))
+    return score_tickets(lines, headers, past_lines, sellers)
