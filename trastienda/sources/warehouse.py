@@ -15,7 +15,7 @@ from datetime import datetime
 from typing import Any, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -24,7 +24,6 @@ from trastienda.functions.times import month_label
 from trastienda.operators.dedupe import dedupe_keep_last
 from trastienda.operators.evolution import add_column, with_defaults
 from trastienda.operators.frames import empty_frame, union_all
-from trastienda.operators.keys import highest
 from trastienda.operators.lookups import join_parent
 from trastienda.schemas.model import INT, TEXT, Field, Table
 from trastienda.schemas.stored import LISTS, STACKED_LISTS, STORED_TABLES
@@ -77,7 +76,7 @@ class Warehouse:
         self.spark = prepare(spark)
         self.root = root
         self._lock = threading.Lock()
-        self._inherited_ids: dict[tuple[str, str], int] = {}
+        self._inherited_ids: dict[str, Row] = {}
         self.catch_up()
 
     @classmethod
@@ -149,10 +148,11 @@ class Warehouse:
         recorded = contents.last_ids.get(column, 0)
         if not contents.inherited_from:
             return recorded
-        if (table.name, column) not in self._inherited_ids:
+        if table.name not in self._inherited_ids:
             inherited = read_stored(self.spark, contents.inherited_from, table)
-            self._inherited_ids[table.name, column] = highest(inherited, column)
-        return max(recorded, self._inherited_ids[table.name, column])
+            maxima = [F.max(name).alias(name) for name in table.id_columns]
+            self._inherited_ids[table.name] = inherited.agg(*maxima).first()
+        return max(recorded, self._inherited_ids[table.name][column] or 0)
 
     def transaction(self, now: datetime | None = None) -> "Transaction":
         """Begin a set of writes. Defaults that follow the clock take `now`."""
