@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trastienda.errors import InputError
 from trastienda.schemas.model import Table
 from trastienda.schemas.raw import RAW_INPUTS
 from trastienda.session import prepare
