@@ -30,7 +30,9 @@ def find_leaks(
     A leak has the `item_id`, whether only a line of the item matched (`is_excerpt`), the `distance`
     in inserted, deleted and replaced words, and the `end_word` of the match. Case, punctuation and
     spacing are ignored. Texts and items that are null or have no words match nothing. Items that
-    share an id, or have none, count as one. Document ids may be null or repeated.
+    share an id, or have none, count as one. Document ids may be null or repeated. Texts are
+    searched whole, and of equally close matches the first counts.
+    Other columns pass through unless a result takes their name, and no rows give no rows.
 
     Args:
         benchmark: `item_id` and `text`.

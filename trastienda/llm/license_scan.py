@@ -39,7 +39,9 @@ def scan_licenses(
     Words are runs of ASCII letters and digits and of any other characters, with A-Z in lower case.
     The new columns are `n_words`; `base_places`, the `word` and `label` of every base phrase; and
     `licenses`, the `label`, `score` and approximate first `word` of every match of a template. A
-    null or empty text has no words and empty lists. Every row counts toward the weights.
+    null or empty text has no words and empty lists. Every row counts toward the weights and is
+    scanned on its own, whatever its id.
+    Other columns pass through unless a result takes their name, and no rows give no rows.
 
     Args:
         templates: They become part of the plan, so hundreds will do but not many thousands.

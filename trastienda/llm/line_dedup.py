@@ -121,7 +121,8 @@ class LineIndex:
 
         Lines end at a line feed. A null or empty text has one empty line and stays as it is, and a
         text that loses all its lines becomes empty. The documents needn't be in the index, and
-        their ids may be null or repeated.
+        their ids may be null or repeated. Lines may be of any length.
+        Other columns pass through unless a result takes their name, and no rows give no rows.
         """
         with corpus.working_tables(docs.sparkSession) as keep:
             return _drop_lines(docs, keep(self.find(docs, probes_per_task)))

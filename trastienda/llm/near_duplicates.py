@@ -40,6 +40,8 @@ def find_near_duplicates(
     Words are parted by ASCII white space, with A-Z in lower case. A text of fewer words than a
     shingle is one shingle; one without words, or null, has none and links to nothing. Rows that
     share an id pool their links. A row without an id has a null component and links to nothing.
+    Texts count whole, and a similarity of exactly the threshold is a link.
+    Other columns pass through unless a result takes their name, and no rows give no rows.
 
     Args:
         tile_bytes: How much text a task compares with as much again.

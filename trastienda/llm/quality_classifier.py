@@ -51,7 +51,9 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add as `score` the probability that a document is good, from its whole text alone.
 
-        A null or empty text is scored as the zero vector, and equal texts score alike.
+        A null or empty text is scored as the zero vector, and equal texts score alike, whatever
+        their ids.
+        Other columns pass through unless a result takes their name, and no rows give no rows.
         """
         vectors, network = self.vectors, self.network
 

@@ -68,7 +68,8 @@ def screen(
 
     Adds the columns of `measure` and `judge`. Null and empty texts fail the base rules. A null
     stratum is a stratum like any other. Rows of equal id and text are judged once, in the first
-    of their strata; rows without an id are judged too, but have no label.
+    of their strata; rows without an id are judged too, but have no label. Texts count whole.
+    Other columns pass through unless a result takes their name, and no rows give no rows.
     """
     name = F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")
     rows = docs.select(corpus.row_key().alias("row"), name, "text")

@@ -149,7 +149,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     Offsets count code points, and the end is exclusive. The span of an assignment is its value,
     without the name. Base spans of different kinds may overlap, and have no score if no format
     fits. A candidate of the model's `min_bits` or more is added unless it lies within a base span.
-    Null and empty texts have no spans.
+    Null and empty texts have no spans. Each row is scanned whole and on its own, whatever its id.
+    Other columns pass through unless a result takes their name, and no rows give no rows.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, bits: double>>")

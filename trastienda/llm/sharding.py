@@ -29,6 +29,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     Any columns will do, with any nulls. The order depends only on the seed and on the rows' values,
     so it is the same on every cluster and after a retry. Rows that are equal in every column get
     slots of their own, but tend to the same shard. With fewer rows than shards, the last are empty.
+    Other columns pass through unless a result takes their name, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

@@ -53,6 +53,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, home_bytes: int = 1 <<
     never cross documents, and don't count within one document. Rows of equal id take nothing from
     each other, and a row without an id neither loses nor takes anything. A null text keeps no
     bytes. Long texts are searched in overlapping segments, which changes no result.
+    Other columns pass through unless a result takes their name, and no rows give no rows.
 
     Args:
         home_bytes: The size beyond which a home is cut; it bounds the memory of a task.
