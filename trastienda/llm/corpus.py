@@ -83,6 +83,10 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield keep
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def total(rows: DataFrame, value: Column) -> int:
     return rows.agg(F.sum(value)).first()[0] or 0
 

@@ -37,11 +37,14 @@ from trastienda.llm.arrays import (
     text_slices,
 )
 from trastienda.llm.bwt import lowest_among_equals
+from trastienda.llm.expressions import let, record
 from trastienda.llm.tally import NO_HOME, Ask, map_with_sharing
 from trastienda.operators.lookups import lookup
 
 _SEGMENT_WINDOWS = 1 << 15
 _BLOCK_BYTES = 1 << 17
+# What a stretch costs a task beyond its text.
+_ROW_BYTES = 128
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -80,7 +83,7 @@ def find_repeats(docs: DataFrame, min_length: int, home_bytes: int) -> DataFrame
             f"{corpus.ROW_FIELD}, start long, home long, text binary, size long",
         )
     )
-    heavy = corpus.heavy_groups(stretches, ["home"], F.col("size"), home_bytes)
+    heavy = corpus.heavy_groups(stretches, ["home"], F.col("size") + _ROW_BYTES, home_bytes)
     blocks = max(ceil(corpus.total(stretches, F.col("size")) / min(_BLOCK_BYTES, home_bytes)), 1)
     dealt = corpus.with_salt(stretches, heavy, "row", "start").select(
         F.pmod(F.xxhash64("home", "salt"), blocks).alias("block"),
@@ -99,14 +102,18 @@ def find_repeats(docs: DataFrame, min_length: int, home_bytes: int) -> DataFrame
 
 def _segments(docs: DataFrame, length: int) -> DataFrame:
     """Texts as bytes, cut so that every window lies in exactly one segment."""
-    data = F.col("text").cast("binary")
-    last_window = F.octet_length("text") - length
-    texts = corpus.keyed_texts(docs).where(F.col("row.doc_id").isNotNull() & (last_window >= 0))
-    starts = F.sequence(F.lit(0), F.greatest(last_window, F.lit(0)), F.lit(_SEGMENT_WINDOWS))
-    segment = F.substring("data", F.col("start") + 1, _SEGMENT_WINDOWS + length - 1)
-    cut = texts.select("row", data.alias("data"), starts.alias("starts"))
-    cut = cut.select("row", "data", F.explode("starts").alias("start"))
-    return cut.select("row", "start", segment.alias("text"))
+
+    def cut(whole: Column) -> Column:
+        def segment(start: Column) -> Column:
+            text = F.substring(whole["text"], start + 1, _SEGMENT_WINDOWS + length - 1)
+            return record(row=whole["row"], start=start, text=text)
+
+        last_window = F.greatest(F.length(whole["text"]) - length, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last_window, F.lit(_SEGMENT_WINDOWS)), segment)
+
+    usable = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
+    as_bytes = record(row=F.col("row"), text=F.col("text").cast("binary"))
+    return corpus.keyed_texts(usable).select(F.inline(let(as_bytes, cut)))
 
 
 def _anchors(segments: Texts, length: int) -> tuple[Ragged, np.ndarray]:

@@ -7,6 +7,7 @@ There are about as many keys as words, too many for a Spark row each, so they tr
 2. Keys meet in buckets, which add them up and answer only for those of several texts.
 3. The answers return to their packs.
 
+With more buckets than a pack has keys, the arrays shrink to single keys, and the work stays linear.
 Keys are shortened on the way. A clash can make a key seem shared, but never hides that it is.
 """
 
@@ -23,14 +24,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trastienda.llm.arrays import Ragged, bounds_of, run_bounds
-from trastienda.llm.corpus import total
+from trastienda.llm.corpus import shuffle_partitions, total
 
 NO_HOME = -1
 
 _PACK_BYTES = 4 << 20
 _ROW_BYTES = 64
 _PACKS_PER_BUCKET = 2
-_MESSAGES = "pack long, bucket long, keys array<int>, counts array<int>, homes array<int>"
+_MESSAGES = "pack int, bucket int, keys array<int>, counts array<int>, homes array<int>"
 _LARGEST = (1 << 31) - 1
 
 
@@ -60,15 +61,20 @@ def map_with_sharing(
 
     `rows` has a `text`, and other columns that identify the row. Keys are uniform 64-bit hashes.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     packs = max(ceil(total(rows, F.octet_length("text") + _ROW_BYTES) / _PACK_BYTES), partitions)
     buckets = max(packs // _PACKS_PER_BUCKET, partitions)
     identity = F.xxhash64(*rows.drop("text").columns)
     label = F.shiftrightunsigned(identity, 33).cast("int")
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
+    def dealt(numbered: DataFrame, name: str) -> GroupedData:
+        # In turn rather than by hash, which would give some tasks several times their share.
+        return numbered.repartitionById(partitions, name).groupBy(name)
+
     def packed() -> GroupedData:
-        return rows.withColumns({"pack": F.pmod(identity, packs), "label": label}).groupBy("pack")
+        columns = {"pack": F.pmod(identity, packs).cast("int"), "label": label}
+        return dealt(rows.withColumns(columns), "pack")
 
     def send(pack: pa.Table) -> pa.Table:
         return _messages(pack, keys_of(pack), buckets)
@@ -77,8 +83,8 @@ def map_with_sharing(
         return finish(pack, _asker(answers, buckets)).cast(layout)
 
     sent = packed().applyInArrow(send, _MESSAGES)
-    answered = sent.groupBy("bucket").applyInArrow(_answers, _MESSAGES)
-    return packed().cogroup(answered.groupBy("pack")).applyInArrow(receive, schema)
+    answered = dealt(sent, "bucket").applyInArrow(_answers, _MESSAGES)
+    return packed().cogroup(dealt(answered, "pack")).applyInArrow(receive, schema)
 
 
 def _shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -107,9 +113,9 @@ def _messages(pack: pa.Table, keys: Ragged, buckets: int) -> pa.Table:
     homes = np.minimum.reduceat(pack["label"].to_numpy()[owners], firsts)
     short = short[firsts]
     bounds = run_bounds(short >> 32)
-    targets = (short[bounds[:-1]] >> 32).astype(np.int64)
+    targets = (short[bounds[:-1]] >> 32).astype(np.int32)
     lists = _lists(bounds, keys=short, counts=np.where(is_alone, 1, np.diff(runs)), homes=homes)
-    sender = np.full(len(targets), pack["pack"][0].as_py())
+    sender = np.full(len(targets), pack["pack"][0].as_py(), np.int32)
     return pa.table({"pack": sender, "bucket": targets, **lists})
 
 
