@@ -144,7 +144,8 @@ class LineIndex:
     def _suspects(self, docs: DataFrame, probes_per_task: int) -> DataFrame:
         """The lines that pass their shard's filter. A busy shard's filter serves several tasks."""
         lines = corpus.store(self._lines(docs).withColumn("shard", self._shard()))
-        heavy = corpus.heavy_groups(lines, ["shard"], F.lit(1), probes_per_task)
+        fair_share = lines.count() // corpus.shuffle_partitions(docs.sparkSession) + 1
+        heavy = corpus.heavy_groups(lines, ["shard"], F.lit(1), min(probes_per_task, fair_share))
         probes = corpus.with_salt(lines, heavy, "row", "line").drop("salts")
         filters = corpus.every_salt(self.filters, heavy).select("shard", "salt", "slots")
         together = probes.groupBy("shard", "salt").cogroup(filters.groupBy("shard", "salt"))
