@@ -1,7 +1,6 @@
 """Column expressions for the operators that run wholly inside Spark."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +32,3 @@ def positions(array: Column, test: Callable[[Column, Column], Column]) -> Column
 
 def array_sum(array: Column, kind: str = "long") -> Column:
     return F.aggregate(array, F.lit(0).cast(kind), lambda so_far, item: so_far + item)
-
-
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm import corpus
-from trastienda.llm.expressions import array_sum, ascii_lower, let, positions, record, with_fields
+from trastienda.llm.expressions import array_sum, let, positions, record, with_fields
 from trastienda.llm.license_notices import BASE_PHRASES, TEMPLATES, Template
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 _POSTINGS = "map<string, array<struct<template: int, offset: int>>>"
 _TEMPLATES = (
     "array<struct<label: string, words: array<string>, shares: array<double>,"
@@ -36,7 +36,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Add what each whole text says about its licence. Words are counted from 0.
 
-    Words are runs of ASCII letters and digits and of any other characters, with A-Z in lower case.
+    Words are runs of ASCII letters and digits and of non-ASCII characters; their case is ignored.
     The new columns are `n_words`; `base_places`, the `word` and `label` of every base phrase; and
     `licenses`, the `label`, `score` and approximate first `word` of every match of a template. A
     null or empty text has no words and empty lists. Every row counts toward the weights and is
@@ -51,7 +51,7 @@ def scan_licenses(
     wordings = [_split(template.text) for template in templates]
     if not all(len(words) >= 2 for words in wordings):
         raise ValueError("a template needs at least two words")
-    all_words = F.regexp_extract_all(ascii_lower(corpus.whole_text()), F.lit(_WORD), 0)
+    all_words = F.regexp_extract_all(F.lower(corpus.whole_text()), F.lit(_WORD), 0)
     weights = _inverse_frequencies(docs, all_words, {word for words in wordings for word in words})
     entries = [_entry(template, words, weights) for template, words in zip(templates, wordings)]
     postings = _postings(entries, min_score)
