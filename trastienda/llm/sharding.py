@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField
 
 from trastienda.llm import corpus
 from trastienda.llm.expressions import array_sum, let, record
+from trastienda.operators.frames import union_all
 
 # With a block per so many square roots of the rows, the matrix has a cell per 256 rows.
 _ROOTS_PER_BLOCK = 16
@@ -52,9 +53,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     lane_sizes = F.transform(lanes, lambda lane: first_slot(lane + shards) - first_slot(lane))
     matrix = draw_matrix(dealt.groupBy("block").agg(F.count("*").alias("size")), lane_sizes, seed)
 
-    rank = F.row_number().over(Window.partitionBy("block").orderBy("draw")) - 1
-    stripe = max(count // (blocks * shards * lanes_per_shard), 1)
-    sent = _with_lanes(dealt.withColumn("rank", rank), matrix, stripe)
+    sent = _with_lanes(dealt, matrix)
     arrival = Window.partitionBy("lane").orderBy(F.xxhash64("rank", "draw"), "block", "rank")
     shard, slot = F.col("lane") % shards, first_slot(F.col("lane")) + F.row_number().over(arrival)
     return sent.select(*numbered.columns, shard, slot - 1).toDF(*names, "shard", "slot")
@@ -76,15 +75,18 @@ def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _with_lanes(ranked: DataFrame, matrix: DataFrame, stripe: int) -> DataFrame:
-    """Give each row the lane whose share of its block holds its rank, joining by stripes."""
-    end = F.sum("count").over(Window.partitionBy("block").orderBy("lane"))
-    first = F.col("end") - F.col("count")
-    stripes = F.sequence(_quotient(first, stripe), _quotient(F.col("end") - 1, stripe))
-    shares = corpus.store(matrix.withColumn("end", end).withColumn("stripe", F.explode(stripes)))
-    rank = F.col("rank")
-    joined = ranked.withColumn("stripe", _quotient(rank, stripe)).join(shares, ["block", "stripe"])
-    return joined.where((rank >= first) & (rank < F.col("end")))
+def _with_lanes(dealt: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Add each row's `rank` in its permuted block, and the `lane` whose share holds that rank.
+
+    The shares travel with the rows as markers of their first ranks, which spares a join.
+    """
+    block = Window.partitionBy("block")
+    first = F.sum("count").over(block.orderBy("lane")) - F.col("count")
+    markers = corpus.store(matrix.select("block", "lane", first.alias("first")))
+    rank = F.row_number().over(block.orderBy(F.asc_nulls_last("draw"))) - 1
+    ranked = union_all([dealt, markers]).withColumn("rank", F.coalesce("first", rank))
+    lane = F.max("lane").over(block.orderBy("rank"))
+    return ranked.withColumn("lane", lane).where("first IS NULL")
 
 
 def draw_matrix(block_sizes: DataFrame, lane_sizes: Column, seed: int) -> DataFrame:
