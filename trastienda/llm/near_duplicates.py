@@ -87,7 +87,7 @@ def _signatures(pack: pa.Table, similarity: Similarity) -> Ragged:
 
 
 def _choose_homes(pack: pa.Table, ask: Ask, similarity: Similarity) -> pa.Table:
-    """Per document, the homes of its rarest blocks and its share of blocks that are its alone.
+    """Per document, the homes of its rarest blocks, and as `novelty` how rare its blocks are.
 
     Only a document with a home takes its text along.
     """
@@ -102,7 +102,7 @@ def _choose_homes(pack: pa.Table, ask: Ask, similarity: Similarity) -> pa.Table:
         blocks, owner = slice(bounds[sketch], bounds[sketch + 1]), owners[sketch]
         by_rarity = np.lexsort((signatures[blocks], counts[blocks]))
         chosen[owner].update(homes[blocks][by_rarity[own[sketch] : needed[sketch]]].tolist())
-        novelty[owner] = min(novelty[owner], own[sketch] / needed[sketch])
+        novelty[owner] = min(novelty[owner], np.mean(1 / counts[blocks]))
     candidates = pa.array([at if some else None for at, some in enumerate(chosen)], pa.int64())
     return pa.table(
         {
@@ -159,14 +159,17 @@ def _link(tile: pa.Table, similarity: Similarity) -> pa.Table:
     second_side = int(np.searchsorted(sides, sides[-1]))
     sets = similarity.hashed_sets(tile["text"])
     sketches, sizes, parts = folded(sets), sets.sizes(), before.copy()
-    shingles = cache(lambda at: similarity.shingles(tile["text"][at].as_buffer().to_pybytes()))
+    texts, shingles = tile["text"].cast(pa.large_binary()).to_pylist(), cache(similarity.shingles)
+
+    def are_linked(one: int, other: int) -> bool:
+        return similarity.holds(shingles(texts[one]), shingles(texts[other]))
 
     for one in range(second_side or len(tile) - 1):
         start = second_side or one + 1
         others = start + np.flatnonzero(parts[start:] != parts[one])
         distances = hamming(sketches[one], sketches[others])
         for other in others[similarity.may_hold(distances, sizes[one], sizes[others])].tolist():
-            if parts[other] != parts[one] and similarity.holds(shingles(one), shingles(other)):
+            if parts[other] != parts[one] and are_linked(one, other):
                 lower, higher = sorted((parts[one], parts[other]))
                 parts[parts == higher] = lower
     return pa.table({"a": before, "b": parts}).filter(before != parts)
