@@ -58,8 +58,8 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose id and text aren't those of an unwanted one."""
-    return attach(docs, store(unwanted.select(row_key().alias("row")).distinct()), "left_anti")
+    """The documents whose `row` key isn't an unwanted one."""
+    return attach(docs, store(unwanted.select("row")), "left_anti")
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:

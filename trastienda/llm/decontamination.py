@@ -13,6 +13,10 @@ from trastienda.llm.arrays import text_slices
 from trastienda.llm.edit_matching import PatternSet, hash_words
 from trastienda.operators.frames import union_all
 
+ERROR_PERCENT = 25
+MIN_EXCERPT_WORDS = 8
+
+_BLOCK_BYTES = 8 << 20
 # Shorter items and lines must match exactly, or chance would find them everywhere.
 _MIN_FUZZY_ITEM, _MIN_FUZZY_LINE = 8, 13
 _LEAK_FIELDS = "item_id long, is_excerpt boolean, distance long, end_word long"
@@ -21,9 +25,9 @@ _LEAK_FIELDS = "item_id long, is_excerpt boolean, distance long, end_word long"
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    error_percent: int = 25,
-    min_excerpt_words: int = 8,
-    block_bytes: int = 8 << 20,
+    error_percent: int = ERROR_PERCENT,
+    min_excerpt_words: int = MIN_EXCERPT_WORDS,
+    block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """Add `leaks`, the closest match of each benchmark item that a document contains.
 
@@ -43,6 +47,24 @@ def find_leaks(
         block_bytes: How much of the benchmark is broadcast at once. The corpus is scanned once
             for each such block.
     """
+    leaks = _leaks(docs, benchmark, error_percent, min_excerpt_words, block_bytes)
+    none = F.array().cast(leaks.schema["leaks"].dataType)
+    return corpus.attach(docs, leaks).withColumn("leaks", F.coalesce("leaks", none))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows, as they are, in which `find_leaks` finds nothing by its usual settings."""
+    leaks = _leaks(docs, benchmark, ERROR_PERCENT, MIN_EXCERPT_WORDS, _BLOCK_BYTES)
+    return corpus.without(docs, leaks)
+
+
+def _leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_percent: int,
+    min_excerpt_words: int,
+    block_bytes: int,
+) -> DataFrame:
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")
     patterns = _patterns(benchmark)
@@ -55,15 +77,7 @@ def find_leaks(
     )
     leak = F.min(F.struct(*matches.drop("row").columns)).alias("leak")
     closest = matches.groupBy("row", "item_id").agg(leak)
-    leaks = closest.groupBy("row").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
-    none = F.array().cast(leaks.schema["leaks"].dataType)
-    return corpus.attach(docs, leaks).withColumn("leaks", F.coalesce("leaks", none))
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows, as they are, in which `find_leaks` finds nothing."""
-    leaking = find_leaks(docs.select("doc_id", "text"), benchmark).where(F.size("leaks") > 0)
-    return corpus.without(docs, leaking)
+    return closest.groupBy("row").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
 
 
 def _patterns(benchmark: DataFrame) -> DataFrame:

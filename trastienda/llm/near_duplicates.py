@@ -27,13 +27,14 @@ from trastienda.llm.tally import NO_HOME, Ask, map_with_sharing
 from trastienda.operators.components import connected_components
 from trastienda.operators.lookups import lookup
 
+_TILE_BYTES = 1 << 20
 # What a document weighs beyond its bytes, which bounds the pairs in a tile of short texts.
 _ROW_WEIGHT = 1000
 _EDGES = "a long, b long"
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = 1 << 20
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = _TILE_BYTES
 ) -> DataFrame:
     """Add `n_shingles` and `component_id`, the smallest id that a chain of links leads to.
 
@@ -55,8 +56,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that repeat both id and text, one stays.
     """
-    grouped = find_near_duplicates(docs.select("doc_id", "text"), similarity)
-    kept, key = corpus.without(docs, grouped.where("component_id < doc_id")), corpus.private_name()
+    with corpus.working_tables(docs.sparkSession) as keep:
+        copies = keep(_components(docs, similarity, _TILE_BYTES).where("component_id < row.doc_id"))
+    kept, key = corpus.without(docs, copies), corpus.private_name()
     return kept.withColumn(key, corpus.row_key()).dropDuplicates([key]).drop(key)
 
 

@@ -21,6 +21,8 @@ from trastienda.llm import corpus
 from trastienda.llm.expressions import array_sum, let, positions, record, with_fields
 from trastienda.operators.lookups import lookup
 
+RISK = 0.05
+CONFIDENCE = 0.95
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -61,8 +63,8 @@ def screen(
     labels: DataFrame,
     stratum: str = "lang",
     rules: Sequence[Rule] = RULES,
-    risk: float = 0.05,
-    confidence: float = 0.95,
+    risk: float = RISK,
+    confidence: float = CONFIDENCE,
 ) -> DataFrame:
     """Measure all documents, calibrate on the labelled ones, and judge them all.
 
@@ -71,20 +73,30 @@ def screen(
     of their strata; rows without an id are judged too, but have no label. Texts count whole.
     Other columns pass through unless a result takes their name, and no rows give no rows.
     """
+    return corpus.attach(docs, _verdicts(docs, labels, stratum, rules, risk, confidence))
+
+
+def drop_rejected(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """The rows, as they are, that `screen` keeps by its usual settings."""
+    verdicts = _verdicts(docs, labels, stratum, RULES, RISK, CONFIDENCE)
+    return corpus.without(docs, verdicts.where("NOT kept"))
+
+
+def _verdicts(
+    docs: DataFrame,
+    labels: DataFrame,
+    stratum: str,
+    rules: Sequence[Rule],
+    risk: float,
+    confidence: float,
+) -> DataFrame:
     name = F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")
-    rows = docs.select(corpus.row_key().alias("row"), name, "text")
-    measured = measure(rows).drop("text")
+    measured = measure(docs.select(corpus.row_key().alias("row"), name, "text")).drop("text")
     first = F.min(F.struct(*measured.drop("row").columns)).alias("first")
     distinct = corpus.store(measured.groupBy("row").agg(first).select("row", "first.*"))
     with_ids = distinct.withColumn("doc_id", F.col("row.doc_id"))
     cutoffs = calibrate(with_ids, labels, rules, risk, confidence)
-    return corpus.attach(docs, judge(distinct, cutoffs, rules).drop("stratum"))
-
-
-def drop_rejected(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The rows, as they are, that `screen` keeps."""
-    judged = screen(docs.select("doc_id", "text", stratum), labels, stratum)
-    return corpus.without(docs, judged.where("NOT kept"))
+    return judge(distinct, cutoffs, rules).drop("stratum")
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -155,8 +167,8 @@ def calibrate(
     measured: DataFrame,
     labels: DataFrame,
     rules: Sequence[Rule] = RULES,
-    risk: float = 0.05,
-    confidence: float = 0.95,
+    risk: float = RISK,
+    confidence: float = CONFIDENCE,
 ) -> DataFrame:
     """The chosen `cutoff` rung of each `stratum` for which one can be certified.
 
