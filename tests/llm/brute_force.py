@@ -58,15 +58,30 @@ def drop_common_lines(indexed: Rows, rows: Rows, min_documents: int) -> list[tup
     return results
 
 
-def near_duplicates(rows: Rows, size: int = 5, percent: int = 80) -> list[tuple]:
-    """Per row: the id, the number of shingles and the component."""
+def _shingles(text: str | None, size: int) -> set:
+    words = _bytes(text).lower().split()
+    starts = range(max(len(words) - size, 0) + 1) if words else ()
+    return {b" ".join(words[at : at + size]) for at in starts}
+
+
+def similar_pairs(rows: Rows, size: int = 5, percent: int = 80) -> tuple[list[tuple], list[tuple]]:
+    """Per row: the id, its class and its links. Per pair of texts: their classes and overlap."""
+    sets = {row: own for row in rows if row[0] is not None and (own := _shingles(row[1], size))}
+    classes = {text: doc_id for doc_id, text in sorted(sets, reverse=True)}
+    links, pairs = Counter(), {}
+    for one, other in combinations(sets, 2):
+        shared, either = len(sets[one] & sets[other]), len(sets[one] | sets[other])
+        if 100 * shared >= percent * either:
+            links.update((one, other))
+            if len(texts := frozenset((one[1], other[1]))) == 2:
+                pairs[texts] = (*sorted(map(classes.get, texts)), shared, either)
+    members = [(row[0], classes[row[1]] if row in sets else row[0], links[row]) for row in rows]
+    return members, list(pairs.values())
 
-    def shingles(text: str | None) -> set:
-        words = _bytes(text).lower().split()
-        starts = range(max(len(words) - size, 0) + 1) if words else ()
-        return {b" ".join(words[at : at + size]) for at in starts}
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def near_duplicates(rows: Rows, size: int = 5, percent: int = 80) -> list[tuple]:
+    """Per row: the id, the number of shingles and the component."""
+    sets = [(doc_id, _shingles(text, size)) for doc_id, text in rows]
     group = {doc_id: doc_id for doc_id, _ in rows}
     for (a, one), (b, other) in combinations([row for row in sets if row[0] is not None], 2):
         shared = 0 if group[a] == group[b] else len(one & other)

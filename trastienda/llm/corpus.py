@@ -14,7 +14,8 @@ from trastienda.sources import files
 from trastienda.sources.outputs import write_table
 from trastienda.sources.scratch import scratch_path, scratch_scope
 
-ROW_FIELD = "row struct<doc_id: long, text_hash: long>"
+ROW_TYPE = "struct<doc_id: long, text_hash: long>"
+ROW_FIELD = f"row {ROW_TYPE}"
 
 _ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

@@ -11,6 +11,8 @@ Only connections matter, so documents that are already connected are never compa
    typical document joins every part. This connects a group of copies in linear time.
 2. Homes whose documents still lie in several components are cut into tiles, which compare all
    documents of different components. So no link is lost.
+
+For the links themselves, see `similar_pairs`.
 """
 
 from functools import cache
@@ -27,14 +29,15 @@ from trastienda.llm.tally import NO_HOME, Ask, map_with_sharing
 from trastienda.operators.components import connected_components
 from trastienda.operators.lookups import lookup
 
-_TILE_BYTES = 1 << 20
+TILE_BYTES = 1 << 20
+
 # What a document weighs beyond its bytes, which bounds the pairs in a tile of short texts.
 _ROW_WEIGHT = 1000
 _EDGES = "a long, b long"
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = _TILE_BYTES
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """Add `n_shingles` and `component_id`, the smallest id that a chain of links leads to.
 
@@ -57,22 +60,29 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that repeat both id and text, one stays.
     """
     with corpus.working_tables(docs.sparkSession) as keep:
-        copies = keep(_components(docs, similarity, _TILE_BYTES).where("component_id < row.doc_id"))
+        copies = keep(_components(docs, similarity, TILE_BYTES).where("component_id < row.doc_id"))
     kept, key = corpus.without(docs, copies), corpus.private_name()
     return kept.withColumn(key, corpus.row_key()).dropDuplicates([key]).drop(key)
 
 
-def _components(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
+def with_homes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct `row` with its `n_shingles` and `homes`, one of which any similar text shares.
+
+    Only a row with a home keeps its `text`, and has the `weight` that it adds to a tile.
+    """
     sketched = corpus.store(
         map_with_sharing(
-            corpus.keyed_texts(docs),
+            texts,
             lambda pack: _signatures(pack, similarity),
             lambda pack, ask: _choose_homes(pack, ask, similarity),
             f"{corpus.ROW_FIELD}, n_shingles long, homes array<int>, novelty double, text string",
         ).dropDuplicates(["row"])
     )
-    weight = F.octet_length("text") + _ROW_WEIGHT
-    rows = sketched.withColumns({"part": F.col("row.doc_id"), "weight": weight})
+    return sketched.withColumn("weight", F.octet_length("text") + _ROW_WEIGHT)
+
+
+def _components(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
+    rows = with_homes(corpus.keyed_texts(docs), similarity).withColumn("part", F.col("row.doc_id"))
     for deal in (_first_homes, _open_tiles):
         tiles = deal(rows.where("text IS NOT NULL AND part IS NOT NULL"), tile_bytes)
         links = corpus.store(tiles.applyInArrow(lambda tile: _link(tile, similarity), _EDGES))
