@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.support import ODD_ROWS, sample_rows, table
 from trastienda.llm.packing import Packer, Piece, assemble_sequences, pack_documents
@@ -45,6 +45,18 @@ def test_the_encoder_gives_the_tokenizer_s_ids(name):
     check()
 
 
+@pytest.mark.parametrize("splits_accents", [False, True])
+def test_words_of_every_letter_keep_their_own_ids(splits_accents):
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    if splits_accents:
+        tokenizer.normalizer = normalizers.Sequence([normalizers.NFD(), normalizers.Lowercase()])
+    shapes = ("{}", "{}.", "a{}", "{}B?!")
+    words = [shape.format(chr(code)) for code in range(0x600) for shape in shapes]
+    encoded = Encoder(tokenizer.to_str()).encode(pa.array(words))
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert [encoded.of(at).tolist() for at in range(len(words))] == expected
+
+
 def test_a_piece_takes_the_tightest_window_and_the_fullest_closes_first():
     windows = Packer(10, open_windows=2, max_padding=10).pack(pieces_of([5, 7, 2, 6, 4, 5]))
     assert [[piece.length for piece in each.pieces] for each in windows] == [[7, 2], [6, 4], [5, 5]]

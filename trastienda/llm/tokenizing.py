@@ -11,6 +11,9 @@ from trastienda.llm.arrays import Ragged, bounds_of, ranges
 
 _CACHE_BYTES = 64 << 20
 _WORDS_PER_CALL = 2000
+_MARKS = ".,;:!?"
+# Latin, Greek or Cyrillic letters, then any marks. Not İ, which is two characters in lower case.
+_PLAIN_WORD = r"^[^\PLİ\x{530}-\x{10FFFF}]+" + f"[{_MARKS}]*$"
 _PROBE = "It's  a\tprobe,\r\nof 12 wörds.\n\n Two\vmore\fÉnds "
 
 
@@ -27,6 +30,10 @@ class Encoder:
         self._tokenizer.no_padding()
         by_word = chain.from_iterable(map(self._encode_text, _PROBE.split()))
         self._drops_white_space = list(by_word) == self._encode_text(_PROBE)
+        self._ends_word = _word_end_flags(self._tokenizer)
+        self._splits_off_marks = all(
+            self._ends_word[self._encode_text(f"Word{mark}")].sum() == 2 for mark in _MARKS
+        )
         self._words = pa.array([], pa.large_string())
         self._ids = Ragged(np.zeros(0, np.uint32), bounds_of([]))
 
@@ -47,6 +54,28 @@ class Encoder:
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        some = words.to_pylist()
+        encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        return Ragged(np.array(encoding.ids, np.uint32), bounds_of(sizes))
+
+    def _encode_plain_words(self, words: pa.Array) -> Ragged:
+        """Encode the words as one text, which takes half the time, and cut it at word-end ids.
+
+        A word has one such id for its letters and one for its marks. If the tokenizer gives more,
+        there is no telling whose they are, and the words are encoded apart after all.
+        """
+        text = " ".join(words.to_pylist())
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        cuts = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        has_marks = np.asarray(pc.not_equal(pc.ascii_rtrim(words, _MARKS), words))
+        ends_before = bounds_of(1 + has_marks)
+        if ends_before[-1] != len(cuts) - 1:
+            return self._encode_words(words)
+        return Ragged(ids, cuts[ends_before])
+
     def _look_up(self, words: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The ids of all words met so far, and the entry there of each of these distinct words."""
         places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
@@ -54,17 +83,28 @@ class Encoder:
         entries = np.full(len(words), -1)
         entries[places[cached]] = cached
         missing = np.flatnonzero(entries < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(missing), _PLAIN_WORD))
+        is_plain = is_plain & self._splits_off_marks
+        plain, others = missing[is_plain], missing[~is_plain]
+        missing = np.concatenate([plain, others])
         entries[missing] = len(self._words) + np.arange(len(missing))
 
-        new_words = words.take(missing)
         ids, ends = [self._ids.values], [self._ids.bounds]
-        for first in range(0, len(new_words), _WORDS_PER_CALL):
-            some = new_words.slice(first, _WORDS_PER_CALL).to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            ids.append(np.array(encoding.ids, np.uint32))
-            ends.append(ends[-1][-1] + np.cumsum(sizes))
+        for group, encode in ((plain, self._encode_plain_words), (others, self._encode_words)):
+            for first in range(0, len(group), _WORDS_PER_CALL):
+                values, bounds = encode(words.take(group[first : first + _WORDS_PER_CALL]))
+                ids.append(values)
+                ends.append(ends[-1][-1] + bounds[1:])
         known = Ragged(np.concatenate(ids), np.concatenate(ends))
         if self._words.nbytes + known.values.nbytes + known.bounds.nbytes < _CACHE_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), known
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(missing)]), known
         return known, entries
+
+
+def _word_end_flags(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token ends a word. None does if the model marks no word ends."""
+    vocabulary = tokenizer.get_vocab()
+    flags = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        flags[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return flags
