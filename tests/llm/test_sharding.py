@@ -60,6 +60,18 @@ def test_the_shuffle_is_even_mixed_and_decided_by_the_seed_alone(spark):
     assert len(set(rows_of(shuffle_into_shards(rows, 3, seed=1))) & set(places)) < 10
 
 
+def test_equal_rows_spread_over_all_shards_and_slots(spark):
+    rows = spark.range(36_000).selectExpr("IF(id < 24000, NULL, id DIV 2) AS copies")
+    result = shuffle_into_shards(rows, 3)
+    assert_stays_in_spark(result)
+    places = rows_of(result)
+    assert [place[:1] for place in places] == rows_of(rows)
+    assert_even([place[1:] for place in places], 3)
+    stretches = Counter((shard, slot // 1200) for value, shard, slot in places if value is None)
+    assert len(stretches) == 30 and all(abs(times - 800) < 70 for times in stretches.values())
+    assert rows_of(shuffle_into_shards(rows.repartition(7), 3)) == places
+
+
 def test_odd_rows_in_more_shards_than_rows(odd_docs):
     result = shuffle_into_shards(odd_docs.withColumn("tags", F.create_map("row", "text")), 24)
     assert_passes_through(result, "tags", "shard", "slot")

@@ -18,31 +18,32 @@ from pyspark.sql.types import StructField
 from trastienda.llm import corpus
 from trastienda.llm.expressions import array_sum, let, record
 from trastienda.operators.frames import union_all
+from trastienda.operators.lookups import lookup
 
 # With a block per so many square roots of the rows, the matrix has a cell per 256 rows.
 _ROOTS_PER_BLOCK = 16
 _HALVINGS_PER_STAGE = 6
+_COPIES_PER_RUN = 10_000
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add a `shard`, of which the sizes differ by at most one, and a gapless `slot` within it.
 
     Any columns will do, with any nulls. The order depends only on the seed and on the rows' values,
-    so it is the same on every cluster and after a retry. Rows that are equal in every column get
-    slots of their own, but tend to the same shard. With fewer rows than shards, the last are empty.
+    so it is the same on every cluster and after a retry. Rows that are equal in every column are
+    placed independently, like any others. With fewer rows than shards, the last are empty.
     Other columns pass through unless a result takes their name, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     rows = rows.drop("shard", "slot")
-    count = rows.count()
-    blocks = isqrt(count) // _ROOTS_PER_BLOCK + 1
-    lanes_per_shard = ceil(blocks / shards)
     names, numbered = rows.columns, rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
+    drawn, draws = _with_draws(numbered, seed)
 
-    draw = F.xxhash64(F.lit(seed), *map(_hashable, numbered.schema))
-    dealt = numbered.withColumn("draw", draw)
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("draw"), blocks))
+    count = draws.count()
+    blocks = isqrt(count) // _ROOTS_PER_BLOCK + 1
+    lanes_per_shard = ceil(blocks / shards)
+    block = F.pmod(F.xxhash64("draw"), blocks).alias("block")
 
     def first_slot(lane: Column) -> Column:
         """Where a lane begins in its shard. Lanes are numbered round the shards."""
@@ -51,9 +52,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     lanes = F.sequence(F.lit(0), F.lit(shards * lanes_per_shard - 1))
     lane_sizes = F.transform(lanes, lambda lane: first_slot(lane + shards) - first_slot(lane))
-    matrix = draw_matrix(dealt.groupBy("block").agg(F.count("*").alias("size")), lane_sizes, seed)
+    matrix = draw_matrix(draws.groupBy(block).agg(F.count("*").alias("size")), lane_sizes, seed)
 
-    sent = _with_lanes(dealt, matrix)
+    sent = _with_lanes(drawn.select("*", block), matrix)
     arrival = Window.partitionBy("lane").orderBy(F.xxhash64("rank", "draw"), "block", "rank")
     shard, slot = F.col("lane") % shards, first_slot(F.col("lane")) + F.row_number().over(arrival)
     return sent.select(*numbered.columns, shard, slot - 1).toDF(*names, "shard", "slot")
@@ -65,6 +66,36 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
+def _with_draws(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with a random `draw` of its own, and the draws alone, which are quick to read.
+
+    A draw is a hash of the row's values. Equal rows would share it, and so crowd into one block.
+    They are therefore counted, and made anew with the number of each copy hashed in.
+    """
+    hashed = rows.withColumn("draw", F.xxhash64(F.lit(seed), *map(_hashable, rows.schema)))
+    copies = F.count("*").alias("copies")
+    tally = corpus.store(hashed.groupBy("draw").agg(copies))
+    if tally.where("copies > 1").isEmpty():
+        return hashed, tally.select("draw")
+    repeated = corpus.store(tally.where("copies > 1"))
+    counted = lookup(hashed, repeated, "draw", "left_semi").groupBy(hashed.columns).agg(copies)
+    return (
+        lookup(hashed, repeated, "draw", "left_anti").unionByName(_each_copy(counted)),
+        tally.where("copies = 1").select("draw").unionByName(_each_copy(repeated)),
+    )
+
+
+def _each_copy(counted: DataFrame) -> DataFrame:
+    """Each row `copies` times, with different draws. Many tasks share the copies of one row."""
+    last, first = F.col("copies") - 1, F.col("first")
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
+    partitions = corpus.shuffle_partitions(counted.sparkSession)
+    runs = counted.withColumn("first", firsts).repartition(partitions, "draw", "first")
+    numbers = F.explode(F.sequence(first, F.least(first + _COPIES_PER_RUN - 1, last)))
+    numbered = runs.withColumn("copy", numbers).withColumn("draw", F.xxhash64("draw", "copy"))
+    return numbered.drop("copies", "first", "copy")
+
+
 def _hashable(field: StructField) -> Column:
     """The hash function skips nulls and refuses maps."""
     value, has_map = F.col(field.name), "map<" in field.dataType.simpleString()
