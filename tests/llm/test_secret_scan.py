@@ -46,6 +46,14 @@ def test_merging_recovers_a_small_grammar_whose_probabilities_add_up():
     assert sum(chances) == pytest.approx(1)
 
 
+def test_a_random_part_takes_symbols_that_no_example_had_there_but_a_fixed_part_does_not():
+    automaton, fresh = learn_automaton(specimens(300)["jwt"]), specimens(2000, seed=5)["jwt"]
+    assert sum(automaton.log_likelihood(token) == -inf for token in fresh) <= 2
+    assert all(automaton.log_likelihood(f"x{token[1:]}") == -inf for token in fresh)
+    for moves in automaton.moves:
+        assert sum(2**bits for bits, _ in moves.values()) == pytest.approx(1)
+
+
 def test_base_spans_follow_their_patterns(spark):
     texts = [
         f"😀 API_KEY': '{'ab12' * 9}' é AKIA{'Z9' * 6} AKIA{'Z' * 11} {'f' * 31}",

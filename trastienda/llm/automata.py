@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from math import inf, log, log2, sqrt
+from statistics import mode
 
 _END = ""
 # What a symbol that a state never saw is taken to cost, when choosing among compatible states.
@@ -58,7 +59,8 @@ def learn_automaton(examples: Iterable[str], significance: float = 0.01) -> Auto
             settled.append(child)
 
     numbers = {state: number for number, state in enumerate(settled)}
-    return Automaton(tuple(_moves(state, numbers) for state in settled))
+    alphabet = {symbol for state in settled for symbol in state.children}
+    return Automaton(tuple(_moves(state, numbers, alphabet) for state in settled))
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:
@@ -104,9 +106,19 @@ def _fold(state: _State, subtree: _State) -> None:
             state.children[symbol] = child
 
 
-def _moves(state: _State, numbers: dict[_State, int]) -> dict[str, tuple[float, int]]:
-    total = state.counts.total()
-    return {
-        symbol: (log2(count / total), numbers[state.children.get(symbol, state)])
-        for symbol, count in state.counts.items()
-    }
+def _moves(
+    state: _State, numbers: dict[_State, int], alphabet: set[str]
+) -> dict[str, tuple[float, int]]:
+    """A state's moves, with room for the symbols of the format that it happened not to see.
+
+    By Good and Turing, those are together as likely as the ones that it saw just once. They lead
+    where most of these do. A fixed part of a format has no such symbols, and stays strict.
+    """
+    counts = dict(state.counts)
+    targets = {symbol: numbers[state.children.get(symbol, state)] for symbol in counts}
+    rare = [targets[symbol] for symbol in state.children if counts[symbol] == 1]
+    if rare and (unseen := sorted(alphabet - counts.keys())):
+        counts |= dict.fromkeys(unseen, len(rare) / len(unseen))
+        targets |= dict.fromkeys(unseen, mode(rare))
+    total = sum(counts.values())
+    return {symbol: (log2(count / total), targets[symbol]) for symbol, count in counts.items()}
