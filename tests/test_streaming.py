@@ -10,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.comparing import rows_of
 from tests.support.shop import arrow_table
+from trastienda.schemas.model import ID, Field, Table
 from trastienda.schemas.raw import CUSTOMER_SHEET, PURCHASE_EXPORT, TILL_EXPORT
 from trastienda.schemas.stored import CUSTOMERS, SALE_HEADERS, STOCK_MOVEMENTS
 from trastienda.sources.warehouse import Transaction, Warehouse
 from trastienda.streaming import customers, ledger, purchases, sales
+from trastienda.streaming.batches import FOLDERS_PER_MERGE_SETTING, BatchTransaction
 from trastienda.streaming.runner import rows_taken
 
 
@@ -195,3 +197,38 @@ def test_a_small_batch_after_a_large_one_writes_little(spark, tmp_path, shop, st
     assert 0 < job.rows_written() - before <= 3
     name = start.__name__.removeprefix("start_")
     assert rows_taken(job.warehouse, name) == 301
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_stop_while_folders_merge_loses_nothing(spark, tmp_path, shop, configure, after_commit):
+    configure({FOLDERS_PER_MERGE_SETTING: "2"})
+    job = Job(spark, tmp_path, shop(), sales.start_hourly_revenue, TILL_EXPORT)
+    for seq in range(3):
+        job.deliver(TILL_EXPORT, {"seq": seq})
+        if seq == 2:
+            job.crash(after_commit)
+        job.run()
+    assert job.rows(sales.HOURLY_REVENUE, "line_count", "revenue") == [(3, 30)]
+    assert len(job.warehouse.contents(sales.HOURLY_REVENUE).folders) == 2
+
+
+def test_merged_folders_keep_all_rows_and_the_latest_patch(spark, tmp_path, configure):
+    configure({FOLDERS_PER_MERGE_SETTING: "2"})
+    log, state = (Table(name, Field("id", ID), Field("batch", ID)) for name in ("log", "state"))
+    warehouse = Warehouse(spark, str(tmp_path))
+    with warehouse.transaction() as transaction:
+        transaction.append(log, spark.sql("SELECT 9L AS id, 9L AS batch"))
+    [loaded] = warehouse.contents(log).folders
+
+    rows = list(zip((1, 2, 1, 1, 2, 3), range(6)))
+    for key, batch in rows:
+        row = spark.sql(f"SELECT {key}L AS id, {batch}L AS batch")
+        with BatchTransaction(warehouse) as transaction:
+            transaction.append(log, row)
+            transaction.patch(state, row)
+
+    reopened = Warehouse(spark, str(tmp_path))
+    assert rows_of(reopened.read(log)) == [*sorted(rows), (9, 9)]
+    assert rows_of(reopened.read(state)) == [(1, 3), (2, 4), (3, 5)]
+    first, *streamed = reopened.contents(log).folders
+    assert first == loaded and len(streamed) == len(reopened.contents(state).patches) == 3

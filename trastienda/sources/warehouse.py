@@ -47,6 +47,7 @@ class Contents:
         last_ids: The highest value ever written to each of its id columns.
         added: The type of each column that was added after the table was declared.
         patches: Folders whose rows take the place of earlier ones with the same key.
+        last_patch: The number that the rows of the latest patch carry.
     """
 
     folders: list[str] = field(default_factory=list)
@@ -54,6 +55,7 @@ class Contents:
     last_ids: dict[str, int] = field(default_factory=dict)
     added: dict[str, str] = field(default_factory=dict)
     patches: list[str] = field(default_factory=list)
+    last_patch: int = 0
 
     def widened(self, table: Table) -> Table:
         for name, kind in self.added.items():
@@ -230,7 +232,8 @@ class Transaction:
     def patch(self, table: Table, rows: DataFrame) -> None:
         """Add rows, each in place of any earlier one with its key, without rewriting the others."""
         contents = self._contents(table)
-        numbered = rows.withColumn(_PATCH.name, F.lit(len(contents.patches)))
+        contents.last_patch = max(contents.last_patch, len(contents.patches)) + 1
+        numbered = rows.withColumn(_PATCH.name, F.lit(contents.last_patch))
         self._write(add_column(contents.widened(table), _PATCH), numbered, contents.patches)
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
@@ -282,9 +285,9 @@ class Transaction:
     def _last_ids(self, table: Table) -> dict[str, int]:
         return {column: self._warehouse.last_id(table, column) for column in table.id_columns}
 
-    def _write(self, table: Table, rows: DataFrame, listed: list[str]) -> Written:
+    def _write(self, table: Table, rows: DataFrame, listed: list[str], suffix: str = "") -> Written:
         """Write rows to a new folder, or facts to one per month, and add those to `listed`."""
-        warehouse, folder = self._warehouse, files.join("data", table.name, uuid4().hex)
+        warehouse, folder = self._warehouse, files.join("data", table.name, uuid4().hex + suffix)
         rows, layout = with_defaults(rows, table, self._now), table
         if table.dated_by:
             rows = with_month(rows, table, warehouse.read)

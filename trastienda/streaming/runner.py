@@ -11,6 +11,7 @@ from trastienda.sources import files
 from trastienda.sources.cells import number_by_file
 from trastienda.sources.scratch import scratch_path, scratch_scope
 from trastienda.sources.warehouse import Transaction, Warehouse
+from trastienda.streaming.batches import BatchTransaction
 
 # Lateness has no bound, so stream state never expires and shouldn't live on the heap.
 _STATE_SETTINGS = {
@@ -54,7 +55,7 @@ def start_stream(
             if batch_id > warehouse.notes.get(record, -1):
                 rows = spark.read.schema(batch.schema).parquet(path)
                 before = rows_taken(warehouse, name)
-                with warehouse.transaction() as transaction:
+                with BatchTransaction(warehouse) as transaction:
                     apply_batch(_with_seq(rows, before), transaction)
                     transaction.note(record, batch_id)
                     transaction.note(f"{record}/rows", before + rows.count())

@@ -2,7 +2,7 @@
 
 from trastienda.streaming import customers, ledger, purchases, sales
 
-# Each gains a folder with every batch, and is worth compacting now and then.
+# Batches only add rows to these. Compacting one merges its partial rows, which speeds up reading.
 STREAM_TABLES = {
     table.name: table
     for table in (
