@@ -16,6 +16,7 @@ from tests.llm.support import (
     table,
 )
 from tests.support.comparing import rows_of
+from trastienda.llm import edit_matching
 from trastienda.llm.arrays import Ragged, bounds_of, mix
 from trastienda.llm.decontamination import find_leaks
 from trastienda.llm.edit_matching import PatternSet, best_match
@@ -26,6 +27,10 @@ def benchmark_of(spark, rows):
     return table(spark, rows, item_id="int64", text="string")
 
 
+def hashed(lists: list[list[int]]) -> Ragged:
+    return Ragged(mix(np.concatenate(lists)), bounds_of(list(map(len, lists))))
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=90), st.lists(st.integers(0, 3)))
 def test_the_bit_parallel_distance_is_that_of_the_full_table(pattern, text):
@@ -37,10 +42,6 @@ def test_piece_hits_miss_no_match_within_the_budget():
     patterns = [random.choices(range(4), k=random.randint(1, 14)) for _ in range(60)]
     texts = [random.choices(range(4), k=random.randint(0, 70)) for _ in range(60)]
     budgets = np.array([len(pattern) // 4 for pattern in patterns])
-
-    def hashed(lists: list[list[int]]) -> Ragged:
-        return Ragged(mix(np.concatenate(lists)), bounds_of(list(map(len, lists))))
-
     expected = [
         (at, number, *best)
         for at, text in enumerate(texts)
@@ -50,6 +51,26 @@ def test_piece_hits_miss_no_match_within_the_budget():
     assert sorted(PatternSet(hashed(patterns), budgets).search(hashed(texts))) == expected
 
 
+def test_a_stock_phrase_is_not_verified_but_the_worst_spread_of_errors_is(monkeypatch):
+    phrase = [1, 2, 3, 4]
+    patterns = [phrase + list(range(100 * at, 100 * at + 16)) for at in range(1, 200)]
+
+    def spoiled(change) -> list[int]:
+        parts = (change(word) if at % 4 == 2 else [word] for at, word in enumerate(patterns[0]))
+        return [word for part in parts for word in part]
+
+    changes = (lambda _: [], lambda _: [9], lambda word: [9, word])
+    texts = [*map(spoiled, changes), [8] * 30 + phrase + [8] * 30]
+    verified = []
+    monkeypatch.setattr(edit_matching, "_VALUES_AT_ONCE", 50)
+    monkeypatch.setattr(
+        edit_matching, "best_match", lambda *both: verified.append(both) or best_match(*both)
+    )
+    found = PatternSet(hashed(patterns), np.full(len(patterns), 5)).search(hashed(texts))
+    assert sorted(match[:3] for match in found) == [(0, 0, 5), (1, 0, 5), (2, 0, 5)]
+    assert len(verified) == 3
+
+
 def test_reworded_recased_and_partial_items_are_found_block_by_block(spark):
     item, question = prose(1, 20), prose(2, 14)
     items = [(1, item), (2, f"{question}\n{prose(3, 12)}"), (3, "what is seven"), (4, "今天天气很好")]

@@ -2,22 +2,38 @@
 
 A pattern that may have `k` errors is cut into `k + 1` pieces, of which one must then occur
 unchanged. Only the surroundings of such a hit are checked, by Myers' bit-parallel algorithm (1999).
+
+A stock phrase can be a piece of thousands of patterns and stand all over the corpus. So hits are
+first sifted by Ukkonen's q-gram lemma, which loses no match: an error spoils at most two of a
+pattern's pairs of neighbouring words, and all the others must be found around the hit.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
 
-from trastienda.llm.arrays import Ragged, Texts, byte_classes, hash_grams, hash_tokens, ranges
+from trastienda.llm.arrays import (
+    Ragged,
+    Texts,
+    bounds_of,
+    byte_classes,
+    hash_grams,
+    hash_tokens,
+    mix,
+    ranges,
+    run_bounds,
+)
 
 _WORDS = byte_classes(bytes(code for code in range(128) if not chr(code).isalnum()))
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 _UNSPACED_SCRIPTS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 _SCREEN_BITS = 22
+_PAIR_BITS = 24
+_VALUES_AT_ONCE = 1 << 17
 
 
 def hash_words(texts: Texts) -> Ragged:
@@ -80,6 +96,8 @@ class PatternSet:
             in_order = some[np.argsort(hashes)]
             self._pieces[length] = Pieces(np.sort(hashes), patterns[in_order], offsets[in_order])
             self._screen[hashes >> 64 - _SCREEN_BITS] = True
+        self._has_pair = np.zeros(1 << _PAIR_BITS, bool)
+        self._has_pair[_pair_slots(hash_grams(words.values, 2), words.owners()[:-1])] = True
 
     def search(self, texts: Ragged) -> Iterator[Match]:
         """The closest occurrence, and of those the first, of each pattern in each text."""
@@ -95,20 +113,48 @@ class PatternSet:
                 yield min(found)
 
     def _piece_hits(self, texts: Ragged) -> dict[tuple[int, int], set[int]]:
-        """By text and pattern, where the pattern would start by each piece that is found."""
-        hits = defaultdict(set)
+        """By text and pattern, where the pattern would start by each hit that may be a match."""
+        hits, word_pairs = defaultdict(set), hash_grams(texts.values, 2)
+        for places, patterns, starts in self._find_pieces(texts.values):
+            kept = self._may_match(word_pairs, patterns, starts)
+            owners = np.searchsorted(texts.bounds, places[kept], "right") - 1
+            found = np.column_stack([owners, patterns[kept], starts[kept] - texts.bounds[owners]])
+            for text, pattern, start in found.tolist():
+                hits[text, pattern].add(start)
+        return hits
+
+    def _find_pieces(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """In batches: where a piece stands, its pattern, and where that would then start."""
         for length, pieces in self._pieces.items():
-            grams = hash_grams(texts.values, length)
+            grams = hash_grams(words, length)
             places = np.flatnonzero(self._screen[grams >> 64 - _SCREEN_BITS])
             first = np.searchsorted(pieces.hashes, grams[places])
             counts = np.searchsorted(pieces.hashes, grams[places], "right") - first
-            places, which = np.repeat(places, counts), ranges(first, counts)
-            owners = np.searchsorted(texts.bounds, places, "right") - 1
-            starts = places - texts.bounds[owners] - pieces.offsets[which]
-            found = np.column_stack([owners, pieces.patterns[which], starts])
-            for text, pattern, start in found.tolist():
-                hits[text, pattern].add(start)
-        return hits
+            for some in _batches(counts):
+                at, which = np.repeat(places[some], counts[some]), ranges(first[some], counts[some])
+                yield at, pieces.patterns[which], at - pieces.offsets[which]
+
+    def _may_match(self, pairs: np.ndarray, patterns: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether enough of a pattern's word pairs stand near a start. Hash clashes only add."""
+        sizes = self._words.bounds[patterns + 1] - self._words.bounds[patterns]
+        budgets = self._budgets[patterns]
+        firsts = np.clip(starts - budgets, 0, len(pairs))
+        widths = np.clip(starts + sizes + budgets - 1, firsts, len(pairs)) - firsts
+        shared = np.zeros(len(starts), np.int64)
+        for some in _batches(widths):
+            nearby = pairs[ranges(firsts[some], widths[some])]
+            is_own = self._has_pair[_pair_slots(nearby, np.repeat(patterns[some], widths[some]))]
+            shared[some] = np.diff(bounds_of(is_own)[bounds_of(widths[some])])
+        return shared >= sizes - 1 - 2 * budgets
+
+
+def _pair_slots(pairs: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    return (pairs ^ mix(patterns)) >> 64 - _PAIR_BITS
+
+
+def _batches(sizes: np.ndarray) -> Iterator[slice]:
+    """Runs of items whose sizes add up to about as many values as are held at once."""
+    return starmap(slice, pairwise(run_bounds(bounds_of(sizes)[:-1] // _VALUES_AT_ONCE).tolist()))
 
 
 def _clusters(values: list[int], gap: int) -> Iterator[tuple[int, int]]:
