@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import ODD_ROWS, documents, edited, prose, table
 from tests.support.comparing import rows_of
+from trastienda.llm.corpus import store_in_turn
+from trastienda.sources import files
 
 ITEM = prose(50, 25)
 FILTERS = corpus_pipeline.STAGES[:-1]
@@ -58,6 +60,21 @@ def test_stages_return_odd_rows_with_all_their_columns(spark, odd_docs, data_dir
     assert {value for row in rows for value in row[3:]} == {"extra"}
 
 
+def test_a_stage_s_table_is_freed_once_the_next_is_written_and_the_input_stays(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/input")
+    read, present = [], []
+
+    def step(rows):
+        read.append(rows.inputFiles()[0])
+        present.append([files.exists(spark, path) for path in read])
+        return rows.selectExpr("id + 1 AS id")
+
+    result = store_in_turn(spark.read.parquet(f"{tmp_path}/input"), [step] * 4)
+    assert present[-1] == [True, False, False, True]
+    assert [files.exists(spark, path) for path in read] == [True, False, False, False]
+    assert rows_of(result) == rows_of(spark.range(4, 9))
+
+
 def test_an_empty_corpus(spark, no_docs, data_dir):
     no_docs.write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []

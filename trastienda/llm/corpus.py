@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from uuid import uuid4
 
@@ -84,6 +84,25 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield keep
 
 
+def store_in_turn(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before, and return that of the last.
+
+    A result is freed once the next is written, so scratch space never holds more than two.
+    """
+    spark = rows.sparkSession
+    parent = scratch_path(spark, "steps")
+    with ExitStack() as being_read:
+        for step in steps[:-1]:
+            with ExitStack() as being_written:
+                folder = being_written.enter_context(files.temporary_folder(spark, parent))
+                with scratch_scope(spark):
+                    rows = store(step(rows), files.join(folder, "table"))
+                being_read.close()
+                being_read.push(being_written.pop_all())
+        with working_tables(spark) as keep:
+            return keep(steps[-1](rows))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
