@@ -5,6 +5,8 @@ the last return the columns that they were given, whatever those are called. An
 empty, and texts of any length are read whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,4 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's `documents` through all stages, each written as Parquet and read again."""
     docs = corpus.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = corpus.store(stage(spark, docs, sf_dir))
-    return docs
+    return corpus.store_in_turn(docs, [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])
