@@ -3,11 +3,14 @@
 There are about as many keys as words, too many for a Spark row each, so they travel as arrays:
 
 1. Texts are dealt into packs of a few megabytes. A pack sends each of its keys once, however
-   often it has it, so that a key found all over the corpus weighs no more than one per pack.
+   often it has it.
 2. Keys meet in buckets, which add them up and answer only for those of several texts.
 3. The answers return to their packs.
 
-With more buckets than a pack has keys, the arrays shrink to single keys, and the work stays linear.
+Packs form *regions* of a fixed number, each with buckets of its own. Where there are several, a
+bucket sends its sums on as a pack does its keys, and passes the answers back. So arrays stay long,
+and a key found everywhere weighs no more than one entry per pack of a region, or one per region.
+
 Keys are shortened on the way. A clash can make a key seem shared, but never hides that it is.
 """
 
@@ -31,7 +34,8 @@ NO_HOME = -1
 _PACK_BYTES = 4 << 20
 _ROW_BYTES = 64
 _PACKS_PER_BUCKET = 2
-_MESSAGES = "pack int, bucket int, keys array<int>, counts array<int>, homes array<int>"
+_PACKS_PER_REGION = 1 << 14
+_MAX_BUCKETS = 1 << 15
 _LARGEST = (1 << 31) - 1
 
 
@@ -51,103 +55,177 @@ class Sharing(NamedTuple):
 Ask = Callable[[np.ndarray], Sharing]
 
 
+class _Routes(NamedTuple):
+    """The number of regions, and of buckets in each."""
+
+    regions: int
+    buckets: int
+
+    @property
+    def key_bits(self) -> int:
+        """How much of a key is sent: enough to make clashes in a bucket of all regions rare."""
+        return 32 if self.regions == 1 else 48
+
+    @property
+    def messages(self) -> str:
+        key = "int" if self.key_bits == 32 else "long"
+        return f"sender int, bucket int, keys array<{key}>, counts array<int>, homes array<int>"
+
+    def shortened(self, keys: np.ndarray) -> np.ndarray:
+        """The bits that are sent, and above them the bucket."""
+        buckets = ((keys >> 32) * self.buckets) >> 32
+        return buckets << self.key_bits | keys & (1 << self.key_bits) - 1
+
+    def sent(self, short: np.ndarray) -> np.ndarray:
+        low = short & (1 << self.key_bits) - 1
+        return low.astype(np.int32 if self.key_bits == 32 else np.int64)
+
+
 def map_with_sharing(
     rows: DataFrame,
     keys_of: Callable[[pa.Table], Ragged],
     finish: Callable[[pa.Table, Ask], pa.Table],
     schema: str,
+    within_texts: bool = False,
 ) -> DataFrame:
     """Map packs of rows through `finish`, which may ask about any key that `keys_of` gave for it.
 
     `rows` has a `text`, and other columns that identify the row. Keys are uniform 64-bit hashes.
+    With `within_texts`, a key also counts as shared if one text has it twice.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     packs = max(ceil(total(rows, F.octet_length("text") + _ROW_BYTES) / _PACK_BYTES), partitions)
-    buckets = max(packs // _PACKS_PER_BUCKET, partitions)
+    regions = ceil(packs / _PACKS_PER_REGION)
+    buckets = min(max(packs // regions // _PACKS_PER_BUCKET, partitions), _MAX_BUCKETS)
+    routes = _Routes(regions, buckets)
     identity = F.xxhash64(*rows.drop("text").columns)
     label = F.shiftrightunsigned(identity, 33).cast("int")
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
-    def dealt(numbered: DataFrame, name: str) -> GroupedData:
-        # In turn rather than by hash, which would give some tasks several times their share.
-        return numbered.repartitionById(partitions, name).groupBy(name)
-
     def packed() -> GroupedData:
         columns = {"pack": F.pmod(identity, packs).cast("int"), "label": label}
-        return dealt(rows.withColumns(columns), "pack")
+        return _dealt(rows.withColumns(columns), "pack")
 
     def send(pack: pa.Table) -> pa.Table:
-        return _messages(pack, keys_of(pack), buckets)
+        return _pack_messages(pack, keys_of(pack), routes, within_texts)
 
     def receive(pack: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(pack, _asker(answers, buckets)).cast(layout)
+        return finish(pack, _asker(answers, routes)).cast(layout)
+
+    answered = _answered(packed().applyInArrow(send, routes.messages), routes)
+    return packed().cogroup(_dealt(answered, "sender")).applyInArrow(receive, schema)
+
+
+def _dealt(numbered: DataFrame, name: str) -> GroupedData:
+    # In turn rather than by hash, which would give some tasks several times their share.
+    partitions = shuffle_partitions(numbered.sparkSession)
+    return numbered.repartitionById(partitions, name).groupBy(name)
+
+
+def _answered(sent: DataFrame, routes: _Routes) -> DataFrame:
+    def answer(messages: DataFrame) -> DataFrame:
+        return _dealt(messages, "bucket").applyInArrow(_answers, routes.messages)
 
-    sent = packed().applyInArrow(send, _MESSAGES)
-    answered = dealt(sent, "bucket").applyInArrow(_answers, _MESSAGES)
-    return packed().cogroup(dealt(answered, "pack")).applyInArrow(receive, schema)
+    if routes.regions == 1:
+        return answer(sent)
 
+    def by_region() -> GroupedData:
+        relay = F.col("bucket") * routes.regions + F.col("sender") % routes.regions
+        return _dealt(sent.withColumn("relay", relay), "relay")
 
-def _shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket in the high half, and in the low half the 32 bits that are sent."""
-    return (((keys >> 32) * buckets) >> 32 << 32) | (keys & 0xFFFFFFFF)
+    sums = by_region().applyInArrow(lambda messages: _sums(messages, routes), routes.messages)
+    returned = by_region().cogroup(_dealt(answer(sums), "sender"))
+    return returned.applyInArrow(_passed_back, routes.messages)
 
 
 def _flat(messages: pa.Table, column: str) -> np.ndarray:
     return pc.list_flatten(messages[column]).to_numpy()
 
 
-def _lists(bounds: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+def _lists(bounds: np.ndarray, keys: np.ndarray, sharing: Sharing) -> dict[str, pa.Array]:
+    counts, homes = (values.astype(np.int32) for values in sharing)
     return {
-        name: pa.ListArray.from_arrays(bounds.astype(np.int32), values.astype(np.int32))
-        for name, values in columns.items()
+        name: pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+        for name, values in {"keys": keys, "counts": counts, "homes": homes}.items()
     }
 
 
-def _messages(pack: pa.Table, keys: Ragged, buckets: int) -> pa.Table:
-    short = _shortened(keys.values, buckets)
+def _messages(sender: int, targets: np.ndarray, keys: np.ndarray, sharing: Sharing) -> pa.Table:
+    """One message for each run of keys that go to the same bucket."""
+    bounds = run_bounds(targets)
+    buckets = targets[bounds[:-1]].astype(np.int32)
+    senders = np.full(len(buckets), sender, np.int32)
+    return pa.table({"sender": senders, "bucket": buckets, **_lists(bounds, keys, sharing)})
+
+
+def _pack_messages(pack: pa.Table, keys: Ragged, routes: _Routes, within_texts: bool) -> pa.Table:
+    short = routes.shortened(keys.values)
     order = np.argsort(short)
     short, owners = short[order], keys.owners()[order]
     runs = run_bounds(short)
-    firsts = runs[:-1]
-    is_alone = np.minimum.reduceat(owners, firsts) == np.maximum.reduceat(owners, firsts)
-    homes = np.minimum.reduceat(pack["label"].to_numpy()[owners], firsts)
+    firsts, counts = runs[:-1], np.diff(runs)
+    if not within_texts:
+        counts[np.minimum.reduceat(owners, firsts) == np.maximum.reduceat(owners, firsts)] = 1
+    sharing = Sharing(counts, np.minimum.reduceat(pack["label"].to_numpy()[owners], firsts))
     short = short[firsts]
-    bounds = run_bounds(short >> 32)
-    targets = (short[bounds[:-1]] >> 32).astype(np.int32)
-    lists = _lists(bounds, keys=short, counts=np.where(is_alone, 1, np.diff(runs)), homes=homes)
-    sender = np.full(len(targets), pack["pack"][0].as_py(), np.int32)
-    return pa.table({"pack": sender, "bucket": targets, **lists})
+    return _messages(pack["pack"][0].as_py(), short >> routes.key_bits, routes.sent(short), sharing)
 
 
-def _answers(messages: pa.Table) -> pa.Table:
-    keys = _flat(messages, "keys")
-    distinct, which = np.unique(keys, return_inverse=True)
+def _added_up(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, Sharing]:
+    """The distinct keys, which of them each entry is, and their sums."""
+    distinct, which = np.unique(_flat(messages, "keys"), return_inverse=True)
     counts = np.bincount(which, _flat(messages, "counts")).clip(max=_LARGEST)
     homes = np.full(len(distinct), _LARGEST, np.int32)
     np.minimum.at(homes, which, _flat(messages, "homes"))
+    return distinct, which, Sharing(counts.astype(np.int32), homes)
+
 
-    shared = np.flatnonzero((counts > 1)[which])
+def _replies(messages: pa.Table, sharing: Sharing) -> pa.Table:
+    """The messages cut down to their shared keys, given what is known of each entry."""
+    shared = np.flatnonzero(sharing.counts > 1)
     bounds = np.searchsorted(shared, bounds_of(pc.list_value_length(messages["keys"]).to_numpy()))
-    which = which[shared]
-    lists = _lists(bounds, keys=keys[shared], counts=counts[which], homes=homes[which])
-    answers = pa.table({"pack": messages["pack"], "bucket": messages["bucket"], **lists})
+    told = Sharing(sharing.counts[shared], sharing.homes[shared])
+    lists = _lists(bounds, _flat(messages, "keys")[shared], told)
+    answers = pa.table({"sender": messages["sender"], "bucket": messages["bucket"], **lists})
     return answers.filter(np.diff(bounds) > 0)
 
 
-def _asker(answers: pa.Table, buckets: int) -> Ask:
+def _answers(messages: pa.Table) -> pa.Table:
+    _, which, (counts, homes) = _added_up(messages)
+    return _replies(messages, Sharing(counts[which], homes[which]))
+
+
+def _sums(messages: pa.Table, routes: _Routes) -> pa.Table:
+    """A region's sums for one bucket, which is cut by key into as many as there are regions."""
+    keys, _, sharing = _added_up(messages)
+    parts = (keys >> routes.key_bits - 24) * routes.regions >> 24
+    targets = messages["bucket"][0].as_py() * routes.regions + parts
+    return _messages(messages["relay"][0].as_py(), targets, keys, sharing)
+
+
+def _passed_back(messages: pa.Table, answers: pa.Table) -> pa.Table:
+    look_up = _answer_table(_flat(answers, "keys"), answers)
+    return _replies(messages, look_up(_flat(messages, "keys")))
+
+
+def _asker(answers: pa.Table, routes: _Routes) -> Ask:
     sizes = pc.list_value_length(answers["keys"]).to_numpy()
-    high = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), sizes)
-    known = high << 32 | _flat(answers, "keys").view(np.uint32)
+    buckets = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), sizes)
+    low = _flat(answers, "keys").astype(np.uint64) & (1 << routes.key_bits) - 1
+    look_up = _answer_table(buckets << routes.key_bits | low, answers)
+    return lambda keys: look_up(routes.shortened(keys))
+
+
+def _answer_table(known: np.ndarray, answers: pa.Table) -> Ask:
     order = np.argsort(known)
     # A last entry above every key stands for all those without an answer.
-    known = np.append(known[order], np.iinfo(np.uint64).max)
+    known = np.append(known[order], known.dtype.type(np.iinfo(known.dtype).max))
     counts = np.append(_flat(answers, "counts")[order], 1)
     homes = np.append(_flat(answers, "homes")[order], NO_HOME)
 
-    def ask(keys: np.ndarray) -> Sharing:
-        short = _shortened(keys, buckets)
-        at = np.searchsorted(known, short)
-        at[known[at] != short] = -1
+    def look_up(keys: np.ndarray) -> Sharing:
+        at = np.searchsorted(known, keys)
+        at[known[at] != keys] = -1
         return Sharing(counts[at], homes[at])
 
-    return ask
+    return look_up
