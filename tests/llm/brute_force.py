@@ -101,3 +101,51 @@ def best_match(pattern: list, text: list) -> tuple[int, int]:
             column.append(min(before[at] + (wanted != symbol), before[at + 1] + 1, column[at] + 1))
         best = min(best, (column[-1], end))
     return best
+
+
+def remove_repeated_phrases(rows: Rows, window: int) -> list[tuple]:
+    """Per row: the id, its words, the removed runs and the words kept."""
+    first = {}
+    for doc_id, text in rows:
+        words = _bytes(text).split()
+        for at in range(len(words) - window + 1 if doc_id is not None else 0):
+            phrase = tuple(words[at : at + window])
+            first[phrase] = min(first.get(phrase, (doc_id, at)), (doc_id, at))
+    results = []
+    for doc_id, text in rows:
+        words = _bytes(text).split()
+        covered = [False] * len(words)
+        for at in range(len(words) - window + 1 if doc_id is not None else 0):
+            if first[tuple(words[at : at + window])] < (doc_id, at):
+                covered[at : at + window] = [True] * window
+        runs = [list(run) for cut, run in groupby(range(len(words)), covered.__getitem__) if cut]
+        kept = b" ".join(word for word, is_cut in zip(words, covered) if not is_cut).decode()
+        results.append((doc_id, len(words), tuple((run[0], run[-1] + 1) for run in runs), kept))
+    return results
+
+
+def conversations_of(turns: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """From rows of id, turn, role and text to each conversation's roles and texts in order."""
+    filled = [(c, n is not None, n or 0, role or "", text or "") for c, n, role, text in turns]
+    conversations = defaultdict(list)
+    for conv_id, _, _, role, text in sorted(row for row in filled if row[0] is not None):
+        conversations[conv_id].append((role, text))
+    return dict(conversations)
+
+
+def prefix_trie(conversations: dict[int, list]) -> list[tuple]:
+    """Per node: id, depth, parent, members, children, leaves, words saved, and who ends there."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children = Counter(node[:-1] for node in members if node)
+    nodes = []
+    for node, ids in members.items():
+        below = [other for other in members if other[: len(node)] == node]
+        saved = sum((len(members[n]) - 1) * len(_bytes(n[-1][1]).split()) for n in below if n)
+        parent = members[node[:-1]][0] if node else None
+        leaves = sum(not children[other] for other in below)
+        ending = tuple(conv_id for conv_id in ids if len(conversations[conv_id]) == len(node))
+        nodes.append((ids[0], len(node), parent, len(ids), children[node], leaves, saved, ending))
+    return nodes

@@ -32,3 +32,8 @@ def positions(array: Column, test: Callable[[Column, Column], Column]) -> Column
 
 def array_sum(array: Column, kind: str = "long") -> Column:
     return F.aggregate(array, F.lit(0).cast(kind), lambda so_far, item: so_far + item)
+
+
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space."""
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
