@@ -1,7 +1,8 @@
 """Each corpus operator with its production settings, as a report on a data folder.
 
-The folder holds `documents.parquet`, and `labels.parquet` and `benchmark.parquet` where a report
-needs them. Reports give digests in place of texts and token ids, so that runs can be compared.
+The folder holds `documents`, `labels`, `benchmark`, `embeddings` and `conversations` as `.parquet`,
+as far as a report needs them. Reports give digests in place of texts and token ids, so that runs
+can be compared.
 """
 
 import os
@@ -16,6 +17,8 @@ from trastienda.llm.license_scan import scan_licenses
 from trastienda.llm.line_dedup import drop_common_lines
 from trastienda.llm.near_duplicates import find_near_duplicates
 from trastienda.llm.packing import ID_BYTES, pack_documents
+from trastienda.llm.phrase_dedup import remove_repeated_phrases
+from trastienda.llm.prefix_trie import build_trie
 from trastienda.llm.quality_classifier import QualityClassifier
 from trastienda.llm.quality_rules import screen
 from trastienda.llm.secret_scan import (
@@ -28,6 +31,7 @@ from trastienda.llm.secret_scan import (
 from trastienda.llm.sharding import shuffle_into_shards
 from trastienda.llm.substring_dedup import remove_repeats
 from trastienda.llm.token_formats import specimens
+from trastienda.llm.whitening import Whitening
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -35,6 +39,7 @@ SHARDS = 24
 FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 EXAMPLES_PER_FORMAT = 300
+WHITENED_COMPONENTS = 8
 _ROW_HEADER_BYTES = 8
 
 
@@ -46,13 +51,16 @@ def _count(array: Column | str) -> Column:
     return F.size(array).cast("long")
 
 
+def _covered(runs: str) -> Column:
+    return array_sum(F.transform(runs, lambda run: run["end"] - run["start"]))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses in passages of 50 bytes or more that an earlier one has."""
-    sizes = F.transform("removed", lambda run: run["end"] - run["start"])
     return remove_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        array_sum(sizes).alias("n_removed"),
+        _covered("removed").alias("n_removed"),
         _count("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -176,18 +184,42 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses in passages of 20 words or more that also stand earlier."""
+    return remove_repeated_phrases(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _covered("removed").alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the eight leading components, scaled to unit variance."""
+    rows = read_corpus_table(spark, data_dir, "embeddings")
+    return Whitening.fit(rows, WHITENED_COMPONENTS).apply(rows).select("vec_id", "whitened")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct opening of the conversations, with the words that sharing it would save."""
+    return build_trie(read_corpus_table(spark, data_dir, "conversations")).nodes
+
+
 REPORTS = {
     report.__name__: report
     for report in (
         benchmark_leaks,
         common_lines,
+        conversation_prefixes,
         license_labels,
         near_duplicate_groups,
         packed_pieces,
         quality_scores,
         quality_verdicts,
         repeated_passages,
+        repeated_phrases,
         secret_spans,
         shard_places,
+        whitened_embeddings,
     )
 }
