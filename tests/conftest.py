@@ -10,7 +10,7 @@ from tests.support.shop import SOUND_ROWS, write_tables
 from trastienda.operators.ordered import MIN_SLICE_ROWS_SETTING
 from trastienda.session import build_session
 from trastienda.sources.staging import Staging
-from trastienda.sources.warehouse import Warehouse
+from trastienda.sources.warehouse import Transaction, Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -80,7 +80,8 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {table.name: [] for table in SOUND_ROWS})
+    no_rows = {table.snapshot_name: [] for table in SOUND_ROWS}
+    return write_tables(tmp_path_factory.mktemp("empty"), no_rows)
 
 
 @pytest.fixture
@@ -98,3 +99,19 @@ def staging(spark, tmp_path) -> Staging:
 @pytest.fixture
 def warehouse_on(spark, tmp_path) -> Callable[[str], Warehouse]:
     return lambda data_dir: Warehouse(spark, str(tmp_path / "warehouse")).inherit(data_dir)
+
+
+@pytest.fixture
+def break_appends(monkeypatch):
+    """Make appending to one table fail, until `monkeypatch.undo()`."""
+    append = Transaction.append
+
+    def install(broken) -> None:
+        def append_or_fail(self, table, rows):
+            if table is broken:
+                raise OSError("disk full")
+            return append(self, table, rows)
+
+        monkeypatch.setattr(Transaction, "append", append_or_fail)
+
+    return install

@@ -82,14 +82,14 @@ SOUND_ROWS = {
         "cantidad": 1,
         "fecha_hora": "2024-03-01 10:00:00",
     },
-    stored.BOOKED_ORDERS: {
+    stored.PURCHASE_HEADERS: {
         "orden_compra_nro": 70,
         "proveedor_id": 1,
         "fecha_pedido": "2025-02-01",
         "estado_pedido": "Pendiente",
         "total_compra": 20,
     },
-    stored.BOOKED_LINES: {
+    stored.PURCHASE_LINES.without("seq_origen"): {
         "compra_id": 1,
         "variante_id": 1,
         "cantidad": 5,
@@ -129,8 +129,8 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[Mapping]]) -> str:
     folder.mkdir(exist_ok=True)
     for table in SOUND_ROWS:
         own = LIST_ENTRIES if table is stored.STACKED_LISTS else [{}]
-        if (given := rows.get(table.name, own)) is not None:
-            pq.write_table(arrow_table(table, given), folder / f"{table.name}.parquet")
+        if (given := rows.get(table.snapshot_name, own)) is not None:
+            pq.write_table(arrow_table(table, given), folder / f"{table.snapshot_name}.parquet")
     return str(folder)
 
 

@@ -28,23 +28,7 @@ from trastienda.plans.statements import statement
 from trastienda.plans.upkeep.deletion import remove_documents
 from trastienda.plans.upkeep.sales import remove_reloaded_sales
 from trastienda.schemas import stored
-from trastienda.sources.warehouse import Transaction, Warehouse
-
-
-@pytest.fixture
-def break_appends(monkeypatch):
-    """Make appending to one table fail, until `monkeypatch.undo()`."""
-    append = Transaction.append
-
-    def install(broken) -> None:
-        def append_or_fail(self, table, rows):
-            if table is broken:
-                raise OSError("disk full")
-            return append(self, table, rows)
-
-        monkeypatch.setattr(Transaction, "append", append_or_fail)
-
-    return install
+from trastienda.sources.warehouse import Warehouse
 
 
 def contents(warehouse: Warehouse, table, *columns: str) -> list[tuple]:
@@ -262,6 +246,8 @@ def test_lines_are_posted_once(shop, staging, warehouse_on):
     pending = {"orden_compra_id": 71, "estado_pedido": "Pendiente"}
     data = shop(
         stock_movimiento=[{"referencia_id": 1}],
+        compras_cabecera=[],
+        compras_detalle=[],
         compras_raw=[{}, {"cantidad": 10**8}, pending, {"orden_compra_id": 72, "proveedor_id": 9}],
     )
     warehouse = warehouse_on(data)

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from tests.support.comparing import rows_of, sql_rows
 from trastienda.plans.loading.order_book import close_orders, place_orders
 from trastienda.plans.stock.transfers import reconcile_transfers
-from trastienda.schemas.stored import BOOKED_LINES, BOOKED_ORDERS, STOCK_MOVEMENTS
+from trastienda.schemas.stored import PURCHASE_HEADERS, PURCHASE_LINES, STOCK_MOVEMENTS
 
 
 def test_an_order_is_received_and_posted_once(shop, staging, warehouse_on):
@@ -19,7 +19,7 @@ def test_an_order_is_received_and_posted_once(shop, staging, warehouse_on):
     for closed in (1, 0):
         figures = close_orders(f"{data}/compras_raw.parquet", staging, warehouse, now).report
         assert figures["closed"] == figures["movements"] == figures["rejected_lines"] == closed
-    statuses = rows_of(warehouse.read(BOOKED_ORDERS), "id", "estado_pedido", "total_compra")
+    statuses = rows_of(warehouse.read(PURCHASE_HEADERS), "id", "estado_pedido", "total_compra")
     assert statuses == [(1, "Recibido", 20), (2, "Pendiente", 20), (3, "Cancelado", 20)]
     assert rows_of(warehouse.read(STOCK_MOVEMENTS).drop("id")) == [(1, 1, 2, 5, 4, now, 1, None)]
     doubted = rows_of(staging.rejected("update_order_statuses_reports"), "order_nro", "reason")
@@ -33,8 +33,8 @@ def test_orders_are_placed_once_a_day_with_the_book_s_defaults(shop, staging, wa
     for placed in (1, 0):
         figures = place_orders(f"{data}/compras_raw.parquet", staging, warehouse, today).report
         assert figures["orders"] == figures["lines"] == placed
-    assert rows_of(warehouse.read(BOOKED_ORDERS))[1:] == [(2, 71, 1, today, "Pendiente", 12)]
-    assert rows_of(warehouse.read(BOOKED_LINES))[1:] == [(2, 2, 1, 3, 4, None, None)]
+    assert rows_of(warehouse.read(PURCHASE_HEADERS))[1:] == [(2, 71, 1, today, "Pendiente", 12)]
+    assert rows_of(warehouse.read(PURCHASE_LINES))[1:] == [(2, 2, 1, 3, 4, None, None, None)]
     refused = rows_of(staging.rejected("place_purchase_orders"), "variant_id", "reason")
     assert refused == [(2, "no_supplier")]
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from trastienda.operators import lookups
 from trastienda.operators.ordered import accumulate, row_number
 from trastienda.operators.ranges import covering_ranges
-from trastienda.plans.reports.mart import sales_of_month
 from trastienda.plans.staging import purchases, sales
+from trastienda.plans.views import sales_of_month
 from trastienda.queries import QUERIES
 from trastienda.sources.tables import Tables
 

@@ -12,9 +12,10 @@ from pyspark.sql.types import DecimalType
 
 from trastienda.functions.money import overflows
 from trastienda.functions.rules import any_of, first_true
+from trastienda.functions.text import map_codes
 from trastienda.operators.frames import union_all
 from trastienda.operators.lookups import join_parent
-from trastienda.schemas.model import Table
+from trastienda.schemas.model import Field, Table
 
 Faults = Mapping[str, Column]
 
@@ -49,6 +50,11 @@ def _row_faults(table: Table) -> dict[str, Column]:
     }
 
 
+def dangling_reason(field: Field) -> str:
+    """What a reference without a parent row is reported as: by its key's name, if that has one."""
+    return f"broken:{field.key_name}" if field.key_name else f"unknown:{field.name}"
+
+
 def list_faults(rows: DataFrame, faults: Faults, name: str = "column_name") -> DataFrame:
     """One row for each row and fault that it has, with the fault's key in `name`. One pass."""
     found = F.array(*(F.when(fault, key) for key, fault in faults.items()))
@@ -112,8 +118,9 @@ def all_violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFram
         ),
     ]
     if table.parents:
-        dangling = dangling_references(rows, table, parents)
-        found.append(dangling.selectExpr("row_key", "'unknown:' || column_name AS reason"))
+        reasons = {field.name: dangling_reason(field) for field in table.fields if field.parent}
+        reason = map_codes(F.col("column_name"), reasons).alias("reason")
+        found.append(dangling_references(rows, table, parents).select("row_key", reason))
     return union_all(found)
 
 
@@ -130,5 +137,5 @@ def with_violation(rows: DataFrame, table: Table, parents: Mapping[str, DataFram
         if field.parent in parents:
             found = f"_found_{field.name}"
             joined = join_parent(joined, parents[field.parent], field.name, **{found: "id"})
-            faults[f"unknown:{field.name}"] = F.isnotnull(field.name) & F.isnull(found)
+            faults[dangling_reason(field)] = F.isnotnull(field.name) & F.isnull(found)
     return joined.select(*rows.columns, first_true(faults).alias("violation"))

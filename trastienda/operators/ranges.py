@@ -11,19 +11,27 @@ _BLOCK_BITS = 12
 _MAX_RANGES = 24
 
 
-def covering_ranges(rows: DataFrame, column: str) -> Callable[[str], Column]:
+def covering_ranges(
+    rows: DataFrame, column: str, bounds: tuple[int | None, int | None] | None = None
+) -> Callable[[str], Column]:
     """Make a test for a named column that all these whole numbers pass, and few others.
 
-    It is a short list of ranges, by which Parquet skips files. One stray number adds a range of
-    its own rather than widening the others.
+    It is a short list of ranges, by which Parquet skips files. One stray number adds an equality
+    of its own, which Bloom filters can answer, rather than widening a range. Passing the lowest
+    and highest number as `bounds`, if they are known, saves a pass.
     """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+    low, high = bounds or rows.agg(F.min(column), F.max(column)).first()
     if low is None:
         return lambda name: F.lit(False)
     block = F.shiftright(column, max((high - low).bit_length() - _BLOCK_BITS, 0))
     extents = rows.where(F.isnotnull(column)).groupBy(block).agg(F.min(column), F.max(column))
-    _, lows, highs = zip(*sorted(extents.collect()))
-    by_gap = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])
+    blocks, lows, highs = zip(*sorted(extents.collect()))
+    gaps = [at for at in range(1, len(lows)) if blocks[at] > blocks[at - 1] + 1]
+    by_gap = sorted(gaps, key=lambda at: highs[at - 1] - lows[at])
     cuts = sorted(by_gap[: _MAX_RANGES - 1])
     ranges = [(lows[first], highs[end - 1]) for first, end in zip([0, *cuts], [*cuts, len(lows)])]
-    return lambda name: any_of(F.col(name).between(*bounds) for bounds in ranges)
+    return lambda name: any_of(_within(F.col(name), *ends) for ends in ranges)
+
+
+def _within(value: Column, low: int, high: int) -> Column:
+    return value == low if low == high else value.between(low, high)

@@ -9,32 +9,34 @@ from pyspark.sql import functions as F
 from trastienda.operators.frames import empty_frame, union_all
 from trastienda.plans.reporting import Report, report
 from trastienda.schemas.model import Table
-from trastienda.schemas.stored import MOVEMENT_TYPES, WAREHOUSE_TABLES
+from trastienda.schemas.stored import MOVEMENT_TYPES, ORDER_BOOK, WAREHOUSE_TABLES
 from trastienda.session import run_together
+from trastienda.sources.filing import with_month
 from trastienda.sources.scratch import scratch_path
 from trastienda.sources.snapshot import movement_types
-from trastienda.sources.warehouse import MONTH, Warehouse, read_stored, with_month
+from trastienda.sources.warehouse import Warehouse, read_stored
 
 
 def create_tables(
     warehouse: Warehouse,
     snapshot_dir: str | None = None,
     tables: Iterable[Table] = WAREHOUSE_TABLES.values(),
+    with_orders: bool = False,
 ) -> Report:
     """Write the tables that the warehouse lacks: with a snapshot's rows, unchecked, or empty.
 
-    Existing tables are left alone, so a rerun neither repeats nor loses rows.
+    The purchase tables take the snapshot's orders only `with_orders`. Existing tables are left
+    alone, so a rerun neither repeats nor loses rows.
     """
     spark = warehouse.spark
 
     def first_rows(table: Table) -> DataFrame:
         if table is MOVEMENT_TYPES:
             return movement_types(spark)
-        if not snapshot_dir:
+        if not snapshot_dir or table in ORDER_BOOK and not with_orders:
             return empty_frame(spark, table.schema)
         read = partial(read_stored, spark, snapshot_dir)
-        rows = with_month(read(table), table, read)
-        return rows.hint("rebalance", MONTH) if table.dated_by else rows
+        return with_month(read(table), table, read)
 
     missing = [table for table in tables if not warehouse.has(table)]
     with warehouse.transaction() as transaction:

@@ -17,7 +17,7 @@ from trastienda.schemas.model import COUNT, Table
 from trastienda.session import run_together
 from trastienda.sources.scratch import materialize_measured
 from trastienda.sources.staging import Staging
-from trastienda.sources.warehouse import Warehouse, Written
+from trastienda.sources.warehouse import Warehouse
 
 # The reason of a row that is skipped rather than at fault, and so never stops a strict load.
 NO_PARENT = "no_parent"
@@ -80,6 +80,7 @@ class Dimension:
     ) -> Loaded:
         """Publish the merged table whole, and quarantine the rows that have a reason.
 
+        Only the buckets that hold an accepted key are read and rewritten.
         What `notes` makes of the figures is recorded in the same commit.
         """
         reason = F.col("reason")
@@ -92,19 +93,24 @@ class Dimension:
         if strict and counts["failed"]:
             refuse_offenders(self.job, screened.where(reason != NO_PARENT))
 
-        def write_merged() -> tuple[Upsert, Written]:
-            merged = self.merge(screened, warehouse.read(self.table), warehouse)
-            return merged, transaction.replace(self.table, merged.table)
+        def write_merged() -> tuple[Upsert, int]:
+            buckets = warehouse.buckets_of(self.table, screened.where(reason.isNull()))
+            merged = self.merge(screened, warehouse.read(self.table, buckets), warehouse)
+            written = transaction.replace(self.table, merged.table, buckets)
+            if buckets is None:
+                return merged, written.count
+            return merged, warehouse.read(self.table).count() + merged.inserted
 
         with warehouse.transaction() as transaction:
-            (merged, written), _ = run_together(
+            (merged, rows), _ = run_together(
                 warehouse.spark, write_merged, lambda: staging.quarantine(self.job, screened)
             )
             updated = counts["offered"] - counts["no_parent"] - counts["failed"] - merged.inserted
-            counts.update(inserted=merged.inserted, updated=updated, table_total=written.count)
+            counts.update(inserted=merged.inserted, updated=updated, table_total=rows)
             for key, value in notes(counts).items():
                 transaction.note(key, value)
-        return Loaded(report(self.job, **counts), self._with_outcomes(written.rows, merged.changes))
+        outcomes = self._with_outcomes(warehouse.read(self.table), merged.changes)
+        return Loaded(report(self.job, **counts), outcomes)
 
     def _with_outcomes(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         is_new = F.isnotnull("accepted_rows") & F.isnull("stored_id")

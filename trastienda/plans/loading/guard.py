@@ -1,11 +1,16 @@
-"""What all loads share: their result, and the strict mode's refusal."""
+"""What all loads share: their result, the keys added to a table, and the strict mode's refusal."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trastienda.errors import ConstraintViolation
+from trastienda.operators.constraints import with_violation
 from trastienda.plans.reporting import Report
+from trastienda.schemas.model import Field, Table
+from trastienda.schemas.stored import STORED_TABLES
+from trastienda.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -21,3 +26,25 @@ def refuse_offenders(job: str, offenders: DataFrame) -> None:
     counts = dict(offenders.groupBy("reason").count().collect())
     if counts:
         raise ConstraintViolation(f"{job} wrote nothing: {dict(sorted(counts.items()))}")
+
+
+def parents_of(table: Table, warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {name: warehouse.read(STORED_TABLES[name]) for name in table.parents}
+
+
+def added_keys(table: Table, warehouse: Warehouse) -> Table:
+    """Only the columns whose foreign key was added to the table in use, with no other rule."""
+    keyed = [each for each in warehouse.declared(table).fields if each.key_name]
+    return table.with_fields(
+        *(Field(each.name, each.type, parent=each.parent, key_name=each.key_name) for each in keyed)
+    )
+
+
+def guard_added_keys(rows: DataFrame, table: Table, warehouse: Warehouse, reason: str) -> DataFrame:
+    """Where a row bound for a table breaks a key that was added to it, name the key in `reason`."""
+    keys = added_keys(table, warehouse)
+    if not keys.fields:
+        return rows
+    earlier = rows.withColumnRenamed(reason, "_earlier")
+    checked = with_violation(earlier, keys, parents_of(keys, warehouse))
+    return checked.withColumn(reason, F.coalesce("violation", "_earlier")).select(*rows.columns)

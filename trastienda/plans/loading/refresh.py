@@ -123,7 +123,7 @@ def refresh(raw_dir: str, staging: Staging, warehouse: Warehouse, strict: bool =
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a trial warehouse, and return the size of each loaded table before and after."""
     tables = Tables(spark, data_dir)
-    warehouse = tables.trial_warehouse()
+    warehouse = tables.trial_warehouse(with_orders=False)
 
     def sizes(name: str) -> DataFrame:
         described = describe_tables(warehouse, REFRESHED_TABLES)

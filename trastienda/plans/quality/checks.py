@@ -28,12 +28,14 @@ from trastienda.schemas.raw import SHEETS
 from trastienda.schemas.stored import (
     CUSTOMERS,
     LISTS,
+    ORDER_BOOK,
     PRODUCTS,
     SALE_HEADERS,
     STACKED_LISTS,
     WAREHOUSE_TABLES,
 )
 from trastienda.sources.tables import Tables
+from trastienda.sources.warehouse import Warehouse
 
 _UNREADABLE = ("reason AS column_name", "seq")
 
@@ -104,18 +106,27 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_tables(tables: Tables) -> tuple[dict[str, DataFrame], dict[str, Table]]:
+    """By name, each table's rows, and its declaration with the columns and keys added since."""
+    warehouse = Warehouse(tables.spark, tables.folder)
+    return (
+        {name: tables.read(table) for name, table in WAREHOUSE_TABLES.items()},
+        {name: warehouse.declared(table) for name, table in WAREHOUSE_TABLES.items()},
+    )
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str, with_orders: bool = False) -> DataFrame:
     """Point out the ids in stored rows that lead nowhere.
 
     Tables that were copied one at a time can lose each other's rows, and reports then drop or
-    misplace sales. One row per dangling reference.
+    misplace sales. One row per dangling reference; those of purchase orders only `with_orders`.
     """
-    tables = Tables(spark, data_dir)
-    stored = {name: tables.read(table) for name, table in WAREHOUSE_TABLES.items()}
+    stored, declared = _stored_tables(Tables(spark, data_dir))
+    skipped = [] if with_orders else [table.name for table in ORDER_BOOK]
     return union_all(
         dangling_references(stored[name], table, stored).selectExpr(f"'{name}' AS table_name", "*")
-        for name, table in WAREHOUSE_TABLES.items()
-        if table.parents
+        for name, table in declared.items()
+        if table.parents and name not in skipped
     )
 
 
@@ -154,11 +165,10 @@ def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of every constraint on all twenty tables, as after a migration."""
-    tables = Tables(spark, data_dir)
-    stored = {name: tables.read(table) for name, table in WAREHOUSE_TABLES.items()}
+    stored, declared = _stored_tables(Tables(spark, data_dir))
     violations = union_all(
         all_violations(stored[name], table, stored).selectExpr(f"'{name}' AS table_name", "*")
-        for name, table in WAREHOUSE_TABLES.items()
+        for name, table in declared.items()
     )
     return violations.groupBy("table_name", "reason").agg(
         F.count("*").alias("violations"), F.min("row_key").alias("first_row_key")

@@ -4,28 +4,18 @@ import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trastienda.functions.times import UNDATED, month_label
 from trastienda.operators.lookups import broadcast_if_small, join_parent
-from trastienda.operators.ranges import covering_ranges
+from trastienda.plans.views import sales_of_month
 from trastienda.schemas import stored
-from trastienda.schemas.model import TIME, Table
+from trastienda.schemas.model import Table
 from trastienda.sources import files
 from trastienda.sources.outputs import write_table
 from trastienda.sources.scratch import scratch_path
 from trastienda.sources.tables import Tables
 
 
-def sales_of_month(tables: Tables, first_day: date) -> tuple[DataFrame, DataFrame]:
-    """A month's headers, and the lines with ids near theirs. Both filters reach the scans."""
-    start, end = (F.add_months(F.lit(first_day), months).cast(TIME) for months in (0, 1))
-    sold_at = F.col("fecha_hora")
-    headers = tables.read(stored.SALE_HEADERS).where((sold_at >= start) & (sold_at < end))
-    is_near = covering_ranges(headers, "id")
-    return headers, tables.read(stored.SALE_LINES).where(is_near("venta_id"))
-
-
 def sales_mart(headers: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
     """One row per sale line. An id that finds no row gives nulls and never drops the line."""
 

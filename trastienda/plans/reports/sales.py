@@ -1,5 +1,6 @@
 """Revenue and margin by time, branch and product."""
 
+from datetime import date
 from decimal import ROUND_CEILING, Decimal
 from itertools import combinations
 
@@ -10,7 +11,13 @@ from trastienda.functions.aggregates import or_zero, total
 from trastienda.functions.money import ratio
 from trastienda.functions.times import month_start
 from trastienda.operators.ordered import Span, accumulate, row_number, running_sum
-from trastienda.plans.views import dated_headers, dated_lines, with_product, with_product_id
+from trastienda.plans.views import (
+    dated_headers,
+    dated_lines,
+    sales_of_month,
+    with_product,
+    with_product_id,
+)
 from trastienda.schemas.model import COUNT, TOTAL
 from trastienda.schemas.stored import PRODUCTS, SALE_HEADERS, SALE_LINES, VARIANTS
 from trastienda.sources.scratch import materialize
@@ -23,17 +30,22 @@ ABC_SHARES = {"A": Decimal("0.80"), "B": Decimal("0.95")}
 _YEAR_OF_DAYS = 364
 
 
-def sales_margin_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_margin_cube(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Total the sales and their margin for any choice of month, branch, channel and category.
 
-    `rolled_up` adds 8, 4, 2 and 1 for these four, in that order, when one is left out.
+    `rolled_up` adds 8, 4, 2 and 1 for these four, in that order, when one is left out. With a
+    `month`, as `yyyy-MM`, only that month's sales are read.
 
     A ticket has one month, branch and channel, so its count simply adds up along them. Only the
     category needs it counted twice over: once per category and once as a whole. That spares the
     lines from being copied sixteen times for a distinct count.
     """
     tables = Tables(spark, data_dir)
-    lines = with_product(tables.read(SALE_LINES), tables, "left")
+    if month:
+        headers, lines = sales_of_month(tables, date.fromisoformat(f"{month}-01"))
+    else:
+        headers, lines = tables.read(SALE_HEADERS), tables.read(SALE_LINES)
+    lines = with_product(lines, tables, "left")
     per_ticket = lines.groupingSets(
         [["venta_id", "category_id"], ["venta_id"]], "venta_id", "category_id"
     ).agg(
@@ -43,7 +55,7 @@ def sales_margin_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("subtotal").alias("revenue"),
         F.sum(F.col("cantidad") * F.col("costo_unitario_historico")).alias("cost"),
     )
-    headers = tables.read(SALE_HEADERS).select(
+    headers = headers.select(
         F.col("id").alias("venta_id"),
         month_start("fecha_hora").alias("month_start"),
         F.col("sucursal_id").alias("branch_id"),

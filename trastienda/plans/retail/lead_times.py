@@ -9,7 +9,7 @@ from trastienda.operators.dedupe import dedupe_keep_first
 from trastienda.operators.lookups import join_parent
 from trastienda.schemas.codes import CANCELLED, PENDING
 from trastienda.schemas.model import COUNT
-from trastienda.schemas.stored import BOOKED_LINES, BOOKED_ORDERS
+from trastienda.schemas.stored import PURCHASE_HEADERS, PURCHASE_LINES
 from trastienda.sources.tables import Tables
 
 
@@ -20,6 +20,13 @@ def first_bookings(orders: DataFrame) -> DataFrame:
     return firsts.unionByName(orders.where(~is_numbered))
 
 
+def live_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of dated, uncancelled orders, with their `supplier_id`, `ordered` and `status`."""
+    is_live = F.isnotnull("fecha_pedido") & ~F.col("estado_pedido").eqNullSafe(CANCELLED)
+    wanted = {"supplier_id": "proveedor_id", "ordered": "fecha_pedido", "status": "estado_pedido"}
+    return join_parent(lines, orders.where(is_live), "compra_id", "inner", **wanted)
+
+
 def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each supplier's days from order to delivery, and how many lines are still awaited.
 
@@ -27,10 +34,12 @@ def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     count as misdated, and have no part in the days.
     """
     tables = Tables(spark, data_dir)
-    is_live = F.isnotnull("fecha_pedido") & ~F.col("estado_pedido").eqNullSafe(CANCELLED)
-    orders = first_bookings(tables.read(BOOKED_ORDERS)).where(is_live)
-    wanted = {"supplier_id": "proveedor_id", "ordered": "fecha_pedido", "status": "estado_pedido"}
-    lines = join_parent(tables.read(BOOKED_LINES), orders, "compra_id", "inner", **wanted)
+    orders = first_bookings(tables.read(PURCHASE_HEADERS))
+    return lead_times(live_lines(orders, tables.read(PURCHASE_LINES)))
+
+
+def lead_times(lines: DataFrame) -> DataFrame:
+    """Each supplier's counts of `live_lines`, and the mean and quantiles of their days."""
     days = F.col("days")
     histogram = (
         lines.withColumn("days", F.datediff("fecha_entrega", "ordered"))

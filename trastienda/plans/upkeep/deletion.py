@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from trastienda.errors import InputError
 from trastienda.functions.aggregates import total
 from trastienda.functions.rules import first_true
+from trastienda.functions.times import month_label
 from trastienda.operators.frames import union_all
 from trastienda.operators.lookups import join_parent
 from trastienda.operators.ranges import covering_ranges
 from trastienda.plans.reporting import Report, report
 from trastienda.schemas.model import COUNT, Table
-from trastienda.schemas.stored import BOOKED_LINES, PURCHASE_LINES, SALE_LINES, STORED_TABLES
+from trastienda.schemas.stored import PURCHASE_LINES, SALE_LINES, STORED_TABLES
 from trastienda.session import run_together
-from trastienda.sources.scratch import materialize, materialize_measured
+from trastienda.sources.filing import months_of_lines
+from trastienda.sources.scratch import materialize_measured
 from trastienda.sources.warehouse import Transaction, Warehouse
 
-# The lines of each kind of document: sales, the order book, and orders loaded from exports.
-DOCUMENT_LINES = {"sale": SALE_LINES, "purchase": BOOKED_LINES, "loaded_purchase": PURCHASE_LINES}
+DOCUMENT_LINES = {"sale": SALE_LINES, "purchase": PURCHASE_LINES}
 
 
 def cascade_delete(
@@ -27,18 +28,23 @@ def cascade_delete(
 ) -> Report:
     """Delete the headers with these stored `id`s and their lines, rewriting only the months hit.
 
-    An id without a header deletes nothing, not even lines that refer to it.
+    Of the lines, no other months are even opened. An id without a header deletes nothing, not
+    even lines that refer to it.
     """
     link, is_near = lines.header_link, covering_ranges(ids, "id")
     headers = STORED_TABLES[link.parent]
-    stored = warehouse.read(headers).where(is_near("id")).select("id")
-    doomed = materialize(stored.join(ids.distinct(), "id", "left_semi"))
+    stored = warehouse.read(headers).where(is_near("id")).select("id", headers.dated_by)
+    doomed, seen = materialize_measured(
+        stored.join(ids.distinct(), "id", "left_semi"),
+        months=F.array_join(F.collect_set(month_label(headers.dated_by)), " "),
+    )
 
     def delete_from(table: Table, column: str) -> int:
         return transaction.rewrite(
             table,
             lambda rows: join_parent(rows.where(is_near(column)), doomed, column, "left_semi"),
             lambda rows: join_parent(rows, doomed, column, "left_anti"),
+            months_of_lines(seen["months"].split()),
         )
 
     header_count, line_count = run_together(

@@ -1,9 +1,15 @@
 """Joins of stored tables that many queries start from. Spark prunes the columns left unused."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trastienda.operators.lookups import join_parent
+from trastienda.operators.ranges import covering_ranges
+from trastienda.schemas.model import TIME
 from trastienda.schemas.stored import PRODUCTS, SALE_HEADERS, SALE_LINES, VARIANTS
+from trastienda.sources.filing import months_of_lines
 from trastienda.sources.tables import Tables
 
 
@@ -20,6 +26,18 @@ def dated_lines(tables: Tables) -> DataFrame:
     )
 
 
+def sales_of_month(tables: Tables, first_day: date) -> tuple[DataFrame, DataFrame]:
+    """A month's headers, and the lines with ids near theirs.
+
+    In a warehouse, no other month's files are opened. In a snapshot, both filters reach the scans.
+    """
+    start, end = (F.add_months(F.lit(first_day), months).cast(TIME) for months in (0, 1))
+    sold_at, months = F.col("fecha_hora"), [first_day.isoformat()[:7]]
+    headers = tables.read(SALE_HEADERS, months).where((sold_at >= start) & (sold_at < end))
+    is_near = covering_ranges(headers, "id")
+    return headers, tables.read(SALE_LINES, months_of_lines(months)).where(is_near("venta_id"))
+
+
 def variants_with_products(tables: Tables) -> DataFrame:
     """The variants whose product exists, with that product's category, price and active flag."""
     variants, products = tables.read(VARIANTS), tables.read(PRODUCTS)

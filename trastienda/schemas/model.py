@@ -1,6 +1,7 @@
 """The vocabulary for declaring tables and their constraints."""
 
 from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass
 from enum import Enum
 
@@ -42,6 +43,7 @@ class Field:
         max_length: The longest text allowed, in code points.
         stored_as: The narrower decimal type that a raw amount will have to fit.
         parent: The table whose `id` the value refers to.
+        key_name: The name of that foreign key, if it was added to a table in use.
         cascades: The row is part of that parent row, and is deleted with it.
         rule: A test that the value must not fail. As in SQL, a null passes.
         default: The value for batches that omit the column.
@@ -56,6 +58,7 @@ class Field:
     max_length: int | None = None
     stored_as: T.DecimalType | None = None
     parent: str | None = None
+    key_name: str | None = None
     cascades: bool = False
     rule: Rule | None = None
     default: str | int | Clock | None = None
@@ -68,6 +71,8 @@ class Table:
 
     Attributes:
         dated_by: The column by whose month the warehouse files the rows. Lines name their header's.
+        bucketed_by: The business key by whose hash the warehouse files a dimension's rows.
+        snapshot_name: What a snapshot calls the table.
         merge: For a table that is appended to in partial rows, what combines them on reading.
     """
 
@@ -76,11 +81,15 @@ class Table:
         name: str,
         *fields: Field,
         dated_by: str | None = None,
+        bucketed_by: str | None = None,
+        snapshot_name: str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.name = name
         self.fields = fields
         self.dated_by = dated_by
+        self.bucketed_by = bucketed_by
+        self.snapshot_name = snapshot_name or name
         self.merge = merge
 
     def __repr__(self) -> str:
@@ -116,7 +125,9 @@ class Table:
         return next(field for field in self.fields if field.cascades)
 
     def with_fields(self, *fields: Field) -> "Table":
-        return Table(self.name, *fields, dated_by=self.dated_by, merge=self.merge)
+        changed = copy(self)
+        changed.fields = fields
+        return changed
 
     def without(self, *names: str) -> "Table":
         return self.with_fields(*(field for field in self.fields if field.name not in names))

@@ -96,6 +96,13 @@ GEO_RESPONSES = Table(
 )
 
 CHOSEN_DOCUMENTS = Table("chosen_documents", Field("kind", TEXT), Field("document_id", ID))
+CHOSEN_ROWS = Table("chosen_rows", Field("table_name", TEXT), Field("row_key", ID))
+DELIVERY_DATES = Table(
+    "delivery_dates",
+    Field("seq", ID, optional=True),
+    Field("line_id", ID),
+    Field("fecha_entrega", DATE),
+)
 
 SHEETS = (TILL_EXPORT, PURCHASE_EXPORT, PRODUCT_MASTER, CUSTOMER_SHEET)
 RAW_INPUTS = (*SHEETS, GEO_RESPONSES)

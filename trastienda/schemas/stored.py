@@ -19,8 +19,8 @@ from trastienda.schemas.model import (
 )
 
 
-def _table(name: str, *fields: Field, dated_by: str | None = None) -> Table:
-    return Table(name, Field("id", ID, required=True, unique=True), *fields, dated_by=dated_by)
+def _table(name: str, *fields: Field, **attributes: str) -> Table:
+    return Table(name, Field("id", ID, required=True, unique=True), *fields, **attributes)
 
 
 def _name(max_length: int, *aliases: str, unique: bool = False) -> Field:
@@ -104,6 +104,7 @@ CUSTOMERS = _table(
     Field("genero", TEXT, max_length=20, rule=one_of(*codes.GENDERS.values())),
     _link("localidad_id", LOCALITIES),
     Field("fecha_alta", TIME, default=Clock.NOW),
+    bucketed_by="dni",
 )
 
 PRODUCTS = _table(
@@ -113,6 +114,7 @@ PRODUCTS = _table(
     Field("descripcion", TEXT),
     Field("precio_lista", MONEY, required=True, rule=non_negative),
     Field("activo", FLAG),
+    bucketed_by="nombre",
 )
 
 VARIANTS = _table(
@@ -122,6 +124,7 @@ VARIANTS = _table(
     _link("color_id", COLORS),
     Field("sku", TEXT, required=True, unique=True, max_length=50),
     Field("stock_minimo", INT, rule=non_negative, default=0),
+    bucketed_by="sku",
 )
 
 SALE_HEADERS = _table(
@@ -151,6 +154,7 @@ SALE_LINES = _table(
     dated_by="fecha_hora",
 )
 
+# All purchase orders: taken over from an earlier system, loaded from exports, or placed here.
 PURCHASE_HEADERS = _table(
     "ordenes_compra_cabecera",
     Field("orden_compra_nro", ID, unique=True),
@@ -165,29 +169,32 @@ PURCHASE_HEADERS = _table(
     ),
     Field("total_compra", MONEY, default=0),
     dated_by="fecha_pedido",
+    snapshot_name="compras_cabecera",
 )
 
 PURCHASE_LINES = _table(
     "ordenes_compra_detalle",
-    _header_link("orden_compra_id", PURCHASE_HEADERS),
+    _header_link("compra_id", PURCHASE_HEADERS),
     _link("variante_id", VARIANTS),
     Field("cantidad", INT, required=True, rule=positive),
     Field("costo_unitario_pactado", MONEY, required=True, rule=non_negative),
+    _link("sucursal_id", BRANCHES, required=False),
+    Field("fecha_entrega", DATE),
     _SOURCE_SEQ,
     dated_by="fecha_pedido",
+    snapshot_name="compras_detalle",
 )
 
-# The order book, which a warehouse may keep beside its twenty tables: orders from the day that they
-# are placed, with where and when each line arrived.
-BOOKED_ORDERS = Table("compras_cabecera", *PURCHASE_HEADERS.fields, dated_by="fecha_pedido")
-
-BOOKED_LINES = _table(
-    "compras_detalle",
-    _header_link("compra_id", BOOKED_ORDERS),
-    *PURCHASE_LINES.without("id", "orden_compra_id", _SOURCE_SEQ.name).fields,
-    _link("sucursal_id", BRANCHES, required=False),
-    Field("fecha_entrega", DATE),
-    dated_by="fecha_pedido",
+# Kept beside the twenty tables: each purchase line that a job has received, with its movement or
+# the reason why it has none. A line that is listed here is never posted again.
+RECEIPTS = Table(
+    "recepciones",
+    Field("linea_id", ID, required=True, unique=True),
+    Field("compra_id", ID, required=True),
+    Field("fecha_recepcion", DATE, default=Clock.TODAY),
+    Field("movimiento_id", ID),
+    Field("motivo_rechazo", TEXT),
+    dated_by="fecha_recepcion",
 )
 
 MOVEMENT_TYPES = _table(
@@ -247,6 +254,6 @@ WAREHOUSE_TABLES = {
     )
 }
 
-ORDER_BOOK = {table.name: table for table in (BOOKED_ORDERS, BOOKED_LINES)}
-STORED_TABLES = WAREHOUSE_TABLES | ORDER_BOOK
+ORDER_BOOK = (PURCHASE_HEADERS, PURCHASE_LINES, RECEIPTS)
+STORED_TABLES = WAREHOUSE_TABLES | {RECEIPTS.name: RECEIPTS}
 FACT_TABLES = tuple(table for table in STORED_TABLES.values() if table.dated_by)

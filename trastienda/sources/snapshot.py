@@ -1,19 +1,14 @@
 """A snapshot: warehouse tables copied out of a database, one Parquet table each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.errors import InputError
+from trastienda.functions.text import map_codes
 from trastienda.operators.frames import empty_frame
 from trastienda.schemas.codes import MOVEMENT_KINDS
 from trastienda.schemas.model import Table
-from trastienda.schemas.stored import (
-    LISTS,
-    MOVEMENT_TYPES,
-    PURCHASE_HEADERS,
-    PURCHASE_LINES,
-    STACKED_LISTS,
-)
+from trastienda.schemas.stored import LISTS, MOVEMENT_TYPES, ORDER_BOOK, STACKED_LISTS
 from trastienda.sources import files
 
 
@@ -35,9 +30,15 @@ def read_snapshot(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     if table in LISTS:
         stacked = read_snapshot(spark, folder, STACKED_LISTS)
         return stacked.where(f"tabla = '{table.name}'").selectExpr(*table.columns)
-    path = files.join(folder, f"{table.name}.parquet")
+    path = files.join(folder, f"{table.snapshot_name}.parquet")
     if files.exists(spark, path):
         return spark.read.schema(table.schema).parquet(path)
-    if table in (PURCHASE_HEADERS, PURCHASE_LINES):
+    if table in ORDER_BOOK:
         return empty_frame(spark, table.schema)
     raise InputError(f"the table {path} doesn't exist")
+
+
+def name_in_snapshot(table_name: Column) -> Column:
+    """What a snapshot calls the warehouse table of this name."""
+    renamed = {table.name: table.snapshot_name for table in ORDER_BOOK}
+    return F.coalesce(map_codes(table_name, renamed), table_name)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trastienda.schemas.model import Table
 from trastienda.schemas.raw import RAW_INPUTS
+from trastienda.schemas.stored import ORDER_BOOK, STORED_TABLES
 from trastienda.session import prepare
 from trastienda.sources.cells import RawInput
+from trastienda.sources.filing import Parts
 from trastienda.sources.raw_inputs import find_raw, read_raw, read_whole
 from trastienda.sources.scratch import scratch_path
 from trastienda.sources.staging import Staging
@@ -19,10 +21,13 @@ class Tables:
         self.spark = prepare(spark)
         self.folder = folder
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows. A raw input must be readable in full, so that no result is partial."""
+    def read(self, table: Table, parts: Parts = None) -> DataFrame:
+        """A table's rows, or at least those of some of its months or buckets.
+
+        A raw input must be readable in full, so that no result is partial.
+        """
         if table not in RAW_INPUTS:
-            return read_stored(self.spark, self.folder, table)
+            return read_stored(self.spark, self.folder, table, parts)
         return read_whole(self.spark, self.raw_path(table), table)
 
     def inspect(self, table: Table) -> RawInput:
@@ -38,6 +43,8 @@ class Tables:
         """A new staging folder in scratch space."""
         return Staging(self.spark, scratch_path(self.spark, "staging"))
 
-    def trial_warehouse(self) -> Warehouse:
+    def trial_warehouse(self, with_orders: bool = True) -> Warehouse:
         """A new warehouse in scratch space that starts from these tables and leaves them alone."""
-        return Warehouse(self.spark, scratch_path(self.spark, "warehouse")).inherit(self.folder)
+        tables = [each for each in STORED_TABLES.values() if with_orders or each not in ORDER_BOOK]
+        warehouse = Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
+        return warehouse.inherit(self.folder, tables)

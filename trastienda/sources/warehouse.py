@@ -3,14 +3,14 @@
 A load writes new folders under `data/` and then publishes one small JSON record that lists each
 table's folders. Readers go by the latest record. So the tables of a load appear together or not
 at all, nothing that is being read is overwritten, and a crashed load leaves only unlisted files.
-Facts get a folder per month, so that a change to some rows rewrites only their months.
+Large tables lie in parts (see `filing`), so that a change to some rows rewrites only theirs.
 """
 
 import json
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import Any, Self
 from uuid import uuid4
@@ -20,18 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from trastienda.errors import ConcurrentCommit, InputError
-from trastienda.functions.times import month_label
 from trastienda.operators.dedupe import dedupe_keep_last
 from trastienda.operators.evolution import add_column, with_defaults
 from trastienda.operators.frames import empty_frame, union_all
-from trastienda.operators.lookups import join_parent
 from trastienda.schemas.model import INT, TEXT, Field, Table
 from trastienda.schemas.stored import LISTS, STACKED_LISTS, STORED_TABLES
 from trastienda.session import prepare
-from trastienda.sources import files
+from trastienda.sources import files, filing
+from trastienda.sources.filing import BUCKET, MONTH, Parts, with_month
 from trastienda.sources.snapshot import read_snapshot
 
-MONTH = "month"
+BUCKETS_SETTING = "spark.trastienda.dimensionBuckets"
+# How the name of a folder that a compaction wrote ends.
+COMPACTED = "_compacted"
+
+Step = Callable[[DataFrame], DataFrame]
 
 _COMMITS = "_commits"
 _RECORD = "commit.json"
@@ -44,8 +47,11 @@ class Contents:
     """Where a table's rows lie.
 
     Attributes:
+        folders: Whole folders, or single files of one whose other files were merged.
         last_ids: The highest value ever written to each of its id columns.
         added: The type of each column that was added after the table was declared.
+        keys: The `key_name` and `parent` of each column's foreign key that was added since.
+        buckets: How many a dimension has.
         patches: Folders whose rows take the place of earlier ones with the same key.
         last_patch: The number that the rows of the latest patch carry.
     """
@@ -54,6 +60,8 @@ class Contents:
     inherited_from: str | None = None
     last_ids: dict[str, int] = field(default_factory=dict)
     added: dict[str, str] = field(default_factory=dict)
+    keys: dict[str, dict[str, str]] = field(default_factory=dict)
+    buckets: int = 0
     patches: list[str] = field(default_factory=list)
     last_patch: int = 0
 
@@ -61,7 +69,12 @@ class Contents:
         for name, kind in self.added.items():
             if name not in table.columns:
                 table = add_column(table, Field(name, DataType.fromDDL(kind)))
-        return table
+        keyed = (replace(each, **self.keys.get(each.name, {})) for each in table.fields)
+        return table.with_fields(*keyed)
+
+    def emptied(self, **attributes: Any) -> "Contents":
+        """The same table without rows."""
+        return Contents(added=self.added, keys=self.keys, buckets=self.buckets, **attributes)
 
 
 class Warehouse:
@@ -94,14 +107,14 @@ class Warehouse:
         with self._lock:
             _, self._tables, self.notes = self._latest()
 
-    def inherit(self, folder: str) -> Self:
+    def inherit(self, folder: str, tables: Iterable[Table] = STORED_TABLES.values()) -> Self:
         """Start from the tables of a snapshot or another warehouse, read in place, not copied."""
         source = files.qualified(self.spark, folder)
         origin = Warehouse(self.spark, folder)
         inherited = {
-            name: Contents(inherited_from=source, added=origin.contents(table).added)
-            for name, table in STORED_TABLES.items()
-            if name not in self._tables
+            table.name: origin.contents(table).emptied(inherited_from=source)
+            for table in tables
+            if not self.has(table)
         }
         self.commit(inherited, {})
         return self
@@ -112,31 +125,37 @@ class Warehouse:
     def contents(self, table: Table) -> Contents:
         return deepcopy(self._tables.get(table.name, Contents()))
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's committed rows."""
+    def declared(self, table: Table) -> Table:
+        """The table with the columns and foreign keys that were added to it here."""
+        return self._tables.get(table.name, Contents()).widened(table)
+
+    def read(self, table: Table, parts: Parts = None, pick: Step = lambda rows: rows) -> DataFrame:
+        """A table's committed rows.
+
+        Args:
+            parts: Open only these months or buckets, and whatever isn't filed in parts.
+            pick: Chooses rows by a value that never changes, before patches and partial rows are
+                merged, so that only the chosen ones are shuffled for that.
+        """
         if table is STACKED_LISTS:
             lists = (self.read(each).withColumn("tabla", F.lit(each.name)) for each in LISTS)
             return union_all(lists)
-        rows = self.read_parts(table)
-        return table.merge(rows) if table.merge else rows
-
-    def read_parts(self, table: Table) -> DataFrame:
-        """A table's rows before its `merge`, for picking out some keys first."""
-        contents = self.contents(table)
-        parts = [self.read_own(table)] if contents.folders or contents.added else []
+        contents, declared = self.contents(table), self.declared(table)
+        sources = []
+        if contents.folders or contents.added or not contents.inherited_from:
+            sources.append(self.scan(declared, filing.in_parts(contents.folders, parts)))
         if contents.inherited_from:
-            parts.append(read_stored(self.spark, contents.inherited_from, table))
-        rows = union_all(parts) if parts else empty_frame(self.spark, table.schema)
-        if not contents.patches:
-            return rows
-        patches = self.scan(add_column(contents.widened(table), _PATCH), contents.patches)
-        latest = dedupe_keep_last(patches, [table.key], _PATCH.name).drop(_PATCH.name)
-        return rows.join(patches.select(table.key), table.key, "left_anti").unionByName(latest)
+            sources.append(read_stored(self.spark, contents.inherited_from, table, parts))
+        rows = pick(union_all(sources))
+        if contents.patches:
+            patches = pick(self.scan(_patch_layout(declared), contents.patches))
+            latest = dedupe_keep_last(patches, [table.key], _PATCH.name).drop(_PATCH.name)
+            rows = rows.join(patches.select(table.key), table.key, "left_anti").unionByName(latest)
+        return table.merge(rows) if table.merge else rows
 
     def read_own(self, table: Table) -> DataFrame:
         """The rows that were appended to a table rather than inherited."""
-        contents = self.contents(table)
-        return self.scan(contents.widened(table), contents.folders)
+        return self.scan(self.declared(table), self.contents(table).folders)
 
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -144,6 +163,23 @@ class Warehouse:
         paths = [files.join(self.root, folder) for folder in folders]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
+    def file_sizes(self, table: Table) -> dict[str, int]:
+        """The bytes of each of a table's own files: no more than Spark lists to scan them."""
+        paths = [files.join(self.root, folder) for folder in self.contents(table).folders]
+        if not paths:
+            return {}
+        listing, (path, _, _) = self.spark.read.load(paths, "binaryFile"), filing.scanned_place()
+        return dict(listing.select(path, "_metadata.file_size").collect())
+
+    def buckets_of(self, dimension: Table, rows: DataFrame) -> Parts:
+        """The buckets that hold the rows' keys, or None while some stored rows lie in no bucket."""
+        contents = self.contents(dimension)
+        is_filed = contents.buckets and all(map(filing.part_of, contents.folders))
+        if not is_filed or contents.inherited_from or contents.patches:
+            return None
+        labels = rows.select(filing.bucket_label(dimension, contents.buckets)).distinct()
+        return {label for (label,) in labels.collect()}
+
     def last_id(self, table: Table, column: str = "id") -> int:
         """The highest value that an id column ever held. Only inherited rows are scanned for it."""
         contents = self.contents(table)
@@ -203,7 +239,7 @@ class Transaction:
     """Writes that become visible together when the `with` block ends without an error."""
 
     def __init__(self, warehouse: Warehouse, now: datetime):
-        self._warehouse, self._now = warehouse, now
+        self._warehouse, self.now = warehouse, now
         self._changed: dict[str, Contents] = {}
         self._notes: dict[str, Any] = {}
 
@@ -218,12 +254,21 @@ class Transaction:
         """Record progress, such as a finished batch, in the same commit as the data."""
         self._notes[key] = value
 
+    def depend_on(self, tables: Iterable[Table]) -> None:
+        """Fail at the end if another job has changed any of these tables in the meantime."""
+        for table in filter(self._warehouse.has, tables):
+            self._contents(table)
+
     def add_column(self, table: Table, field: Field) -> None:
         """Give a table one more column for good. Its stored rows read as null in it."""
         contents = self._contents(table)
         add_column(contents.widened(table), field)
         contents.added[field.name] = field.type.simpleString()
 
+    def add_foreign_key(self, table: Table, column: str, key_name: str, parent: Table) -> None:
+        """Declare for good that a column refers to the ids of `parent`. Nothing is checked here."""
+        self._contents(table).keys[column] = {"key_name": key_name, "parent": parent.name}
+
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows. Columns that the table lacks are left out; those omitted take their default."""
         contents = self._contents(table)
@@ -234,93 +279,125 @@ class Transaction:
         contents = self._contents(table)
         contents.last_patch = max(contents.last_patch, len(contents.patches)) + 1
         numbered = rows.withColumn(_PATCH.name, F.lit(contents.last_patch))
-        self._write(add_column(contents.widened(table), _PATCH), numbered, contents.patches)
+        self._write(_patch_layout(contents.widened(table)), numbered, contents.patches)
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
-        """Replace all rows. The ids of those that go are never given out again."""
-        added = self._contents(table).added
-        self._changed[table.name] = Contents(last_ids=self._last_ids(table), added=added)
+    def replace(self, table: Table, rows: DataFrame, parts: Parts = None) -> Written:
+        """Replace all rows, or those of some parts. Ids that go are never given out again."""
+        contents = self._contents(table)
+        if parts is None:
+            self._changed[table.name] = contents.emptied(last_ids=self._last_ids(table))
+        else:
+            contents.folders = [at for at in contents.folders if filing.part_of(at) not in parts]
         return self.append(table, rows)
 
-    def rewrite(
-        self,
-        facts: Table,
-        find: Callable[[DataFrame], DataFrame],
-        change: Callable[[DataFrame], DataFrame],
-    ) -> int:
+    def rewrite(self, table: Table, find: Step, change: Step, parts: Parts = None) -> int:
         """Pass through `change` only the folders in which `find` picks rows, and count those rows.
 
-        Inherited rows are one folder. Both functions must keep the columns that they are given.
+        Inherited rows are one folder, and so is all of a table with patches. Both functions must
+        keep the columns that they are given. With `parts`, no others are searched.
         """
-        warehouse, contents = self._warehouse, self._contents(facts)
-        place = rf"(data/\w+/\w+(?:/{MONTH}=([^/]+))?)/[^/]+$"
+        warehouse, contents = self._warehouse, self._contents(table)
+        if contents.patches:
+            if found := find(warehouse.read(table)).count():
+                self.replace(table, change(warehouse.read(table)))
+            return found
 
         def rows_in(folders: Sequence[str], with_inherited: bool) -> list[DataFrame]:
-            parts = []
+            sources = [self._scan_placed(table, folders)] if folders else []
             if with_inherited and contents.inherited_from:
-                inherited = read_stored(warehouse.spark, contents.inherited_from, facts)
-                parts.append(inherited.withColumn(_FOLDER, F.lit("")))
-            if folders:
-                folder, month = (F.regexp_extract("_metadata.file_path", place, n) for n in (1, 2))
-                labels = {_FOLDER: folder, MONTH: F.nullif(month, F.lit(""))}
-                parts.append(warehouse.scan(contents.widened(facts), folders).withColumns(labels))
-            return parts
-
-        everything = rows_in(contents.folders, True)
-        if not everything:
+                inherited = read_stored(warehouse.spark, contents.inherited_from, table)
+                inherited = with_defaults(inherited, contents.widened(table), self.now)
+                sources.append(inherited.withColumn(_FOLDER, F.lit("")))
+            return sources
+
+        searched = rows_in(filing.in_parts(contents.folders, parts), True)
+        if not searched:
             return 0
-        hits = dict(find(union_all(everything)).groupBy(_FOLDER).count().collect())
+        hits = dict(find(union_all(searched)).groupBy(_FOLDER).count().collect())
         if hits:
-            old = rows_in([folder for folder in contents.folders if folder in hits], "" in hits)
-            old = [with_month(rows, facts, warehouse.read) for rows in old]
-            contents.folders = [folder for folder in contents.folders if folder not in hits]
+            opened = [at for at in contents.folders if filing.folder_of(at) in hits]
+            old = [with_month(rows, table, warehouse.read) for rows in rows_in(opened, "" in hits)]
+            contents.folders = [at for at in contents.folders if filing.folder_of(at) not in hits]
             if "" in hits:
-                contents.last_ids, contents.inherited_from = self._last_ids(facts), None
-            self.append(facts, change(union_all(old)))
+                contents.last_ids, contents.inherited_from = self._last_ids(table), None
+            self.append(table, change(union_all(old)))
         return sum(hits.values())
 
+    def merge_files(self, table: Table, merged: Collection[str], kept: Iterable[str]) -> Written:
+        """Write some of a table's files anew as few, given also all its files that are kept."""
+        contents, opened = self._contents(table), set(map(filing.folder_of, merged))
+        contents.folders = [at for at in contents.folders if filing.folder_of(at) not in opened]
+        contents.folders += sorted(path for path in kept if filing.folder_of(path) in opened)
+        rows = self._scan_placed(table, sorted(merged))
+        return self._write(contents.widened(table), rows, contents.folders, COMPACTED)
+
+    def merge_whole(self, table: Table, buckets: int) -> Written:
+        """Write a table anew with its patches and partial rows merged, in so many buckets."""
+        contents = self._contents(table).emptied(last_ids=self._last_ids(table))
+        self._changed[table.name], contents.buckets = contents, buckets
+        rows = self._warehouse.read(table)
+        return self._write(contents.widened(table), rows, contents.folders, COMPACTED)
+
     def _contents(self, table: Table) -> Contents:
         return self._changed.setdefault(table.name, self._warehouse.contents(table))
 
     def _last_ids(self, table: Table) -> dict[str, int]:
-        return {column: self._warehouse.last_id(table, column) for column in table.id_columns}
+        written = self._contents(table).last_ids
+        return {
+            column: max(self._warehouse.last_id(table, column), written.get(column, 0))
+            for column in table.id_columns
+        }
+
+    def _scan_placed(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """Stored rows with their `_FOLDER`, and facts with the `MONTH` that it names."""
+        _, folder, part = filing.scanned_place()
+        labels = {_FOLDER: folder, MONTH: part} if table.dated_by else {_FOLDER: folder}
+        return self._warehouse.scan(self._contents(table).widened(table), paths).withColumns(labels)
+
+    def _filed(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows as they are written, and the name of the column with their part, if any."""
+        rows, contents = with_defaults(rows, table, self.now), self._contents(table)
+        if table.dated_by:
+            rows, part = with_month(rows, table, self._warehouse.read), MONTH
+        elif table.bucketed_by:
+            setting = self._warehouse.spark.conf.get(BUCKETS_SETTING, "8")
+            contents.buckets = contents.buckets or int(setting)
+            label = filing.bucket_label(table, contents.buckets)
+            rows, part = rows.withColumn(BUCKET, label), BUCKET
+        else:
+            return rows.to(table.schema), []
+        return rows.to(add_column(table, Field(part, TEXT)).schema), [part]
 
     def _write(self, table: Table, rows: DataFrame, listed: list[str], suffix: str = "") -> Written:
-        """Write rows to a new folder, or facts to one per month, and add those to `listed`."""
+        """Write rows to a new folder, or to one per part, and add those to `listed`."""
         warehouse, folder = self._warehouse, files.join("data", table.name, uuid4().hex + suffix)
-        rows, layout = with_defaults(rows, table, self._now), table
-        if table.dated_by:
-            rows = with_month(rows, table, warehouse.read)
-            layout = add_column(table, Field(MONTH, TEXT))
         observation, path = Observation(), files.join(warehouse.root, folder)
         maxima = [F.max(column).alias(column) for column in table.id_columns]
-        observed = rows.to(layout.schema).observe(observation, F.count("*").alias("rows"), *maxima)
-        observed.write.parquet(path, partitionBy=MONTH if table.dated_by else None)
+        rows, part = self._filed(table, rows)
+        # Rebalancing avoids a file per task and part, and still splits a part that is too large.
+        is_arranged = part or suffix == COMPACTED
+        rows = rows.hint("rebalance", *part) if is_arranged else rows
+        rows = rows.observe(observation, F.count("*").alias("rows"), *maxima)
+        rows = rows.sortWithinPartitions(*part, table.key) if is_arranged else rows
+        rows.write.options(**filing.bloom_filters(table)).partitionBy(*part).parquet(path)
 
         measured, last_ids = observation.get, self._contents(table).last_ids
         for column in table.id_columns:
             last_ids[column] = max(last_ids.get(column, 0), measured[column] or 0)
         folders = [folder] if measured["rows"] else []
-        if table.dated_by:
+        if part:
             names = files.list_names(warehouse.spark, path)
-            folders = [files.join(folder, name) for name in names if name.startswith(MONTH)]
+            folders = [files.join(folder, name) for name in names if "=" in name]
         listed += folders
         return Written(warehouse.scan(table, folders), measured["rows"])
 
 
-def with_month(rows: DataFrame, facts: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
-    """Add the `MONTH` under which facts are filed. Lines look it up in the headers from `read`."""
-    if MONTH in rows.columns or not facts.dated_by:
-        return rows
-    if facts.dated_by not in rows.columns:
-        link = facts.header_link
-        headers = read(STORED_TABLES[link.parent])
-        rows = join_parent(rows, headers, link.name, **{facts.dated_by: facts.dated_by})
-    return rows.withColumn(MONTH, month_label(facts.dated_by))
+def _patch_layout(table: Table) -> Table:
+    return Table(table.name, *table.fields, _PATCH)
 
 
-def read_stored(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table from a folder that is either a warehouse or a snapshot."""
+def read_stored(spark: SparkSession, folder: str, table: Table, parts: Parts = None) -> DataFrame:
+    """Read a table from a folder that is either a warehouse or a snapshot, which has no parts."""
     if files.exists(spark, files.join(folder, _COMMITS)):
-        return Warehouse(spark, folder).read(table)
+        return Warehouse(spark, folder).read(table, parts)
     return read_snapshot(spark, folder, table)
