@@ -7,31 +7,24 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.money import overflows
 from trastienda.functions.rules import first_true
-from trastienda.operators.constraints import with_violation
 from trastienda.operators.keys import consecutive_ids, fresh_ids, highest
 from trastienda.operators.lookups import join_parent, lookup
 from trastienda.plans.loading.guard import Loaded
-from trastienda.plans.reporting import report
+from trastienda.plans.loading.posting import arrivals, awaited_lines, choose_branch, post
+from trastienda.plans.reporting import Report, report
 from trastienda.plans.retail.lead_times import first_bookings
 from trastienda.plans.staging.purchases import purchase_orders
 from trastienda.plans.stock.replenishment import propose_orders
-from trastienda.schemas.codes import CANCELLED, PENDING, PURCHASE, RECEIVED
-from trastienda.schemas.model import ID, MONEY, TIME
+from trastienda.schemas.codes import CANCELLED, PENDING, RECEIVED
+from trastienda.schemas.model import ID, MONEY
 from trastienda.schemas.raw import PURCHASE_EXPORT
-from trastienda.schemas.stored import (
-    BOOKED_LINES,
-    BOOKED_ORDERS,
-    BRANCHES,
-    STOCK_MOVEMENTS,
-    SUPPLIERS,
-    VARIANTS,
-)
+from trastienda.schemas.stored import PURCHASE_HEADERS, PURCHASE_LINES, SUPPLIERS
 from trastienda.session import run_together
 from trastienda.sources.raw_inputs import read_whole
 from trastienda.sources.scratch import materialize
 from trastienda.sources.staging import Staging
 from trastienda.sources.tables import Tables
-from trastienda.sources.warehouse import Warehouse
+from trastienda.sources.warehouse import Transaction, Warehouse
 
 _CLOSING_JOB = "update_order_statuses"
 _PLACING_JOB = "place_purchase_orders"
@@ -55,27 +48,50 @@ def compare_statuses(reported: DataFrame, orders: DataFrame) -> DataFrame:
     return paired.withColumn("outcome", first_true(outcomes))
 
 
-def arrivals(received: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:
-    """An inflow for each line of the orders with these `id`s, with a `reason` if it doesn't fit.
+def restate_orders(statuses: DataFrame, transaction: Transaction) -> int:
+    """Give the orders with these `id`s their `new_status`, and return how many there were."""
 
-    A line without a branch arrives at the one of lowest id, and one without a date arrives `now`.
+    def find(orders: DataFrame) -> DataFrame:
+        return join_parent(orders, statuses, "id", "left_semi")
+
+    def restate(orders: DataFrame) -> DataFrame:
+        told = join_parent(orders, statuses, "id", new_status="new_status")
+        return told.withColumn("estado_pedido", F.coalesce("new_status", "estado_pedido"))
+
+    return transaction.rewrite(PURCHASE_HEADERS, find, restate)
+
+
+class Closing:
+    """What reported statuses, as `order_nro` and `status`, do to a warehouse's orders.
+
+    Attributes:
+        reports: See `compare_statuses`.
     """
-    parents = {table.name: warehouse.read(table) for table in (VARIANTS, BRANCHES)}
-    first_branch = parents[BRANCHES.name].agg(F.min("id")).first()[0]
-    arrived_at = F.coalesce(F.col("fecha_entrega").cast(TIME), F.lit(now.isoformat()).cast(TIME))
-    lines = join_parent(warehouse.read(BOOKED_LINES), received, "compra_id", "left_semi")
-    movements = lines.select(
-        F.col("id").alias("line_id"),
-        F.lit(PURCHASE).alias("tipo_movimiento_id"),
-        "variante_id",
-        F.coalesce("sucursal_id", F.lit(first_branch).cast(ID)).alias("sucursal_id"),
-        "cantidad",
-        F.col("costo_unitario_pactado").alias("costo_unitario"),
-        arrived_at.alias("fecha_hora"),
-        F.col("compra_id").alias("referencia_id"),
-    )
-    checked = with_violation(movements, STOCK_MOVEMENTS, parents)
-    return checked.withColumnRenamed("violation", "reason")
+
+    def __init__(self, reported: DataFrame, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self.reports = materialize(compare_statuses(reported, warehouse.read(PURCHASE_HEADERS)))
+
+    def arrivals(self, branch: int | None, now: datetime) -> DataFrame:
+        """The inflows of the received orders' awaited lines. One without a date arrives `now`."""
+        lines = awaited_lines(self._orders("received"), self._warehouse)
+        return arrivals(lines, branch, F.lit(now.isoformat()))
+
+    def store(self, staging: Staging, transaction: Transaction) -> Report:
+        """Write the new statuses, and list the reports that contradict an order or name none."""
+        outcome = F.col("outcome")
+        reason = F.when(outcome.isin("conflict", "not_stored"), outcome)
+        doubted = self.reports.withColumn("reason", reason)
+        closed, rejected = run_together(
+            staging.spark,
+            lambda: restate_orders(self._orders("received", "cancelled"), transaction),
+            lambda: staging.quarantine(f"{_CLOSING_JOB}_reports", doubted),
+        )
+        return {"closed": closed, "rejected_reports": rejected}
+
+    def _orders(self, *outcomes: str) -> DataFrame:
+        chosen = self.reports.where(F.col("outcome").isin(*outcomes))
+        return chosen.selectExpr("order_id AS id", "reported AS new_status")
 
 
 def close_orders(
@@ -83,43 +99,24 @@ def close_orders(
 ) -> Loaded:
     """Mark pending orders as received or cancelled where an export says so, and post the goods.
 
-    Both happen in one commit, so a rerun finds the orders closed and posts nothing. Reports that
-    contradict the book or name no booked order are quarantined, as are lines that can't be posted.
+    Both happen in one commit, so a rerun finds the orders closed and posts nothing. Lines that
+    came in earlier, in a partial delivery, aren't posted again. Reports that contradict the book
+    or name no booked order are quarantined, as are lines that can't be posted.
     """
+    now, job = now or datetime.now(), f"{_CLOSING_JOB}_lines"
     reported = purchase_orders(read_whole(warehouse.spark, export_path, PURCHASE_EXPORT))
-    reports = materialize(compare_statuses(reported, warehouse.read(BOOKED_ORDERS)))
-    outcome = F.col("outcome")
-    is_closed = outcome.isin("received", "cancelled")
-    closed = reports.where(is_closed).withColumnRenamed("order_id", "id")
-    due = arrivals(closed.where(outcome == "received"), warehouse, now or datetime.now())
-    movements = fresh_ids(due, warehouse.last_id(STOCK_MOVEMENTS))
-    posted = movements.where("reason IS NULL")
-    doubted = reports.withColumn("reason", F.when(outcome.isin("conflict", "not_stored"), outcome))
-
-    def find(orders: DataFrame) -> DataFrame:
-        return join_parent(orders, closed, "id", "left_semi")
-
-    def restate(orders: DataFrame) -> DataFrame:
-        told = join_parent(orders, closed, "id", reported="reported")
-        return told.withColumn("estado_pedido", F.coalesce("reported", "estado_pedido"))
-
-    with warehouse.transaction() as transaction:
-        changed, written, rejected_lines, rejected_reports = run_together(
+    closing = Closing(reported, warehouse)
+    due = closing.arrivals(choose_branch(warehouse), now)
+    with warehouse.transaction(now) as transaction:
+        figures, posted = run_together(
             warehouse.spark,
-            lambda: transaction.rewrite(BOOKED_ORDERS, find, restate),
-            lambda: transaction.append(STOCK_MOVEMENTS, posted),
-            lambda: staging.quarantine(f"{_CLOSING_JOB}_lines", movements.drop("id")),
-            lambda: staging.quarantine(f"{_CLOSING_JOB}_reports", doubted),
+            lambda: closing.store(staging, transaction),
+            lambda: post(job, due, staging, warehouse, transaction),
         )
-    figures = report(
-        _CLOSING_JOB,
-        closed=changed,
-        movements=written.count,
-        rejected_lines=rejected_lines,
-        rejected_reports=rejected_reports,
-    )
-    lines = posted.withColumnsRenamed({"referencia_id": "order_id", "id": "movement_id"})
-    return Loaded(figures, _with_lines(reports.where("order_id IS NOT NULL"), lines))
+    figures.update(movements=posted.report["movements"], rejected_lines=posted.report["rejected"])
+    lines = posted.outcomes.withColumnsRenamed({"referencia_id": "order_id", "id": "movement_id"})
+    orders = closing.reports.where("order_id IS NOT NULL")
+    return Loaded(report(_CLOSING_JOB, **figures), _with_lines(orders, lines))
 
 
 def _with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -135,7 +132,8 @@ def update_order_statuses(
     tables = Tables(spark, data_dir)
     warehouse = tables.trial_warehouse()
     closing = close_orders(tables.raw_path(PURCHASE_EXPORT), tables.trial_staging(), warehouse, now)
-    stored = warehouse.read(BOOKED_ORDERS).selectExpr("id AS order_id", "estado_pedido AS status")
+    headers = warehouse.read(PURCHASE_HEADERS)
+    stored = headers.selectExpr("id AS order_id", "estado_pedido AS status")
     return _with_lines(stored, closing.outcomes).selectExpr(
         "order_id",
         "coalesce(outcome, 'unchanged') AS outcome",
@@ -180,9 +178,11 @@ def place_orders(
     orders, last_id, last_number = run_together(
         warehouse.spark,
         lambda: materialize(_supplier_orders(proposals, warehouse.read(SUPPLIERS))),
-        lambda: max(warehouse.last_id(BOOKED_ORDERS), warehouse.last_id(BOOKED_LINES, "compra_id")),
         lambda: max(
-            highest(warehouse.read(BOOKED_ORDERS), "orden_compra_nro"),
+            warehouse.last_id(PURCHASE_HEADERS), warehouse.last_id(PURCHASE_LINES, "compra_id")
+        ),
+        lambda: max(
+            highest(warehouse.read(PURCHASE_HEADERS), "orden_compra_nro"),
             highest(export, "orden_compra_id"),
         ),
     )
@@ -202,13 +202,13 @@ def place_orders(
         "proposed AS cantidad",
         "unit_cost AS costo_unitario_pactado",
     )
-    lines = fresh_ids(lines, warehouse.last_id(BOOKED_LINES))
+    lines = fresh_ids(lines, warehouse.last_id(PURCHASE_LINES))
     refused = outcomes.withColumn("reason", F.nullif("outcome", F.lit("placed")))
     with warehouse.transaction(datetime.combine(today, time())) as transaction:
         new_headers, new_lines, rejected = run_together(
             warehouse.spark,
-            lambda: transaction.append(BOOKED_ORDERS, headers),
-            lambda: transaction.append(BOOKED_LINES, lines),
+            lambda: transaction.append(PURCHASE_HEADERS, headers),
+            lambda: transaction.append(PURCHASE_LINES, lines),
             lambda: staging.quarantine(_PLACING_JOB, refused),
         )
         transaction.note(record, new_headers.count)
@@ -224,7 +224,7 @@ def place_purchase_orders(
     warehouse, export_path = tables.trial_warehouse(), tables.raw_path(PURCHASE_EXPORT)
     proposals = place_orders(export_path, tables.trial_staging(), warehouse, today).outcomes
     header = {"order_date": "fecha_pedido", "status": "estado_pedido", "total": "total_compra"}
-    orders = warehouse.read_own(BOOKED_ORDERS)
+    orders = warehouse.read_own(PURCHASE_HEADERS)
     booked = join_parent(proposals, orders, "order_id", **header, order_nro="orden_compra_nro")
     return booked.selectExpr(
         *("variant_id", "supplier_id", "proposed AS quantity", "unit_cost", "outcome"),
