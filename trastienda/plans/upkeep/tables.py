@@ -1,8 +1,7 @@
-"""Jobs on a table as a whole: widening, compacting and replacing it."""
+"""Jobs on a table as a whole: replacing it, and telling whether it has changed."""
 
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,47 +13,15 @@ from trastienda.operators.constraints import all_violations
 from trastienda.operators.evolution import default_value
 from trastienda.operators.frames import union_all
 from trastienda.operators.lookups import join_parent
-from trastienda.plans.loading.guard import refuse_offenders
+from trastienda.plans.loading.guard import parents_of, refuse_offenders
 from trastienda.plans.reporting import Report, report
-from trastienda.schemas.model import DATE, TEXT, TIME, Field, Table
-from trastienda.schemas.stored import FACT_TABLES, WAREHOUSE_TABLES
-from trastienda.session import run_together
-from trastienda.sources.cells import ABSENT, declared_columns, lacks
+from trastienda.plans.upkeep.references import referring_fields
+from trastienda.schemas.model import DATE, TEXT, TIME, Table
+from trastienda.sources.cells import ABSENT, RawInput, declared_columns, lacks
+from trastienda.sources.filing import with_month
 from trastienda.sources.jdbc import Database, scan_jdbc
 from trastienda.sources.raw_inputs import read_raw
-from trastienda.sources.warehouse import MONTH, Warehouse, with_month
-
-
-def append_with_new_column(
-    warehouse: Warehouse, table: Table, field: Field, rows: DataFrame
-) -> DataFrame:
-    """Add a nullable column to a table, append rows that have it, and return the whole table.
-
-    No stored file is rewritten, so the change costs the same for a table of any size.
-    """
-    with warehouse.transaction() as transaction:
-        transaction.add_column(table, field)
-        transaction.append(table, rows)
-    return warehouse.read(table)
-
-
-def compact(warehouse: Warehouse, table: Table) -> Report:
-    """Rewrite a table as few files in key order, which scans of a key range can skip.
-
-    Facts stay filed by month. Partial rows are merged, and added columns are kept.
-    """
-    rows = with_month(warehouse.read(table), table, warehouse.read)
-    in_order = rows.orderBy(MONTH, table.key) if table.dated_by else rows.orderBy(table.key)
-    with warehouse.transaction() as transaction:
-        written = transaction.replace(table, in_order)
-    return report("compact", rows=written.count)
-
-
-def compact_facts(warehouse: Warehouse) -> Report:
-    """Compact every fact table that the warehouse has, each in a commit of its own."""
-    tables = [table for table in FACT_TABLES if warehouse.has(table)]
-    done = run_together(warehouse.spark, *(partial(compact, warehouse, table) for table in tables))
-    return {table.name: figures["rows"] for table, figures in zip(tables, done)}
+from trastienda.sources.warehouse import Warehouse
 
 
 def column_checksums(rows: DataFrame) -> DataFrame:
@@ -77,54 +44,64 @@ def column_checksums(rows: DataFrame) -> DataFrame:
     return summed.toDF("column_name", "row_count", "filled", "value_sum")
 
 
+def read_rows_for(
+    table: Table, input_path: str, warehouse: Warehouse, now: datetime | None = None
+) -> RawInput:
+    """Read rows bound for a table. A column that isn't required may be omitted, for its default."""
+    declared, now = warehouse.declared(table), now or datetime.now()
+    source = read_raw(warehouse.spark, input_path, _as_input(declared))
+    filled = {
+        name: F.coalesce(name, F.when(lacks(source.rows, name), default_value(declared[name], now)))
+        for name in declared.columns
+    }
+    return replace(source, rows=source.rows.withColumns(filled).drop(ABSENT))
+
+
 def replace_list(
     input_path: str, table: Table, warehouse: Warehouse, now: datetime | None = None
 ) -> Report:
     """Replace a hand-kept list by a file's entries, ids included, unless any breaks a constraint.
 
     The file may omit the columns that aren't required, which take their defaults. It may not drop
-    an entry that a stored row refers to.
+    an entry that a stored row refers to, be that a purchase order or by a key added since.
     """
-    source = read_raw(warehouse.spark, input_path, _as_input(table))
-    now = now or datetime.now()
-    filled = {
-        name: F.coalesce(name, F.when(lacks(source.rows, name), default_value(table[name], now)))
-        for name in table.columns
-    }
-    entries = source.rows.withColumns(filled).drop(ABSENT)
-
-    parents = {name: warehouse.read(WAREHOUSE_TABLES[name]) for name in table.parents}
+    source, declared = read_rows_for(table, input_path, warehouse, now), warehouse.declared(table)
+    entries, referrers = source.rows, referring_fields([table], warehouse)
+    parents = parents_of(declared, warehouse) | {table.name: entries}
+    offenders = [all_violations(entries, declared, parents), source.unreadable]
     dropped = warehouse.read(table).join(entries, "id", "left_anti")
-    offenders = [all_violations(entries, table, parents), source.unreadable]
-    if not dropped.isEmpty():
-        offenders += _references_to(dropped, table, warehouse)
-    refuse_offenders("replace_list", union_all(rows for rows in offenders if rows is not None))
     with warehouse.transaction() as transaction:
+        if not dropped.isEmpty():
+            transaction.depend_on(referrers)
+            offenders += [
+                join_parent(warehouse.read(child), dropped, field.name, "left_semi").selectExpr(
+                    f"'in_use:{child.name}.{field.name}' AS reason"
+                )
+                for child in referrers.keys() - {table}
+                for field in referrers[child]
+            ]
+        refuse_offenders("replace_list", union_all(rows for rows in offenders if rows is not None))
         written = transaction.replace(table, entries)
     return report("replace_list", rows=written.count)
 
 
 def import_table(database: Database, table: Table, warehouse: Warehouse) -> Report:
-    """Replace a table by the rows of its namesake in a database, unchecked."""
+    """Replace a table by the rows of its namesake in a database, unchecked.
+
+    New headers may have other dates, so their lines are filed anew in the same commit.
+    """
     scan = scan_jdbc(warehouse.spark, database, table.name, ["*"])
-    rows = scan.selectExpr(*declared_columns(scan, _as_input(table), table.name).values())
+    layout = _as_input(warehouse.declared(table))
+    rows = scan.selectExpr(*declared_columns(scan, layout, table.name).values())
     with warehouse.transaction() as transaction:
         written = transaction.replace(table, rows)
+        for child, fields in referring_fields([table], warehouse).items():
+            if any(field.cascades for field in fields):
+                refiled = with_month(warehouse.read(child), child, lambda _: written.rows)
+                transaction.replace(child, refiled)
     return report("import_table", rows=written.count)
 
 
-def _references_to(entries: DataFrame, table: Table, warehouse: Warehouse) -> list[DataFrame]:
-    """A `reason` for each stored row that refers to one of the entries."""
-    return [
-        join_parent(warehouse.read(child), entries, field.name, "left_semi").selectExpr(
-            f"'in_use:{child.name}.{field.name}' AS reason"
-        )
-        for child in WAREHOUSE_TABLES.values()
-        for field in child.fields
-        if field.parent == table.name
-    ]
-
-
 def _as_input(table: Table) -> Table:
     """The table as another system may supply it: with only its required columns for certain."""
     return Table(table.name, *(replace(each, optional=not each.required) for each in table.fields))
