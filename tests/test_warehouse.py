@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.support.comparing import rows_of
 from trastienda.errors import ConcurrentCommit, ConstraintViolation, InputError, WarehouseError
 from trastienda.plans.quality.checks import audit_warehouse
-from trastienda.plans.upkeep.tables import append_with_new_column, compact, replace_list
+from trastienda.plans.upkeep.columns import append_with_new_column
+from trastienda.plans.upkeep.compaction import compact
+from trastienda.plans.upkeep.tables import replace_list
 from trastienda.schemas.model import ID, Field, Table
 from trastienda.schemas.stored import COLORS, STACKED_LISTS
 from trastienda.session import run_together
