@@ -2,6 +2,7 @@
 
 from trastienda.plans.loading.create import create_warehouse
 from trastienda.plans.loading.customers import load_customers
+from trastienda.plans.loading.deliveries import partial_deliveries
 from trastienda.plans.loading.geography import load_geography
 from trastienda.plans.loading.ledger import post_stock_movements
 from trastienda.plans.loading.monthly import resume_sales_load
@@ -64,6 +65,7 @@ from trastienda.plans.retail.promotions import (
     split_customers_weighted,
 )
 from trastienda.plans.retail.purchasing import agreed_cost_audit, cost_as_of_sale, supplier_spend
+from trastienda.plans.retail.scorecard import supplier_scorecard
 from trastienda.plans.retail.staff import assign_sellers, eligible_staff, staff_roster
 from trastienda.plans.staging.customers import transform_customers
 from trastienda.plans.staging.losses import (
@@ -86,6 +88,7 @@ from trastienda.plans.stock.replenishment import (
 )
 from trastienda.plans.stock.transfers import reconcile_transfers, transfer_proposals
 from trastienda.plans.stock.valuation import fifo_cost_of_goods, moving_average_cost
+from trastienda.plans.upkeep.duplicates import merge_duplicate_entries
 from trastienda.plans.upkeep.exports import database_table_transfer, export_customers_csv
 from trastienda.plans.upkeep.history import customer_change_history
 from trastienda.plans.upkeep.sales import (
@@ -143,8 +146,10 @@ QUERIES = {
         load_variants,
         low_stock,
         match_duplicate_customers,
+        merge_duplicate_entries,
         month_end_stock,
         moving_average_cost,
+        partial_deliveries,
         place_purchase_orders,
         post_stock_movements,
         predict_repurchase,
@@ -183,6 +188,7 @@ QUERIES = {
         strict_load_gate,
         suggest_sku_fixes,
         supplier_lead_times,
+        supplier_scorecard,
         supplier_spend,
         ticket_header_conflicts,
         top_products_per_branch,
