@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trastienda.functions.aggregates import total
 from trastienda.functions.rules import first_true
 from trastienda.functions.times import epoch_micros
+from trastienda.operators.lookups import lookup
 from trastienda.plans.stock import transfer_pairing
 from trastienda.plans.stock.movements import signed_movements
 from trastienda.schemas.codes import SALE, TRANSFER_IN, TRANSFER_OUT
@@ -82,11 +83,28 @@ def transfer_proposals(spark: SparkSession, data_dir: str, idle_days: int = 180)
     return match_units(offers_and_needs(movements, idle_days))
 
 
+def with_spells(events: DataFrame, max_micros: int) -> DataFrame:
+    """Number each variant's and quantity's `spell`s: a new one begins after a longer lull.
+
+    Such a lull can only lie between periods of its own length. So the windows here hold one row per
+    period, however many transfers there are.
+    """
+    keys = ["variant_id", "hundredths", "period"]
+    events = events.withColumn("period", F.col("micros") - F.pmod("micros", max_micros + 1))
+    first, last = F.min("micros").alias("first"), F.max("micros").alias("last")
+    periods = events.groupBy(keys).agg(first, last)
+    in_turn = Window.partitionBy("variant_id", "hundredths").orderBy("period")
+    lulls = periods.withColumn("lull", F.col("first") - F.lag("last").over(in_turn))
+    spell = F.count_if(F.col("lull") > max_micros).over(in_turn).alias("spell")
+    return lookup(events, lulls.select(*keys, spell), keys, "inner").drop("period")
+
+
 def find_partners(transfers: DataFrame, max_hours: int) -> DataFrame:
     """The `partner_id` of each `movement_id` that has one.
 
-    What an arrival can take depends on what all earlier ones took. So the transfers of one variant
-    and quantity stream through one task in order, which holds only those still under way.
+    What an arrival can take depends on what earlier ones took, but nothing is under way across a
+    lull of more than `max_hours`. So each spell of one variant and quantity streams through one
+    task in order, which holds only the dispatches still under way.
     """
     events = transfers.where("moved_at IS NOT NULL").select(
         "variant_id",
@@ -96,8 +114,10 @@ def find_partners(transfers: DataFrame, max_hours: int) -> DataFrame:
         "movement_id",
         "branch_id",
     )
-    ordered = events.repartition("variant_id", "hundredths").sortWithinPartitions(events.columns)
-    pair = partial(transfer_pairing.pair_transfers, max_micros=max_hours * _MICROS_PER_HOUR)
+    max_micros = max_hours * _MICROS_PER_HOUR
+    dealt = with_spells(events, max_micros).repartition("variant_id", "hundredths", "spell")
+    ordered = dealt.select(events.columns).sortWithinPartitions(events.columns)
+    pair = partial(transfer_pairing.pair_transfers, max_micros=max_micros)
     return ordered.mapInArrow(pair, "dispatch_id long, arrival_id long").selectExpr(
         "stack(2, dispatch_id, arrival_id, arrival_id, dispatch_id) AS (movement_id, partner_id)"
     )
