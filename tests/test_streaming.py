@@ -162,6 +162,19 @@ def test_a_till_without_channels_counts_but_an_empty_channel_does_not(
     assert job.rows(table, "branch", "channel", "line_count") == [("Centro", None, 2)]
 
 
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [(sales.start_hourly_revenue, TILL_EXPORT), (purchases.start_resend_filter, PURCHASE_EXPORT)],
+)
+def test_a_file_without_a_required_column_stops_the_stream(spark, tmp_path, shop, start, table):
+    job = Job(spark, tmp_path, shop(), start, table)
+    job.deliver(table, {})
+    job.deliver(table, {}, without=["cantidad"])
+    with pytest.raises(StreamingQueryException, match="lacks the required columns cantidad"):
+        job.run()
+    assert job.warehouse.notes == {}
+
+
 def test_a_sheet_may_spell_the_locality_differently_and_omit_seq(spark, tmp_path, shop):
     job = Job(spark, tmp_path, shop(clientes=[]), customers.start_customer_upsert, CUSTOMER_SHEET)
     rows, alias = [{"nombre": "First"}, {"nombre": "Second"}], {"id_localidad": "localidad_id"}

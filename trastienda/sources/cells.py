@@ -32,6 +32,12 @@ class RawInput:
     rows: DataFrame
     unreadable: DataFrame | None = None
 
+    def whole(self, name: str) -> DataFrame:
+        """The rows, unless any was unreadable: then fail, so that no result is partial."""
+        if self.unreadable is not None and (count := self.unreadable.count()):
+            raise InputError(f"{count} rows of {name} are unreadable; mend or ingest it first")
+        return self.rows
+
     def with_unreadable(self, findings: DataFrame, *columns: str) -> DataFrame:
         """Add to findings about the readable rows one per unreadable row, given as SQL columns."""
         if self.unreadable is None:

@@ -1,104 +1,141 @@
-"""Parquet files of differing layouts, each read by the columns that it has.
+"""Parquet files of differing layouts, each read by the columns and types that its footer lists.
 
-Spark fills in a column that a file lacks with the default named in the schema. With a mark that no
-real row holds as that default, each row shows which columns its file had. That costs no pass over
-the files, and works in streams too.
+The executors read the footers and sort the files into groups of one layout. Each group is then an
+ordinary scan, so filters and column lists still reach it.
 """
 
-from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
+from trastienda.operators.frames import empty_frame, union_all
 from trastienda.schemas.model import Table
+from trastienda.session import run_together
+from trastienda.sources import files
 from trastienda.sources.cells import (
     ABSENT,
     RawInput,
+    declared_columns,
     header_spellings,
-    lacks,
     locate_columns,
     number_by_file,
+    with_optional_columns,
 )
 
-_DIGITS = "876543210987654321"
-_MARKS = {
-    "string": f"absent column {_DIGITS}",
-    "bigint": f"-{_DIGITS}0",
-    "int": f"-1{_DIGITS[:9]}",
-    "smallint": f"-2{_DIGITS[:4]}",
-    "float": "-8.7e37",
-    "double": "-8.7e307",
-    **dict.fromkeys(["date", "timestamp", "timestamp_ntz"], "8765-04-03"),
-}
-_PLACE = {"_file": "_metadata.file_path", "_block": "0", "_row": "_metadata.row_index"}
+_PLACE = ("_metadata.file_path AS _file", "0 AS _block", "_metadata.row_index AS _row")
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_FOOTERS_PER_TASK = 64
 
 
 def scan_parquet(spark: SparkSession, path: str, table: Table) -> RawInput:
     """Read a file or folder by column name. If any file lacks `seq`, all rows are numbered anew.
 
-    A file without a required column fails the job under its name.
+    A file without a required column fails the job under its name, before any row is read.
     """
-    scan = spark.read.option("mergeSchema", True).parquet(path)
-    found = locate_columns(scan.columns, table, path)
-    may_differ = len(scan.inputFiles()) > 1
-    if may_differ:
-        scan = spark.read.schema(_with_marks(scan.schema)).parquet(path)
-    rows = _declared(scan, table)
-    if "seq" in table.columns:
-        if "seq" not in found or may_differ and not rows.where(_is_unnumbered(rows)).isEmpty():
-            rows = number_by_file(rows, "seq")
+    whole = spark.read.parquet(path)
+    groups = group_by_layout(spark, whole.inputFiles())
+    if len(groups) > 1:
+        scans = _scan_groups(spark, groups, basePath=path)
+    else:
+        scans = {groups[0][0] if groups else path: whole}
+    numbered, unnumbered = _declared(scans, table)
+    rows = union_all(numbered + unnumbered)
+    rows = number_by_file(rows, "seq") if unnumbered else rows
     return RawInput(rows.select(*table.columns, ABSENT))
 
 
-def watch(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
-    """The files that arrive in a folder, with the declared types under any accepted name.
+def read_arrivals(spark: SparkSession, uris: Sequence[str], table: Table, after: int) -> DataFrame:
+    """Read a stream's new files like `scan_parquet`. Rows without `seq` count on from `after`."""
+    if not uris:
+        return with_optional_columns(empty_frame(spark, table.schema), table)
+    numbered, unnumbered = _declared(_scan_groups(spark, group_by_layout(spark, uris)), table)
+    if unnumbered:
+        rows = number_by_file(union_all(unnumbered), "seq")
+        numbered.append(rows.withColumn("seq", F.col("seq") + after))
+    return union_all(numbered).select(*table.columns, ABSENT)
 
-    Rows that come without `seq` have the columns that `number_by_file` needs; others have nulls.
+
+def watch_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the `uri` of each file that arrives in a folder. It opens none of them."""
+    listing = spark.readStream.load(inbox, "binaryFile", _LISTING)
+    return listing.selectExpr("_metadata.file_path AS uri")
+
+
+def watch_rows(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
+    """A stream of the arriving rows, each with its file's `uri`, for jobs with per-row state.
+
+    The files must have the declared types. A missing column reads as null, so a batch's files
+    must pass `ensure_columns` before its rows count.
+    """
+    spellings = header_spellings(table)
+    schema = StructType([StructField(name, table[own].type) for name, own in spellings.items()])
+    columns = [F.coalesce(field.name, *field.aliases).alias(field.name) for field in table.fields]
+    scan = spark.readStream.schema(schema).parquet(inbox)
+    return scan.select(*columns, F.col("_metadata.file_path").alias("uri"))
+
+
+def ensure_columns(spark: SparkSession, uris: Sequence[str], table: Table) -> None:
+    """Fail under a file's name unless `watch_rows` finds every required column in it."""
+    for uri, scan in _scan_groups(spark, group_by_layout(spark, uris)).items():
+        locate_columns([name for name in scan.columns if name == name.strip()], table, uri)
+
+
+def group_by_layout(spark: SparkSession, uris: Sequence[str]) -> list[list[str]]:
+    """Sort files into groups whose footers list the same columns and types.
+
+    A file on a file system that only Spark's own readers can open is a group of its own.
     """
-    names = [StructField(name, table[own].type) for name, own in header_spellings(table).items()]
-    schema = _with_marks(StructType(names)).add(ABSENT, DataType.fromDDL("array<string>"))
-    rows = _declared(spark.readStream.schema(schema).parquet(inbox), table)
-    return rows.withColumns({name: F.when(_is_unnumbered(rows), F.col(name)) for name in _PLACE})
-
-
-def _is_unnumbered(rows: DataFrame) -> Column:
-    # An ingested table remembers that its files lacked `seq`, but has been numbered since.
-    return lacks(rows, "seq") & F.isnull("seq") if "seq" in rows.columns else F.lit(False)
-
-
-def _with_marks(schema: StructType) -> StructType:
-    def marked(field: StructField) -> StructField:
-        kind, name = field.dataType, field.dataType.simpleString()
-        mark = _MARKS.get(name)
-        if isinstance(kind, DecimalType) and kind.precision <= len(_DIGITS):
-            mark = f"-{_DIGITS[: kind.precision]}e-{kind.scale}"
-        default = {"EXISTS_DEFAULT": f"CAST('{mark}' AS {name})"} if mark else {}
-        return StructField(field.name, kind, metadata=default)
-
-    return StructType([marked(field) for field in schema])
-
-
-def _declared(scan: DataFrame, table: Table) -> DataFrame:
-    """The table's columns, each from whichever spelling a row's file has, `ABSENT` and `_PLACE`."""
-    spellings, sources = header_spellings(table), defaultdict(dict)
-    for given in scan.schema:
-        mark = given.metadata.get("EXISTS_DEFAULT")
-        is_there = f"NOT `{given.name}` <=> {mark}" if mark else "true"
-        sources[spellings.get(given.name.strip().lower())][given.name] = is_there
-
-    columns, absences = [], ["''"]
-    for field in table.fields:
-        kind, spelled = field.type.simpleString(), sources[field.name]
-        complaint = f"raise_error(_metadata.file_path || ' lacks the required column {field.name}')"
-        value = f"CAST({'NULL' if field.optional else complaint} AS {kind})"
-        for name, is_there in reversed(spelled.items()):
-            value = f"IF({is_there}, CAST(`{name}` AS {kind}), {value})"
-        columns.append(f"{value} AS {field.name}")
-        if field.optional:
-            absences.append(f"IF({' OR '.join(['false', *spelled.values()])}, '', '{field.name}')")
-    absent = f"array_remove(array({', '.join(absences)}), '')"
-    if ABSENT in scan.columns:
-        absent = f"coalesce({ABSENT}, {absent})"
-    place = [f"{value} AS {name}" for name, value in _PLACE.items()]
-    return scan.selectExpr(*columns, f"{absent} AS {ABSENT}", *place)
+    if len(uris) < 2:
+        return [[uri] for uri in uris]
+
+    def layout_of(uri: str) -> bytes:
+        try:
+            system, path = FileSystem.from_uri(uri)
+            schema = pq.read_schema(path, filesystem=system)
+        except (OSError, pa.ArrowException):
+            return uri.encode()
+        return schema.remove_metadata().serialize().to_pybytes()
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layouts = pa.array(map(layout_of, batch["uri"].to_pylist()), pa.binary())
+            yield batch.append_column("layout", layouts)
+
+    listed = spark.createDataFrame(pa.table({"uri": list(uris)}))
+    dealt = listed.repartition(len(uris) // _FOOTERS_PER_TASK + 1)
+    layouts = dealt.mapInArrow(read_footers, "uri string, layout binary").groupBy("layout")
+    return sorted(group for _, group in layouts.agg(F.sort_array(F.collect_list("uri"))).collect())
+
+
+def _scan_groups(
+    spark: SparkSession, groups: Sequence[Sequence[str]], **options: str
+) -> dict[str, DataFrame]:
+    """A scan of each group of files, under the name of its first."""
+
+    def scan(uris: Sequence[str]) -> DataFrame:
+        return spark.read.options(**options).parquet(*map(files.literal_path, uris))
+
+    scans = run_together(spark, *(partial(scan, uris) for uris in groups))
+    return {uris[0]: rows for uris, rows in zip(groups, scans)}
+
+
+def _declared(scans: dict[str, DataFrame], table: Table) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Each scan as the table's columns, `ABSENT` and `_PLACE`; last those that need a `seq`."""
+    numbered, unnumbered = [], []
+    for source, scan in scans.items():
+        given = declared_columns(scan, table, source)
+        absent = [name for name in table.columns if name not in given]
+        nulls = [f"CAST(NULL AS {table[name].type.simpleString()}) AS {name}" for name in absent]
+        listed = f"CAST(array({', '.join(map(repr, absent))}) AS ARRAY<STRING>)"
+        # An ingested table remembers which columns its own files lacked.
+        if ABSENT in scan.columns:
+            listed = f"array_union(coalesce({ABSENT}, array()), {listed})"
+        rows = scan.selectExpr(*given.values(), *nulls, f"{listed} AS {ABSENT}", *_PLACE)
+        (unnumbered if "seq" in absent else numbered).append(rows)
+    return numbered, unnumbered

@@ -28,10 +28,7 @@ def read_raw(spark: SparkSession, path: str, table: Table) -> RawInput:
 
 def read_whole(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Like `read_raw`, but fail unless every row is readable, so that no result is partial."""
-    source = read_raw(spark, path, table)
-    if source.unreadable is not None and (count := source.unreadable.count()):
-        raise InputError(f"{count} rows of {table.name} are unreadable; ingest it first")
-    return source.rows
+    return read_raw(spark, path, table).whole(table.name)
 
 
 def find_raw(spark: SparkSession, folder: str, table: Table) -> str:

@@ -16,12 +16,11 @@ from trastienda.schemas.model import COUNT, ID, TEXT, Field, Table
 from trastienda.schemas.raw import CUSTOMER_SHEET
 from trastienda.schemas.stored import CUSTOMERS, LOCALITIES
 from trastienda.session import run_together
-from trastienda.sources.parquet_files import watch
 from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Transaction, Warehouse
 from trastienda.streaming.replay import DEFAULT_BATCHES, replay
-from trastienda.streaming.runner import start_stream
+from trastienda.streaming.runner import start_file_stream
 
 EMAIL_OWNERS = Table("live_email_owners", Field("email", TEXT), Field("dni", TEXT))
 ACCEPTED_ROWS = Table("live_accepted_customers", Field("dni", TEXT), Field("accepted_rows", COUNT))
@@ -45,13 +44,12 @@ def start_customer_upsert(
 
     def apply_batch(sheet: DataFrame, transaction: Transaction) -> None:
         checked = materialize(check_customers(clean_customers(sheet), warehouse.read(LOCALITIES)))
-        customers, recorded = warehouse.read(CUSTOMERS), warehouse.read(EMAIL_OWNERS)
-        known = _sharing(recorded, checked, "email")
-        held = known if warehouse.has(EMAIL_OWNERS) else customers
+        known = materialize(rows_sharing(EMAIL_OWNERS, "email", checked, warehouse))
+        held = known if warehouse.has(EMAIL_OWNERS) else warehouse.read(CUSTOMERS)
         owners = materialize(email_owners(held, checked))
         screened = materialize(guard_emails(checked, owners))
-        touched = _sharing(customers, screened.where("reason IS NULL"), "dni")
-        merged = CUSTOMER_DIMENSION.merge(screened, touched, warehouse)
+        touched = rows_sharing(CUSTOMERS, "dni", screened.where("reason IS NULL"), warehouse)
+        merged = CUSTOMER_DIMENSION.merge(screened, materialize(touched), warehouse)
         run_together(
             warehouse.spark,
             lambda: transaction.patch(CUSTOMERS, merged.table),
@@ -60,14 +58,14 @@ def start_customer_upsert(
             lambda: transaction.append(REJECTED_CUSTOMERS, screened.where("reason IS NOT NULL")),
         )
 
-    stream = watch(warehouse.spark, inbox, CUSTOMER_SHEET)
-    return start_stream("customer_upsert", stream, warehouse, apply_batch, every)
+    inboxes = {CUSTOMER_SHEET: inbox}
+    return start_file_stream("customer_upsert", inboxes, warehouse, apply_batch, every)
 
 
-def _sharing(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows with a key that the batch has."""
+def rows_sharing(table: Table, key: str, batch: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored rows with a key that the batch has. For a small batch no others are shuffled."""
     keys = broadcast_if_small(batch.select(key).distinct())
-    return materialize(stored.join(keys, key, "left_semi"))
+    return warehouse.read(table, pick=lambda rows: rows.join(keys, key, "left_semi"))
 
 
 def stream_customer_upsert(

@@ -20,12 +20,11 @@ from trastienda.schemas.codes import SALE
 from trastienda.schemas.model import COUNT, FLAG, ID, INT, LEDGER_AMOUNT, TIME, TOTAL, Field, Table
 from trastienda.schemas.stored import SALE_HEADERS, STOCK_MOVEMENTS, VARIANTS
 from trastienda.session import run_together
-from trastienda.sources.parquet_files import watch
 from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Transaction, Warehouse
 from trastienda.streaming.replay import DEFAULT_BATCHES, replay
-from trastienda.streaming.runner import start_stream
+from trastienda.streaming.runner import start_file_stream
 
 
 def merge_stock(changes: DataFrame) -> DataFrame:
@@ -81,17 +80,19 @@ def start_low_stock_alerts(
 ) -> StreamingQuery:
     """Raise an alert whenever a posting, arriving in id order, takes stock below its minimum."""
 
-    def apply_batch(movements: DataFrame, transaction: Transaction) -> None:
+    def apply_batch(postings: DataFrame, transaction: Transaction) -> None:
+        movements = signed_movements(postings)
         changes = merge_stock(movements.selectExpr("variant_id", "signed_quantity AS stock"))
-        earlier, written = warehouse.read_parts(LIVE_STOCK), transaction.append(LIVE_STOCK, changes)
+        written = transaction.append(LIVE_STOCK, changes)
         moved = broadcast_if_small(written.rows.select("variant_id"))
-        opening = merge_stock(earlier.join(moved, "variant_id", "left_semi"))
+        opening = warehouse.read(
+            LIVE_STOCK, pick=lambda rows: rows.join(moved, "variant_id", "left_semi")
+        )
         variants = warehouse.read(VARIANTS).join(moved.toDF("id"), "id", "left_semi")
         transaction.append(LOW_STOCK_ALERTS, find_alerts(movements, opening, variants))
 
-    movements = signed_movements(watch(warehouse.spark, inbox, STOCK_MOVEMENTS))
-    stream = movements.select("movement_id", "variant_id", "signed_quantity")
-    return start_stream("low_stock_alerts", stream, warehouse, apply_batch, every)
+    inboxes = {STOCK_MOVEMENTS: inbox}
+    return start_file_stream("low_stock_alerts", inboxes, warehouse, apply_batch, every)
 
 
 def start_posting_match(
@@ -102,9 +103,14 @@ def start_posting_match(
     A posting waits until its sale has arrived, and is then either matched or let go.
     """
 
-    def apply_batch(batch: DataFrame, transaction: Transaction) -> None:
-        new_sales = batch.where("movement_id IS NULL").select(*SEEN_SALES.columns)
-        new_postings = batch.where("movement_id IS NOT NULL").select(*MATCHED_POSTINGS.columns)
+    def apply_batch(headers: DataFrame, ledger: DataFrame, transaction: Transaction) -> None:
+        new_sales = headers.selectExpr("id AS sale_id", "fecha_hora AS sold_at").dropna()
+        new_postings = (
+            ledger.where(F.col("tipo_movimiento_id") == SALE)
+            .select("id", "referencia_id", "cantidad", "fecha_hora")
+            .toDF(*MATCHED_POSTINGS.columns)
+            .dropna()
+        )
         # Only a new posting can need an old sale, and only a new sale an old posting.
         near_postings, near_sales = run_together(
             warehouse.spark,
@@ -112,7 +118,7 @@ def start_posting_match(
             lambda: covering_ranges(new_sales, "sale_id")("sale_id"),
         )
         sales = warehouse.read(SEEN_SALES).where(near_postings).unionByName(new_sales)
-        waiting = still_waiting(warehouse.read_parts(WAITING_POSTINGS).where(near_sales))
+        waiting = warehouse.read(WAITING_POSTINGS, pick=lambda rows: rows.where(near_sales))
         paired = materialize(lookup(union_all([waiting, new_postings]), sales, "sale_id"))
         sold_at, was_waiting = F.col("sold_at"), F.isnotnull("is_settled")
         in_time = F.col("posted_at").between(sold_at, shift_time(sold_at, POSTING_DEADLINE_DAYS))
@@ -125,21 +131,8 @@ def start_posting_match(
             lambda: transaction.append(WAITING_POSTINGS, entries),
         )
 
-    sales = watch(warehouse.spark, sales_inbox, SALE_HEADERS).selectExpr(
-        "id AS sale_id", "fecha_hora AS sold_at"
-    )
-    postings = (
-        watch(warehouse.spark, ledger_inbox, STOCK_MOVEMENTS)
-        .where(F.col("tipo_movimiento_id") == SALE)
-        .selectExpr(
-            "id AS movement_id",
-            "referencia_id AS sale_id",
-            "cantidad AS quantity",
-            "fecha_hora AS posted_at",
-        )
-    )
-    both = union_all([sales.dropna(), postings.dropna()])
-    return start_stream("posting_match", both, warehouse, apply_batch, every)
+    inboxes = {SALE_HEADERS: sales_inbox, STOCK_MOVEMENTS: ledger_inbox}
+    return start_file_stream("posting_match", inboxes, warehouse, apply_batch, every)
 
 
 def posting_status(warehouse: Warehouse) -> DataFrame:

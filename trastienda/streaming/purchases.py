@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trastienda.operators.frames import union_all
 from trastienda.schemas.model import Table
 from trastienda.schemas.raw import PURCHASE_EXPORT
-from trastienda.sources.parquet_files import watch
+from trastienda.sources.parquet_files import ensure_columns, watch_rows
+from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Transaction, Warehouse
 from trastienda.streaming.replay import DEFAULT_BATCHES, replay
@@ -22,16 +24,24 @@ def start_resend_filter(
 
     `dropDuplicates` would shuffle all copies of a line to one task. An aggregate merges them
     where they are read. The clock stands still during a batch, also a repeated one, so a line is
-    new exactly if it was first and last seen at the same time.
+    new exactly if it was first and last seen at the same time. The files' names go through the
+    aggregate too, so that a batch can check their footers before it commits.
     """
+    spark, columns = warehouse.spark, DISTINCT_PURCHASE_LINES.columns
 
-    def apply_batch(seen: DataFrame, transaction: Transaction) -> None:
-        transaction.append(DISTINCT_PURCHASE_LINES, seen.where("is_new"))
+    def apply_batch(batch: DataFrame, transaction: Transaction) -> int:
+        batch = materialize(batch)
+        uris = [uri for (uri,) in batch.select("uri").dropna().collect()]
+        ensure_columns(spark, uris, PURCHASE_EXPORT)
+        lines = batch.where("uri IS NULL")
+        transaction.append(DISTINCT_PURCHASE_LINES, lines.where("is_new"))
+        return lines.count()
 
+    rows = watch_rows(spark, inbox, PURCHASE_EXPORT)
     seen = (
-        watch(warehouse.spark, inbox, PURCHASE_EXPORT)
+        union_all([rows.select(columns), rows.select("uri")])
         .withColumn("seen_at", F.current_timestamp())
-        .groupBy(*DISTINCT_PURCHASE_LINES.columns)
+        .groupBy(*columns, "uri")
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
     )
     return start_stream("resend_filter", seen, warehouse, apply_batch, every, "update")

@@ -1,15 +1,17 @@
 """Running a stream so that each batch reaches the warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trastienda.operators.frames import union_all
+from trastienda.schemas.model import Table
 from trastienda.session import set_defaults
 from trastienda.sources import files
-from trastienda.sources.cells import number_by_file
-from trastienda.sources.scratch import scratch_path, scratch_scope
+from trastienda.sources.parquet_files import read_arrivals, watch_files
+from trastienda.sources.scratch import scratch_scope
 from trastienda.sources.warehouse import Transaction, Warehouse
 from trastienda.streaming.batches import BatchTransaction
 
@@ -31,7 +33,7 @@ def start_stream(
     name: str,
     stream: DataFrame,
     warehouse: Warehouse,
-    apply_batch: Callable[[DataFrame, Transaction], object],
+    apply_batch: Callable[[DataFrame, Transaction], int],
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -41,24 +43,21 @@ def start_stream(
     writes, so a repeat of one that did get through is skipped.
 
     Args:
+        apply_batch: Must compute the batch just once, and return how many rows it brought.
         every: An interval such as "1 minute", or None to take what has arrived and stop.
     """
     spark, record = warehouse.spark, f"stream/{name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
-            # Storing the batch computes it just once, even if it is skipped, as the stream's
-            # state requires. Reading it back in the job's own session restores adaptive joins.
-            path = scratch_path(spark, "batch")
-            batch.write.parquet(path)
-            warehouse.catch_up()
-            if batch_id > warehouse.notes.get(record, -1):
-                rows = spark.read.schema(batch.schema).parquet(path)
-                before = rows_taken(warehouse, name)
-                with BatchTransaction(warehouse) as transaction:
-                    apply_batch(_with_seq(rows, before), transaction)
-                    transaction.note(record, batch_id)
-                    transaction.note(f"{record}/rows", before + rows.count())
+        warehouse.catch_up()
+        if batch_id <= warehouse.notes.get(record, -1):
+            # The stream's state needs every batch computed, even one that is skipped.
+            batch.write.save(format="noop", mode="append")
+            return
+        with scratch_scope(spark), BatchTransaction(warehouse) as transaction:
+            rows = apply_batch(batch, transaction)
+            transaction.note(record, batch_id)
+            transaction.note(f"{record}/rows", rows_taken(warehouse, name) + rows)
 
     set_defaults(spark, _STATE_SETTINGS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -71,9 +70,32 @@ def start_stream(
     )
 
 
-def _with_seq(rows: DataFrame, after: int) -> DataFrame:
-    """Number the rows of files without `seq` in file order, on from the rows of earlier batches."""
-    if "_file" not in rows.columns or (unnumbered := rows.where("_file IS NOT NULL")).isEmpty():
-        return rows
-    numbered = number_by_file(unnumbered, "seq").withColumn("seq", F.col("seq") + after)
-    return rows.where("_file IS NULL").unionByName(numbered, allowMissingColumns=True)
+def start_file_stream(
+    name: str,
+    inboxes: Mapping[Table, str],
+    warehouse: Warehouse,
+    apply_rows: Callable[..., object],
+    every: str | None,
+) -> StreamingQuery:
+    """Like `start_stream`, for the Parquet files that arrive in one inbox per table.
+
+    Spark tracks which files are new, and each is read by its own footer, as a load would read it.
+    `apply_rows` gets each table's new rows, and then the transaction.
+    """
+    spark = warehouse.spark
+
+    def apply_batch(arrived: DataFrame, transaction: Transaction) -> int:
+        # No more than the stream's source has listed on the driver already.
+        uris, before = arrived.collect(), rows_taken(warehouse, name)
+        deliveries = [
+            read_arrivals(spark, [uri for uri, of in uris if of == table.name], table, before)
+            for table in inboxes
+        ]
+        apply_rows(*deliveries, transaction)
+        return sum(rows.count() for rows in deliveries)
+
+    arrivals = union_all(
+        watch_files(spark, inbox).withColumn("table", F.lit(table.name))
+        for table, inbox in inboxes.items()
+    )
+    return start_stream(name, arrivals, warehouse, apply_batch, every)

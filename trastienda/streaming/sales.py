@@ -11,11 +11,11 @@ from trastienda.schemas.model import COUNT, ID, TEXT, TIME, TOTAL, Field, Table
 from trastienda.schemas.raw import TILL_EXPORT
 from trastienda.schemas.staged import STAGED_SALE_LINES, STAGED_TICKETS
 from trastienda.session import run_together
-from trastienda.sources.parquet_files import watch
+from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Transaction, Warehouse
 from trastienda.streaming.replay import DEFAULT_BATCHES, replay
-from trastienda.streaming.runner import start_stream
+from trastienda.streaming.runner import start_file_stream
 
 # Beside each header value stands the `seq` of the line that gave it, so that an earlier line
 # which arrives later can still overrule it.
@@ -70,7 +70,8 @@ def start_sales_ingest(
     A batch appends the headers of its own lines, and never reads or rewrites earlier ones.
     """
 
-    def apply_batch(screened: DataFrame, transaction: Transaction) -> None:
+    def apply_batch(export: DataFrame, transaction: Transaction) -> None:
+        screened = materialize(screen_sales(export))
         lines = valid_sale_lines(screened)
         origins = {at: F.when(F.isnotnull(name), F.col("seq")) for name, at in _ORIGINS.items()}
         singles = lines.withColumns({**origins, "total": F.col("subtotal"), "line_count": F.lit(1)})
@@ -81,8 +82,7 @@ def start_sales_ingest(
             lambda: transaction.append(REJECTED_SALE_LINES, screened.where("reason IS NOT NULL")),
         )
 
-    stream = screen_sales(watch(warehouse.spark, inbox, TILL_EXPORT))
-    return start_stream("sales_ingest", stream, warehouse, apply_batch, every)
+    return start_file_stream("sales_ingest", {TILL_EXPORT: inbox}, warehouse, apply_batch, every)
 
 
 def start_hourly_revenue(
@@ -90,8 +90,8 @@ def start_hourly_revenue(
 ) -> StreamingQuery:
     """Keep sales per hour, branch and channel current. A batch appends its own sums."""
 
-    def apply_batch(screened: DataFrame, transaction: Transaction) -> None:
-        singles = valid_sale_lines(screened).select(
+    def apply_batch(export: DataFrame, transaction: Transaction) -> None:
+        singles = valid_sale_lines(screen_sales(export)).select(
             hour_start("sold_at").alias("hour_start"),
             "branch",
             "channel",
@@ -101,8 +101,7 @@ def start_hourly_revenue(
         )
         transaction.append(HOURLY_REVENUE, merge_hours(singles))
 
-    stream = screen_sales(watch(warehouse.spark, inbox, TILL_EXPORT))
-    return start_stream("hourly_revenue", stream, warehouse, apply_batch, every)
+    return start_file_stream("hourly_revenue", {TILL_EXPORT: inbox}, warehouse, apply_batch, every)
 
 
 def stream_sales_ingest(
