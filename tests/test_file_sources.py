@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -22,6 +23,7 @@ from trastienda.schemas.raw import CUSTOMER_SHEET, PRODUCT_MASTER, PURCHASE_EXPO
 from trastienda.schemas.staged import STAGED_SALE_LINES, STAGED_TICKETS
 from trastienda.sources.csv_files import read_csv, write_csv
 from trastienda.sources.jdbc import Database, append_jdbc, scan_jdbc
+from trastienda.sources.parquet_files import group_by_layout, read_arrivals
 from trastienda.sources.raw_inputs import read_raw
 from trastienda.sources.tables import Tables
 
@@ -65,11 +67,18 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert rows == [(1, 1, "a\nb"), (2, 2, None), (3, 3, ' "ñ" ')]
 
 
+@pytest.fixture
+def small_splits(configure, thin_slices) -> None:
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "700",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
 @pytest.mark.parametrize("last_text", ["plain", "two\nlines"])
-def test_a_large_csv_file_is_split_unless_a_value_spans_lines(
-    spark, tmp_path, configure, last_text
-):
-    configure({"spark.sql.files.maxPartitionBytes": "700"})
+def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path, small_splits, last_text):
     notes = [(n, n, last_text if n == 500 else "a,b") for n in range(1, 501)]
     path = tmp_path / "notes.csv"
     path.write_text("n,text\n" + "".join(f'{n},"{text}"\n' for _, n, text in notes))
@@ -77,7 +86,24 @@ def test_a_large_csv_file_is_split_unless_a_value_spans_lines(
     assert rows_of(source.rows, *NOTES.columns) == notes
     stored = (pq.read_schema(uri.removeprefix("file://")) for uri in source.unreadable.inputFiles())
     parsing_tasks = sum("cells" in schema.names for schema in stored)
-    assert (parsing_tasks > 1) == (last_text == "plain")
+    assert parsing_tasks > 1
+
+
+def test_split_csv_files_give_the_rows_of_whole_ones(spark, tmp_path, request):
+    records = [
+        *('1,"a\n\nb"', '2,"""\n"",\n"', "3,", '4,""', "", '5,"\n6,looks like a row\n"'),
+        *('7,"a\nb",ragged', 'x,"un\nreadable"', '8,"' + "long\n" * 170 + '"', "9, ñ "),
+    ]
+    text = "\n".join(["\ufeffn,text", *records])
+    (tmp_path / "1.csv").write_bytes(f'{text}\n10,"a\r\nb"'.encode())
+    (tmp_path / "2.csv").write_bytes(f"{text}\n".replace("\n", "\r\n").encode())
+    (tmp_path / "3.csv").write_bytes(text.replace("3,", '3,5" nails').encode())
+    whole = read_raw(spark, str(tmp_path), NOTES)
+    expected = rows_of(whole.rows), rows_of(whole.unreadable, "seq", "reason", "cells")
+    request.getfixturevalue("small_splits")
+    split = read_raw(spark, str(tmp_path), NOTES)
+    assert (rows_of(split.rows), rows_of(split.unreadable, "seq", "reason", "cells")) == expected
+    assert [len(rows) for rows in expected] == [22, 6]
 
 
 def test_csv_rows_that_dont_fit_are_set_aside(spark, tmp_path):
@@ -152,7 +178,7 @@ def test_each_parquet_file_is_read_by_its_own_columns(staging, tmp_path, full_na
     assert rows_of(staging.read(STAGED_TICKETS), "channel") == [(None,), ("Web",)]
 
     pq.write_table(lines.drop_columns("subtotal"), folder / "short.parquet")
-    with pytest.raises(Exception, match="short.parquet lacks the required column subtotal"):
+    with pytest.raises(InputError, match="short.parquet lacks the required columns subtotal"):
         stage_sales(str(folder), staging)
 
 
@@ -166,6 +192,34 @@ def test_parquet_files_may_spell_a_column_differently_or_lack_seq(spark, tmp_pat
     assert rows_of(read, "seq", "id_localidad", "absent_columns") == expected
 
 
+@pytest.mark.parametrize("way", ["alone", "in a folder", "in a stream"])
+def test_a_parquet_file_reads_alike_whatever_lies_beside_it(spark, tmp_path, way):
+    def read(table, rows: pa.Table):
+        folder = tmp_path / table.name
+        folder.mkdir()
+        pq.write_table(rows, folder / "odd [1] 100%.parquet")
+        if way != "alone":
+            pq.write_table(arrow_table(table, [{"seq": 2}]), folder / "full.parquet")
+        if way == "in a stream":
+            return read_arrivals(spark, [path.as_uri() for path in folder.iterdir()], table, 0)
+        return read_raw(spark, str(folder), table).rows
+
+    with pytest.raises(InputError, match="odd.* lacks the required columns activo"):
+        read(PRODUCT_MASTER, arrow_table(PRODUCT_MASTER, [{}]).drop_columns("activo"))
+    line = arrow_table(TILL_EXPORT, [{"cantidad": -1876543210}]).drop_columns(["canal", "subtotal"])
+    rows = read(TILL_EXPORT, line.append_column("Subtotal", [[2.5]]))
+    expected = (1, -1876543210, 2.5, ["canal"])
+    assert rows_of(rows, "seq", "cantidad", "subtotal", "absent_columns")[0] == expected
+
+
+def test_files_are_grouped_by_their_footers(spark, tmp_path):
+    for name, values in {"a": [1], "b": ["1"], "c": [2, 3]}.items():
+        pq.write_table(pa.table({"n": values}), tmp_path / name)
+    a, b, c = ((tmp_path / name).as_uri() for name in "abc")
+    closed = ["other://host/1", "other://host/2"]
+    assert group_by_layout(spark, [c, b, a, *closed]) == [[a, c], [b], closed[:1], closed[1:]]
+
+
 def test_only_files_with_a_channel_column_need_a_channel(staging, tmp_path):
     basic = TILL_EXPORT.without("seq", "canal", "promocion_id", "campania_id").columns
     header, line = ",".join(basic), "5,2025-01-01,100,Centro,1,1,A,1,4,10,10"

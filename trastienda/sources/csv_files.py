@@ -15,6 +15,7 @@ from trastienda.operators.frames import union_all
 from trastienda.schemas.model import TIME, Table
 from trastienda.sources import files
 from trastienda.sources.cells import ABSENT, RawInput, locate_columns, scan_position, type_cells
+from trastienda.sources.csv_records import count_quotes, split_records
 from trastienda.sources.outputs import counted
 
 _DIALECT = {
@@ -25,7 +26,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line breaks is read by one task, so files are kept small.
+# `read_csv` gives each file to one task, so files are kept small.
 _MAX_ROWS_PER_FILE = 1_000_000
 
 
@@ -59,24 +60,24 @@ def scan_csv(spark: SparkSession, path: str, table: Table) -> RawInput:
     """Read CSV files from other systems, finding the columns by each file's own header.
 
     Files may order their columns differently, add others and omit optional ones. Empty text
-    reads as null. A large file is split among tasks unless a value in it holds a line break.
+    reads as null. A large file is split among tasks, even if values in it hold line breaks.
     """
-    parts = [_read_layout(spark, table, *layout) for layout in _find_layouts(spark, path, table)]
+    parts = [_read_layout(spark, table, layout) for layout in _find_layouts(spark, path, table)]
     return type_cells(union_all(parts), table)
 
 
 def _find_layouts(spark: SparkSession, path: str, table: Table) -> list[Row]:
-    """The files by `header` and `line_breaks`: no more than Spark's own file listing holds."""
+    """The files by `header`, `line_breaks` and `is_split`: no more than Spark's listing holds."""
     lines = spark.read.option("recursiveFileLookup", True).text(path)
     needed = next(field for field in table.fields if not field.optional)
     names_it = any_of(F.lower("value").contains(name) for name in (needed.name, *needed.aliases))
     may_be_header = (F.col("_metadata.file_block_start") == 0) & names_it
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    ends_in_quotes = quotes.bitwiseAND(1) == 1
+    ends_in_quotes = count_quotes("value").bitwiseAND(1) == 1
     # Ordinary data lines are neither, and so stay out of the grouping.
     telling = lines.where(may_be_header | ends_in_quotes).select(
         F.when(may_be_header, F.col("value")).alias("header"),
         ends_in_quotes.alias("is_open"),
+        F.expr("_metadata.file_block_length < _metadata.file_size").alias("is_split"),
         *scan_position(),
     )
     layouts = (
@@ -84,9 +85,10 @@ def _find_layouts(spark: SparkSession, path: str, table: Table) -> list[Row]:
         .agg(
             first_non_null("header", "_row").alias("header"),
             F.bool_or("is_open").alias("line_breaks"),
+            F.bool_or(F.expr("is_open AND is_split")).alias("is_split"),
         )
         .where("header IS NOT NULL")
-        .groupBy("header", "line_breaks")
+        .groupBy("header", "line_breaks", "is_split")
         .agg(F.sort_array(F.collect_list("_file")).alias("uris"))
         .collect()
     )
@@ -97,24 +99,28 @@ def _find_layouts(spark: SparkSession, path: str, table: Table) -> list[Row]:
     return layouts
 
 
-def _read_layout(
-    spark: SparkSession, table: Table, header: str, line_breaks: bool, uris: list[str]
-) -> DataFrame:
-    titles = next(csv.reader([header.removeprefix("\ufeff")]))
-    positions = locate_columns(titles, table, uris[0])
+def _read_layout(spark: SparkSession, table: Table, layout: Row) -> DataFrame:
+    titles = next(csv.reader([layout.header.removeprefix("\ufeff")]))
+    positions = locate_columns(titles, table, layout.uris[0])
     names = {position: name for name, position in positions.items()}
     columns = [names.get(position, f"_extra{position}") for position in range(len(titles))]
+    schema = ", ".join(f"{name} STRING" for name in (*columns, "_ragged"))
+    options = {**_DIALECT, "columnNameOfCorruptRecord": "_ragged", "columnPruning": False}
+
+    scans, uris = [], layout.uris
+    if layout.is_split:
+        records, uris = split_records(spark, uris)
+        parsed = records.withColumn("record", F.from_csv("record", schema, options))
+        scans.append(parsed.select("record.*", "_file", "_block", "_row"))
+    if uris:
+        reader = spark.read.options(**options, multiLine=layout.line_breaks).schema(schema)
+        scan = reader.csv([files.literal_path(uri) for uri in uris])
+        scans.append(scan.select("*", *scan_position()))
+
     absent = [name for name in table.columns if name not in positions]
-    scan = (
-        spark.read.options(**_DIALECT, multiLine=line_breaks, columnNameOfCorruptRecord="_ragged")
-        .option("columnPruning", False)
-        .schema(", ".join(f"{name} STRING" for name in (*columns, "_ragged")))
-        .csv([files.literal_path(uri) for uri in uris])
-    )
-    return scan.select(
+    return union_all(scans).select(
         *positions,
         *(F.lit(None).cast("string").alias(name) for name in absent),
         F.lit(absent).cast("array<string>").alias(ABSENT),
-        "_ragged",
-        *scan_position(),
+        *("_ragged", "_file", "_block", "_row"),
     )
