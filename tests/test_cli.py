@@ -126,13 +126,13 @@ def test_the_order_book_and_upkeep(spark, run, shop, tmp_path):
     data = shop(productos=[{"activo": True}], variantes=[{"stock_minimo": 9}])
     warehouse, chosen = tmp_path / "warehouse", tmp_path / "chosen.csv"
     paths = {"input": f"{data}/compras_raw.parquet", "staging": tmp_path, "warehouse": warehouse}
-    assert len(run("create", "--order-book", snapshot=data, warehouse=warehouse)) == 22
+    assert len(run("create", "--order-book", snapshot=data, warehouse=warehouse)) == 21
     assert run("close-orders", **paths)["movements"] == 1
     assert run("place-orders", date="2026-01-05", **paths)["orders"] == 1
     chosen.write_text("kind,document_id\npurchase,1\n")
     assert run("delete", input=chosen, warehouse=warehouse)["purchase"]["deleted_lines"] == 1
-    assert run("compact", warehouse=warehouse)["stock_movimiento"] == 2
-    booked = Warehouse(spark, str(warehouse)).read(stored.BOOKED_LINES)
+    assert run("compact", warehouse=warehouse)["stock_movimiento"] == {"files": 0, "rows": 0}
+    booked = Warehouse(spark, str(warehouse)).read(stored.PURCHASE_LINES)
     assert rows_of(booked, "compra_id", "cantidad") == [(2, 9 - 1 - 5)]
 
 
@@ -147,3 +147,26 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     assert main(["queries"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == QUERIES.keys() and all(text.endswith(".") for text in listed.values())
+
+
+def test_deliveries_keys_and_master_data(spark, run, shop, tmp_path):
+    data = shop(compras_raw=[{"orden_compra_id": 71}], clientes=[{}, {"dni": "2"}])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).inherit(data).root
+    paths = {"staging": tmp_path / "staging", "warehouse": warehouse}
+
+    def given(name: str, text: str):
+        (tmp_path / name).write_text(text)
+        return tmp_path / name
+
+    assert run("purchase-cycle", input=f"{data}/compras_raw.parquet", **paths)["movements"] == 1
+    dates = given("dates.csv", "line_id,fecha_entrega\n1,2025-02-09\n")
+    assert run("set-delivery-dates", input=dates, **paths)["dated"] == 1
+    assert run("receive", "--cut-off=2025-02-09", **paths)["closed"] == 1
+
+    key = {"key": "fk_color", "parent": "colores", "warehouse": warehouse}
+    assert run("add-column", "talles", "color_id", **key)["column_added"]
+    sizes = given("sizes.csv", "id,nombre,color_id\n2,L,1\n3,XL,9\n")
+    assert run("append", "talles", input=sizes, **paths)["talles"] == {"appended": 1, "rejected": 1}
+    chosen = given("chosen.csv", "table_name,row_key\nclientes,1\nclientes,2\n")
+    assert run("delete-master", input=chosen, **paths) == {"deleted": {"clientes": 1}, "refused": 1}
+    assert run("merge-duplicates", warehouse=warehouse) == {"deleted": {}, "changed_rows": {}}

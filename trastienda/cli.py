@@ -10,15 +10,18 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from trastienda.errors import InputError, WarehouseError
 from trastienda.plans.loading.create import create_tables
 from trastienda.plans.loading.customers import upsert_customers
+from trastienda.plans.loading.deliveries import receive_deliveries, record_delivery_dates
 from trastienda.plans.loading.geography import add_geography
 from trastienda.plans.loading.ledger import post_movements
 from trastienda.plans.loading.monthly import append_sales_by_month
 from trastienda.plans.loading.order_book import close_orders, place_orders
 from trastienda.plans.loading.products import upsert_products
+from trastienda.plans.loading.purchase_cycle import take_in_export
 from trastienda.plans.loading.purchases import append_purchases
 from trastienda.plans.loading.refresh import refresh
 from trastienda.plans.loading.sales import append_clean_deliveries, append_sales
@@ -30,11 +33,16 @@ from trastienda.plans.staging.products import stage_products
 from trastienda.plans.staging.purchases import stage_purchases
 from trastienda.plans.staging.sales import stage_sales
 from trastienda.plans.staging.variants import stage_variants
+from trastienda.plans.upkeep.columns import add_keyed_column, append_rows
+from trastienda.plans.upkeep.compaction import compact, compact_facts
 from trastienda.plans.upkeep.deletion import remove_documents
+from trastienda.plans.upkeep.duplicates import merge_entries
+from trastienda.plans.upkeep.master_data import remove_master_rows
 from trastienda.plans.upkeep.sales import remove_reloaded_sales
-from trastienda.plans.upkeep.tables import compact, compact_facts, import_table, replace_list
+from trastienda.plans.upkeep.tables import import_table, read_rows_for, replace_list
 from trastienda.queries import QUERIES
-from trastienda.schemas.raw import CHOSEN_DOCUMENTS, RAW_INPUTS
+from trastienda.schemas.model import Field
+from trastienda.schemas.raw import CHOSEN_DOCUMENTS, CHOSEN_ROWS, DELIVERY_DATES, RAW_INPUTS
 from trastienda.schemas.stored import LISTS, STORED_TABLES, WAREHOUSE_TABLES
 from trastienda.session import build_session
 from trastienda.sources.csv_files import write_csv
@@ -92,7 +100,8 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 def _create(spark: SparkSession, args: Namespace) -> Report:
     """Create the warehouse's tables, empty or from a snapshot."""
     tables = STORED_TABLES if args.order_book else WAREHOUSE_TABLES
-    return create_tables(Warehouse(spark, args.warehouse), args.snapshot, tables.values())
+    warehouse = Warehouse(spark, args.warehouse)
+    return create_tables(warehouse, args.snapshot, tables.values(), args.order_book)
 
 
 def _set_list(spark: SparkSession, args: Namespace) -> Report:
@@ -151,6 +160,47 @@ def _close_orders(spark: SparkSession, args: Namespace) -> Report:
     return close_orders(args.input, _staging(spark, args), _warehouse(spark, args)).report
 
 
+def _purchase_cycle(spark: SparkSession, args: Namespace) -> Report:
+    """Load a purchase export's new orders, close its known ones, and post what was received."""
+    staging, warehouse = _staging(spark, args), _warehouse(spark, args)
+    return take_in_export(args.input, staging, warehouse, receiving_branch=args.branch)
+
+
+def _set_delivery_dates(spark: SparkSession, args: Namespace) -> Report:
+    """Store the delivery dates that a file lists by line_id and fecha_entrega."""
+    reported = read_whole(spark, args.input, DELIVERY_DATES)
+    return record_delivery_dates(reported, _staging(spark, args), _warehouse(spark, args))
+
+
+def _receive(spark: SparkSession, args: Namespace) -> Report:
+    """Post the pending orders' lines that were delivered by a date, and close complete orders."""
+    return receive_deliveries(args.cut_off, _staging(spark, args), _warehouse(spark, args))
+
+
+def _add_column(spark: SparkSession, args: Namespace) -> Report:
+    """Add a nullable column to a table together with its foreign key."""
+    field = Field(args.column, DataType.fromDDL(args.type), parent=args.parent, key_name=args.key)
+    return add_keyed_column(_warehouse(spark, args), WAREHOUSE_TABLES[args.table], field)
+
+
+def _append(spark: SparkSession, args: Namespace) -> Report:
+    """Append a file's rows, ids included, to a table, by the constraints that it has now."""
+    table, warehouse = WAREHOUSE_TABLES[args.table], _warehouse(spark, args)
+    rows = read_rows_for(table, args.input, warehouse).whole(table.name)
+    return append_rows({table: rows}, _staging(spark, args), warehouse, args.strict)
+
+
+def _delete_master(spark: SparkSession, args: Namespace) -> Report:
+    """Delete the unused customers, products and list entries given by table_name and row_key."""
+    chosen, warehouse = read_whole(spark, args.input, CHOSEN_ROWS), _warehouse(spark, args)
+    return remove_master_rows(chosen, _staging(spark, args), warehouse, args.strict).report
+
+
+def _merge_duplicates(spark: SparkSession, args: Namespace) -> Report:
+    """Merge the list entries that are stored more than once, and move the references to them."""
+    return merge_entries(_warehouse(spark, args)).report
+
+
 def _delete_reloaded(spark: SparkSession, args: Namespace) -> Report:
     """Delete the sales that were loaded more than once."""
     return remove_reloaded_sales(_warehouse(spark, args))
@@ -163,7 +213,7 @@ def _delete(spark: SparkSession, args: Namespace) -> Report:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> Report:
-    """Rewrite a table that many small loads have added to, or else all fact tables."""
+    """Merge the small files of a table, or else of all fact tables."""
     warehouse = _warehouse(spark, args)
     return compact(warehouse, _ALL_TABLES[args.table]) if args.table else compact_facts(warehouse)
 
@@ -229,7 +279,8 @@ def _option(query: Callable, text: str) -> tuple[str, Any]:
         raise InputError(f"{query.__name__} has the options {list(options)[2:]}, not {name}")
     if isinstance(options[name], date):
         return name, type(options[name]).fromisoformat(value)
-    return name, json.loads(value) if isinstance(options[name], (int, float, Mapping)) else value
+    is_json = isinstance(options[name], (int, float, tuple, Mapping))
+    return name, json.loads(value) if is_json else value
 
 
 def _summary(function: Callable) -> str:
@@ -253,7 +304,7 @@ def build_parser() -> ArgumentParser:
 
     create = command("create", _create, "warehouse")
     create.add_argument("--snapshot", help="a folder of Parquet tables to move in")
-    create.add_argument("--order-book", action="store_true", help="also create the order book")
+    create.add_argument("--order-book", action="store_true", help="move its purchase orders in too")
 
     set_list = command("set-list", _set_list, "input", "warehouse")
     set_list.add_argument("table", choices=[table.name for table in LISTS])
@@ -272,13 +323,31 @@ def build_parser() -> ArgumentParser:
     command("load-geography", _load_geography, "input", "staging", "warehouse")
     command("refresh", _refresh, "raw", "staging", "warehouse").add_argument("--strict", **strict)
 
-    post = command("post", _post, "staging", "warehouse")
-    post.add_argument("--branch", type=int, help="the id of the branch that receives purchases")
+    branch = {"type": int, "help": "the id of the branch that receives purchases which name none"}
+    day = {"type": date.fromisoformat, "default": date.today(), "help": "yyyy-MM-dd"}
+    command("post", _post, "staging", "warehouse").add_argument("--branch", **branch)
 
     place = command("place-orders", _place_orders, "input", "staging", "warehouse")
-    place.add_argument("--date", type=date.fromisoformat, default=date.today(), help="yyyy-MM-dd")
+    place.add_argument("--date", **day)
     command("close-orders", _close_orders, "input", "staging", "warehouse")
-
+    cycle = command("purchase-cycle", _purchase_cycle, "input", "staging", "warehouse")
+    cycle.add_argument("--branch", **branch)
+    command("set-delivery-dates", _set_delivery_dates, "input", "staging", "warehouse")
+    command("receive", _receive, "staging", "warehouse").add_argument("--cut-off", **day)
+
+    add_column = command("add-column", _add_column, "warehouse")
+    add_column.add_argument("table", choices=WAREHOUSE_TABLES)
+    add_column.add_argument("column")
+    add_column.add_argument("--type", choices=["bigint", "int", "smallint"], default="bigint")
+    add_column.add_argument("--key", required=True, help="the foreign key's name")
+    add_column.add_argument("--parent", required=True, help="the table whose ids the column holds")
+    append = command("append", _append, "input", "staging", "warehouse")
+    append.add_argument("table", choices=WAREHOUSE_TABLES)
+    append.add_argument("--strict", **strict)
+
+    delete_master = command("delete-master", _delete_master, "input", "staging", "warehouse")
+    delete_master.add_argument("--strict", action="store_true", help="all rows or none")
+    command("merge-duplicates", _merge_duplicates, "warehouse")
     command("delete-reloaded", _delete_reloaded, "warehouse")
     command("delete", _delete, "input", "warehouse")
     command("compact", _compact, "warehouse").add_argument("table", nargs="?", choices=_ALL_TABLES)
