@@ -111,7 +111,8 @@ def _read_layout(spark: SparkSession, table: Table, layout: Row) -> DataFrame:
     if layout.is_split:
         records, uris = split_records(spark, uris)
         parsed = records.withColumn("record", F.from_csv("record", schema, options))
-        scans.append(parsed.select("record.*", "_file", "_block", "_row"))
+        cells = parsed.select("record.*", "as_given", "_file", "_block", "_row")
+        scans.append(cells.withColumn("_ragged", F.expr("nvl2(_ragged, as_given, NULL)")))
     if uris:
         reader = spark.read.options(**options, multiLine=layout.line_breaks).schema(schema)
         scan = reader.csv([files.literal_path(uri) for uri in uris])

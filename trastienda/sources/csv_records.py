@@ -24,7 +24,7 @@ def count_quotes(line: str) -> Column:
 
 
 def split_records(spark: SparkSession, uris: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The `record`s after each file's header, with the columns that `number_by_file` needs.
+    """Each `record` after a file's header, ready to parse and `as_given`, with its place.
 
     Counting quotes only works if they are used by the rules. The files in which they aren't are
     left out and returned, to be parsed from their start.
@@ -54,4 +54,5 @@ def split_records(spark: SparkSession, uris: Sequence[str]) -> tuple[DataFrame,
     text = F.col("text")
     record = F.when(text.endswith("\r"), F.regexp_replace(text, r"\r(?=\n|\z)", "")).otherwise(text)
     position = "_file", F.lit(0).cast("long").alias("_block"), F.col("number").alias("_row")
-    return joined.where("number > 1").select(record.alias("record"), *position), irregular
+    texts = record.alias("record"), F.regexp_replace(text, r"\r\z", "").alias("as_given")
+    return joined.where("number > 1").select(*texts, *position), irregular
