@@ -87,6 +87,20 @@ def test_a_format_is_learned_from_the_corpus_and_then_found_without_its_label(sp
     assert spans_of(docs, examples)[0] == [("format_assign", len(texts[0]) - 23, len(texts[0]))]
 
 
+@pytest.mark.parametrize(
+    ("size", "padding", "count"), [(1500, "", 20), (22, "==", 200), (9, "", 200), (30, "", 7)]
+)
+def test_long_padded_short_and_rare_formats_are_found(spark, size, padding, count):
+    random = Random(size)
+    drawn = ("".join(random.choices("GhJkMn2468", k=size)) for _ in range(count + 10))
+    tokens = [f"ZQ-{symbols}{padding}" for symbols in drawn]
+    texts = [f"see {token} now" for token in tokens[:10]] + [f"token={at}" for at in tokens[10:]]
+    docs = documents(spark, list(enumerate(texts + [prose(1, 3000)])))
+    examples = sample_examples(labelled_credentials(docs))
+    found = spans_of(docs.where("text NOT LIKE 'token%'"), examples)
+    assert found == [[("format_assign", 4, 4 + len(tokens[0]))]] * 10 + [[]]
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     assert sample_examples(labelled_credentials(no_docs)) == {}
     assert spans_of(no_docs, {}) == []
@@ -97,10 +111,12 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
 def test_the_report_has_the_base_spans_and_leaves_prose_alone(spark, medium_dir):
     texts, rows = dict(sample_rows(medium_dir)), rows_of(secret_spans(spark, medium_dir))
     assert len(rows) == len(texts)
-    for doc_id, n_assign, n_access, n_hex, digest, spans in rows:
+    for doc_id, n_assign, n_access, n_hex, digest, spans, whole_matches in rows:
         base = [":".join(map(str, span)) for span in base_spans(texts[doc_id])]
         assert n_assign + n_access + n_hex == len(base)
         assert digest == sha256(",".join(base).encode()).hexdigest()
+        matches = [match for match in re.finditer(ASSIGN, texts[doc_id]) if len(match[2]) >= 8]
+        assert {f"assign:{m.start()}:{m.end()}" for m in matches} <= set(whole_matches.split(","))
         for span in set(spans.split(",")) - {"", *base}:
             _, start, end = span.split(":")
             assert re.search(r"\d[a-fA-F]", texts[doc_id][int(start) : int(end)])

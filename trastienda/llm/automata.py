@@ -6,8 +6,9 @@ fixed parts as chains.
 """
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, field
+from functools import cache
 from math import inf, log, log2, sqrt
 from statistics import mode
 
@@ -33,7 +34,7 @@ class Automaton:
         return bits + self.moves[state].get(_END, (-inf, 0))[0]
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _State:
     counts: Counter = field(default_factory=Counter)
     children: dict[str, "_State"] = field(default_factory=dict)
@@ -41,7 +42,7 @@ class _State:
 
 def learn_automaton(examples: Iterable[str], significance: float = 0.01) -> Automaton:
     """Merge a prefix tree's states, busiest first. A lower `significance` merges more."""
-    settled = [_prefix_tree(examples)]
+    settled = {_prefix_tree(examples): 0}
     margin = sqrt(log(2 / significance) / 2)
     while frontier := [
         (parent, symbol)
@@ -53,14 +54,15 @@ def learn_automaton(examples: Iterable[str], significance: float = 0.01) -> Auto
         child = parent.children[symbol]
         matches = [state for state in settled if _compatible(state, child, margin)]
         if matches:
-            parent.children[symbol] = max(matches, key=lambda state: _fit(state, child, settled))
-            _fold(parent.children[symbol], child)
+            if len(matches) > 1:
+                matches.sort(key=lambda state: -_fit(state, child, settled))
+            parent.children[symbol] = matches[0]
+            _fold(matches[0], child)
         else:
-            settled.append(child)
+            settled[child] = len(settled)
 
-    numbers = {state: number for number, state in enumerate(settled)}
     alphabet = {symbol for state in settled for symbol in state.children}
-    return Automaton(tuple(_moves(state, numbers, alphabet) for state in settled))
+    return Automaton(tuple(_moves(state, settled, alphabet) for state in settled))
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:
@@ -75,35 +77,43 @@ def _prefix_tree(examples: Iterable[str]) -> _State:
 
 
 def _compatible(state: _State, subtree: _State, margin: float) -> bool:
-    ours, theirs = state.counts.total(), subtree.counts.total()
-    bound = margin * (1 / sqrt(ours) + 1 / sqrt(theirs))
-    if bound >= 1:
-        return True
-    for symbol in state.counts.keys() | subtree.counts.keys():
-        if abs(state.counts[symbol] / ours - subtree.counts[symbol] / theirs) > bound:
-            return False
-    shared = state.children.keys() & subtree.children.keys()
-    return all(_compatible(state.children[key], subtree.children[key], margin) for key in shared)
-
-
-def _fit(state: _State, subtree: _State, settled: list[_State]) -> float:
+    pending = [(state, subtree)]
+    while pending:
+        state, subtree = pending.pop()
+        ours, theirs = state.counts.total(), subtree.counts.total()
+        bound = margin * (1 / sqrt(ours) + 1 / sqrt(theirs))
+        if bound >= 1:
+            continue
+        for symbol in state.counts.keys() | subtree.counts.keys():
+            if abs(state.counts[symbol] / ours - subtree.counts[symbol] / theirs) > bound:
+                return False
+        shared = state.children.keys() & subtree.children.keys()
+        pending += [(state.children[symbol], subtree.children[symbol]) for symbol in shared]
+    return True
+
+
+def _fit(state: _State, subtree: _State, settled: Container[_State]) -> float:
     """How well a state predicts a subtree, if edges that lead to no settled state were loops."""
-    total, fit = state.counts.total(), 0.0
-    for symbol, count in subtree.counts.items():
-        fit += count * log(state.counts[symbol] / total + _UNSEEN)
-        if symbol != _END:
-            target = state.children.get(symbol)
-            fit += _fit(target if target in settled else state, subtree.children[symbol], settled)
+    total_of = cache(lambda each: each.counts.total())
+    fit, pending = 0.0, [(state, subtree)]
+    while pending:
+        state, subtree = pending.pop()
+        for symbol, count in subtree.counts.items():
+            fit += count * log(state.counts[symbol] / total_of(state) + _UNSEEN)
+            if symbol != _END:
+                target = state.children.get(symbol)
+                pending.append((target if target in settled else state, subtree.children[symbol]))
     return fit
 
 
 def _fold(state: _State, subtree: _State) -> None:
-    state.counts.update(subtree.counts)
-    for symbol, child in subtree.children.items():
-        if symbol in state.children:
-            _fold(state.children[symbol], child)
-        else:
-            state.children[symbol] = child
+    pending = [(state, subtree)]
+    while pending:
+        state, subtree = pending.pop()
+        state.counts.update(subtree.counts)
+        for symbol, child in subtree.children.items():
+            if state.children.setdefault(symbol, child) is not child:
+                pending.append((state.children[symbol], child))
 
 
 def _moves(

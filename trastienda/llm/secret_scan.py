@@ -1,8 +1,8 @@
 """Finding credentials, by fixed patterns and by formats inferred from labelled examples.
 
-Each kind of labelled credential becomes a probabilistic automaton (see `automata`). Every long run
-of token characters is a candidate, and scores by how many bits likelier it is under its best format
-than as ordinary text of the corpus.
+Each kind of labelled credential becomes a probabilistic automaton (see `automata`). Every run of
+token characters as long as the shortest example is a candidate, and scores by how many bits
+likelier it is under its best format than as ordinary text of the corpus.
 """
 
 import re
@@ -10,6 +10,7 @@ import string
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 from math import inf
 from typing import NamedTuple
@@ -19,20 +20,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from trastienda.llm import corpus
 from trastienda.llm.arrays import text_bytes
 from trastienda.llm.automata import Automaton, learn_automaton
 
-_MIN_EXAMPLES = 8
-_MAX_EXAMPLE_LENGTH = 200
 _TOKEN_CHARACTERS = "A-Za-z0-9+/_.-"
-_LONG_RUN = f"[{_TOKEN_CHARACTERS}]{{16,}}"
-_CANDIDATE = re.compile(f"(?<![{_TOKEN_CHARACTERS}]){_LONG_RUN}")
 # A token may also be one part of a path, and then one part of a dotted name.
-_PARTS = (re.compile("[^/]{16,}"), re.compile("[^.]{16,}"))
+_PARTS = (re.compile("[^/]+"), re.compile("[^.]+"))
 _ASCII = 128
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": "double"})
+_SPAN = pa.struct(
+    {"kind": "string", "start": "int64", "end": "int64", "bits": "double", "match_start": "int64"}
+)
 
 
 class BasePattern(NamedTuple):
@@ -51,6 +51,8 @@ BASE_PATTERNS = (
     BasePattern("access", re.compile("(?P<secret>AKIA[A-Z0-9]+)"), 16, "AKIA"),
     BasePattern("hex", re.compile("(?P<secret>[0-9a-f]{32,})"), 32, "[0-9a-f]{32}"),
 )
+# Very long runs and assigned values would teach the model of ordinary text to expect secrets.
+_UNUSUAL = f"[{_TOKEN_CHARACTERS}]{{16,}}|{_ASSIGNMENT}"
 # Spans that only a learned format found are named after it, behind this prefix.
 LEARNED = "format_"
 
@@ -60,6 +62,7 @@ class Span(NamedTuple):
     start: int
     end: int
     bits: float | None
+    match_start: int
 
 
 def labelled_credentials(docs: DataFrame) -> DataFrame:
@@ -75,12 +78,20 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
     return corpus.keyed_texts(docs).select("text").mapInArrow(harvest, "kind string, secret string")
 
 
-def sample_examples(credentials: DataFrame, per_kind: int = 300) -> dict[str, list[str]]:
-    """At most `per_kind` distinct secrets of each `kind`, chosen by hash; none over 200 long."""
-    usable = F.col("kind").isNotNull() & (F.length("secret") <= _MAX_EXAMPLE_LENGTH)
+def sample_examples(
+    credentials: DataFrame, per_kind: int = 300, characters_per_kind: int = 300_000
+) -> dict[str, list[str]]:
+    """Distinct secrets of each `kind`, whole and in the order of their hashes, to learn from.
+
+    Learning holds the sample in memory, so it is bounded both in rows and in total characters.
+    """
+    length = F.length("secret")
+    usable = F.col("kind").isNotNull() & length.between(1, characters_per_kind)
     distinct = credentials.where(usable).select("kind", "secret").distinct()
-    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("secret"), "secret"))
-    sample = distinct.withColumn("rank", rank).where(F.col("rank") <= per_kind)
+    by_hash = Window.partitionBy("kind").orderBy(F.xxhash64("secret"), "secret")
+    ranked = distinct.withColumn("rank", F.row_number().over(by_hash))
+    first = ranked.where(F.col("rank") <= per_kind).withColumn("sum", F.sum(length).over(by_hash))
+    sample = first.where(F.col("sum") <= characters_per_kind)
     return dict(sample.groupBy("kind").agg(F.collect_list("secret")).collect())
 
 
@@ -91,6 +102,7 @@ class SecretModel:
     formats: dict[str, Automaton]
     ordinary: np.ndarray
     min_bits: float
+    min_length: int
 
     def score(self, candidate: str) -> tuple[float, str | None]:
         """The bits by which the best format beats ordinary text, and that format."""
@@ -105,55 +117,65 @@ class SecretModel:
         found = [[] for _ in range(len(texts))]
         for row, kind, match in _base_matches(texts):
             bits, best = self.score(match["secret"])
-            found[row].append(Span(kind, *match.span("secret"), bits if best else None))
+            bits = bits if best else None
+            found[row].append(Span(kind, *match.span("secret"), bits, match.start()))
+
+        run = f"(?<![{_TOKEN_CHARACTERS}])[{_TOKEN_CHARACTERS}]{{{self.min_length},}}=*"
+        candidates, judged = re.compile(run), cache(lambda text: self._judged(text.rstrip(".")))
         for spans, text in zip(found, texts.to_pylist()):
-            spans += self._learned_spans(text, sorted(span[1:3] for span in spans))
+            base = sorted(span[1:3] for span in spans)
+            reach = [0, *accumulate((end for _, end in base), max)]
+            for candidate in candidates.finditer(text) if self.formats else ():
+                for kind, offset, size, bits in judged(candidate[0]):
+                    start = candidate.start() + offset
+                    if start + size > reach[bisect_right(base, (start, inf))]:
+                        spans.append(Span(LEARNED + kind, start, start + size, bits, start))
             spans.sort(key=lambda span: span.start)
         return found
 
-    def _learned_spans(self, text: str, base: list[tuple[int, int]]) -> list[Span]:
-        reach = [0, *accumulate((end for _, end in base), max)]
-
-        def judged(start: int, end: int, parts: Sequence[re.Pattern]) -> Iterator[Span]:
-            if end <= reach[bisect_right(base, (start, inf))]:
-                return
-            bits, kind = self.score(text[start:end])
+    def _judged(
+        self, candidate: str, offset: int = 0, parts: Sequence[re.Pattern] = _PARTS
+    ) -> list[tuple[str, int, int, float]]:
+        """The format, offset, size and bits of a candidate that fits, or of its parts that do."""
+        for token in dict.fromkeys([candidate, candidate.rstrip("=")]):
+            bits, kind = self.score(token) if len(token) >= self.min_length else (-inf, None)
             if bits >= self.min_bits:
-                yield Span(LEARNED + kind, start, end, bits)
-            elif parts and not text[start:end].isalnum():
-                for part in parts[0].finditer(text, start, end):
-                    yield from judged(*part.span(), parts[1:])
-
+                return [(kind, offset, len(token), bits)]
+        if not parts or candidate.isalnum():
+            return []
         return [
-            span
-            for run in _CANDIDATE.finditer(text)
-            for span in judged(run.start(), run.start() + len(run[0].rstrip(".")), _PARTS)
+            fit
+            for part in parts[0].finditer(candidate)
+            for fit in self._judged(part[0], offset + part.start(), parts[1:])
         ]
 
 
 def fit_secret_model(
     docs: DataFrame, examples: Mapping[str, Sequence[str]], min_bits: float = 24.0
 ) -> SecretModel:
-    """Learn ordinary text from all of `docs`, and a format for each kind of eight examples."""
-    formats = {
-        kind: learn_automaton(secrets)
-        for kind, secrets in sorted(examples.items())
-        if len(secrets) >= _MIN_EXAMPLES
-    }
-    return SecretModel(formats, _ordinary_text(_count_pairs(docs)), min_bits)
+    """Learn ordinary text from all of `docs`, and a format for each kind that has examples.
+
+    The fewer it has, the more states merge: a handful teach little but the format's alphabet.
+    """
+    formats = {kind: learn_automaton(some) for kind, some in sorted(examples.items()) if some}
+    lengths = [len(secret.rstrip("=")) for some in examples.values() for secret in some]
+    min_length = min(filter(None, lengths), default=1)
+    return SecretModel(formats, _ordinary_text(_count_pairs(docs)), min_bits, min_length)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add `secrets`: the `kind`, `start`, `end` and score in `bits` of each span, by start.
 
-    Offsets count code points, and the end is exclusive. The span of an assignment is its value,
-    without the name. Base spans of different kinds may overlap, and have no score if no format
-    fits. A candidate of the model's `min_bits` or more is added unless it lies within a base span.
+    Offsets count code points, and the end is exclusive. The span of an assignment is its value, and
+    `match_start` is where its name begins. Base spans of different kinds may overlap, and have no
+    score if no format fits. A candidate of the model's `min_bits` or more is added, with any `=`
+    padding that fits too, unless it lies within a base span. Spans of equal start come in the order
+    of `BASE_PATTERNS`, learned ones last; of formats that score alike, the last by name counts.
     Null and empty texts have no spans. Each row is scanned whole and on its own, whatever its id.
     Other columns pass through unless a result takes their name, and no rows give no rows.
     """
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long, bits: double>>")
+    @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))
     def secrets(texts: pa.Array) -> pa.Array:
         return pa.array(model.spans(texts), pa.list_(_SPAN))
 
@@ -170,12 +192,12 @@ def _base_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
 
 
 def _count_pairs(docs: DataFrame) -> np.ndarray:
-    """How often each ASCII character follows each other one in the corpus, outside candidates."""
+    """How often each ASCII character follows each other one in the corpus's ordinary text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            data = text_bytes(pc.replace_substring_regex(batch["text"], _LONG_RUN, "")).values
+            data = text_bytes(pc.replace_substring_regex(batch["text"], _UNUSUAL, "")).values
             np.add.at(counts, data[:-1].astype(np.uint16) << 8 | data[1:], 1)
         pairs = np.flatnonzero(counts)
         yield pa.record_batch({"first": pairs >> 8, "second": pairs & 255, "n": counts[pairs]})
@@ -200,5 +222,6 @@ def _ordinary_text(counts: np.ndarray) -> np.ndarray:
     capitals, letters = list(string.ascii_uppercase.encode()), list(string.ascii_lowercase.encode())
     prior[np.ix_(capitals + list(b" _-./"), letters)] += 2 / len(letters)
     prior /= prior.sum(axis=1, keepdims=True)
-    seen = (counts + prior) / (counts.sum(axis=1, keepdims=True) + 1)
+    # The prior weighs as one sighting of each follower, so that a few secrets set no habit.
+    seen = (counts + _ASCII * prior) / (counts.sum(axis=1, keepdims=True) + _ASCII)
     return np.log2((seen + prior) / 2)
