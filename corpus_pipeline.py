@@ -19,7 +19,10 @@ from trastienda.llm.queries import pack_for_training
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the calibrated rules reject, null and empty texts too. Repeats share a fate."""
+    """Drop what the rules, calibrated per `lang`, reject, null and empty texts too.
+
+    The rows need that column, which may be null. Repeated rows share a fate.
+    """
     return drop_rejected(docs, corpus.read_corpus_table(spark, sf_dir, "labels"))
 
 
@@ -43,12 +46,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains a benchmark item. Null and empty texts stay."""
+    """Drop every row that contains a benchmark item, with at least six of its words intact.
+
+    Null and empty texts stay. Each row is judged alone, so repeated rows share a fate and there are
+    no ties to break.
+    """
     return drop_contaminated(docs, corpus.read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a sequence, with its ids. A null or empty text is the end id alone."""
+    """One row per piece of a sequence, with its ids. A null or empty text is the end id alone.
+
+    A repeated row is packed as often as it occurs. Ties between sequences are broken as in
+    `pack_documents`.
+    """
     return pack_for_training(docs)
 
 

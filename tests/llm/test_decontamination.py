@@ -18,7 +18,7 @@ from tests.llm.support import (
 from tests.support.comparing import rows_of
 from trastienda.llm import edit_matching
 from trastienda.llm.arrays import Ragged, bounds_of, mix
-from trastienda.llm.decontamination import find_leaks
+from trastienda.llm.decontamination import drop_contaminated, find_leaks
 from trastienda.llm.edit_matching import PatternSet, best_match
 from trastienda.llm.queries import benchmark_leaks
 
@@ -86,14 +86,35 @@ def test_reworded_recased_and_partial_items_are_found_block_by_block(spark):
     docs = documents(spark, list(enumerate(texts)))
     result = find_leaks(docs, benchmark_of(spark, items), block_bytes=250)
     assert [list(map(tuple, leaks)) for _, leaks in rows_of(result, "doc_id", "leaks")] == [
-        [(1, False, 0, 25)],
-        [(1, False, 5, 20)],
+        [(1, False, 0, 25, 20)],
+        [(1, False, 5, 20, 15)],
         [],
-        [(2, True, 0, 14), (3, False, 0, 17)],
-        [],
-        [(4, False, 0, 8)],
-        [(2, True, 0, 12)],
+        [(2, True, 0, 14, 14), (3, False, 0, 17, 3)],
+        [(2, True, 1, 15, 11)],
+        [(4, False, 0, 8, 6)],
+        [(2, True, 0, 12, 12)],
+    ]
+
+
+def test_the_whole_search_equals_a_full_table_of_distances(spark):
+    random = Random(4)
+    items = [random.choices("abcde", k=random.randint(1, 16)) for _ in range(40)]
+    texts = [random.choices("abcde", k=random.randint(0, 90)) for _ in range(40)]
+    expected = [
+        (at, number, False, *best, len(item) - best[0])
+        for at, text in enumerate(texts)
+        for number, item in enumerate(items)
+        if (best := brute_force.best_match(item, text))[0] <= len(item) // 4
     ]
+    docs, benchmark = (list(enumerate(map(" ".join, rows))) for rows in (texts, items))
+    found = find_leaks(documents(spark, docs), benchmark_of(spark, benchmark))
+    assert rows_of(found.selectExpr("doc_id", "inline(leaks)")) == expected
+
+
+def test_a_short_item_counts_with_an_error_but_a_single_word_condemns_nothing(spark):
+    docs = documents(spark, [(1, f"the {prose(2, 30)}"), (2, edited(prose(1, 7), 1, 1))])
+    benchmark = benchmark_of(spark, [(1, "The?"), (2, prose(1, 7))])
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id") == [(1,)]
 
 
 def test_odd_rows_and_items(spark, odd_docs):

@@ -5,7 +5,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm import corpus
@@ -15,11 +15,10 @@ from trastienda.operators.frames import union_all
 
 ERROR_PERCENT = 25
 MIN_EXCERPT_WORDS = 8
+MIN_EVIDENCE = 6
 
 _BLOCK_BYTES = 8 << 20
-# Shorter items and lines must match exactly, or chance would find them everywhere.
-_MIN_FUZZY_ITEM, _MIN_FUZZY_LINE = 8, 13
-_LEAK_FIELDS = "item_id long, is_excerpt boolean, distance long, end_word long"
+_LEAK_FIELDS = "item_id long, is_excerpt boolean, distance long, end_word long, evidence long"
 
 
 def find_leaks(
@@ -29,19 +28,19 @@ def find_leaks(
     min_excerpt_words: int = MIN_EXCERPT_WORDS,
     block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
-    """Add `leaks`, the closest match of each benchmark item that a document contains.
+    """Add `leaks`, the best match of each benchmark item that a document contains.
 
     A leak has the `item_id`, whether only a line of the item matched (`is_excerpt`), the `distance`
-    in inserted, deleted and replaced words, and the `end_word` of the match. Case, punctuation and
-    spacing are ignored. Texts and items that are null or have no words match nothing. Items that
-    share an id, or have none, count as one. Document ids may be null or repeated. Texts are
-    searched whole, and of equally close matches the first counts.
+    in inserted, deleted and replaced words, the `end_word` of the match, and as `evidence` the
+    words sought less the distance. Case, punctuation and spacing are ignored. Texts and items that
+    are null or have no words match nothing. Items that share an id, or have none, count as one.
+    Document ids may be null or repeated. Texts are searched whole. Of an item's matches, that with
+    the most evidence counts, then the closest, and then the first.
     Other columns pass through unless a result takes their name, and no rows give no rows.
 
     Args:
         benchmark: `item_id` and `text`.
-        error_percent: The errors allowed per hundred words of an item of eight words or more,
-            and of a line of thirteen or more.
+        error_percent: The errors allowed per hundred words of an item or line, rounded down.
         min_excerpt_words: A line of an item is sought on its own too if it is this long, since
             questions leak without their answers.
         block_bytes: How much of the benchmark is broadcast at once. The corpus is scanned once
@@ -52,10 +51,17 @@ def find_leaks(
     return corpus.attach(docs, leaks).withColumn("leaks", F.coalesce("leaks", none))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows, as they are, in which `find_leaks` finds nothing by its usual settings."""
+def is_contaminated(min_evidence: int = MIN_EVIDENCE) -> Column:
+    """Whether a row's `leaks` condemn it. A very short item turns up by chance, and doesn't."""
+    return F.exists("leaks", lambda leak: leak["evidence"] >= min_evidence)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_evidence: int = MIN_EVIDENCE
+) -> DataFrame:
+    """The rows, as they are, in which `find_leaks` finds no such evidence by its usual settings."""
     leaks = _leaks(docs, benchmark, ERROR_PERCENT, MIN_EXCERPT_WORDS, _BLOCK_BYTES)
-    return corpus.without(docs, leaks)
+    return corpus.without(docs, leaks.where(is_contaminated(min_evidence)))
 
 
 def _leaks(
@@ -75,7 +81,8 @@ def _leaks(
         _scan(texts, patterns.where(block == number).toArrow(), error_percent, min_excerpt_words)
         for number in range(blocks)
     )
-    leak = F.min(F.struct(*matches.drop("row").columns)).alias("leak")
+    match = F.struct(*matches.drop("row").columns)
+    leak = F.min_by(match, F.struct(-F.col("evidence"), "distance", match)).alias("leak")
     closest = matches.groupBy("row", "item_id").agg(leak)
     return closest.groupBy("row").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
 
@@ -100,8 +107,7 @@ def _scan(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = hash_words(shared.value["text"])
         items, sizes = shared.value.select(["item_id", "is_excerpt"]), words.sizes()
-        fuzzy_from = np.where(items["is_excerpt"].to_numpy(), _MIN_FUZZY_LINE, _MIN_FUZZY_ITEM)
-        patterns = PatternSet(words, (sizes >= fuzzy_from) * (sizes * error_percent // 100))
+        patterns = PatternSet(words, sizes * error_percent // 100)
         for batch in batches:
             matches = [
                 match._replace(text=first + match.text)
@@ -111,7 +117,7 @@ def _scan(
             rows, numbers, distances, ends = np.array(matches, np.int64).reshape(-1, 4).T
             found = items.take(numbers).add_column(0, "row", batch["row"].take(rows))
             found = found.append_column("distance", [distances]).append_column("end_word", [ends])
-            yield from found.to_batches()
+            yield from found.append_column("evidence", [sizes[numbers] - distances]).to_batches()
 
     matches = corpus.store(texts.mapInArrow(search, f"{corpus.ROW_FIELD}, {_LEAK_FIELDS}"))
     shared.destroy()

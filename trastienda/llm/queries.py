@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.llm.corpus import read_corpus_table, whole_text
-from trastienda.llm.decontamination import find_leaks
+from trastienda.llm.decontamination import find_leaks, is_contaminated
 from trastienda.llm.expressions import array_sum
 from trastienda.llm.license_scan import scan_licenses
 from trastienda.llm.line_dedup import drop_common_lines
@@ -103,8 +103,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*wanted: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
 
-    def listed(spans: Column | str) -> Column:
-        texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+    def listed(spans: Column | str, start: str = "start") -> Column:
+        texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at[start], at["end"]))
         return F.array_join(texts, ",")
 
     return scanned.select(
@@ -112,6 +112,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
+        listed(of_kind(*kinds), "match_start").alias("whole_matches"),
     )
 
 
@@ -158,7 +159,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.transform("leaks", lambda leak: F.concat_ws(":", leak["item_id"], leak["distance"]))
     return docs.select(
         "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
+        is_contaminated().alias("contaminated"),
         _count("leaks").alias("n_items"),
         F.array_min("leaks.distance").alias("min_distance"),
         F.array_join(items, ",").alias("items"),
