@@ -1,4 +1,5 @@
 import re
+from math import log
 from random import Random
 
 import pytest
@@ -102,3 +103,28 @@ def test_the_report_matches_brute_force(spark, small_dir):
         assert row[1:6] == (n_words, len(places), *ends, ",".join(labels))
         assert set(labels) <= set(row.labels.split(","))
         assert (row.score > 0) == bool(re.search("icense|rights", texts[row.doc_id]))
+
+
+def test_scores_equal_those_of_trying_every_start(spark):
+    random, vocabulary = Random(5), [*"abcdefgh", "É"]
+    texts = [random.choices(vocabulary, range(4, 13), k=random.randint(0, 60)) for _ in range(150)]
+    templates = [Template("one", "a b É d e", ()), Template("two", "h g c a f", ("h g",))]
+    holders = {word: sum(word in text for text in texts) for word in vocabulary}
+    weights = {word: 1 + log(151 / (1 + holders[word])) for word in vocabulary}
+
+    def score(text: list[str], template: Template, start: int) -> float:
+        words, padded = template.text.split(), [""] * 9 + text
+        if not all(phrase in " ".join(padded[start : start + 6]) for phrase in template.phrases):
+            return 0.0
+        found = [word for at, word in enumerate(words, start) if word in padded[at : at + 2]]
+        return sum(map(weights.get, found)) / sum(map(weights.get, words))
+
+    expected = [
+        (doc_id, template.label, pytest.approx(best))
+        for doc_id, text in enumerate(texts)
+        for template in templates
+        if (best := max(score(text, template, start) for start in range(70))) >= 0.7
+    ]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = scan_licenses(docs, templates, slack=1).selectExpr("doc_id", "inline(licenses)")
+    assert len(expected) > 5 and rows_of(found.groupBy("doc_id", "label").max("score")) == expected

@@ -57,6 +57,25 @@ def test_words_of_every_letter_keep_their_own_ids(splits_accents):
     assert [encoded.of(at).tolist() for at in range(len(words))] == expected
 
 
+@given(st.lists(st.integers(1, 19), max_size=60), st.integers(1, 5))
+def test_windows_close_as_under_plain_best_fit(lengths, limit):
+    def room(window: list[int]) -> int:
+        return 20 - sum(lengths[at] for at in window)
+
+    held, closed = [], []
+    for at, length in enumerate(lengths):
+        fitting = [window for window in held if room(window) >= length]
+        if not fitting and len(held) == limit:
+            closed.append(held.pop(held.index(min(held, key=room))))
+        window = [*(held.pop(held.index(min(fitting, key=room))) if fitting else []), at]
+        (held if room(window) else closed).append(window)
+
+    packed = list(Packer(20, limit, max_padding=20).pack(pieces_of(lengths)))
+    contents = [[piece.doc_id for piece in window.pieces] for window in packed]
+    assert contents[: len(closed)] == closed
+    assert sorted(sum(contents[len(closed) :], [])) == sorted(sum(held, []))
+
+
 def test_a_piece_takes_the_tightest_window_and_the_fullest_closes_first():
     windows = Packer(10, open_windows=2, max_padding=10).pack(pieces_of([5, 7, 2, 6, 4, 5]))
     assert [[piece.length for piece in each.pieces] for each in windows] == [[7, 2], [6, 4], [5, 5]]

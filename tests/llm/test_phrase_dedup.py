@@ -104,4 +104,5 @@ def test_confirming_in_parts_gives_each_window_s_first_place(texts):
     parts = [first_passages(pa.Table.from_pylist(rows[half::2]), 3) for half in (0, 1)]
     times = Counter(window[0] for window in windows(rows))
     firsts = {window[0]: (*window[:3], times[window[0]] > 1) for window in windows(rows)[::-1]}
-    assert windows(first_passages(pa.concat_tables(parts), 3).to_pylist()) == sorted(firsts.values())
+    merged = first_passages(pa.concat_tables(parts), 3)
+    assert windows(merged.to_pylist()) == sorted(firsts.values())

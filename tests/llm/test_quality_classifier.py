@@ -2,10 +2,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import ODD_ROWS, assert_passes_through, documents, sample_rows, table
 from tests.support.comparing import rows_of
+from trastienda.llm import network as networks
+from trastienda.llm import word_vectors
+from trastienda.llm.arrays import byte_classes, hash_tokens, mix
 from trastienda.llm.network import calibrated, train
 from trastienda.llm.quality_classifier import QualityClassifier
 from trastienda.llm.queries import quality_scores
@@ -36,6 +40,59 @@ def test_words_with_the_same_neighbours_get_the_same_vector_however_the_corpus_i
     assert np.array_equal(vectors, learn_word_vectors(docs.repartition(2)))
 
 
+def test_vectors_and_pooling_equal_plain_sums(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    texts = [" ".join(random.choice(list("abcdefghijk"), size)) for size in (1, 2, 9, 40)]
+    hashes = [hash_tokens(pa.array([text]), byte_classes(b" ")).values for text in texts]
+    sums = np.zeros((16, 8))
+    for tokens in hashes:
+        for at, other in np.ndindex(len(tokens), len(tokens)):
+            for entry, sign in enumerate((1, -1, 1, -1) if 0 < abs(at - other) <= 2 else ()):
+                sums[tokens[at] % 16, (int(mix(tokens)[other]) >> 16 * entry) % 8] += sign
+    is_used = sums.any(axis=1)
+    used = sums[is_used] / np.linalg.norm(sums[is_used], axis=1, keepdims=True)
+    used -= used.mean(axis=0)
+    sums[is_used] = used / np.linalg.norm(used, axis=1, keepdims=True)
+    learned = learn_word_vectors(documents(spark, list(enumerate(texts))), 16, 8)
+    assert learned == pytest.approx(sums, abs=1e-6)
+
+    monkeypatch.setattr(word_vectors, "_TOKENS_AT_ONCE", 7)
+    for tokens, pooled in zip(hashes, pool(pa.array(texts), learned)):
+        rows, count = sums[tokens % 16], len(tokens)
+        mean, alike = rows.mean(axis=0), [np.vdot(rows[:-n], rows[n:]) / count for n in (1, 2)]
+        expected = [*mean, *rows.std(axis=0), *alike, mean @ mean, np.log1p(count)]
+        assert pooled == pytest.approx(expected, abs=1e-3)
+
+
+def test_gradients_equal_finite_differences(monkeypatch):
+    monkeypatch.setattr(networks, "_WEIGHT_DECAY", 0.0)
+    random = np.random.default_rng(2)
+    weights = [random.normal(size=shape) for shape in [(3, 4), 4, 4, 1]]
+    network = networks.Network(np.zeros(3), np.ones(3), *weights)
+    features, labels = random.normal(size=(9, 3)), random.integers(2, size=9)
+
+    def loss() -> float:
+        return -np.log(np.abs(1 - labels - network.probabilities(features))).mean()
+
+    for part, gradient in zip(weights, networks._gradients(network, features, labels)):
+        for at in np.ndindex(part.shape):
+            before = loss()
+            part[at] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(gradient[at], abs=1e-5)
+            part[at] -= 1e-7
+
+
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
+    pq.write_table(pq.read_table(f"{small_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    given = sample_rows(small_dir, "labels", "doc_id", "quality")
+    flipped = [(key, label ^ (crc32(str(key).encode()) % 5 == 0)) for key, label in given]
+    labels = table(spark, flipped, doc_id="int64", quality="int32")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert flipped != given
+    first, second = (rows_of(quality_scores(spark, str(data))) for data in (small_dir, tmp_path))
+    assert first == second
+
+
 def test_odd_rows_and_labels(spark, odd_docs):
     rows = [(5, 1), (5, 0), (7, 1), (1, 0), (6, None), (None, 1), (77, 0)]
     labels = table(spark, rows, doc_id="int64", quality="int32")

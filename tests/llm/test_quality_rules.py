@@ -68,6 +68,26 @@ def test_cutoffs_respect_the_risk_of_each_stratum(spark):
     assert {row.stratum for row in cutoffs if row.is_pooled} == {"thin", "slim"}
 
 
+def test_the_cutoff_is_the_middle_of_the_best_certified_rungs(spark):
+    random, rule = Random(2), Rule("symbols", "n_symbols", "n_words", 0.1)
+    counts = [round(random.lognormvariate(5.2 if at % 3 else 6, 0.5)) for at in range(600)]
+    measured = table(
+        spark,
+        [(at, "all", symbols, 1001, 0) for at, symbols in enumerate(counts)],
+        **dict(doc_id="int64", stratum="string"),
+        **dict.fromkeys(["n_symbols", "n_words", "n_repeat_words"], "int64"),
+    )
+    errors = {}
+    for rung in range(16):
+        rejected = [symbols > 1001 * 0.1 * 2 ** (rung / 4) for symbols in counts]
+        lost = sum(is_out for at, is_out in enumerate(rejected) if at % 3)
+        if sum(comb(400, k) * 0.05**k * 0.95 ** (400 - k) for k in range(lost + 1)) <= 0.05:
+            errors[rung] = lost + 200 - sum(rejected[::3])
+    best = [rung for rung in errors if errors[rung] == min(errors.values())]
+    labels = labels_of(spark, [(at, int(at % 3 > 0)) for at in range(600)])
+    assert calibrate(measured, labels, [rule]).first().cutoff == best[len(best) // 2]
+
+
 def test_odd_rows_with_too_few_labels_meet_only_the_base_rules(spark, odd_docs):
     result = screen(odd_docs, labels_of(spark, [(5, 1), (5, 0), (6, None), (None, 1), (77, 0)]))
     verdict = ("base_failed", "limit_factor", "failed_rules", "kept")

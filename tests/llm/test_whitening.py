@@ -34,7 +34,8 @@ def embeddings(spark, vectors):
 
 
 def whitened_rows(model: Whitening, rows) -> list:
-    return [values for _, values in sorted(model.apply(rows).select("vec_id", "whitened").collect())]
+    found = model.apply(rows).select("vec_id", "whitened").collect()
+    return [values for _, values in sorted(found)]
 
 
 @pytest.mark.parametrize("name", SPECTRA)

@@ -1,8 +1,8 @@
 """Sums over every subtree of a tree that is given as paths from its root.
 
 Sending each node's values to all its ancestors takes rows by the square of the depth, and passing
-them up a level at a time takes a round per level. So the tree is cut into *bands* of a fixed height,
-each topped by its *band roots*:
+them up a level at a time takes a round per level. So the tree is cut into *bands* of a fixed
+height, each topped by its *band roots*:
 
 1. Every band root gets the total of its part of the band.
 2. The band roots form a tree of their own, shorter by the height of a band. Rolling that up in the

@@ -40,7 +40,8 @@ def scan_licenses(
     The new columns are `n_words`; `base_places`, the `word` and `label` of every base phrase; and
     `licenses`, the `label`, `score` and approximate first `word` of every match of a template. A
     null or empty text has no words and empty lists. Every row counts toward the weights and is
-    scanned on its own, whatever its id.
+    scanned on its own, whatever its id. Templates don't compete: where several match the same
+    words all are listed, by label, then score, then word.
     Other columns pass through unless a result takes their name, and no rows give no rows.
 
     Args:
@@ -70,7 +71,7 @@ def scan_licenses(
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(_WORD, text.encode().lower().decode())
+    return re.findall(_WORD, text.lower())
 
 
 def _constant(value: object, kind: str) -> Column:

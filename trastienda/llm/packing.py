@@ -130,6 +130,7 @@ def pack_documents(
     A document is its ids and then `end_id`, so a null or empty text is that id alone. Every row is
     packed, whether its id is null or repeated; other columns are left behind. Sequence ids are
     unique but have gaps, and which pieces share a sequence depends on how the input is split.
+    Of equally full sequences, the one that got so full first takes a piece, or is closed, first.
     A text of any length is packed whole, and no rows give no pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(

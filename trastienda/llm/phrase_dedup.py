@@ -54,7 +54,9 @@ _SEGMENT_WINDOWS = 1 << 13
 _PARTS_PER_ROUND = 32
 # What a stretch costs a task beyond its text.
 _ROW_BYTES = 64
-_PASSAGES = "shard long, salt long, salts long, doc_id long, start long, text string, recurs boolean"
+_PASSAGES = (
+    "shard long, salt long, salts long, doc_id long, start long, text string, recurs boolean"
+)
 _OCCURRENCES = f"{corpus.ROW_FIELD}, start long, end long, first_doc_id long, is_repeat boolean"
 
 

@@ -112,9 +112,9 @@ def _orderable(turns: DataFrame) -> DataFrame:
     rows = turns.where(F.isnotnull("conv_id")).select(
         F.col("conv_id").cast("long"), "turn", role.alias("role"), corpus.whole_text().alias("text")
     )
-    placed = rows.withColumn("place", F.struct("conv_id", "turn"))
+    place = F.struct("conv_id", "turn").alias("place")
     tied = corpus.store(rows.groupBy("conv_id", "turn").count().where("count > 1"))
-    marked = lookup(placed, tied.select(F.struct("conv_id", "turn").alias("place"), "count"), "place")
+    marked = lookup(rows.select("*", place), tied.select(place, "count"), "place")
     tiebreak = F.when(F.isnotnull("count"), F.struct("role", "text"))
     return marked.withColumn("tiebreak", tiebreak).drop("place", "count")
 

@@ -31,6 +31,7 @@ class QualityClassifier:
         max_examples: int = 20_000,
         hidden_units: int = 32,
         seed: int = 0,
+        slots: int = 1 << 15,
     ) -> "QualityClassifier":
         """Learn word vectors from all of `docs`, and the network from the labelled ones.
 
@@ -40,8 +41,10 @@ class QualityClassifier:
                 once. Without any label, every score is a half.
             max_examples: The most labelled documents used, chosen by hash. A fifth of them sets
                 the temperature, and the network is trained on the rest.
+            slots: The rows of the table of word vectors, which is broadcast. Tokens that hash to
+                the same one share a vector.
         """
-        vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs))
+        vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, slots))
         features, answers = _examples(docs, labels, vectors, max_examples, seed)
         is_spare = np.arange(1, len(answers) + 1) % _CALIBRATION_EVERY == 0
         emphasis = pooled_emphasis(vectors.value)

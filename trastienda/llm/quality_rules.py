@@ -70,7 +70,8 @@ def screen(
 
     Adds the columns of `measure` and `judge`. Null and empty texts fail the base rules. A null
     stratum is a stratum like any other. Rows of equal id and text are judged once, in the first
-    of their strata; rows without an id are judged too, but have no label. Texts count whole.
+    of their strata; rows without an id are judged too, but have no label. Texts count whole. Of
+    certified cutoffs that make equally few errors the middle one is taken, or the laxer of two.
     Other columns pass through unless a result takes their name, and no rows give no rows.
     """
     return corpus.attach(docs, _verdicts(docs, labels, stratum, rules, risk, confidence))

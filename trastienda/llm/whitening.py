@@ -1,8 +1,8 @@
 """Whitening embeddings on their leading principal components.
 
 Spark sums the mean and then the centred covariance over all rows. The top of its spectrum is cut
-into intervals, and a task of its own finds each one's components (see `contours`). Only things whose
-size follows from the number of dimensions reach the driver or are broadcast.
+into intervals, and a task of its own finds each one's components (see `contours`). Only things
+whose size follows from the number of dimensions reach the driver or are broadcast.
 """
 
 from collections.abc import Callable, Iterator
@@ -142,7 +142,8 @@ def _summed(vectors: DataFrame, size: int, term: Callable[[np.ndarray], np.ndarr
             for line, sums in zip(batch["line"].to_pylist(), _matrix(batch["sums"], size)):
                 lines[line] = lines.get(line, 0.0) + sums
         if lines:
-            yield pa.record_batch({"line": list(lines), "sums": _lists(np.array([*lines.values()]))})
+            totals = np.array(list(lines.values()))
+            yield pa.record_batch({"line": list(lines), "sums": _lists(totals)})
 
     schema = "line long, sums array<double>"
     partials = vectors.mapInArrow(per_task, schema).repartition("line")
