@@ -95,7 +95,7 @@ def test_from_files_to_reports(spark, run, tmp_path, capsys):
 
 
 def test_single_jobs_and_databases(spark, run, shop, tmp_path, monkeypatch):
-    data, staging = shop(), tmp_path / "staging"
+    data, staging = shop(compras_raw=[{"orden_compra_id": 71}]), tmp_path / "staging"
     warehouse = Warehouse(spark, str(tmp_path / "warehouse")).inherit(data).root
     figures = run("stage", "purchases", input=f"{data}/compras_raw.parquet", staging=staging)
     assert figures["orders_by_status"] == {"Recibido": 1}

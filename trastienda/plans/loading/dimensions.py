@@ -11,7 +11,7 @@ from trastienda.functions.aggregates import total
 from trastienda.operators.frames import union_all
 from trastienda.operators.lookups import lookup
 from trastienda.operators.merge import Upsert, upsert
-from trastienda.plans.loading.guard import Loaded, refuse_offenders
+from trastienda.plans.loading.guard import Loaded, guard_added_keys, refuse_offenders
 from trastienda.plans.reporting import Report, report
 from trastienda.schemas.model import COUNT, Table
 from trastienda.session import run_together
@@ -85,7 +85,7 @@ class Dimension:
         """
         reason = F.col("reason")
         screened, counts = materialize_measured(
-            screened,
+            guard_added_keys(screened, self.table, warehouse, "reason"),
             offered=F.count("*"),
             no_parent=F.count_if(reason == NO_PARENT),
             failed=F.count_if(reason != NO_PARENT),
