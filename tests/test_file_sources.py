@@ -21,6 +21,7 @@ from trastienda.queries import QUERIES
 from trastienda.schemas.model import ID, TEXT, Field, Table
 from trastienda.schemas.raw import CUSTOMER_SHEET, PRODUCT_MASTER, PURCHASE_EXPORT, TILL_EXPORT
 from trastienda.schemas.staged import STAGED_SALE_LINES, STAGED_TICKETS
+from trastienda.sources import parquet_files
 from trastienda.sources.csv_files import read_csv, write_csv
 from trastienda.sources.jdbc import Database, append_jdbc, scan_jdbc
 from trastienda.sources.parquet_files import group_by_layout, read_arrivals
@@ -220,6 +221,16 @@ def test_files_are_grouped_by_their_footers(spark, tmp_path):
     assert group_by_layout(spark, [c, b, a, *closed]) == [[a, c], [b], closed[:1], closed[1:]]
 
 
+def test_files_that_only_spark_can_open_still_share_scans(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(parquet_files, "group_by_layout", lambda _, uris: [[uri] for uri in uris])
+    for n in range(3):
+        pq.write_table(pa.table({"seq": [n], "n": [n], "text": [n or "a"]}), tmp_path / str(n))
+    rows = parquet_files.scan_parquet(spark, str(tmp_path), NOTES).rows
+    rows.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+    assert rows_of(rows, "n", "text") == [(0, "a"), (1, "1"), (2, "2")]
+
+
 def test_only_files_with_a_channel_column_need_a_channel(staging, tmp_path):
     basic = TILL_EXPORT.without("seq", "canal", "promocion_id", "campania_id").columns
     header, line = ",".join(basic), "5,2025-01-01,100,Centro,1,1,A,1,4,10,10"

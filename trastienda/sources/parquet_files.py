@@ -4,8 +4,10 @@ The executors read the footers and sort the files into groups of one layout. Eac
 ordinary scan, so filters and column lists still reach it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -96,7 +98,7 @@ def group_by_layout(spark: SparkSession, uris: Sequence[str]) -> list[list[str]]
 
     def layout_of(uri: str) -> bytes:
         try:
-            system, path = FileSystem.from_uri(uri)
+            system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
             schema = pq.read_schema(path, filesystem=system)
         except (OSError, pa.ArrowException):
             return uri.encode()
@@ -116,13 +118,19 @@ def group_by_layout(spark: SparkSession, uris: Sequence[str]) -> list[list[str]]
 def _scan_groups(
     spark: SparkSession, groups: Sequence[Sequence[str]], **options: str
 ) -> dict[str, DataFrame]:
-    """A scan of each group of files, under the name of its first."""
+    """A scan for each layout, under the name of its first file. Groups of one layout share it."""
 
     def scan(uris: Sequence[str]) -> DataFrame:
         return spark.read.options(**options).parquet(*map(files.literal_path, uris))
 
-    scans = run_together(spark, *(partial(scan, uris) for uris in groups))
-    return {uris[0]: rows for uris, rows in zip(groups, scans)}
+    scans, alike = {}, defaultdict(list)
+    for uris, rows in zip(groups, run_together(spark, *(partial(scan, each) for each in groups))):
+        scans[rows.schema] = rows
+        alike[rows.schema].append(uris)
+    return {
+        some[0][0]: scans[schema] if len(some) == 1 else scan(list(chain(*some)))
+        for schema, some in alike.items()
+    }
 
 
 def _declared(scans: dict[str, DataFrame], table: Table) -> tuple[list[DataFrame], list[DataFrame]]:
