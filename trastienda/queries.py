@@ -59,6 +59,7 @@ from trastienda.plans.retail.catalogue import (
     sample_variants_per_product,
 )
 from trastienda.plans.retail.lead_times import supplier_lead_times
+from trastienda.plans.retail.overdue import overdue_orders
 from trastienda.plans.retail.promotions import (
     active_promotions,
     apply_promotions,
@@ -149,6 +150,7 @@ QUERIES = {
         merge_duplicate_entries,
         month_end_stock,
         moving_average_cost,
+        overdue_orders,
         partial_deliveries,
         place_purchase_orders,
         post_stock_movements,
