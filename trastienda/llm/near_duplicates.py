@@ -12,18 +12,21 @@ Only connections matter, so documents that are already connected are never compa
 2. Homes whose documents still lie in several components are cut into tiles, which compare all
    documents of different components. So no link is lost.
 
+Pages of one template crowd a home without being similar. There the shingles themselves are counted,
+and two documents that each have too many of their own for a link never meet in a tile.
+
 For the links themselves, see `similar_pairs`.
 """
 
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trastienda.llm import corpus
-from trastienda.llm.arrays import Ragged
+from trastienda.llm.arrays import Ragged, bounds_of
 from trastienda.llm.parity import Similarity, folded, hamming
 from trastienda.llm.tally import NO_HOME, Ask, map_with_sharing
 from trastienda.operators.components import connected_components
@@ -34,6 +37,8 @@ TILE_BYTES = 1 << 20
 # What a document weighs beyond its bytes, which bounds the pairs in a tile of short texts.
 _ROW_WEIGHT = 1000
 _EDGES = "a long, b long"
+# A document's kind in a home is a set of these bits. Two that share one needn't be compared.
+_IN_LARGEST_COMPONENT, _ALOOF, _KINDS = 1, 2, 4
 
 
 def find_near_duplicates(
@@ -83,7 +88,7 @@ def with_homes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     rows = with_homes(corpus.keyed_texts(docs), similarity).withColumn("part", F.col("row.doc_id"))
-    for deal in (_first_homes, _open_tiles):
+    for deal in (_first_homes, partial(_open_tiles, similarity=similarity)):
         tiles = deal(rows.where("text IS NOT NULL AND part IS NOT NULL"), tile_bytes)
         links = corpus.store(tiles.applyInArrow(lambda tile: _link(tile, similarity), _EDGES))
         if not links.isEmpty():
@@ -138,22 +143,57 @@ def _first_homes(candidates: DataFrame, tile_bytes: int) -> GroupedData:
     return dealt.unionByName(everywhere.select(columns)).groupBy("home", "salt")
 
 
-def _open_tiles(candidates: DataFrame, tile_bytes: int) -> GroupedData:
-    """Tiles that cover every pair of a home's documents, but for those in its largest component."""
+def _aloof_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `row`s with more shingles to themselves than their share of what a link may differ in.
+
+    What two texts have to themselves adds up, so no two of these rows are similar.
+    """
+
+    def keys_of(pack: pa.Table) -> Ragged:
+        return similarity.hashed_sets(pack["text"])
+
+    def finish(pack: pa.Table, ask: Ask) -> pa.Table:
+        sets = keys_of(pack)
+        own = np.diff(bounds_of(ask(sets.values).homes == NO_HOME)[sets.bounds])
+        is_aloof = ~similarity.may_hold(2 * own, sets.sizes(), sets.sizes())
+        return pack.select(["row"]).filter(is_aloof)
+
+    return map_with_sharing(texts, keys_of, finish, corpus.ROW_FIELD)
+
+
+def _open_members(candidates: DataFrame, tile_bytes: int, similarity: Similarity) -> DataFrame:
+    """Each `row` of each `home` with several components, and its `part`, `weight` and `kind`."""
     members = candidates.select("row", "part", "weight", F.explode("homes").alias("home"))
     members = corpus.store(members)
     parts = members.groupBy("home", "part").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "part"))
     homes = parts.groupBy("home").agg(
-        largest["part"].alias("largest"),
-        F.ceil(largest["weight"] / tile_bytes).alias("settled_sides"),
-        F.ceil((F.sum("weight") - largest["weight"]) / tile_bytes).alias("loose_sides"),
+        largest["part"].alias("largest"), (F.sum("weight") - largest["weight"]).alias("loose")
     )
-    is_settled = F.col("part") == F.col("largest")
-    loose, settled, draw = F.col("loose_sides"), F.col("settled_sides"), F.xxhash64("row")
-    side = F.when(is_settled, loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose))
-    opposites = F.sequence(F.lit(0), F.when(is_settled, loose).otherwise(loose + settled) - 1)
-    seats = lookup(members, homes.where(loose > 0), "home", "inner").select(
+    homes, is_crowded = corpus.store(homes.where("loose > 0")), F.col("loose") > tile_bytes
+    members = lookup(members, homes, "home", "inner")
+    kind = F.when(F.col("part") == F.col("largest"), _IN_LARGEST_COMPONENT).otherwise(0)
+    if not homes.where(is_crowded).isEmpty():
+        crowd = corpus.store(members.where(is_crowded).select("row").distinct())
+        texts = lookup(candidates.select("row", "text"), crowd, "row", "left_semi")
+        aloof = corpus.store(_aloof_rows(texts, similarity)).withColumn("aloof", F.lit(_ALOOF))
+        members, kind = lookup(members, aloof, "row"), kind + F.coalesce("aloof", F.lit(0))
+    return members.select("row", "part", "weight", "home", kind.alias("kind"))
+
+
+def _open_tiles(candidates: DataFrame, tile_bytes: int, similarity: Similarity) -> GroupedData:
+    """Tiles that cover every pair of a home's documents whose kinds leave a new link possible."""
+    members, kind = _open_members(candidates, tile_bytes, similarity), F.col("kind")
+    weights = (F.sum(F.when(kind == each, F.col("weight")).otherwise(0)) for each in range(_KINDS))
+    sides = F.array(*(F.ceil(weight / tile_bytes) for weight in weights)).alias("sides")
+    counts = F.col("sides")
+
+    def is_opposite(side: Column) -> Column:
+        return (side.bitwiseAND(kind) == 0) & (side < _KINDS * counts[side % _KINDS])
+
+    side = _KINDS * F.pmod(F.xxhash64("row"), counts[kind]) + kind
+    opposites = F.filter(F.sequence(F.lit(0), _KINDS * F.array_max(counts) - 1), is_opposite)
+    seats = lookup(members, members.groupBy("home").agg(sides), "home", "inner").select(
         "row", "part", "home", side.alias("side"), F.explode(opposites).alias("opposite")
     )
     tile = F.struct("home", F.least("side", "opposite"), F.greatest("side", "opposite"))
