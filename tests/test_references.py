@@ -18,6 +18,7 @@ from trastienda.plans.upkeep.master_data import remove_master_rows
 from trastienda.plans.upkeep.tables import replace_list
 from trastienda.schemas import stored
 from trastienda.schemas.model import ID, INT, TEXT, Field
+from trastienda.sources.tables import Tables
 from trastienda.sources.warehouse import Warehouse
 
 MAKER = Field("fabricante_id", ID, parent="proveedores", key_name="fk_fabricante")
@@ -152,6 +153,21 @@ def test_an_added_key_lasts_and_is_enforced(spark, shop, staging, warehouse_on):
     assert rows_of(refusal.outcomes, "blocked_by") == [(["productos"],)]
 
 
+def test_appended_lines_may_come_with_their_header_unless_it_is_refused(
+    spark, shop, staging, warehouse_on
+):
+    headers = [{"id": 2, "ticket_nro": 2, "fecha_hora": "2024-05-01"}, {"id": 3}]
+    lines = [{"id": key, "venta_id": sale} for key, sale in [(2, 2), (3, 3), (4, 2), (4, 2)]]
+    given = Tables(spark, shop(ventas_cabecera=headers, ventas_detalle=lines))
+    facts, warehouse = (stored.SALE_HEADERS, stored.SALE_LINES), warehouse_on(shop())
+    append_rows({table: given.read(table) for table in facts}, staging, warehouse)
+    assert [rows_of(staging.rejected(f"append_{each.name}"), "id", "reason") for each in facts] == [
+        [(3, "repeated:ticket_nro")],
+        [(3, "unknown:venta_id"), (4, "repeated:id"), (4, "repeated:id")],
+    ]
+    assert rows_of(warehouse.read(stored.SALE_LINES, ["2024-05"]), "id") == [(1,), (2,)]
+
+
 def test_a_key_on_a_filled_column_is_checked_first_and_named_by_loads(shop, staging, warehouse_on):
     data = shop(compras_detalle=[{"sucursal_id": 9}], ventas_raw=[{"promocion_id": 9}])
     warehouse = warehouse_on(data)

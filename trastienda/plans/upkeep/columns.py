@@ -1,8 +1,7 @@
 """Adding columns and foreign keys to a table in use, and appending rows under them."""
 
 import re
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +11,13 @@ from trastienda.errors import InputError
 from trastienda.operators.constraints import dangling_reason, with_violation
 from trastienda.operators.evolution import with_defaults
 from trastienda.operators.frames import union_all
-from trastienda.operators.lookups import join_parent, with_group_totals
+from trastienda.operators.lookups import join_parent, lookup
 from trastienda.operators.ranges import covering_ranges
-from trastienda.plans.loading.guard import added_keys, parents_of, refuse_offenders
+from trastienda.plans.loading.guard import added_keys, refuse_offenders
 from trastienda.plans.reporting import Report, report
 from trastienda.schemas.model import ID, Field, Table
 from trastienda.schemas.stored import WAREHOUSE_TABLES
-from trastienda.session import run_together
-from trastienda.sources.filing import BUCKET, MONTH
+from trastienda.sources.filing import BUCKET, MONTH, with_month
 from trastienda.sources.scratch import materialize
 from trastienda.sources.staging import Staging
 from trastienda.sources.warehouse import Warehouse
@@ -96,38 +94,52 @@ def append_rows(
 
     A row that breaks one goes to the quarantine `append_<table>`; if that is an added key, with its
     name as `broken_key` and the value as `missing_id`. In strict mode nothing is written instead.
-    Rows whose id is stored are skipped, so a rerun adds nothing. All tables change in one commit.
+    Rows whose id is stored are skipped, so a rerun adds nothing. All tables change in one commit,
+    and rows may refer to the accepted rows of a table that is offered before their own.
 
     Args:
         added_keys_only: Take the declared constraints as checked, as for rows from a snapshot.
     """
-    transaction = warehouse.transaction()
+    transaction, checked = warehouse.transaction(), {}
 
-    def check(table: Table) -> DataFrame:
+    def accepted(table: Table) -> DataFrame:
+        return checked[table].where("reason IS NULL")
+
+    def next_state(table: Table) -> DataFrame:
+        return union_all([warehouse.read(table), *([accepted(table)] if table in checked else [])])
+
+    for table, rows in offered.items():
         declared, keys = warehouse.declared(table), added_keys(table, warehouse)
-        rules = keys if added_keys_only else declared
-        rows = materialize(with_defaults(offered[table], declared, transaction.now))
-        stored_ids = warehouse.read(table).where(covering_ranges(rows, "id")("id"))
-        rows = join_parent(rows.select(*declared.columns), stored_ids, "id", "left_anti")
-        checked = with_violation(rows, rules, parents_of(rules, warehouse))
-        counted = with_group_totals(checked, ["id"], _copies=F.count("*"))
-        reason = F.coalesce("violation", F.when(F.col("_copies") > 1, "repeated:id"))
-        judged = counted.select(*declared.columns, reason.alias("reason"))
-        return materialize(_with_broken_key(judged, keys))
-
-    def append(table: Table) -> Report:
-        written = transaction.append(table, checked[table].where("reason IS NULL"))
-        rejected = staging.quarantine(f"append_{table.name}", checked[table])
-        return {"appended": written.count, "rejected": rejected}
-
-    spark = warehouse.spark
-    checked = dict(zip(offered, run_together(spark, *(partial(check, each) for each in offered))))
+        rows = materialize(with_defaults(rows, declared, transaction.now).select(*declared.columns))
+        nearby = warehouse.read(table).where(covering_ranges(rows, "id")("id"))
+        new = join_parent(rows, nearby, "id", "left_anti")
+        judged = _with_reason(new, keys if added_keys_only else declared, next_state)
+        checked[table] = materialize(_with_broken_key(judged, keys))
     if strict:
         reasons = union_all(rows.select("reason") for rows in checked.values())
         refuse_offenders("append_rows", reasons.dropna())
+
+    figures = {}
     with transaction:
-        figures = run_together(spark, *(partial(append, table) for table in offered))
-    return report("append_rows", **{table.name: each for table, each in zip(offered, figures)})
+        for table in offered:
+            written = transaction.append(table, with_month(accepted(table), table, next_state))
+            rejected = staging.quarantine(f"append_{table.name}", checked[table])
+            figures[table.name] = {"appended": written.count, "rejected": rejected}
+    return report("append_rows", **figures)
+
+
+def _with_reason(rows: DataFrame, rules: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
+    """Add the first rule that a new row breaks. All that share a unique value break that rule."""
+    parents = {name: read(WAREHOUSE_TABLES[name]) for name in rules.parents}
+    judged = with_violation(rows, rules, parents).withColumnRenamed("violation", "reason")
+    for name in (field.name for field in rules.fields if field.unique):
+        values = rows.select(name).dropna()
+        stored = read(WAREHOUSE_TABLES[rules.name]).select(name).join(values, name, "left_semi")
+        counts = values.union(stored).groupBy(name).agg(F.count("*").alias("_holders"))
+        reason = F.coalesce("reason", F.when(F.isnotnull("_holders"), f"repeated:{name}"))
+        judged = lookup(judged, counts.where("_holders > 1"), name)
+        judged = judged.withColumn("reason", reason).drop("_holders")
+    return judged
 
 
 def _with_broken_key(rows: DataFrame, keys: Table) -> DataFrame:

@@ -85,7 +85,7 @@ def start_file_stream(
     spark = warehouse.spark
 
     def apply_batch(arrived: DataFrame, transaction: Transaction) -> int:
-        # No more than the stream's source has listed on the driver already.
+        # No more than the stream's own listing of its files holds.
         uris, before = arrived.collect(), rows_taken(warehouse, name)
         deliveries = [
             read_arrivals(spark, [uri for uri, of in uris if of == table.name], table, before)
