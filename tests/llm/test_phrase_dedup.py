@@ -20,7 +20,7 @@ from tests.llm.support import (
 from trastienda.llm import phrase_dedup
 from trastienda.llm.arrays import Ragged
 from trastienda.llm.phrase_dedup import locate_phrases, remove_repeated_phrases
-from trastienda.llm.phrase_shards import first_passages
+from trastienda.llm.phrase_shards import find_occurrences, first_passages
 
 
 def assert_like_brute_force(spark, rows, window=20, **options):
@@ -57,8 +57,8 @@ def test_spacing_is_ignored_but_not_case_and_a_text_can_repeat_itself(spark):
 
 
 @pytest.mark.parametrize("window", [1, 4])
-def test_crowded_shards_are_cut_and_confirm_in_rounds(spark, monkeypatch, window):
-    monkeypatch.setattr(phrase_dedup, "_PARTS_PER_ROUND", 4)
+def test_crowded_shards_are_cut_and_confirm_in_passes(spark, monkeypatch, window):
+    monkeypatch.setattr(phrase_dedup, "_PARTS_PER_MERGE", 4)
     monkeypatch.setattr(phrase_dedup, "_SEGMENT_WINDOWS", 16)
     ids = Random(1).sample(range(1000), 120)
     rows = [(doc_id, edited(prose(doc_id % 2, 40), doc_id, doc_id % 3)) for doc_id in ids]
@@ -86,6 +86,13 @@ def test_every_occurrence_is_located_with_its_first_document(spark):
     assert sorted(map(tuple, found.collect())) == [(4, 0, 30, 4, False), (7, 3, 33, 4, True)]
 
 
+def test_an_automaton_tells_more_words_apart_than_sixteen_bits_can():
+    words = [f"w{number}" for number in range(70_000)]
+    passages = pa.table({"doc_id": [1], "start": [0], "text": ["w0 w1"]})
+    stream = pa.table({"row": [{"doc_id": 2}], "start": [0], "text": [" ".join(words)]})
+    assert find_occurrences(stream, passages, 2)["start"].to_pylist() == [0]
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from("ab"), min_size=3, max_size=12), min_size=2, max_size=6))
 def test_confirming_in_parts_gives_each_window_s_first_place(texts):

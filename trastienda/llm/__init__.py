@@ -1,7 +1,7 @@
 """Preparing text corpora for training language models. Nothing else in the library imports this.
 
-Every operator takes a table with an integer `doc_id` and a string `text`. Unless its own
-docstring says otherwise:
+Every operator on documents takes a table with an integer `doc_id` and a string `text`. Unless its
+own docstring says otherwise:
 
 - It returns every input row, repeated ones too, with its results as further columns.
 - Other columns pass through, except that a result replaces a column of the same name.

@@ -19,7 +19,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         formatter_class=RawDescriptionHelpFormatter,
     )
     parser.add_argument("report", choices=REPORTS, metavar="REPORT")
-    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--data", required=True, help="the folder that holds the input tables")
     parser.add_argument("--output", required=True, help="a new folder for the result")
     parser.add_argument("--master", help="Spark's master, such as local[8], outside spark-submit")
     args = parser.parse_args(arguments)

@@ -1,7 +1,7 @@
 """Sums over every subtree of a tree that is given as paths from its root.
 
 Sending each node's values to all its ancestors takes rows by the square of the depth, and passing
-them up a level at a time takes a round per level. So the tree is cut into *bands* of a fixed
+them up a level at a time takes a pass per level. So the tree is cut into *bands* of a fixed
 height, each topped by its *band roots*:
 
 1. Every band root gets the total of its part of the band.
@@ -10,7 +10,7 @@ height, each topped by its *band roots*:
 3. Nodes explode to their ancestors within their band, and the completed band roots to theirs in
    the band above.
 
-A node thus makes at most a band's height of rows, and the rounds grow as the depth's logarithm.
+A node thus makes at most a band's height of rows, and the passes grow as the depth's logarithm.
 """
 
 from collections.abc import Sequence

@@ -11,7 +11,7 @@ no automaton can hold them all, and no document can be run through all automata:
    every stretch through the only one that can match it.
 
 A shard's phrases come from a few segments, however often they recur. So a shard with too long a
-stream is cut: its parts confirm in rounds, and each runs a copy of the same small automaton.
+stream is cut: its parts confirm in passes, and each runs a copy of the same small automaton.
 
 Hashes only decide where text goes. Whatever is removed was matched by an automaton.
 """
@@ -51,7 +51,7 @@ SHARD_BYTES = 1 << 18
 
 _WORDS = byte_classes(WHITE_SPACE)
 _SEGMENT_WINDOWS = 1 << 13
-_PARTS_PER_ROUND = 32
+_PARTS_PER_MERGE = 32
 # What a stretch costs a task beyond its text.
 _ROW_BYTES = 64
 _PASSAGES = (
@@ -176,8 +176,8 @@ def _confirm(stream: DataFrame, window: int, most_parts: int) -> DataFrame:
         "shard", "salt", "salts", "row.doc_id", "start", "text", F.lit(False).alias("recurs")
     )
     fewer = {
-        "salt": F.floor(F.col("salt") / _PARTS_PER_ROUND),
-        "salts": F.ceil(F.col("salts") / _PARTS_PER_ROUND),
+        "salt": F.floor(F.col("salt") / _PARTS_PER_MERGE),
+        "salts": F.ceil(F.col("salts") / _PARTS_PER_MERGE),
     }
     confirmed = []
     while True:
@@ -188,7 +188,7 @@ def _confirm(stream: DataFrame, window: int, most_parts: int) -> DataFrame:
         if most_parts == 1:
             return union_all(confirmed)
         pending = firsts.where("salts > 1").withColumns(fewer)
-        most_parts = ceil(most_parts / _PARTS_PER_ROUND)
+        most_parts = ceil(most_parts / _PARTS_PER_MERGE)
 
 
 def _cut_out(text: Column, spans: str) -> Column:

@@ -2,7 +2,7 @@
 
 Spark sums the mean and then the centred covariance over all rows. The top of its spectrum is cut
 into intervals, and a task of its own finds each one's components (see `contours`). Only things
-whose size follows from the number of dimensions reach the driver or are broadcast.
+whose size follows from the number of dimensions are collected or broadcast.
 """
 
 from collections.abc import Callable, Iterator
