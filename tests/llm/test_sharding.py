@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, assert_passes_through, assert_stays_in_spark, sample_rows
 from tests.support.comparing import rows_of
+from trastienda.llm.hypergeometric import draw_matrix, hypergeometric, multivariate_hypergeometric
 from trastienda.llm.queries import shard_places
-from trastienda.llm.sharding import (
-    draw_matrix,
-    hypergeometric,
-    multivariate_hypergeometric,
-    shuffle_into_shards,
-    write_shards,
-)
+from trastienda.llm.sharding import shuffle_into_shards, write_shards
 
 
 def assert_even(places: list[tuple], shards: int) -> None:
@@ -39,10 +34,32 @@ def test_draws_from_billions_have_the_right_mean_and_spread(spark):
     assert draws.std() == pytest.approx(1000**0.5, rel=0.15)
 
 
+def test_draws_from_lopsided_urns_have_the_exact_distribution(spark):
+    urns = [(2, 1, 1), (50, 1, 3), (60, 55, 9), (61, 20, 50), (400, 390, 380), (300, 150, 150)]
+    listed = F.array(*(F.struct(*map(F.lit, urn)) for urn in urns))
+    trials = spark.range(4000).select("id", F.inline(listed)).toDF("seed", "all", "marked", "draws")
+    draw = hypergeometric(*map(F.col, ["all", "marked", "draws", "seed"]))
+    seen = Counter(map(tuple, trials.select("all", "marked", "draws", draw).collect()))
+    assert None not in {outcome[-1] for outcome in seen}
+    for balls, marked, draws in urns:
+        for hits in range(draws + 1):
+            chance = comb(marked, hits) * comb(balls - marked, draws - hits) / comb(balls, draws)
+            deviation = (4000 * chance) ** 0.5
+            assert abs(seen[balls, marked, draws, hits] - 4000 * chance) <= 4 * deviation + 1
+
+
+def test_cells_of_a_refined_matrix_vary_as_under_a_uniform_permutation(spark):
+    blocks, lanes = (spark.range(40).selectExpr(f"id {s}", "4000 size") for s in ("block", "lane"))
+    counts = np.array(rows_of(draw_matrix(blocks, lanes, 2)))[:, 2].reshape(40, 40)
+    assert set(counts.sum(axis=0)) == set(counts.sum(axis=1)) == {4000}
+    assert counts.var() == pytest.approx(100 * (39 / 40) ** 2, rel=0.12)
+
+
 def test_the_matrix_meets_both_margins(spark):
     blocks = spark.range(70).selectExpr("2 * id AS block", "id + 1 AS size")
     lanes, sent, received = [2000, 0, 484, 1], Counter(), Counter()
-    for block, lane, count in draw_matrix(blocks, F.lit(lanes).cast("array<long>"), 1).collect():
+    lane_sizes = spark.range(1).select(F.posexplode(F.lit(lanes)).alias("lane", "size"))
+    for block, lane, count in draw_matrix(blocks, lane_sizes, 1).collect():
         sent[block] += count
         received[lane] += count
     assert sent == {2 * at: at + 1 for at in range(70)}
@@ -85,7 +102,7 @@ def test_an_empty_table(no_docs):
 
 
 def test_written_shards_are_in_slot_order(spark, tmp_path):
-    write_shards(shuffle_into_shards(spark.range(90), 3), str(tmp_path / "out"))
+    write_shards(shuffle_into_shards(spark.range(90), 3, block_bytes=30), str(tmp_path / "out"))
     for shard in range(3):
         parts = sorted((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
         slots = [slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()]

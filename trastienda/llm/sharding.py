@@ -5,8 +5,8 @@ and each shard is a run of *lanes* of fixed sizes. How many rows each block send
 drawn with the distribution that it has under a uniform permutation. Every block permutes its rows
 and deals them out by those counts, and every lane permutes what it received.
 
-Blocks and lanes both grow as the square root of the rows. So no task holds a whole large shard, and
-the matrix of counts stays a small fraction of the data.
+Blocks and lanes grow as the square root of the rows, which keeps the matrix of counts a small
+fraction of the data, but never beyond a fixed number of bytes. So no task holds a large shard.
 """
 
 from math import ceil, isqrt
@@ -16,23 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from trastienda.llm import corpus
-from trastienda.llm.expressions import array_sum, let, record
+from trastienda.llm.hypergeometric import draw_matrix
 from trastienda.operators.frames import union_all
 from trastienda.operators.lookups import lookup
 
 # With a block per so many square roots of the rows, the matrix has a cell per 256 rows.
 _ROOTS_PER_BLOCK = 16
-_HALVINGS_PER_STAGE = 6
 _COPIES_PER_RUN = 10_000
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def shuffle_into_shards(
+    rows: DataFrame, shards: int, seed: int = 0, block_bytes: int = 256 << 20
+) -> DataFrame:
     """Add a `shard`, of which the sizes differ by at most one, and a gapless `slot` within it.
 
     Any columns will do, with any nulls. The order depends only on the seed and on the rows' values,
     so it is the same on every cluster and after a retry. Rows that are equal in every column are
     placed independently, like any others. With fewer rows than shards, the last are empty.
     Other columns pass through unless a result takes their name, and no rows give no rows.
+
+    Args:
+        block_bytes: The most that a block or lane holds on average, taking every value as text.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -40,8 +44,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     names, numbered = rows.columns, rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
     drawn, draws = _with_draws(numbered, seed)
 
-    count = draws.count()
-    blocks = isqrt(count) // _ROOTS_PER_BLOCK + 1
+    count, size = draws.agg(F.count("*"), F.sum("bytes")).first()
+    blocks = max(isqrt(count) // _ROOTS_PER_BLOCK, (size or 0) // block_bytes) + 1
     lanes_per_shard = ceil(blocks / shards)
     block = F.pmod(F.xxhash64("draw"), blocks).alias("block")
 
@@ -50,13 +54,13 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         shard_size = _quotient(F.lit(count + shards - 1) - lane % shards, shards)
         return _quotient(shard_size * _quotient(lane, shards), lanes_per_shard)
 
-    lanes = F.sequence(F.lit(0), F.lit(shards * lanes_per_shard - 1))
-    lane_sizes = F.transform(lanes, lambda lane: first_slot(lane + shards) - first_slot(lane))
+    lanes, lane = rows.sparkSession.range(shards * lanes_per_shard).toDF("lane"), F.col("lane")
+    lane_sizes = lanes.withColumn("size", first_slot(lane + shards) - first_slot(lane))
     matrix = draw_matrix(draws.groupBy(block).agg(F.count("*").alias("size")), lane_sizes, seed)
 
     sent = _with_lanes(drawn.select("*", block), matrix)
     arrival = Window.partitionBy("lane").orderBy(F.xxhash64("rank", "draw"), "block", "rank")
-    shard, slot = F.col("lane") % shards, first_slot(F.col("lane")) + F.row_number().over(arrival)
+    shard, slot = lane % shards, first_slot(lane) + F.row_number().over(arrival)
     return sent.select(*numbered.columns, shard, slot - 1).toDF(*names, "shard", "slot")
 
 
@@ -67,21 +71,23 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def _with_draws(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """The rows, each with a random `draw` of its own, and the draws alone, which are quick to read.
+    """The rows, each with a random `draw` of its own, and the draws with their `bytes` alone.
 
     A draw is a hash of the row's values. Equal rows would share it, and so crowd into one block.
     They are therefore counted, and made anew with the number of each copy hashed in.
     """
     hashed = rows.withColumn("draw", F.xxhash64(F.lit(seed), *map(_hashable, rows.schema)))
     copies = F.count("*").alias("copies")
-    tally = corpus.store(hashed.groupBy("draw").agg(copies))
+    sizes = (F.nvl(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns)
+    size = F.max(sum(sizes, F.lit(0).cast("long"))).alias("bytes")
+    tally = corpus.store(hashed.groupBy("draw").agg(copies, size))
     if tally.where("copies > 1").isEmpty():
-        return hashed, tally.select("draw")
+        return hashed, tally.drop("copies")
     repeated = corpus.store(tally.where("copies > 1"))
     counted = lookup(hashed, repeated, "draw", "left_semi").groupBy(hashed.columns).agg(copies)
     return (
         lookup(hashed, repeated, "draw", "left_anti").unionByName(_each_copy(counted)),
-        tally.where("copies = 1").select("draw").unionByName(_each_copy(repeated)),
+        tally.where("copies = 1").drop("copies").unionByName(_each_copy(repeated)),
     )
 
 
@@ -118,79 +124,3 @@ def _with_lanes(dealt: DataFrame, matrix: DataFrame) -> DataFrame:
     ranked = union_all([dealt, markers]).withColumn("rank", F.coalesce("first", rank))
     lane = F.max("lane").over(block.orderBy("rank"))
     return ranked.withColumn("lane", lane).where("first IS NULL")
-
-
-def draw_matrix(block_sizes: DataFrame, lane_sizes: Column, seed: int) -> DataFrame:
-    """The `count` of rows, where not zero, that each `block` sends to each `lane`.
-
-    The blocks are halved again and again, and each time the first half draws its places from those
-    that both halves have together.
-
-    Args:
-        block_sizes: Each `block` with its `size`.
-        lane_sizes: An array with the same sum as those.
-    """
-    block_sizes = corpus.store(block_sizes)
-    blocks = F.sort_array(F.collect_list(F.struct("block", "size"))).alias("blocks")
-    nodes = block_sizes.agg(blocks).withColumn("places", lane_sizes).where(F.size("blocks") > 0)
-    for level in range(max(block_sizes.count() - 1, 0).bit_length()):
-        if level and level % _HALVINGS_PER_STAGE == 0:
-            nodes = nodes.repartition(1 << level, F.col("blocks")[0]["block"])
-        nodes = nodes.select(F.inline(_halves(F.xxhash64(F.lit(seed), "blocks"))))
-    cells = F.posexplode("places").alias("lane", "count")
-    return nodes.select(F.col("blocks")[0]["block"].alias("block"), cells).where("count > 0")
-
-
-def _halves(seed: Column) -> Column:
-    blocks, places = F.col("blocks"), F.col("places")
-    half = (F.size(blocks) / 2).cast("int")
-    first, second = F.slice(blocks, 1, half), F.slice(blocks, half + 1, F.size(blocks))
-
-    def both(drawn: Column) -> Column:
-        rest = F.zip_with(places, drawn, lambda free, taken: free - taken)
-        return F.array(record(blocks=first, places=drawn), record(blocks=second, places=rest))
-
-    halves = let(multivariate_hypergeometric(places, array_sum(first["size"]), seed), both)
-    return F.filter(halves, lambda node: F.size(node["blocks"]) > 0)
-
-
-def multivariate_hypergeometric(colours: Column, draws: Column, seed: Column) -> Column:
-    """How many balls of each colour are among `draws` taken without replacement."""
-
-    def step(state: Column, colour: Column) -> Column:
-        own_seed = F.xxhash64(state["seed"], F.size(state["drawn"]))
-        return let(
-            hypergeometric(state["balls"], colour, state["draws"], own_seed),
-            lambda taken: record(
-                balls=state["balls"] - colour,
-                draws=state["draws"] - taken,
-                seed=state["seed"],
-                drawn=F.array_append(state["drawn"], taken),
-            ),
-        )
-
-    nothing = F.array().cast("array<long>")
-    start = record(balls=array_sum(colours), draws=draws.cast("long"), seed=seed, drawn=nothing)
-    return F.aggregate(colours, start, step)["drawn"]
-
-
-def hypergeometric(balls: Column, marked: Column, draws: Column, seed: Column) -> Column:
-    """How many of the `marked` balls are among `draws` taken without replacement.
-
-    Each outcome's log-probability follows from the one before, and the largest after adding Gumbel
-    noise wins. Outcomes beyond ten deviations and thirty steps are rarer than a double can show.
-    """
-    mean = draws.cast("double") * marked / F.greatest(balls, F.lit(1))
-    reach = 10 * F.sqrt(mean) + 30
-    low = F.greatest(F.floor(mean - reach), draws + marked - balls, F.lit(0))
-    high = F.least(F.ceil(mean + reach), draws, marked)
-
-    def step(state: Column, outcome: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(seed, outcome), 12) + 0.5) / 2.0**52
-        entry = record(key=state["weight"] - F.log(-F.log(uniform)), outcome=outcome)
-        ratio = (marked - outcome) / (outcome + 1) * (draws - outcome)
-        weight = state["weight"] + F.log(ratio / (balls - marked - draws + outcome + 1))
-        return record(weight=weight, best=F.greatest(state["best"], entry))
-
-    start = record(weight=F.lit(0.0), best=record(key=F.lit(float("-inf")), outcome=low))
-    return F.aggregate(F.sequence(low, high), start, step)["best"]["outcome"]
