@@ -9,6 +9,7 @@ from trastienda.llm import corpus
 from trastienda.llm.expressions import array_sum, let, record
 
 _HALVINGS_PER_STAGE = 4
+_NODES = "array<struct<parts: array<struct<part: long, size: long>>, counts: array<long>>>"
 # An attempt succeeds nearly once in four at worst, so failing them all is rarer than 1e-18.
 _ATTEMPTS = 160
 # What Stirling's formula lacks of the log-gamma function, where its series is still too rough.
@@ -51,12 +52,16 @@ def _attempt(urn: Column, number: Column) -> Column:
     )
 
     def if_accepted(outcome: Column) -> Column:
-        mode, step = urn["mode"], outcome - urn["mode"]
-        below_the_mode = (
-            _log_factorial_ratio(mode, step)
-            + _log_factorial_ratio(urn["rarer"] - mode, -step)
-            + _log_factorial_ratio(urn["fewer"] - mode, -step)
-            + _log_factorial_ratio(urn["others"] + mode, step)
+        mode, step = urn["mode"].cast("double"), (outcome - urn["mode"]).cast("double")
+        # The chance of an outcome is inversely proportional to four factorials.
+        factorials = F.array(
+            record(x=mode + 1, step=step),
+            record(x=urn["rarer"] - mode + 1, step=-step),
+            record(x=urn["fewer"] - mode + 1, step=-step),
+            record(x=urn["others"] + mode + 1, step=step),
+        )
+        below_the_mode = F.aggregate(
+            factorials, F.lit(0.0), lambda total, at: total + _log_gamma_ratio(at["x"], at["step"])
         )
         is_possible = outcome.between(0, F.least(urn["rarer"], urn["fewer"]))
         return F.when(is_possible, F.when(2 * F.log(height) <= -below_the_mode, outcome))
@@ -64,16 +69,15 @@ def _attempt(urn: Column, number: Column) -> Column:
     return let(F.floor(urn["centre"] + urn["width"] * (offset - 0.5) / height), if_accepted)
 
 
-def _log_factorial_ratio(base: Column, step: Column) -> Column:
-    """The logarithm of `(base + step)! / base!`, in a form in which nothing large cancels."""
+def _log_gamma_ratio(x: Column, step: Column) -> Column:
+    """The log-gamma function at `x + step` less that at `x`, with nothing large cancelling."""
 
-    def rest(x: Column) -> Column:
-        series = (1 / 12 - (1 / 360 - 1 / 1260 / x / x) / x / x) / x
-        return F.when(x > len(_STIRLING_RESTS), series).otherwise(rests[x - 1])
+    def rest(at: Column) -> Column:
+        series = (1 / 12 - (1 / 360 - 1 / 1260 / at / at) / at / at) / at
+        return F.when(at > len(_STIRLING_RESTS), series).otherwise(rests[at.cast("int") - 1])
 
     rests = F.from_json(F.lit(str(_STIRLING_RESTS)), "array<double>")
-    low, high = base + 1, base + step + 1
-    return (low - 0.5) * F.log1p(step / low) + step * (F.log(high) - 1) + rest(high) - rest(low)
+    return (x - 0.5) * F.log1p(step / x) + step * (F.log(x + step) - 1) + rest(x + step) - rest(x)
 
 
 def multivariate_hypergeometric(colours: Column, draws: Column, seed: Column) -> Column:
@@ -117,16 +121,15 @@ def draw_matrix(block_sizes: DataFrame, lane_sizes: DataFrame, seed: int) -> Dat
     bits = {side: (sizes[side].agg(F.max(side)).first()[0] or 0).bit_length() for side in sizes}
     origin = dict.fromkeys(sizes, F.lit(0).cast("long"))
     cells = sizes["block"].agg(F.sum("size").alias("count")).withColumns(origin).where("count > 0")
-    halves = F.inline(_halves())
+    split = F.inline(_split_parts())
     while any(bits.values()):
         side, other = sorted(bits, key=bits.get, reverse=True)
         halvings = min(bits[side], _HALVINGS_PER_STAGE)
         bits[side] -= halvings
         parts = _parts(sizes[side], side, bits[side], halvings)
         nodes = _lines(cells, side, other).join(parts, side)
-        nodes = nodes.withColumn("seed", F.lit(f"{seed} {side} {bits[side]}"))
-        for _ in range(halvings):
-            nodes = nodes.select("seed", "others", halves)
+        stage_seed = F.lit(f"{seed} {side} {bits[side]}")
+        nodes = nodes.withColumn("seed", stage_seed).select("others", split)
         refined = nodes.selectExpr("parts[0].part", "inline(arrays_zip(others, counts))")
         cells = corpus.store(refined.toDF(side, other, "count").where("count > 0"))
     return cells.select("block", "lane", "count")
@@ -147,9 +150,18 @@ def _parts(sizes: DataFrame, side: str, bits: int, halvings: int) -> DataFrame:
     return parts.groupBy(F.shiftright("part", halvings).alias(side)).agg(listed)
 
 
-def _halves() -> Column:
-    """The `parts` cut in two, of which the first draws its `counts` from those of both."""
-    parts, counts = F.col("parts"), F.col("counts")
+def _split_parts() -> Column:
+    """A line's `parts`, halved until each stands alone with its share of the `counts`."""
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(_HALVINGS_PER_STAGE)),
+        F.array(F.struct("parts", "counts")).cast(_NODES),
+        lambda nodes, _: F.flatten(F.transform(nodes, _halves)),
+    )
+
+
+def _halves(node: Column) -> Column:
+    """A node's `parts` cut in two, of which the first draws its `counts` from those of both."""
+    parts, counts = node["parts"], node["counts"]
     half = (F.size(parts) / 2).cast("int")
     first, second = F.slice(parts, 1, half), F.slice(parts, half + 1, F.size(parts))
 
@@ -159,4 +171,4 @@ def _halves() -> Column:
 
     seed = F.xxhash64("seed", parts)
     halves = let(multivariate_hypergeometric(counts, array_sum(first["size"]), seed), both)
-    return F.filter(halves, lambda node: F.size(node["parts"]) > 0)
+    return F.filter(halves, lambda each: F.size(each["parts"]) > 0)
