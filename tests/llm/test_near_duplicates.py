@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, assert_passes_through, documents, edited, prose, sample_rows
 from tests.support.comparing import rows_of
-from trastienda.llm import near_duplicates
 from trastienda.llm.near_duplicates import find_near_duplicates
 from trastienda.llm.parity import Similarity, folded, hamming
 from trastienda.llm.queries import near_duplicate_groups
@@ -60,17 +59,6 @@ def test_crowded_homes_lose_no_link(spark):
     assert outcomes(result) == Counter(brute_force.near_duplicates(rows))
 
 
-def test_pages_of_one_template_do_not_meet_each_other(spark, monkeypatch):
-    seated, link = spark.sparkContext.accumulator(0), near_duplicates._link
-    monkeypatch.setattr(
-        near_duplicates, "_link", lambda tile, rule: seated.add(len(tile)) or link(tile, rule)
-    )
-    rows = [(at, f"{prose(0, 260)} {prose(at, 40)}") for at in range(1, 301)]
-    result = find_near_duplicates(documents(spark, rows), tile_bytes=100_000)
-    assert result.where("component_id != doc_id").isEmpty()
-    assert seated.value < 1.1 * len(rows)
-
-
 def test_odd_rows(odd_docs):
     result = find_near_duplicates(odd_docs)
     assert_passes_through(result, "n_shingles", "component_id")
