@@ -1,6 +1,7 @@
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,8 +10,9 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, assert_passes_through, documents, edited, prose, sample_rows
 from tests.support.comparing import rows_of
+from trastienda.llm import near_duplicates
 from trastienda.llm.near_duplicates import find_near_duplicates
-from trastienda.llm.parity import Similarity, folded, hamming
+from trastienda.llm.parity import PortableSketches, Similarity, folded, hamming, portable
 from trastienda.llm.queries import near_duplicate_groups
 
 
@@ -18,6 +20,20 @@ def outcomes(result) -> Counter:
     return Counter(rows_of(result, "doc_id", "n_shingles", "component_id"))
 
 
+@pytest.fixture
+def count_seats(spark, monkeypatch):
+    """Count the rows that one of the module's functions on tiles is given."""
+
+    def watch(name: str):
+        seated, compare = spark.sparkContext.accumulator(0), getattr(near_duplicates, name)
+        monkeypatch.setattr(
+            near_duplicates, name, lambda tile, rule: seated.add(len(tile)) or compare(tile, rule)
+        )
+        return seated
+
+    return watch
+
+
 @settings(deadline=None)
 @given(st.sets(st.integers(0, 99), min_size=1), st.sets(st.integers(0, 99), max_size=12))
 def test_sketches_never_overstate_a_difference(one, flipped):
@@ -32,6 +48,18 @@ def test_sketches_never_overstate_a_difference(one, flipped):
         assert min(len(a - b) for a in ours for b in theirs) <= len(flipped)
 
 
+def test_portable_sketches_of_any_lengths_never_overstate_a_difference():
+    sets = [set(range(first, first + size)) for first in (0, 3, 9) for size in (1, 10, 11, 85, 700)]
+    hashed = Similarity(words=1).hashed_sets(pa.array(" ".join(map(str, each)) for each in sets))
+    everyone = np.arange(len(sets))
+    sketches = PortableSketches(portable(hashed, everyone))
+    distances = np.array([sketches.distances(one, everyone) for one in everyone])
+    differences = np.array([[len(one ^ other) for other in sets] for one in sets])
+    assert (distances == distances.T).all() and (distances <= differences).all()
+    assert (distances % 2 == differences % 2).all()
+    assert distances[4, 14] >= differences[4, 14] - 2
+
+
 def test_the_threshold_is_exact_and_links_chain(spark):
     words = prose(1, 129).split()
     # Of 63, 80, 100 and 125 shingles: the last three are exactly at the threshold in turn.
@@ -59,6 +87,32 @@ def test_crowded_homes_lose_no_link(spark):
     assert outcomes(result) == Counter(brute_force.near_duplicates(rows))
 
 
+def test_sketches_keep_dissimilar_pages_of_one_template_out_of_text_tiles(spark, count_seats):
+    sketches, texts = count_seats("_close_groups"), count_seats("_link")
+    rows = [(at, f"{prose(0, 260)} {prose(at, 40)}") for at in range(1, 301)]
+    result = find_near_duplicates(documents(spark, rows), tile_bytes=100_000)
+    assert result.where("component_id != doc_id").isEmpty()
+    assert texts.value < 1.2 * len(rows) < sketches.value
+
+
+def test_in_a_crowd_of_such_pages_only_possible_partners_meet(spark, count_seats, monkeypatch):
+    sketches, template = count_seats("_close_groups"), prose(0, 260)
+    rows = [(at, f"{template} {prose(at, 40)}") for at in range(1, 301)]
+    rows += [(301, edited(rows[0][1], 1, 3)), (302, f"{template} {prose(302, 28)}")]
+    rows += [(303, f"{template} {prose(303, 36)}"), (304, f"{template} {prose(304, 37)}")]
+    expected = Counter(brute_force.near_duplicates(rows))
+    assert (303, 292, 302) in expected and (304, 293, 304) in expected
+
+    def seats_taken() -> int:
+        before = sketches.value
+        assert outcomes(find_near_duplicates(documents(spark, rows), tile_bytes=8000)) == expected
+        return sketches.value - before
+
+    with_a_count = seats_taken()
+    monkeypatch.setattr(near_duplicates, "_SIDES_WORTH_A_COUNT", len(rows))
+    assert 5 * with_a_count < seats_taken()
+
+
 def test_odd_rows(odd_docs):
     result = find_near_duplicates(odd_docs)
     assert_passes_through(result, "n_shingles", "component_id")

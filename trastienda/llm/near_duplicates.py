@@ -9,31 +9,42 @@ Only connections matter, so documents that are already connected are never compa
 
 1. Each candidate goes to its first home alone. A crowded home is cut into parts, and its most
    typical document joins every part. This connects a group of copies in linear time.
-2. Homes whose documents still lie in several components are cut into tiles, which compare all
-   documents of different components. So no link is lost.
+2. Homes whose documents still lie in several components are cut into tiles (see `tiles`). These get
+   sketches but no texts, and compare two documents only at the first home that they share.
+3. Each group that a tile's sketches can't tell apart becomes a new home, where the texts decide.
+   So no link is lost.
+
+Pages of one template can crowd a home without being similar. Where tiling it would cost more than
+counting their shingles, those are counted, and pages that each have too many of their own for a
+link never meet.
 
 For the links themselves, see `similar_pairs`.
 """
 
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trastienda.llm import corpus
-from trastienda.llm.arrays import Ragged
-from trastienda.llm.parity import Similarity, folded, hamming
+from trastienda.llm.arrays import Ragged, bounds_of, mix, ranges
+from trastienda.llm.parity import PortableSketches, Similarity, folded, hamming, portable
 from trastienda.llm.tally import NO_HOME, Ask, map_with_sharing
+from trastienda.llm.tiles import open_homes, open_pairs, seats
 from trastienda.operators.components import connected_components
 from trastienda.operators.lookups import lookup
 
 TILE_BYTES = 1 << 20
 
-# What a document weighs beyond its bytes, which bounds the pairs in a tile of short texts.
-_ROW_WEIGHT = 1000
+# What a text and a sketch weigh beyond their bytes, which bounds the pairs in a tile of short ones.
+_ROW_WEIGHT, _SKETCH_WEIGHT = 1000, 256
+# Sending each sketch to so many tiles costs about as much as counting the shingles of its text.
+_SIDES_WORTH_A_COUNT = 4
 _EDGES = "a long, b long"
+_SKETCHED = "n_shingles long, homes array<int>, novelty double, sketch binary, text string"
 
 
 def find_near_duplicates(
@@ -48,7 +59,7 @@ def find_near_duplicates(
     Other columns pass through unless a result takes their name, and no rows give no rows.
 
     Args:
-        tile_bytes: How much text a task compares with as much again.
+        tile_bytes: How many bytes of texts or sketches a task compares with as many again.
     """
     with corpus.working_tables(docs.sparkSession) as keep:
         return corpus.attach(docs, keep(_components(docs, similarity, tile_bytes)))
@@ -68,14 +79,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def with_homes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct `row` with its `n_shingles` and `homes`, one of which any similar text shares.
 
-    Only a row with a home keeps its `text`, and has the `weight` that it adds to a tile.
+    Only a row with a home keeps its `text`, and has a `sketch` and the `weight` of the text.
     """
     sketched = corpus.store(
         map_with_sharing(
             texts,
             lambda pack: _signatures(pack, similarity),
             lambda pack, ask: _choose_homes(pack, ask, similarity),
-            f"{corpus.ROW_FIELD}, n_shingles long, homes array<int>, novelty double, text string",
+            f"{corpus.ROW_FIELD}, {_SKETCHED}",
         ).dropDuplicates(["row"])
     )
     return sketched.withColumn("weight", F.octet_length("text") + _ROW_WEIGHT)
@@ -83,7 +94,7 @@ def with_homes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     rows = with_homes(corpus.keyed_texts(docs), similarity).withColumn("part", F.col("row.doc_id"))
-    for deal in (_first_homes, _open_tiles):
+    for deal in (_first_homes, partial(_text_tiles, similarity=similarity)):
         tiles = deal(rows.where("text IS NOT NULL AND part IS NOT NULL"), tile_bytes)
         links = corpus.store(tiles.applyInArrow(lambda tile: _link(tile, similarity), _EDGES))
         if not links.isEmpty():
@@ -101,7 +112,7 @@ def _signatures(pack: pa.Table, similarity: Similarity) -> Ragged:
 def _choose_homes(pack: pa.Table, ask: Ask, similarity: Similarity) -> pa.Table:
     """Per document, the homes of its rarest blocks, and as `novelty` how rare its blocks are.
 
-    Only a document with a home takes its text along.
+    Only a document with a home takes its sketch and text along.
     """
     sets = similarity.hashed_sets(pack["text"])
     (signatures, bounds), owners = similarity.blocks(sets)
@@ -115,14 +126,16 @@ def _choose_homes(pack: pa.Table, ask: Ask, similarity: Similarity) -> pa.Table:
         by_rarity = np.lexsort((signatures[blocks], counts[blocks]))
         chosen[owner].update(homes[blocks][by_rarity[own[sketch] : needed[sketch]]].tolist())
         novelty[owner] = min(novelty[owner], np.mean(1 / counts[blocks]))
-    candidates = pa.array([at if some else None for at, some in enumerate(chosen)], pa.int64())
+    has_home = np.array(list(map(bool, chosen)))
+    candidates, places = np.flatnonzero(has_home), pa.array(has_home.cumsum() - 1, mask=~has_home)
     return pa.table(
         {
             "row": pack["row"],
             "n_shingles": sets.sizes(),
             "homes": pa.array(map(sorted, chosen), pa.list_(pa.int32())),
             "novelty": novelty,
-            "text": pack["text"].take(candidates),
+            "sketch": portable(sets, candidates).take(places),
+            "text": pack["text"].take(candidates).take(places),
         }
     )
 
@@ -138,27 +151,82 @@ def _first_homes(candidates: DataFrame, tile_bytes: int) -> GroupedData:
     return dealt.unionByName(everywhere.select(columns)).groupBy("home", "salt")
 
 
-def _open_tiles(candidates: DataFrame, tile_bytes: int) -> GroupedData:
-    """Tiles that cover every pair of a home's documents, but for those in its largest component."""
-    members = candidates.select("row", "part", "weight", F.explode("homes").alias("home"))
-    members = corpus.store(members)
-    parts = members.groupBy("home", "part").agg(F.sum("weight").alias("weight"))
-    largest = F.max(F.struct("weight", "part"))
-    homes = parts.groupBy("home").agg(
-        largest["part"].alias("largest"),
-        F.ceil(largest["weight"] / tile_bytes).alias("settled_sides"),
-        F.ceil((F.sum("weight") - largest["weight"]) / tile_bytes).alias("loose_sides"),
-    )
-    is_settled = F.col("part") == F.col("largest")
-    loose, settled, draw = F.col("loose_sides"), F.col("settled_sides"), F.xxhash64("row")
-    side = F.when(is_settled, loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose))
-    opposites = F.sequence(F.lit(0), F.when(is_settled, loose).otherwise(loose + settled) - 1)
-    seats = lookup(members, homes.where(loose > 0), "home", "inner").select(
-        "row", "part", "home", side.alias("side"), F.explode(opposites).alias("opposite")
+def _text_tiles(candidates: DataFrame, tile_bytes: int, similarity: Similarity) -> GroupedData:
+    """Tiles that cover every pair of documents of different parts whose sketches are close."""
+    groups = _sketch_tiles(candidates, tile_bytes, similarity).applyInArrow(
+        lambda tile: _close_groups(tile, similarity),
+        f"{corpus.ROW_FIELD}, part long, weight int, home long",
     )
-    tile = F.struct("home", F.least("side", "opposite"), F.greatest("side", "opposite"))
-    seated = lookup(seats, candidates.select("row", "text"), "row", "inner")
-    return seated.select(tile.alias("tile"), "side", "part", "text").groupBy("tile")
+    members = corpus.store(groups).withColumn("is_aloof", F.lit(False))
+    seated = seats(members, open_homes(members, tile_bytes))
+    return lookup(seated, candidates.select("row", "text"), "row", "inner").groupBy("tile")
+
+
+def _sketch_tiles(candidates: DataFrame, tile_bytes: int, similarity: Similarity) -> GroupedData:
+    """Tiles that cover every pair of a home's documents that may add a link."""
+    sketched = corpus.store(candidates.drop("novelty", "text"))
+    weight = (F.length("sketch") + 4 * F.size("homes") + _SKETCH_WEIGHT).alias("weight")
+    members = sketched.select("row", "part", weight, F.explode("homes").alias("home"))
+    members = members.withColumn("is_aloof", F.lit(False))
+    homes = corpus.store(open_homes(members, tile_bytes))
+
+    crowded = homes.where(F.col("loose") > _SIDES_WORTH_A_COUNT * tile_bytes)
+    if not crowded.isEmpty():
+        crowd = lookup(members, crowded, "home", "left_semi").select("row").distinct()
+        texts = lookup(candidates.select("row", "text"), corpus.store(crowd), "row", "left_semi")
+        aloof = corpus.store(_aloof_rows(texts, similarity)).withColumn("is_aloof", F.lit(True))
+        members = lookup(members.drop("is_aloof"), aloof, "row").fillna({"is_aloof": False})
+        homes = open_homes(members, tile_bytes)
+
+    seated = lookup(seats(members, homes), sketched.drop("part"), "row", "inner")
+    earlier = F.filter("homes", lambda home: home < F.col("tile.home"))
+    return seated.withColumn("earlier_homes", earlier).drop("homes").groupBy("tile")
+
+
+def _aloof_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `row`s with more shingles to themselves than their share of what a link may differ in.
+
+    What two texts have to themselves adds up, so no two of these rows are similar.
+    """
+
+    def keys_of(pack: pa.Table) -> Ragged:
+        return similarity.hashed_sets(pack["text"])
+
+    def finish(pack: pa.Table, ask: Ask) -> pa.Table:
+        sets = keys_of(pack)
+        own = np.diff(bounds_of(ask(sets.values).homes == NO_HOME)[sets.bounds])
+        is_aloof = ~similarity.may_hold(2 * own, sets.sizes(), sets.sizes())
+        return pack.select(["row"]).filter(is_aloof)
+
+    return map_with_sharing(texts, keys_of, finish, corpus.ROW_FIELD)
+
+
+def _close_groups(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Give a new `home` to each group of a tile's documents that close sketches connect.
+
+    Returns a document at most once, and not at all if its sketch rules out every link here.
+    """
+    name = hash(tuple(tile["tile"][0].as_py().values()))
+    tile = tile.drop_columns("tile").sort_by("side")
+    sides, parts, sizes = (tile[column].to_numpy() for column in ("side", "part", "n_shingles"))
+    sketches, groups = PortableSketches(tile["sketch"]), np.arange(len(tile))
+    counts = pc.list_value_length(tile["earlier_homes"]).to_numpy()
+    earlier = Ragged(pc.list_flatten(tile["earlier_homes"]).to_numpy(), bounds_of(counts))
+
+    def have_met(one: int, others: np.ndarray) -> np.ndarray:
+        theirs = earlier.values[ranges(earlier.bounds[others], counts[others])]
+        return np.diff(bounds_of(np.isin(theirs, earlier.of(one)))[bounds_of(counts[others])]) > 0
+
+    for one, others in open_pairs(sides, parts):
+        others = others[groups[others] != groups[one]]
+        others = others[similarity.may_hold(0, sizes[one], sizes[others])]
+        distances = sketches.distances(one, others)
+        close = others[similarity.may_hold(distances, sizes[one], sizes[others])]
+        if len(close):
+            groups[np.isin(groups, groups[close[~have_met(one, close)]])] = groups[one]
+    homes = mix(groups ^ name).view(np.int64)
+    members = tile.select(["row", "part", "weight"]).append_column("home", [homes])
+    return members.filter(np.bincount(groups)[groups] > 1)
 
 
 def _link(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -168,7 +236,6 @@ def _link(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """
     tile = tile.select(["side", "part", "text"]).sort_by("side")
     sides, before = tile["side"].to_numpy(), tile["part"].to_numpy()
-    second_side = int(np.searchsorted(sides, sides[-1]))
     sets = similarity.hashed_sets(tile["text"])
     sketches, sizes, parts = folded(sets), sets.sizes(), before.copy()
     texts, shingles = tile["text"].cast(pa.large_binary()).to_pylist(), cache(similarity.shingles)
@@ -176,9 +243,7 @@ def _link(tile: pa.Table, similarity: Similarity) -> pa.Table:
     def are_linked(one: int, other: int) -> bool:
         return similarity.holds(shingles(texts[one]), shingles(texts[other]))
 
-    for one in range(second_side or len(tile) - 1):
-        start = second_side or one + 1
-        others = start + np.flatnonzero(parts[start:] != parts[one])
+    for one, others in open_pairs(sides, parts):
         distances = hamming(sketches[one], sketches[others])
         for other in others[similarity.may_hold(distances, sizes[one], sizes[others])].tolist():
             if parts[other] != parts[one] and are_linked(one, other):

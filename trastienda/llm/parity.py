@@ -7,29 +7,34 @@ sets' symmetric difference. That stays true of the two short forms used here:
 - *Blocks*: the vector cut into parts, each digested as the XOR of the places of its set bits. Sets
   that differ in `d` shingles differ in at most `d` blocks.
 - *Folded* bits: the vector XORed on to itself down to a few bits per shingle, to compare at speed.
+  A *portable* sketch has a power of two of them, so it can be folded on to match any shorter one.
 """
 
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
 from trastienda.llm.arrays import (
     WHITE_SPACE,
     Ragged,
     Texts,
+    binary_array,
     bounds_of,
     byte_classes,
     hash_grams,
     hash_tokens,
     mix,
     ranges,
+    text_bytes,
     text_slices,
 )
 
 _WORDS = byte_classes(WHITE_SPACE)
 _FOLDED_BITS_PER_SHINGLE = 4
+_PORTABLE_BITS_PER_SHINGLE = 6
 
 
 class Blocks(NamedTuple):
@@ -112,3 +117,43 @@ def folded(sets: Ragged) -> np.ndarray:
 
 def hamming(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count(others ^ sketch).sum(axis=1, dtype=np.int64)
+
+
+def portable(sets: Ragged, chosen: np.ndarray) -> pa.Array:
+    """The sketches of the chosen sets as bytes, each of a length that its own size decides."""
+    sizes = sets.sizes()[chosen]
+    hashes = sets.values[ranges(sets.bounds[chosen], sizes)]
+    widths = np.int64(1) << np.frexp(sizes * _PORTABLE_BITS_PER_SHINGLE // 64)[1]
+    bounds = bounds_of(widths)
+    sketches = np.zeros(bounds[-1], np.uint64)
+    places = (hashes >> 6).astype(np.int64) % np.repeat(widths, sizes)
+    bits = np.uint64(1) << (hashes & 63)
+    np.bitwise_xor.at(sketches, np.repeat(bounds[:-1], sizes) + places, bits)
+    return binary_array(sketches, 8 * bounds[:-1], 8 * bounds[1:])
+
+
+class PortableSketches:
+    """Sketches of differing lengths. Two are compared at the length of the shorter."""
+
+    def __init__(self, sketches: Texts):
+        data, bounds = text_bytes(sketches)
+        self._words = Ragged(data.view(np.uint64), bounds // 8)
+        self._widths = self._words.sizes()
+        self._foldings: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def distances(self, one: int, others: np.ndarray) -> np.ndarray:
+        widths = np.minimum(self._widths[others], self._widths[one])
+        distances = np.empty(len(others), np.int64)
+        for width in np.unique(widths).tolist():
+            (sketches, rows), some = self._folded_to(width), widths == width
+            distances[some] = hamming(sketches[rows[one]], sketches[rows[others[some]]])
+        return distances
+
+    def _folded_to(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """A row of `width` words for each sketch that has as many, and each sketch's row."""
+        if width not in self._foldings:
+            is_wide = self._widths >= width
+            layers = self._words.values[np.repeat(is_wide, self._widths)].reshape(-1, width)
+            firsts = bounds_of(self._widths[is_wide] // width)[:-1]
+            self._foldings[width] = np.bitwise_xor.reduceat(layers, firsts), is_wide.cumsum() - 1
+        return self._foldings[width]
