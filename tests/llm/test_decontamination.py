@@ -1,8 +1,10 @@
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.support import (
@@ -16,7 +18,7 @@ from tests.llm.support import (
     table,
 )
 from tests.support.comparing import rows_of
-from trastienda.llm import edit_matching
+from trastienda.llm import decontamination, edit_matching
 from trastienda.llm.arrays import Ragged, bounds_of, mix
 from trastienda.llm.decontamination import drop_contaminated, find_leaks
 from trastienda.llm.edit_matching import PatternSet, best_match
@@ -111,6 +113,24 @@ def test_the_whole_search_equals_a_full_table_of_distances(spark):
     assert rows_of(found.selectExpr("doc_id", "inline(leaks)")) == expected
 
 
+@pytest.mark.parametrize(("blocks_per_scan", "scans"), [(16, 1), (3, 2)])
+def test_several_blocks_share_a_scan(spark, configure, monkeypatch, blocks_per_scan, scans):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    monkeypatch.setattr(decontamination, "_BLOCKS_PER_SCAN", blocks_per_scan)
+    monkeypatch.setattr(decontamination, "_WORDS_PER_TURN", 100)
+    items = [(at, prose(at, 20)) for at in range(30)]
+    rows = [(at, f"{prose(at + 100, 9)} {edited(item, at, 3)}") for at, item in items]
+    fifth = sum(len(item.encode()) + 16 for _, item in items) // 5 + 1
+
+    scanned = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda: scanned.add(1) or True, "boolean").asNondeterministic()
+    docs = documents(spark, rows).where(count())
+    found = find_leaks(docs, benchmark_of(spark, items), block_bytes=fifth)
+    assert scanned.value == scans * len(rows)
+    expected = [(at, at, False, 3) for at, _ in items]
+    assert [leak[:4] for leak in rows_of(found.selectExpr("doc_id", "inline(leaks)"))] == expected
+
+
 def test_a_short_item_counts_with_an_error_but_a_single_word_condemns_nothing(spark):
     docs = documents(spark, [(1, f"the {prose(2, 30)}"), (2, edited(prose(1, 7), 1, 1))])
     benchmark = benchmark_of(spark, [(1, "The?"), (2, prose(1, 7))])

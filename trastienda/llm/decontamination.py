@@ -1,6 +1,7 @@
 """Finding documents that contain benchmark items, even reworded a little (see `edit_matching`)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from math import ceil
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trastienda.llm import corpus
-from trastienda.llm.arrays import text_slices
+from trastienda.llm.arrays import Ragged, text_slices
 from trastienda.llm.edit_matching import PatternSet, hash_words
 from trastienda.operators.frames import union_all
 
@@ -18,6 +19,9 @@ MIN_EXCERPT_WORDS = 8
 MIN_EVIDENCE = 6
 
 _BLOCK_BYTES = 8 << 20
+_BLOCKS_PER_SCAN = 16
+# With several blocks, a task holds so many words of the corpus while it indexes each in turn.
+_WORDS_PER_TURN = 1 << 23
 _LEAK_FIELDS = "item_id long, is_excerpt boolean, distance long, end_word long, evidence long"
 
 
@@ -43,8 +47,8 @@ def find_leaks(
         error_percent: The errors allowed per hundred words of an item or line, rounded down.
         min_excerpt_words: A line of an item is sought on its own too if it is this long, since
             questions leak without their answers.
-        block_bytes: How much of the benchmark is broadcast at once. The corpus is scanned once
-            for each such block.
+        block_bytes: How much of the benchmark a task has indexed at a time. One scan of the corpus
+            serves sixteen such blocks, which bounds what is broadcast.
     """
     leaks = _leaks(docs, benchmark, error_percent, min_excerpt_words, block_bytes)
     none = F.array().cast(leaks.schema["leaks"].dataType)
@@ -76,10 +80,10 @@ def _leaks(
     patterns = _patterns(benchmark)
     blocks = max(ceil(corpus.total(patterns, F.octet_length("text") + 16) / block_bytes), 1)
     block = F.pmod(F.xxhash64("item_id", "text"), blocks)
-    texts = corpus.keyed_texts(docs)
+    texts, parts = corpus.keyed_texts(docs), [patterns.where(block == at) for at in range(blocks)]
     matches = union_all(
-        _scan(texts, patterns.where(block == number).toArrow(), error_percent, min_excerpt_words)
-        for number in range(blocks)
+        _scan(texts, parts[first : first + _BLOCKS_PER_SCAN], error_percent, min_excerpt_words)
+        for first in range(0, blocks, _BLOCKS_PER_SCAN)
     )
     match = F.struct(*matches.drop("row").columns)
     leak = F.min_by(match, F.struct(-F.col("evidence"), "distance", match)).alias("leak")
@@ -96,29 +100,60 @@ def _patterns(benchmark: DataFrame) -> DataFrame:
     return corpus.store(patterns.select("item_id", is_excerpt, "text").distinct())
 
 
+def _usable(block: pa.Table, min_excerpt_words: int) -> pa.Table:
+    shortest = np.where(block["is_excerpt"].to_numpy(), max(min_excerpt_words, 1), 1)
+    return block.filter(hash_words(block["text"]).sizes() >= shortest)
+
+
+def _turns(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple[pa.Array, Ragged]]]:
+    """Slices of rows with their hashed words, gathered until they hold `size` words and rows."""
+    turn, held = [], 0
+    for batch in batches:
+        for first, some in text_slices(batch["text"]):
+            # Taken, not sliced: a slice would keep the batch's texts in memory too.
+            rows, words = batch["row"].take(np.arange(len(some)) + first), hash_words(some)
+            turn.append((rows, words))
+            held += len(words.values) + len(rows)
+        if turn and held >= size:
+            yield turn
+            turn, held = [], 0
+    if turn:
+        yield turn
+
+
 def _scan(
-    texts: DataFrame, block: pa.Table, error_percent: int, min_excerpt_words: int
+    texts: DataFrame, blocks: Sequence[DataFrame], error_percent: int, min_excerpt_words: int
 ) -> DataFrame:
-    """The matches of one block of patterns in all texts."""
-    shortest = np.where(block["is_excerpt"].to_numpy(), max(min_excerpt_words, 1), 1)
-    usable = block.filter(hash_words(block["text"]).sizes() >= shortest)
-    shared = texts.sparkSession.sparkContext.broadcast(usable)
+    """The matches of some blocks of patterns in all texts, which are read and hashed only once."""
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    shared = [broadcast(_usable(block.toArrow(), min_excerpt_words)) for block in blocks]
+    words_per_turn = _WORDS_PER_TURN if len(shared) > 1 else 0
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = hash_words(shared.value["text"])
-        items, sizes = shared.value.select(["item_id", "is_excerpt"]), words.sizes()
-        patterns = PatternSet(words, sizes * error_percent // 100)
-        for batch in batches:
-            matches = [
-                match._replace(text=first + match.text)
-                for first, some in text_slices(batch["text"])
-                for match in patterns.search(hash_words(some))
-            ]
-            rows, numbers, distances, ends = np.array(matches, np.int64).reshape(-1, 4).T
-            found = items.take(numbers).add_column(0, "row", batch["row"].take(rows))
-            found = found.append_column("distance", [distances]).append_column("end_word", [ends])
-            yield from found.append_column("evidence", [sizes[numbers] - distances]).to_batches()
+        @lru_cache(maxsize=1)
+        def indexed(block: int) -> tuple[pa.Table, np.ndarray, PatternSet]:
+            words = hash_words(shared[block].value["text"])
+            items, sizes = shared[block].value.select(["item_id", "is_excerpt"]), words.sizes()
+            return items, sizes, PatternSet(words, sizes * error_percent // 100)
+
+        for turn in _turns(batches, words_per_turn):
+            for block in range(len(shared)):
+                yield from _matches(turn, *indexed(block)).to_batches()
 
     matches = corpus.store(texts.mapInArrow(search, f"{corpus.ROW_FIELD}, {_LEAK_FIELDS}"))
-    shared.destroy()
+    for block in shared:
+        block.destroy()
     return matches
+
+
+def _matches(
+    turn: list[tuple[pa.Array, Ragged]], items: pa.Table, sizes: np.ndarray, patterns: PatternSet
+) -> pa.Table:
+    keys, matches = [], []
+    for rows, words in turn:
+        matches.append(np.array(list(patterns.search(words)), np.int64).reshape(-1, 4))
+        keys.append(rows.take(matches[-1][:, 0]))
+    _, numbers, distances, ends = np.concatenate(matches).T
+    found = items.take(numbers).add_column(0, "row", pa.concat_arrays(keys))
+    found = found.append_column("distance", [distances]).append_column("end_word", [ends])
+    return found.append_column("evidence", [sizes[numbers] - distances])
