@@ -11,7 +11,7 @@ from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, assert_passes_through, documents, edited, prose, sample_rows
 from tests.support.comparing import rows_of
 from trastienda.llm import near_duplicates
-from trastienda.llm.near_duplicates import find_near_duplicates
+from trastienda.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from trastienda.llm.parity import PortableSketches, Similarity, folded, hamming, portable
 from trastienda.llm.queries import near_duplicate_groups
 
@@ -119,6 +119,13 @@ def test_odd_rows(odd_docs):
     assert outcomes(result) == Counter(brute_force.near_duplicates(ODD_ROWS))
 
 
+def test_dropping_keeps_one_of_equal_rows_and_each_text_of_a_shared_id(spark):
+    kept = [(1, "one"), (2, "two"), (2, "other"), (3, "three"), (None, "one"), (None, None)]
+    result = drop_near_duplicates(documents(spark, [*kept, (1, "one"), (4, "ONE"), (None, "one")]))
+    assert_passes_through(result)
+    assert Counter(map(tuple, result.select("doc_id", "text").collect())) == Counter(kept)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, rows):
     result = find_near_duplicates(documents(spark, rows))

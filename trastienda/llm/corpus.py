@@ -63,6 +63,17 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return attach(docs, store(unwanted.select("row")), "left_anti")
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """One document per `row` key. Only those whose id repeats are compared for that."""
+    key, whole_id = private_name(), F.struct(F.col("doc_id").cast("long").alias("doc_id"))
+    repeated = store(docs.groupBy(whole_id.alias(key)).count().where("count > 1").select(key))
+    if repeated.isEmpty():
+        return docs
+    keyed = docs.withColumn(key, whole_id)
+    alone, others = (lookup(keyed, repeated, key, how) for how in ("left_anti", "left_semi"))
+    return alone.drop(key).union(others.withColumn(key, row_key()).dropDuplicates([key]).drop(key))
+
+
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to shared scratch space, and free the shuffle files that led to them at once."""
     spark = rows.sparkSession

@@ -72,8 +72,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     with corpus.working_tables(docs.sparkSession) as keep:
         copies = keep(_components(docs, similarity, TILE_BYTES).where("component_id < row.doc_id"))
-    kept, key = corpus.without(docs, copies), corpus.private_name()
-    return kept.withColumn(key, corpus.row_key()).dropDuplicates([key]).drop(key)
+    return corpus.without(corpus.distinct_rows(docs), copies)
 
 
 def with_homes(texts: DataFrame, similarity: Similarity) -> DataFrame:
