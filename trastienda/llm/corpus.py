@@ -58,9 +58,14 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     return lookup(keyed, results.withColumnRenamed("row", key), key, how).drop(key)
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `row` key isn't an unwanted one."""
-    return attach(docs, store(unwanted.select("row")), "left_anti")
+def without(docs: DataFrame, unwanted: DataFrame, are_many: bool = False) -> DataFrame:
+    """The documents whose `row` key isn't an unwanted one.
+
+    Say `are_many` of keys that are a good share of any corpus. They are then never broadcast, but
+    hashed by partition, so that the texts stream past them without being sorted.
+    """
+    keys = store(unwanted.select("row"))
+    return attach(docs, keys.hint("shuffle_hash") if are_many else keys, "left_anti")
 
 
 def distinct_rows(docs: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def screen(
 def drop_rejected(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
     """The rows, as they are, that `screen` keeps by its usual settings."""
     verdicts = _verdicts(docs, labels, stratum, RULES, RISK, CONFIDENCE)
-    return corpus.without(docs, verdicts.where("NOT kept"))
+    return corpus.without(docs, verdicts.where("NOT kept"), are_many=True)
 
 
 def _verdicts(
