@@ -23,8 +23,8 @@ from trastienda.llm.token_formats import specimens
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def base_spans(text: str) -> list[tuple[str, int, int]]:
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 8]
+def base_spans(text: str, group: int = 2) -> list[tuple[str, int, int]]:
+    spans = [("assign", *m.span(group)) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -111,8 +111,9 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
 def test_the_report_has_the_base_spans_and_leaves_prose_alone(spark, medium_dir):
     texts, rows = dict(sample_rows(medium_dir)), rows_of(secret_spans(spark, medium_dir))
     assert len(rows) == len(texts)
-    for doc_id, n_assign, n_access, n_hex, digest, spans, whole_matches in rows:
-        base = [":".join(map(str, span)) for span in base_spans(texts[doc_id])]
+    for doc_id, n_assign, n_access, n_hex, digest, spans, whole_matches, values in rows:
+        base = [":".join(map(str, span)) for span in base_spans(texts[doc_id], group=0)]
+        assert values == ",".join(":".join(map(str, span)) for span in base_spans(texts[doc_id]))
         assert n_assign + n_access + n_hex == len(base)
         assert digest == sha256(",".join(base).encode()).hexdigest()
         matches = [match for match in re.finditer(ASSIGN, texts[doc_id]) if len(match[2]) >= 8]
@@ -120,3 +121,17 @@ def test_the_report_has_the_base_spans_and_leaves_prose_alone(spark, medium_dir)
         for span in set(spans.split(",")) - {"", *base}:
             _, start, end = span.split(":")
             assert re.search(r"\d[a-fA-F]", texts[doc_id][int(start) : int(end)])
+
+
+def test_the_report_orders_whole_matches_by_their_start(spark, tmp_path):
+    expected = {
+        f"😀 token = '{'ab' * 16}'": "assign:2:43,hex:11:43",
+        f"{'0' * 31}api_key={'AKIA' * 4}": "hex:0:32,assign:31:55,access:39:55",
+        "token=short": "",
+        None: "",
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = rows_of(secret_spans(spark, str(tmp_path)), "doc_id", "base_sha256", "spans")
+    for (_, digest, spans), base in zip(rows, expected.values(), strict=True):
+        assert digest == sha256(base.encode()).hexdigest()
+        assert [at for at in spans.split(",") if not at.startswith("format_")] == base.split(",")

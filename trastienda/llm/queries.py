@@ -94,25 +94,34 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has credentials. Formats are learned from the corpus and specimens."""
+    """Where each document has credentials. Formats are learned from the corpus and specimens.
+
+    A span is a whole match, so an assignment's begins at its name. `value_spans` has the base
+    spans with only the assigned values.
+    """
     docs = _documents(spark, data_dir)
     found = sample_examples(labelled_credentials(docs), EXAMPLES_PER_FORMAT)
     scanned = scan_secrets(docs, fit_secret_model(docs, specimens(EXAMPLES_PER_FORMAT) | found))
     kinds = [base.kind for base in BASE_PATTERNS]
 
-    def of_kind(*wanted: str) -> Column:
-        return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
+    def as_match(span: Column, place: Column) -> Column:
+        start, end, kind = span["match_start"], span["end"], span["kind"]
+        return F.struct(start.alias("start"), place, end.alias("end"), kind.alias("kind"))
+
+    def of_kind(spans: str, *wanted: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*wanted))
 
-    def listed(spans: Column | str, start: str = "start") -> Column:
-        texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at[start], at["end"]))
+    def listed(spans: Column | str) -> Column:
+        texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
         return F.array_join(texts, ",")
 
-    return scanned.select(
+    return scanned.withColumn("matches", F.sort_array(F.transform("secrets", as_match))).select(
         "doc_id",
-        *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in kinds),
-        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
-        listed("secrets").alias("spans"),
-        listed(of_kind(*kinds), "match_start").alias("whole_matches"),
+        *(_count(of_kind("matches", kind)).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind("matches", *kinds)), 256).alias("base_sha256"),
+        listed("matches").alias("spans"),
+        listed(of_kind("matches", *kinds)).alias("whole_matches"),
+        listed(of_kind("secrets", *kinds)).alias("value_spans"),
     )
 
 
