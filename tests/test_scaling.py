@@ -69,6 +69,12 @@ def largest_share(frame: DataFrame) -> float:
     return tasks.value_counts(normalize=True).max()
 
 
+def broadcast_keys(plan: str) -> set[str]:
+    """The key columns of each broadcast join in a formatted plan."""
+    keys = re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(.*)\]", plan)
+    return {re.sub(r"#\d+L?", "", each) for each in keys}
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_totals(hot_rows):
     totals = hot_rows.groupBy("key").count()
     assert largest_share(hot_rows.join(totals, "key", "left")) > 0.5
@@ -132,3 +138,8 @@ def test_staging_reads_an_export_once(shop, staging, monkeypatch, job):
     else:
         purchases.stage_purchases(f"{shop()}/compras_raw.parquet", staging)
     assert [counter.value for counter in scanned] == [1]
+
+
+def test_misspelt_skus_are_matched_by_broadcasting_only_their_lengths(spark, shop, plan_of):
+    data = shop(ventas_raw=[{"sku_variante": "REM-AZU-X"}])
+    assert broadcast_keys(plan_of(QUERIES["suggest_sku_fixes"](spark, data))) == {"_length"}

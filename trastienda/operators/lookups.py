@@ -17,6 +17,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small else table
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows shuffle both of its sides.
+
+    Spark judges a side by its compressed files, and exploded rows by those that they came from.
+    It would gather millions of rows in one process in the belief that they are few.
+    """
+    return rows.hint("merge")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:

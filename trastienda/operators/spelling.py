@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trastienda.operators.lookups import lookup
-from trastienda.sources.scratch import materialize
+from trastienda.operators.lookups import lookup, never_broadcast
 
 # Keys with a place from 1 up stand for a replacement there. These two stand for the other edits.
 _PROBE_IS_SHORTER = -1
 _PROBE_IS_LONGER = -2
+# A text has about two keys for each of its characters.
+_PROBE_CHARACTERS_PER_TASK = 250_000
 
 
 def without_character(text: Column, place: Column) -> Column:
@@ -26,18 +27,22 @@ def one_edit_matches(probes: DataFrame, words: DataFrame, column: str) -> DataFr
     the words can be counted per key before the join, and no list of pairs ever exists.
     """
     key = ["place", "rest"]
-    word_keys = _edit_keys(_of_near_length(words, probes, column), column, is_probe=False)
-    probe_keys = _edit_keys(_of_near_length(probes, words, column), column, is_probe=True)
-    # Few of the words' keys are asked for. Hashes sieve out the rest before texts are compared.
-    sieve = F.xxhash64(*key).alias("_hash")
-    asked_for = materialize(probe_keys.select(sieve).distinct())
+    near_probes = _of_near_length(probes, words, column)
+    near_words = _of_near_length(words, probes, column)
+    characters = near_probes.agg(F.sum("_length")).first()[0] or 0
+    usual_tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, characters // _PROBE_CHARACTERS_PER_TASK)
+    probe_keys = _edit_keys(near_probes, column, is_probe=True).repartition(tasks, *key)
+    word_keys = _edit_keys(near_words, column, is_probe=False).repartition(tasks, *key)
+    # Spark takes the keys to be as few as the texts, and would broadcast them. Instead each task
+    # holds its share of the probes' keys, and those of the words stream past it unsorted.
     per_key = (
-        lookup(word_keys.select("*", sieve), asked_for, "_hash", "left_semi")
+        word_keys.join(probe_keys.hint("shuffle_hash"), key, "left_semi")
         .groupBy(*key)
         .agg(F.count_distinct(column).alias("candidates"), F.min(column).alias("suggestion"))
     )
     return (
-        lookup(probe_keys, per_key, key, "inner")
+        probe_keys.join(never_broadcast(per_key), key)
         .groupBy(column)
         .agg(F.sum("candidates").alias("candidates"), F.min("suggestion").alias("suggestion"))
     )
@@ -47,7 +52,7 @@ def _of_near_length(texts: DataFrame, others: DataFrame, column: str) -> DataFra
     """Drop texts that are too long or short to match, before they are copied per character."""
     length = F.length(column)
     near = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("_length")).distinct()
-    return lookup(texts.withColumn("_length", length), near, "_length", "left_semi")
+    return lookup(texts.withColumn("_length", length), F.broadcast(near), "_length", "left_semi")
 
 
 def _edit_keys(texts: DataFrame, column: str, is_probe: bool) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trastienda.functions.text import normalize_sku
 from trastienda.operators.frames import spread, union_all
+from trastienda.operators.lookups import never_broadcast
 from trastienda.operators.spelling import one_edit_matches
 from trastienda.schemas.raw import PURCHASE_EXPORT, TILL_EXPORT
 from trastienda.schemas.stored import VARIANTS
@@ -25,6 +26,6 @@ def suggest_sku_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
         for export in (TILL_EXPORT, PURCHASE_EXPORT)
     )
     counted = used.groupBy("sku").agg(F.count("sku").alias("line_count")).where("line_count > 0")
-    unknown = materialize(counted.join(stored, "sku", "left_anti"))
+    unknown = materialize(counted.join(never_broadcast(stored), "sku", "left_anti"))
     matches = one_edit_matches(unknown.select("sku"), spread(stored, "sku"), "sku")
-    return unknown.join(matches, "sku", "left").fillna({"candidates": 0})
+    return unknown.join(never_broadcast(matches), "sku", "left").fillna({"candidates": 0})
