@@ -8,6 +8,7 @@ import pytest
 from tests.support.comparing import open_duckdb, rows_of, sql_rows
 from tests.support.shop import DNI
 from trastienda.errors import ConstraintViolation, InputError
+from trastienda.plans.loading import monthly
 from trastienda.plans.loading import refresh as refreshing
 from trastienda.plans.loading.create import create_tables
 from trastienda.plans.loading.customers import upsert_customers
@@ -227,6 +228,33 @@ def test_a_stopped_monthly_load_goes_on(shop, staging, warehouse_on):
         assert final[:2] == earlier and len({row[0] for row in final}) == len(final) == 5
 
 
+@pytest.mark.parametrize("is_overtaken", [False, True])
+def test_a_restart_checks_again_only_if_the_warehouse_changed(
+    spark, shop, staging, warehouse_on, monkeypatch, is_overtaken
+):
+    data = shop(ventas_raw=[{"ticket_nro": 500 + n, "fecha_hora": f"2025-0{n}-05"} for n in (1, 2)])
+    warehouse = warehouse_on(data)
+    stage_sales(f"{data}/ventas_raw.parquet", staging)
+
+    def stop_in_february(progress: float) -> None:
+        if progress == 1:
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        append_sales_by_month(staging, warehouse, stop_in_february)
+    if is_overtaken:
+        append_sales(staging, warehouse)
+    checks, check = [], monthly.DocumentLoad
+    monkeypatch.setattr(monthly, "DocumentLoad", lambda *given: checks.append(1) or check(*given))
+    for months in (["2025-02"], []):
+        figures = append_sales_by_month(staging, Warehouse(spark, warehouse.root))
+        assert figures["loaded_months"] == months
+    assert len(checks) == int(is_overtaken)
+    assert contents(warehouse, stored.SALE_HEADERS, "ticket_nro") == [(1,), (501,), (502,)]
+    sales = contents(warehouse, stored.SALE_HEADERS, "id")
+    assert contents(warehouse, stored.SALE_LINES, "venta_id") == sales == sorted(set(sales))
+
+
 def test_posting_in_the_middle_of_a_monthly_load_misses_no_line(spark, shop, staging, warehouse_on):
     tickets = [{"ticket_nro": 510 - n, "fecha_hora": f"2025-0{n}-05"} for n in (3, 2, 1)]
     data = shop(ventas_raw=tickets)

@@ -14,6 +14,7 @@ from trastienda.operators.ranges import covering_ranges
 from trastienda.plans.staging import purchases, sales
 from trastienda.plans.views import sales_of_month
 from trastienda.queries import QUERIES
+from trastienda.sizing import bounded_tasks
 from trastienda.sources.tables import Tables
 
 ROWS = 40_000
@@ -143,3 +144,16 @@ def test_staging_reads_an_export_once(shop, staging, monkeypatch, job):
 def test_misspelt_skus_are_matched_by_broadcasting_only_their_lengths(spark, shop, plan_of):
     data = shop(ventas_raw=[{"sku_variante": "REM-AZU-X"}])
     assert broadcast_keys(plan_of(QUERIES["suggest_sku_fixes"](spark, data))) == {"_length"}
+
+
+def test_tasks_follow_the_input_until_the_last_block_ends(spark, configure, plan_of):
+    split, piece = "files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"
+    configure({f"spark.sql.{piece}": "8k"})
+    before, rows = spark.conf.getAll, spark.range(100, numPartitions=20)
+    with pytest.raises(OSError), bounded_tasks(rows, megabytes=1):
+        with bounded_tasks(spark.range(1)):
+            pass
+        assert ", 40), ENSURE" in plan_of(rows.groupBy(F.col("id") % 7).count())
+        assert [spark.conf.get(f"spark.sql.{key}") for key in (split, piece)] == ["1048576", "8192"]
+        raise OSError("disk full")
+    assert spark.conf.getAll == before

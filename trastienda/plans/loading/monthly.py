@@ -2,23 +2,81 @@
 
 from collections.abc import Callable
 from contextlib import suppress
+from dataclasses import asdict, dataclass
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trastienda.functions.times import month_label
 from trastienda.operators.lookups import join_parent
-from trastienda.plans.loading.documents import LOADED, DocumentLoad
+from trastienda.plans.loading.documents import LOADED, DocumentLoad, after_committed
 from trastienda.plans.loading.sales import TICKETS, trial_staged_sales
 from trastienda.plans.reporting import Report, report
+from trastienda.schemas.model import Table
 from trastienda.schemas.staged import STAGED_SALE_LINES, STAGED_TICKETS
-from trastienda.schemas.stored import SALE_HEADERS, SALE_LINES
+from trastienda.schemas.stored import SALE_HEADERS, SALE_LINES, STORED_TABLES
 from trastienda.session import run_together
+from trastienda.sizing import bounded_tasks
+from trastienda.sources import files
+from trastienda.sources.outputs import write_table
 from trastienda.sources.raw_inputs import fingerprint
-from trastienda.sources.scratch import materialize
 from trastienda.sources.staging import Staging
 from trastienda.sources.tables import Tables
-from trastienda.sources.warehouse import Warehouse
+from trastienda.sources.warehouse import Transaction, Warehouse
+
+_SALES = (SALE_HEADERS, SALE_LINES)
+# Months are committed in turn, so each is planned in pieces small enough to occupy many cores.
+_PIECE_MEGABYTES = 8
+
+
+@dataclass
+class _Plan:
+    """Checked and numbered rows that wait in the staging folder, filed by month.
+
+    Attributes:
+        schemas: The columns of the headers and of the lines, by table name.
+        holds_for: The staged lines and stored tables for which the remaining months are right.
+    """
+
+    months: list[str]
+    folder: str
+    schemas: dict[str, str]
+    numbered_after: list[int]
+    holds_for: str | None = None
+
+    def path(self, staging: Staging, table: Table) -> str:
+        return files.join(staging.folder, "planned", self.folder, table.name)
+
+    def is_stored(self, staging: Staging) -> bool:
+        marks = (files.join(self.path(staging, table), "_SUCCESS") for table in _SALES)
+        return all(files.exists(staging.spark, mark) for mark in marks)
+
+    def read(self, staging: Staging, table: Table) -> DataFrame:
+        reader = staging.spark.read.schema(self.schemas[table.name])
+        return reader.parquet(self.path(staging, table))
+
+    def write(self, staging: Staging, table: Table, rows: DataFrame) -> None:
+        rows = write_table(rows.select("month", *table.columns), self.path(staging, table), "month")
+        self.schemas[table.name] = ", ".join(map(" ".join, rows.dtypes))
+
+
+def _plan_months(staging: Staging, warehouse: Warehouse, committed: list[str]) -> _Plan:
+    staged = staging.read(STAGED_TICKETS).withColumn("month", month_label("sold_at"))
+    pending = staged.where(~F.col("month").isin(committed))
+    load = DocumentLoad(TICKETS, pending, staging.read(STAGED_SALE_LINES), warehouse)
+    months = sorted(row.month for row in load.documents.select("month").distinct().collect())
+    plan = _Plan(months, uuid4().hex, {}, list(load.numbered_after))
+    accepted = load.with_lines(load.with_outcome(LOADED))
+    writes = [partial(plan.write, staging, *each) for each in zip(_SALES, accepted)]
+    # A restart plans only some months, so it keeps the first run's full quarantine.
+    if not committed:
+        writes.append(partial(load.quarantine, staging))
+    if months:
+        with bounded_tasks(load.lines, megabytes=_PIECE_MEGABYTES):
+            run_together(staging.spark, *writes)
+    return plan
 
 
 def append_sales_by_month(
@@ -27,34 +85,36 @@ def append_sales_by_month(
     """Load the staged tickets in one commit per calendar month, skipping the recorded months.
 
     Months are recorded per staged delivery, so late tickets in a later one are still loaded.
-    `on_progress` hears the share of months begun, between each month's headers and its lines.
+    A restart goes on with the rows as they were checked, unless the sales or a table that they
+    refer to have changed since. `on_progress` hears the share of months begun, between each
+    month's headers and its lines.
     """
     record = f"{TICKETS.job}/{fingerprint(staging.spark, staging.path(STAGED_TICKETS))}"
-    committed = warehouse.notes.get(record, [])
-    staged = staging.read(STAGED_TICKETS).withColumn("month", month_label("sold_at"))
-    pending = staged.where(~F.col("month").isin(committed))
-    months = sorted(row.month for row in pending.select("month").distinct().collect())
+    staged_lines = fingerprint(staging.spark, staging.path(STAGED_SALE_LINES))
+    parents = [STORED_TABLES[name] for each in _SALES for name in warehouse.declared(each).parents]
+
+    def state(transaction: Transaction) -> str:
+        return f"{staged_lines}/{transaction.state_of([*_SALES, *parents])}"
+
+    committed, noted = warehouse.notes.get(record, []), warehouse.notes.get(f"{record}/plan")
+    plan = _Plan(**noted) if noted else _plan_months(staging, warehouse, committed)
+    months = [month for month in plan.months if month not in committed]
     if months:
-        load = DocumentLoad(TICKETS, pending, staging.read(STAGED_SALE_LINES), warehouse)
-        headers, lines = load.with_lines(load.with_outcome(LOADED))
-        headers, lines, _ = run_together(
-            staging.spark,
-            lambda: materialize(headers.select("month", *SALE_HEADERS.columns), "month"),
-            lambda: materialize(lines.select("month", *SALE_LINES.columns), "month"),
-            # A restart plans only some months, so it keeps the first run's full quarantine.
-            lambda: None if committed else load.quarantine(staging),
-        )
+        is_current = plan.holds_for in (None, state(warehouse.transaction()))
+        if not (is_current and plan.is_stored(staging)):
+            plan = _plan_months(staging, warehouse, committed)
+        planned = [plan.read(staging, table) for table in _SALES]
         for begun, month in enumerate(months, start=1):
-            in_month = F.col("month") == month
-            new_headers, new_lines = load.after_committed(
-                headers.where(in_month), lines.where(in_month)
-            )
-            with warehouse.transaction() as transaction:
-                transaction.append(SALE_HEADERS, new_headers)
+            of_month = (rows.where(F.col("month") == month) for rows in planned)
+            headers, lines = after_committed(TICKETS, *of_month, plan.numbered_after, warehouse)
+            with warehouse.transaction(rebalance=False) as transaction:
+                transaction.append(SALE_HEADERS, headers)
                 if on_progress:
                     on_progress(begun / len(months))
-                transaction.append(SALE_LINES, new_lines)
+                transaction.append(SALE_LINES, lines)
+                plan.holds_for = state(transaction)
                 transaction.note(record, [*committed, *months[:begun]])
+                transaction.note(f"{record}/plan", asdict(plan))
     return report("load_sales_by_month", skipped_months=committed, loaded_months=months)
 
 
