@@ -366,6 +366,17 @@ def test_a_failed_refresh_stops_what_depends_on_it(shop, staging, warehouse_on,
     assert contents(warehouse, stored.SALE_LINES, "variante_id") == [(1,), (2,)]
 
 
+def test_a_load_compresses_its_files_and_keeps_skus_as_given(shop, staging, warehouse_on):
+    data = shop(ventas_raw=[{}, {"sku_variante": " lost "}, {"sku_variante": "GONE"}])
+    warehouse = warehouse_on(data)
+    stage_sales(f"{data}/ventas_raw.parquet", staging)
+    tickets = append_sales(staging, warehouse).outcomes
+    assert {path.suffix for path in Path(staging.folder).glob("sale_*/part-*")} == {".gz"}
+    for table in (tickets, warehouse.read_own(stored.SALE_LINES)):
+        assert {path.split(".")[-2] for path in table.inputFiles()} == {"zstd"}
+    assert rows_of(staging.rejected("load_sales_lines"), "sku") == [(" lost ",), ("GONE",)]
+
+
 def test_a_refresh_equals_its_loads_in_turn(spark, awkward_dir):
     loaded = {
         "clientes": f"SELECT id, dni FROM ({statement('load_customers')})",

@@ -20,7 +20,7 @@ from trastienda.schemas.stored import SALE_HEADERS, SALE_LINES, STORED_TABLES
 from trastienda.session import run_together
 from trastienda.sizing import bounded_tasks
 from trastienda.sources import files
-from trastienda.sources.outputs import write_table
+from trastienda.sources.outputs import COMPACT_CODEC, write_table
 from trastienda.sources.raw_inputs import fingerprint
 from trastienda.sources.staging import Staging
 from trastienda.sources.tables import Tables
@@ -58,7 +58,8 @@ class _Plan:
         return reader.parquet(self.path(staging, table))
 
     def write(self, staging: Staging, table: Table, rows: DataFrame) -> None:
-        rows = write_table(rows.select("month", *table.columns), self.path(staging, table), "month")
+        rows = rows.select("month", *table.columns)
+        write_table(rows, self.path(staging, table), "month", codec=COMPACT_CODEC)
         self.schemas[table.name] = ", ".join(map(" ".join, rows.dtypes))
 
 

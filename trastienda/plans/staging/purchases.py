@@ -14,6 +14,7 @@ from trastienda.schemas.codes import ORDER_STATUSES
 from trastienda.schemas.raw import PURCHASE_EXPORT
 from trastienda.schemas.staged import STAGED_ORDERS, STAGED_ORDER_LINES
 from trastienda.session import run_together
+from trastienda.sizing import bounded_tasks
 from trastienda.sources.raw_inputs import read_raw
 from trastienda.sources.staging import Staging, store_screened
 from trastienda.sources.tables import Tables
@@ -90,13 +91,15 @@ def count_by_status(headers: DataFrame) -> DataFrame:
 def stage_purchases(input_path: str, staging: Staging) -> Report:
     """Stage a purchase export's headers and lines, and quarantine its invalid lines."""
     source = read_raw(staging.spark, input_path, PURCHASE_EXPORT)
-    lines, rejects = store_screened(screen_purchases(source.rows), PURCHASE_EXPORT, _line_columns())
-    header_count, line_count, rejected = run_together(
-        staging.spark,
-        lambda: staging.write(STAGED_ORDERS, group_purchase_headers(lines)),
-        lambda: staging.write(STAGED_ORDER_LINES, lines),
-        lambda: staging.quarantine("stage_purchases", rejects, source.unreadable),
-    )
+    with bounded_tasks(source.rows):
+        screened = screen_purchases(source.rows)
+        lines, rejects = store_screened(screened, PURCHASE_EXPORT, _line_columns())
+        header_count, line_count, rejected = run_together(
+            staging.spark,
+            lambda: staging.write(STAGED_ORDERS, group_purchase_headers(lines)),
+            lambda: staging.write(STAGED_ORDER_LINES, lines),
+            lambda: staging.quarantine("stage_purchases", rejects, source.unreadable),
+        )
     statuses = count_by_status(staging.read(STAGED_ORDERS)).collect()
     return report(
         "stage_purchases",

@@ -15,6 +15,7 @@ from trastienda.schemas.codes import CHANNELS
 from trastienda.schemas.raw import TILL_EXPORT
 from trastienda.schemas.staged import STAGED_SALE_LINES, STAGED_TICKETS
 from trastienda.session import run_together
+from trastienda.sizing import bounded_tasks
 from trastienda.sources.cells import lacks, with_optional_columns
 from trastienda.sources.raw_inputs import read_raw
 from trastienda.sources.staging import Staging, store_screened
@@ -92,14 +93,15 @@ def group_sales_headers(lines: DataFrame) -> DataFrame:
 def stage_sales(input_path: str, staging: Staging) -> Report:
     """Stage a till export's headers and lines, and quarantine its invalid lines."""
     source = read_raw(staging.spark, input_path, TILL_EXPORT)
-    screened = screen_sales(spread(source.rows, "seq"))
-    lines, rejects = store_screened(screened, TILL_EXPORT, _line_columns())
-    header_count, line_count, rejected = run_together(
-        staging.spark,
-        lambda: staging.write(STAGED_TICKETS, group_sales_headers(lines)),
-        lambda: staging.write(STAGED_SALE_LINES, lines),
-        lambda: staging.quarantine("stage_sales", rejects, source.unreadable),
-    )
+    with bounded_tasks(source.rows):
+        screened = screen_sales(spread(source.rows, "seq"))
+        lines, rejects = store_screened(screened, TILL_EXPORT, _line_columns())
+        header_count, line_count, rejected = run_together(
+            staging.spark,
+            lambda: staging.write(STAGED_TICKETS, group_sales_headers(lines)),
+            lambda: staging.write(STAGED_SALE_LINES, lines),
+            lambda: staging.quarantine("stage_sales", rejects, source.unreadable),
+        )
     return report("stage_sales", headers=header_count, lines=line_count, rejected=rejected)
 
 
