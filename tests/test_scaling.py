@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trastienda.operators import lookups
 from trastienda.operators.ordered import accumulate, row_number
 from trastienda.operators.ranges import covering_ranges
+from trastienda.plans.quality import checks
 from trastienda.plans.staging import purchases, sales
 from trastienda.plans.views import sales_of_month
 from trastienda.queries import QUERIES
@@ -157,3 +158,16 @@ def test_tasks_follow_the_input_until_the_last_block_ends(spark, configure, plan
         assert [spark.conf.get(f"spark.sql.{key}") for key in (split, piece)] == ["1048576", "8192"]
         raise OSError("disk full")
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("name", ["audit_warehouse", "check_foreign_keys", "check_unique_keys"])
+def test_keys_of_many_splits_are_compared_in_more_tasks(spark, shop, configure, monkeypatch, name):
+    configure({"spark.sql.files.maxPartitionBytes": "256"})
+    keys = ("coalescePartitions.initialPartitionNum", "advisoryPartitionSizeInBytes")
+
+    def settings_in_force(_findings: DataFrame) -> list[int]:
+        return [int(spark.conf.get(f"spark.sql.adaptive.{key}")) for key in keys]
+
+    monkeypatch.setattr(checks, "materialize", settings_in_force)
+    tasks, task_bytes = QUERIES[name](spark, shop())
+    assert tasks > 10 and task_bytes == 16 << 20
