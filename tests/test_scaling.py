@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from trastienda.operators import lookups
 from trastienda.operators.ordered import accumulate, row_number
 from trastienda.operators.ranges import covering_ranges
+from trastienda.plans.models.recommendations import recommend
 from trastienda.plans.quality import checks
 from trastienda.plans.staging import purchases, sales
 from trastienda.plans.views import sales_of_month
 from trastienda.queries import QUERIES
 from trastienda.sizing import bounded_tasks
+from trastienda.sources.scratch import materialize
 from trastienda.sources.tables import Tables
 
 ROWS = 40_000
@@ -171,3 +173,8 @@ def test_keys_of_many_splits_are_compared_in_more_tasks(spark, shop, configure,
     monkeypatch.setattr(checks, "materialize", settings_in_force)
     tasks, task_bytes = QUERIES[name](spark, shop())
     assert tasks > 10 and task_bytes == 16 << 20
+
+
+def test_recommending_broadcasts_only_the_leading_products(spark, plan_of):
+    purchases = spark.range(20).selectExpr("id % 4 customer_id", "id % 7 product_id", "1L lines")
+    assert broadcast_keys(plan_of(recommend(materialize(purchases), 3))) == {"rank"}

@@ -37,12 +37,14 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if splits > cores / 2 else scan.repartition(cores, key)
 
 
-def explode_range(rows: DataFrame, count: Column, name: str) -> DataFrame:
+def explode_range(rows: DataFrame, count: Column, name: str, tasks: int = 0) -> DataFrame:
     """Repeat each row `count` times, numbering the copies from 1 in column `name`.
 
-    Long ranges are cut into blocks that spread over tasks before they are expanded.
+    Long ranges are cut into blocks that spread over tasks before they are expanded. Without a
+    number of `tasks`, Spark chooses one by the size of the blocks, not by that of the result.
     """
     starts = F.sequence(F.lit(1).cast("long"), count.cast("long"), F.lit(_RANGE_BLOCK).cast("long"))
-    blocks = rows.where(count > 0).withColumn("_from", F.explode(starts)).hint("rebalance")
+    blocks = rows.where(count > 0).withColumn("_from", F.explode(starts))
+    blocks = blocks.repartition(tasks) if tasks else blocks.hint("rebalance")
     numbers = F.sequence("_from", F.least(F.col("_from") + (_RANGE_BLOCK - 1), count))
     return blocks.withColumn(name, F.explode(numbers)).drop("_from")

@@ -12,16 +12,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trastienda.operators.frames import explode_range, union_all
-from trastienda.operators.lookups import MAX_BROADCAST_ROWS, lookup
+from trastienda.operators.lookups import MAX_BROADCAST_ROWS, lookup, never_broadcast
 from trastienda.operators.ordered import accumulate, row_number
 from trastienda.plans.views import dated_lines, with_product_id
+from trastienda.schemas.stored import SALE_LINES
 from trastienda.session import run_together
+from trastienda.sizing import bounded_tasks
 from trastienda.sources.outputs import write_table
 from trastienda.sources.scratch import materialize, scratch_path
 from trastienda.sources.tables import Tables
 
 # Everyone's taste weighs as much as this many purchases of the group's own.
 _PRIOR_PURCHASES = 300
+_RANKS_PER_TASK = 500_000
+# Ranks and candidates are a few small numbers each, so that a megabyte holds very many.
+_MEGABYTES_PER_TASK = 8
 
 
 def recommend(purchases: DataFrame, places: int) -> DataFrame:
@@ -32,21 +37,24 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     The result is exact. Someone who bought n products finds their best unbought ones within the
     first n + `places` of their group's ranking and of the overall one, so only those are read.
     """
-    prior = F.count("*") * (_PRIOR_PURCHASES / max(purchases.count(), 1))
+    purchase_count = purchases.count()
+    prior = F.count("*") * (_PRIOR_PURCHASES / max(purchase_count, 1))
     products = materialize(purchases.groupBy("product_id").agg(prior.alias("prior")))
+    is_short = products.count() <= MAX_BROADCAST_ROWS
+    priors = F.broadcast(products) if is_short else never_broadcast(products)
     liking = F.struct("lines", "prior", "product_id")
     customers = materialize(
-        lookup(purchases, products, "product_id")
+        lookup(purchases, priors, "product_id")
         .groupBy("customer_id")
         .agg(F.max(liking)["product_id"].alias("favourite"), F.count("*").alias("bought"))
     )
     in_groups = (
-        lookup(purchases, customers, "customer_id", "inner")
+        lookup(purchases, never_broadcast(customers), "customer_id", "inner")
         .where("product_id != favourite")
         .groupBy("favourite", "product_id")
         .count()
     )
-    group_weights = lookup(in_groups, products, "product_id").selectExpr(
+    group_weights = lookup(in_groups, priors, "product_id").selectExpr(
         "favourite", "product_id", "count + prior AS weight"
     )
     by_group, overall = run_together(
@@ -55,13 +63,14 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
         lambda: _ranked(products.withColumnRenamed("prior", "weight"), []),
     )
 
-    ranks = explode_range(customers, F.col("bought") + places, "rank")
+    tasks = (purchase_count + places * customers.count()) // _RANKS_PER_TASK + 1
+    ranks = explode_range(customers, F.col("bought") + places, "rank", tasks)
     # Every customer wants the first few overall ranks, so those are broadcast rather than shuffled.
     is_leading = F.col("rank") <= MAX_BROADCAST_ROWS
     offers = [
-        lookup(ranks, by_group, ["favourite", "rank"], "inner"),
+        lookup(ranks, never_broadcast(by_group), ["favourite", "rank"], "inner"),
         lookup(ranks, F.broadcast(overall.where(is_leading)), "rank", "inner"),
-        lookup(ranks.where(~is_leading), overall, "rank", "inner"),
+        lookup(ranks.where(~is_leading), never_broadcast(overall), "rank", "inner"),
     ]
     candidates = (
         union_all([*offers, purchases])
@@ -74,7 +83,7 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     best = placed.where(F.col("place") <= places)
     sizes = customers.groupBy("favourite").agg(F.sum(F.col("bought") - 1).alias("others"))
     score = F.col("weight") / (F.col("others") + _PRIOR_PURCHASES)
-    return lookup(best, sizes, "favourite").select(
+    return lookup(best, never_broadcast(sizes), "favourite").select(
         "customer_id", "place", "product_id", score.alias("score")
     )
 
@@ -93,7 +102,8 @@ def recommend_products(
     """Write and return each customer's next products, learnt from purchases before `cutoff`."""
     tables = Tables(spark, data_dir)
     earlier = dated_lines(tables).where(F.col("sold_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    lines = with_product_id(earlier, tables)
+    lines = with_product_id(never_broadcast(earlier), tables)
     purchases = lines.groupBy("customer_id", "product_id").agg(F.count("*").alias("lines"))
-    offers = recommend(materialize(purchases), places)
-    return write_table(offers, output_dir or scratch_path(spark, "recommendations"))
+    with bounded_tasks(tables.read(SALE_LINES), megabytes=_MEGABYTES_PER_TASK):
+        offers = recommend(materialize(purchases), places)
+        return write_table(offers, output_dir or scratch_path(spark, "recommendations"))
