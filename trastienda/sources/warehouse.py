@@ -390,7 +390,7 @@ class Transaction:
         rows = rows.observe(observation, F.count("*").alias("rows"), *maxima)
         rows = rows.sortWithinPartitions(*part, table.key) if is_arranged else rows
         writer = rows.write.options(**filing.bloom_filters(table)).partitionBy(*part)
-        writer.parquet(path, compression=COMPACT_CODEC)
+        writer.parquet(path, compression=COMPACT_CODEC if table.name in STORED_TABLES else None)
 
         measured, last_ids = observation.get, self._contents(table).last_ids
         for column in table.id_columns:
